@@ -73,10 +73,11 @@ def judge(raw: DataFrame, screening: Screening, parent_keys: Mapping[str, DataFr
     """Every row, typed, with its raw values and its `reject_reason` short of duplicates. Works on streams too.
 
     `parent_keys` holds a one-column frame per parent. A parent that is left out cannot be checked, so any
-    non-null link to it passes.
+    non-null link to it passes. Columns of `raw` that are not part of the export are carried along.
     """
     as_delivered = {f"raw_{name}": name for name in screening.raw_columns}
-    rows = choose(raw, **screening.columns, **screening.helpers, **as_delivered)
+    carried = [name for name in raw.columns if name not in screening.raw_columns]
+    rows = choose(raw, *carried, **screening.columns, **screening.helpers, **as_delivered)
     verdicts, flags = [], []
     for rule in screening.rules:
         if isinstance(rule, Rule):

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, fields
-from datetime import date
+from dataclasses import dataclass, fields, replace
+from datetime import date, timedelta
 from decimal import Decimal
 
 from plumbline.functions import Sql
@@ -26,6 +26,11 @@ class RunParams:
         """The as-of date as a SQL literal."""
         return date_literal(self.as_of)
 
+    def at_quarter_end(self, quarters: int) -> RunParams:
+        """The same parameters as of the last day of the quarter that lies `quarters` from the as-of date's."""
+        year, quarter = divmod(self.as_of.year * 4 + (self.as_of.month - 1) // 3 + quarters + 1, 4)
+        return replace(self, as_of=date(year, quarter * 3 + 1, 1) - timedelta(days=1))
+
     def to_text(self) -> dict[str, str]:
         """The values as text, to be recorded with a build."""
         return {field.name: str(getattr(self, field.name)) for field in fields(self)}

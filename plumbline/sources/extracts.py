@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, DoubleType, StructField
 
@@ -15,17 +15,21 @@ DECIMAL_PLACES = 4
 FLOAT_PLACES = 6
 
 
-def write_extract(frame: DataFrame, path: str, order: Sequence[str] = ()) -> None:
+def write_extract(frame: DataFrame, path: str, order: Sequence[str] = ()) -> int:
     """Write one JSON object per row, with null fields kept, as part files that are sorted when read by name.
 
     `order` names the leading sort columns, with '-' before a descending one. The remaining columns break ties,
     which makes the order stable and lets the range shuffle split even a very common leading value.
+    Returns the number of rows, counted while they are written.
     """
     leading = [name.lstrip("-") for name in order]
     names = [*order, *(column for column in frame.columns if column not in leading)]
     ordering = [F.desc_nulls_last(name[1:]) if name.startswith("-") else F.asc_nulls_last(name) for name in names]
     shown = choose(frame, **{field.name: _shown(field) for field in frame.schema})
-    shown.orderBy(*ordering).write.json(path, dateFormat="yyyy-MM-dd", ignoreNullFields=False)
+    written = Observation()
+    counted = shown.orderBy(*ordering).observe(written, F.expr("count(*) AS records"))
+    counted.write.json(path, dateFormat="yyyy-MM-dd", ignoreNullFields=False)
+    return written.get["records"]
 
 
 def _shown(field: StructField) -> Sql:

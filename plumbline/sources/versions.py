@@ -31,11 +31,12 @@ class StoredTable:
 
 
 class Version:
-    """One state of an output folder: named tables and a few properties. A folder has one writer at a time."""
+    """One state of an output folder: tables, other named outputs and properties. One job writes at a time."""
 
     def __init__(self, spark: SparkSession, root: Folder, number: int):
         self.spark = spark
         self.tables: dict[str, StoredTable] = {}
+        self.outputs: dict[str, str] = {}
         self.properties: dict[str, object] = {}
         self._root = root
         self._number = number
@@ -56,21 +57,31 @@ class Version:
             return None
         manifest = json.loads(folder.read(_manifest_name(number)))
         version = cls(spark, folder, number)
-        version._subfolder = manifest["folder"]
-        version.properties = manifest["properties"]
+        version.outputs, version.properties = manifest["outputs"], manifest["properties"]
         for name, table in manifest["tables"].items():
             version.tables[name] = StoredTable(tuple(table["paths"]), StructType.fromJson(table["schema"]))
         return version
 
+    @classmethod
+    def resume(cls, spark: SparkSession, root: str) -> Version:
+        """The successor of the last committed version of `root`, or its first version."""
+        latest = cls.latest(spark, root)
+        return latest.successor() if latest else cls.begin(spark, root)
+
     def successor(self) -> Version:
-        """The next version, starting out with this one's tables and properties. No data is copied."""
+        """The next version, starting out with all that this one holds. No data is copied."""
         version = Version(self.spark, self._root, self._number + 1)
-        version.tables, version.properties = dict(self.tables), dict(self.properties)
+        version.tables, version.outputs, version.properties = map(dict, (self.tables, self.outputs, self.properties))
         return version
 
-    def location(self, name: str) -> str:
-        """Where this version writes `name`; dots in the name become subfolders."""
-        return f"{self._root.path}/{self._relative(name)}"
+    def new_output(self, name: str) -> str:
+        """A path for the caller to write the output `name` to, in any format."""
+        self.outputs[name] = self._relative(name)
+        return self.output(name)
+
+    def output(self, name: str) -> str:
+        """Where the output `name` lies."""
+        return f"{self._root.path}/{self.outputs[name]}"
 
     def read(self, name: str) -> DataFrame:
         table = self.tables[name]
@@ -80,13 +91,13 @@ class Version:
 
     def write(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make `frame` the table `name` and return it as read back from its files."""
-        frame.write.parquet(self.location(name), partitionBy=list(partition_by) or None)
+        frame.write.parquet(self._location(name), partitionBy=list(partition_by) or None)
         self.tables[name] = StoredTable((self._relative(name),), frame.schema)
         return self.read(name)
 
     def append(self, name: str, frame: DataFrame) -> None:
         """Add rows to an unpartitioned table that an earlier version wrote, or start the table."""
-        frame.write.parquet(self.location(name))
+        frame.write.parquet(self._location(name))
         earlier = self.tables[name].paths if name in self.tables else ()
         self.tables[name] = StoredTable((*earlier, self._relative(name)), frame.schema)
 
@@ -95,7 +106,7 @@ class Version:
 
         `tables` gives the columns of each. They lie side by side in the folder of `name`.
         """
-        frame.write.parquet(self.location(name), partitionBy=by)
+        frame.write.parquet(self._location(name), partitionBy=by)
         for table, columns in tables.items():
             path = f"{self._relative(name)}/{by}={table}"
             self._root.make(path)
@@ -104,12 +115,15 @@ class Version:
     def commit(self) -> None:
         """Make this the version that readers see. Fails if another writer got there first."""
         tables = {name: {"paths": t.paths, "schema": t.schema.jsonValue()} for name, t in sorted(self.tables.items())}
-        manifest = {"folder": self._subfolder, "properties": self.properties, "tables": tables}
+        manifest = {"outputs": self.outputs, "properties": self.properties, "tables": tables}
         self._root.create(_manifest_name(self._number), json.dumps(manifest).encode())
 
     def _relative(self, name: str) -> str:
         return f"{self._subfolder}/{name.replace('.', '/')}"
 
+    def _location(self, name: str) -> str:
+        return f"{self._root.path}/{self._relative(name)}"
+
 
 def _manifest_name(number: int) -> str:
     return f"{_COMMITS}/{number:06d}.json"
