@@ -35,7 +35,7 @@ def replay_costs(spark: SparkSession, out_dir: str, as_of: date) -> DataFrame:
     if as_of < built.params.as_of:
         raise ValueError(f"cannot replay as of {as_of}: costs are already staged up to {built.params.as_of}")
     version = built.version.successor()
-    wh = replace(built, params=replace(built.params, as_of=as_of), version=version)
+    wh = replace(built.as_of(as_of), version=version)
 
     entries = built[_REJECTS].selectExpr(
         f"inline(array(from_json(raw_row_json, '{text_schema(_EXPORT)}')))",

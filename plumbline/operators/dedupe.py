@@ -11,15 +11,23 @@ from plumbline.functions.aggregates import nulls_last
 from plumbline.operators.frames import Keys, derive, key_list, summarise
 
 
-def keep_first(rows: DataFrame, keys: Keys, order: Sequence[Sql], columns: Sequence[str], **measures: Sql) -> DataFrame:
-    """The keys and `columns` of each key's first row in `order`, with any further aggregates over its rows.
+def keep_first(rows: DataFrame, keys: Keys, order: Sequence[Sql]) -> DataFrame:
+    """The first row of each key in `order`.
 
-    This is an aggregation, so each task forwards one row per key, and it runs on streams as well.
+    Spark applies a limit on row numbers before the shuffle as well, so each task forwards one row per key.
+    """
+    return derive(rows, _place=_place(keys, order)).where("_place = 1").drop("_place")
+
+
+def first_values(rows: DataFrame, keys: Keys, order: Sequence[Sql], columns: Sequence[str], **more: Sql) -> DataFrame:
+    """The keys and `columns` of each key's first row, with any `more` aggregates over all its rows.
+
+    Slower than `keep_first` on wide rows, but as an aggregation it also runs on streams.
     """
     keys = key_list(keys)
     others = ", ".join(column for column in columns if column not in keys)
-    first = summarise(rows, keys, _first=f"min_by(struct({others}), {nulls_last(*order)})", **measures)
-    return first.select(*keys, "_first.*", *measures)
+    first = summarise(rows, keys, _first=f"min_by(struct({others}), {nulls_last(*order)})", **more)
+    return first.select(*keys, "_first.*", *more)
 
 
 def mark_repeats(rows: DataFrame, keys: Keys, order: Sequence[Sql], among: Sql, flag: str) -> DataFrame:
@@ -28,13 +36,15 @@ def mark_repeats(rows: DataFrame, keys: Keys, order: Sequence[Sql], among: Sql,
     All rows stay, so this cannot aggregate, and a single window would send every copy of a key to one task.
     Instead rows compete within their input partition first, and only those winners meet.
     """
-    key = ", ".join(key_list(keys))
-    ordering = ", ".join(f"{value} NULLS LAST" for value in order)
+    keys = key_list(keys)
+    sliced = derive(rows, _slice="spark_partition_id()", _competes=f"coalesce({among}, false)")
+    heats = derive(sliced, _won_heat=f"_competes AND {_place([*keys, '_competes', '_slice'], order)} = 1")
+    won_final = f"_won_heat AND {_place([*keys, 'if(_won_heat, -1, _slice)'], order)} = 1"
+    return derive(heats, **{flag: f"_competes AND NOT ({won_final})"}).drop("_slice", "_competes", "_won_heat")
 
-    def leads(group: Sql) -> Sql:
-        return f"row_number() OVER (PARTITION BY {key}, {group} ORDER BY {ordering}) = 1"
 
-    sliced = derive(rows, _slice="spark_partition_id()", _competes=f"coalesce({among}, false)")
-    heats = derive(sliced, _won_heat=f"_competes AND {leads('_competes, _slice')}")
-    final = derive(heats, **{flag: f"_competes AND NOT (_won_heat AND {leads('if(_won_heat, -1, _slice)')})"})
-    return final.drop("_slice", "_competes", "_won_heat")
+def _place(keys: Keys, order: Sequence[Sql]) -> Sql:
+    """A row's number within its key. Ids tend to begin alike, so the key's hash leads and decides most comparisons."""
+    key = ", ".join(key_list(keys))
+    ordering = ", ".join(f"{value} NULLS LAST" for value in order)
+    return f"row_number() OVER (PARTITION BY xxhash64({key}), {key} ORDER BY {ordering})"

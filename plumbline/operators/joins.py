@@ -19,11 +19,12 @@ def lookup(rows: DataFrame, parent: DataFrame, on: Keys, how: str = "left") -> D
     and shuffles otherwise. Adaptive execution splits a hot partition of a shuffled join only if both sides come
     straight from the join's own shuffles and nothing downstream counts on their partitioning. A parent that was
     just aggregated by the key, or a grouping by the key right after the join, would break that silently. The
-    hash of the key is therefore made a second join key, which gives the join a partitioning of its own.
+    hash of the key is therefore made a further join key, which gives the join a partitioning of its own
+    and its sorts a cheap first comparison.
     """
     keys = key_list(on)
     spread = f"hash({', '.join(keys)}) AS _key_hash"
-    joined = rows.selectExpr("*", spread).join(parent.selectExpr("*", spread), [*keys, "_key_hash"], how)
+    joined = rows.selectExpr("*", spread).join(parent.selectExpr("*", spread), ["_key_hash", *keys], how)
     return joined.drop("_key_hash")
 
 

@@ -48,8 +48,9 @@ class Duplicates:
 class Screening:
     """How one table is typed and judged.
 
-    `columns` are formulas over the `raw_columns`, the first being the row's id. `helpers` are further formulas
-    that rules and duplicate keys may use. The first rule that holds gives a row's reason; duplicates come last.
+    `columns` are formulas over the `raw_columns`, each seen as `raw_<name>`; the first is the row's id. `helpers`
+    are further formulas for rules and duplicate keys. The first rule that holds gives a row's reason, and
+    duplicates are judged last.
     """
 
     table: str
@@ -75,9 +76,8 @@ def judge(raw: DataFrame, screening: Screening, parent_keys: Mapping[str, DataFr
     `parent_keys` holds a one-column frame per parent. A parent that is left out cannot be checked, so any
     non-null link to it passes. Columns of `raw` that are not part of the export are carried along.
     """
-    as_delivered = {f"raw_{name}": name for name in screening.raw_columns}
-    carried = [name for name in raw.columns if name not in screening.raw_columns]
-    rows = choose(raw, *carried, **screening.columns, **screening.helpers, **as_delivered)
+    as_delivered = raw.toDF(*(f"raw_{name}" if name in screening.raw_columns else name for name in raw.columns))
+    rows = choose(as_delivered, "*", **screening.columns, **screening.helpers)
     verdicts, flags = [], []
     for rule in screening.rules:
         if isinstance(rule, Rule):
@@ -93,12 +93,12 @@ def judge(raw: DataFrame, screening: Screening, parent_keys: Mapping[str, DataFr
     return derive(rows, reject_reason=band(*verdicts)).drop(*flags)
 
 
-def accepted_rows(judged: DataFrame, screening: Screening, **measures: Sql) -> DataFrame:
-    """The judged rows that are kept. `measures` are aggregates over each kept row and its duplicates."""
+def accepted_rows(judged: DataFrame, screening: Screening) -> DataFrame:
+    """The judged rows that are kept."""
     valid = judged.where(IS_ACCEPTED)
     if screening.duplicates is None:
         return valid
-    return keep_first(valid, screening.duplicates.keys, screening.precedence, list(screening.columns), **measures)
+    return _typed_again(keep_first(valid, screening.duplicates.keys, screening.precedence), screening)
 
 
 def reject_duplicates(judged: DataFrame, screening: Screening) -> DataFrame:
@@ -107,7 +107,12 @@ def reject_duplicates(judged: DataFrame, screening: Screening) -> DataFrame:
         return judged
     marked = mark_repeats(judged, screening.duplicates.keys, screening.precedence, IS_ACCEPTED, "_repeat")
     reason = f"if(_repeat, {quoted(screening.duplicates.reason)}, reject_reason)"
-    return derive(marked, reject_reason=reason).drop("_repeat")
+    return _typed_again(derive(marked, reject_reason=reason).drop("_repeat"), screening)
+
+
+def _typed_again(rows: DataFrame, screening: Screening) -> DataFrame:
+    """Ties between duplicates need the raw values, so only those are shuffled and the typed ones are redone."""
+    return choose(rows, f"* EXCEPT ({', '.join(screening.columns)})", **screening.columns)
 
 
 def with_ledger_columns(judged: DataFrame, screening: Screening, rejected_at: Sql) -> DataFrame:

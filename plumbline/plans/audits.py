@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from plumbline.functions.aggregates import total
 from plumbline.functions.labels import one_of
-from plumbline.operators.frames import choose, literal_rows, row_counts, summarise
+from plumbline.operators.frames import choose, literal_rows, row_counts, stack, summarise
 from plumbline.plans.marts import CONTROL_MEASURES
 from plumbline.plans.warehouse import Warehouse, table
 
@@ -49,16 +49,14 @@ def load_audit(wh: Warehouse) -> DataFrame:
 @table("ops")
 def staging_audit(wh: Warehouse) -> DataFrame:
     """Raw, staged and rejected rows per export, each counted on its own table. The last two add up to the first."""
-    raw = wh.layer("raw")
-    staged = wh.fetch(f"staging.{export}" for export in raw)
-    ledger = wh["staging.reject_ledger"]
-    parts = {
-        **{f"raw.{export}": rows for export, rows in raw.items()},
-        **staged,
-        **{f"ledger.{export}": ledger.where(f"source_table = '{export}'") for export in wh.layer("rejects")},
-    }
+    exports = [name.removeprefix("raw.") for name in wh.names("raw.*")]
+    parts = wh.fetch(f"{layer}.{export}" for layer in ("raw", "staging") for export in exports)
+    ledger = choose(wh["staging.reject_ledger"], table_name="concat('ledger.', source_table)", row_count="1L")
     counted = choose(
-        row_counts(parts), "row_count", layer="split_part(table_name, '.', 1)", table_name="split_part(table_name, '.', 2)"
+        stack([row_counts(parts), ledger]),
+        "row_count",
+        layer="split_part(table_name, '.', 1)",
+        table_name="split_part(table_name, '.', 2)",
     )
     return summarise(
         counted,

@@ -46,15 +46,19 @@ CONTROL_MEASURES = {
 }
 
 
+def _numbering(key: str) -> str:
+    """The table to take a surrogate key from. Facts need not wait for the rest of the job dimension."""
+    return "keys.projects" if key == "project_key" else DIMENSIONS[key][0]
+
+
 def _with_key(wh: Warehouse, rows: DataFrame, key: str, column: str, name: str | None = None) -> DataFrame:
     """Add the surrogate `key` of the dimension row that `column` names, optionally under another `name`."""
-    dimension, natural_key = DIMENSIONS[key]
-    return lookup(rows, choose(wh[dimension], **{column: natural_key, name or key: key}), column)
+    return lookup(rows, choose(wh[_numbering(key)], **{column: DIMENSIONS[key][1], name or key: key}), column)
 
 
 def _with_keys(wh: Warehouse, rows: DataFrame, *keys: str) -> DataFrame:
     """Add surrogate keys to staged rows, which name vendors in `vendor_std` and all else by its natural key."""
-    wh.fetch(DIMENSIONS[key][0] for key in keys)
+    wh.fetch(map(_numbering, keys))
     for key in keys:
         rows = _with_key(wh, rows, key, "vendor_std" if key == "vendor_key" else DIMENSIONS[key][1])
     return rows
@@ -94,12 +98,18 @@ def dim_employee(wh: Warehouse) -> DataFrame:
     return number_rows(wh["staging.employees"].drop(*CONFIDENTIAL_COLUMNS), ["employee_id"], "employee_key")
 
 
+@table("keys")
+def projects(wh: Warehouse) -> DataFrame:
+    """Staged jobs with their surrogate key."""
+    return number_rows(wh["staging.projects"], ["project_id"], "project_key")
+
+
 @table("mart")
 def dim_project(wh: Warehouse) -> DataFrame:
     """One row per job, with its manager, its bid cost, and the bid margin that its fade is measured against."""
-    projects = number_rows(wh["staging.projects"], ["project_id"], "project_key")
+    jobs, _ = wh.fetch(["keys.projects", "mart.dim_employee"]).values()
     bid_costs = summarise(wh["staging.budget_lines"], "project_id", original_budget_cost=total("original_budget"))
-    rows = _with_key(wh, assemble(projects, [bid_costs], "project_id"), "employee_key", "pm_employee_id", "pm_employee_key")
+    rows = _with_key(wh, assemble(jobs, [bid_costs], "project_id"), "employee_key", "pm_employee_id", "pm_employee_key")
     optional = ["account_key"] if "mart.dim_account" in wh else []
     return _with_keys(wh, rows, *optional).selectExpr(
         "project_key", "project_id", "project_name", "business_unit", "account_id", "pm_employee_key", "start_date",
@@ -181,7 +191,7 @@ def fact_change_order(wh: Warehouse) -> DataFrame:
 @table("mart")
 def fact_opportunity(wh: Warehouse) -> DataFrame:
     """One row per sales deal, with the job it became. Sales dates outside the reporting calendar get no key."""
-    won_jobs = summarise(wh["mart.dim_project"], "opportunity_id", project_key="min(project_key)")
+    won_jobs = summarise(wh["keys.projects"], "opportunity_id", project_key="min(project_key)")
     deals = lookup(wh["staging.opportunities"], won_jobs, "opportunity_id")
     optional = []
     if "mart.dim_account" in wh:

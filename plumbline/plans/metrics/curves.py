@@ -39,14 +39,11 @@ def _with_running_totals(months: DataFrame, **flows: DataFrame) -> DataFrame:
     return running_totals(months.join(monthly, keys, "left"), *keys, **{name: name for name in flows})
 
 
-def _costs(wh: Warehouse) -> DataFrame:
-    return wh["staging.actual_costs"].select("project_id", "period", "amount")
-
-
 @table("metrics")
 def project_cost_curve(wh: Warehouse) -> DataFrame:
     """Planned, actual and forecast cumulative cost. The forecast spreads the cost to complete over the curve's rest."""
-    months = _with_running_totals(month_spine(_scheduled_jobs(wh), "start_date", "months"), spent=_costs(wh))
+    spine = month_spine(_scheduled_jobs(wh), "start_date", "months")
+    months = _with_running_totals(spine, spent=wh["metrics.cost_by_period"])
     weight_closed = s_curve_weight("months_closed", "months")
     weighted = derive(
         months,
@@ -74,7 +71,7 @@ def project_billing_curve(wh: Warehouse) -> DataFrame:
     """Cumulative cost, billings and earned revenue over closed months, restated at today's cost forecast."""
     months = _with_running_totals(
         month_spine(_scheduled_jobs(wh), "start_date", "months_closed"),
-        spent=_costs(wh),
+        spent=wh["metrics.cost_by_period"],
         billed=wh["staging.billings"].select("project_id", "period_end", "gross_billed"),
     )
     estimate = "estimated_cost_at_completion"

@@ -43,8 +43,16 @@ def change_order_detail(wh: Warehouse) -> DataFrame:
     )
 
 
+@table("metrics")
+def cost_by_period(wh: Warehouse) -> DataFrame:
+    """Cost per job and period. Once stored, it spares the position and both curves a scan of all postings."""
+    return summarise(wh["staging.actual_costs"], ["project_id", "period"], amount="sum(amount)")
+
+
 def _project_totals(wh: Warehouse) -> DataFrame:
     """Each budgeted job beside the totals of its budget lines, costs, change orders and billings."""
+    cost_source = "staging.actual_costs" if wh.is_lazy("metrics.cost_by_period") else "metrics.cost_by_period"
+    wh.fetch([cost_source, "metrics.change_order_detail", "staging.billings"])
     budgets = summarise(
         wh["staging.budget_lines"],
         "project_id",
@@ -70,7 +78,7 @@ def _project_totals(wh: Warehouse) -> DataFrame:
         avg_pending_age_days=rounded_mean("age_days", 0),
         avg_approval_cycle_days=rounded_mean("cycle_days", 1),
     )
-    costs = summarise(wh["staging.actual_costs"], "project_id", actual_cost_to_date=total("amount"))
+    costs = summarise(wh[cost_source], "project_id", actual_cost_to_date=total("amount"))
     billing_sums = {"billed_to_date": total("gross_billed"), "retainage_held": total("retainage_held")}
     billings = summarise(wh["staging.billings"], "project_id", **billing_sums)
     wide = assemble(wh["staging.projects"].join(budgets, "project_id"), [costs, changes, billings], "project_id")

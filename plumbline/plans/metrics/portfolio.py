@@ -22,6 +22,7 @@ from plumbline.plans.metrics.procurement import (
 )
 from plumbline.plans.metrics.safety import pooled_rates
 from plumbline.plans.warehouse import Warehouse, table
+from plumbline.session import together
 
 SUMMARY_COLUMNS = """
     project_id project_name business_unit status project_manager start_date planned_end_date
@@ -94,8 +95,8 @@ _COMPANY_CARDS = {
 
 def job_figures(wh: Warehouse) -> DataFrame:
     """Every figure that depends on one job alone, in one row per budgeted job."""
-    managers = summarise(wh["staging.employees"], "employee_id", name="min(full_name)")
-    jobs = lookup(schedule_variances(wh), managers.toDF("pm_employee_id", "project_manager"), "pm_employee_id")
+    wh.fetch(["metrics.project_position", "metrics.ap_open_items", "metrics.ar_open_items", *wh.names(*_JOB_METRICS)])
+    jobs = terms.with_manager(wh, schedule_variances(wh))
     parts = [
         *(wh[name].drop("status").withColumnsRenamed(_JOB_METRICS[name]) for name in wh.names(*_JOB_METRICS)),
         summarise(wh["metrics.ap_open_items"], "project_id", **PAYABLE_BALANCES),
@@ -108,8 +109,8 @@ def job_figures(wh: Warehouse) -> DataFrame:
 @table("metrics")
 def project_summary(wh: Warehouse) -> DataFrame:
     """One wide row per budgeted job: margin, billing, change orders, safety, procurement, cash and schedule."""
-    fade = wh["metrics.project_margin"].select("project_id", "share_of_fade", "fade_rank")
-    jobs = assemble(job_figures(wh), [fade], "project_id")
+    figures, margins = together(wh.spark, lambda: job_figures(wh), lambda: wh["metrics.project_margin"])
+    jobs = assemble(figures, [margins.select("project_id", "share_of_fade", "fade_rank")], "project_id")
     optional = [column for column in OPTIONAL_SUMMARY_COLUMNS if column in jobs.columns]
     return require_unique(jobs.select(*SUMMARY_COLUMNS, *optional), "project_id")
 
@@ -117,6 +118,7 @@ def project_summary(wh: Warehouse) -> DataFrame:
 @table("metrics")
 def portfolio_kpis(wh: Warehouse) -> DataFrame:
     """Margin, fade, change orders, billing position, backlog, sales and safety in one row. Ratios come from totals."""
+    wh.fetch(f"metrics.{name}" for name in ("project_margin", "backlog", "win_rate_by_unit", "safety_by_project"))
     gap = "over_under_billing"
     jobs = summarise(
         wh["metrics.project_position"].where(terms.IS_ACTIVE),
@@ -164,6 +166,7 @@ def portfolio_kpis(wh: Warehouse) -> DataFrame:
 @table("metrics")
 def operations_kpis(wh: Warehouse) -> DataFrame:
     """Open orders, delivery, match exceptions, payables and receivables in one row, and field figures if known."""
+    wh.fetch(f"metrics.{name}" for name in ("po_line_status", "ap_open_items", "ar_open_items"))
     orders = summarise(
         with_match_exceptions(wh["metrics.po_line_status"]),
         open_po_value=total("ordered_amount", "is_open"),

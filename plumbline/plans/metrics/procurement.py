@@ -35,7 +35,7 @@ _OVERCHARGE = "invoiced_amount - received_amount"
 IS_OVERPRICED = f"({_IS_COMPARABLE} AND {compare_ratio(_OVERCHARGE, 'received_amount', '>', PRICE_TOLERANCE)})"
 
 
-def line_documents(receipts: DataFrame, invoices: DataFrame) -> DataFrame:
+def _line_documents(receipts: DataFrame, invoices: DataFrame) -> DataFrame:
     """Counts and totals of staged receipts and invoices per order line, in one shuffle for the two of them."""
     documents = stack(
         [
@@ -59,7 +59,8 @@ def line_documents(receipts: DataFrame, invoices: DataFrame) -> DataFrame:
 @table("metrics")
 def po_line_status(wh: Warehouse) -> DataFrame:
     """Each order line with its receipts and invoices: open, late, uninvoiced, billed ahead or billed above value."""
-    documents = line_documents(terms.dated_receipts(wh), wh["staging.ap_invoices"])
+    wh.fetch(["staging.purchase_orders", "staging.po_receipts", "staging.ap_invoices"])
+    documents = _line_documents(terms.dated_receipts(wh), wh["staging.ap_invoices"])
     lines = wh["staging.purchase_orders"].selectExpr(
         "po_line_id", "project_id", "vendor_std AS vendor_name", "cost_code", "po_number", "item_description",
         "is_long_lead", "status", "ordered_amount", "order_date", "promised_date", "ship_date", "received_date",

@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from plumbline.functions.parsing import register_sql_functions
 from plumbline.plans import Warehouse
 
+# Small results of the two largest exports, which the widest metrics read more than once.
+_JOB_TOTALS = ("metrics.project_position", "metrics.safety_by_project")
+
 
 def _written(spark: SparkSession, exports_dir: str, out_dir: str | None, name: str, *companions: str) -> DataFrame:
     wh = Warehouse.over(spark, exports_dir).storing(name, *companions, out_dir=out_dir)
@@ -207,12 +210,12 @@ def backlog(spark: SparkSession, exports_dir: str) -> DataFrame:
 
 def project_cost_curve(spark: SparkSession, exports_dir: str) -> DataFrame:
     """Monthly planned, actual and forecast cumulative cost for every job."""
-    return Warehouse.over(spark, exports_dir)["metrics.project_cost_curve"]
+    return Warehouse.over(spark, exports_dir).storing("metrics.cost_by_period")["metrics.project_cost_curve"]
 
 
 def project_billing_curve(spark: SparkSession, exports_dir: str) -> DataFrame:
     """Monthly cumulative cost, billings and earned revenue for every job."""
-    return Warehouse.over(spark, exports_dir)["metrics.project_billing_curve"]
+    return Warehouse.over(spark, exports_dir).storing("metrics.cost_by_period")["metrics.project_billing_curve"]
 
 
 def project_cost_by_code(spark: SparkSession, exports_dir: str) -> DataFrame:
@@ -227,12 +230,12 @@ def project_schedule_variance(spark: SparkSession, exports_dir: str) -> DataFram
 
 def project_summary(spark: SparkSession, exports_dir: str) -> DataFrame:
     """One wide row per job with margin, billing, safety, procurement, cash and schedule figures."""
-    return Warehouse.over(spark, exports_dir)["metrics.project_summary"]
+    return Warehouse.over(spark, exports_dir).storing(*_JOB_TOTALS)["metrics.project_summary"]
 
 
 def portfolio_kpis(spark: SparkSession, exports_dir: str) -> DataFrame:
     """The executive cards on margin, billing, backlog, sales and safety, in one row."""
-    return Warehouse.over(spark, exports_dir)["metrics.portfolio_kpis"]
+    return Warehouse.over(spark, exports_dir).storing(*_JOB_TOTALS)["metrics.portfolio_kpis"]
 
 
 def operations_kpis(spark: SparkSession, exports_dir: str) -> DataFrame:

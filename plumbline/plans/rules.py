@@ -24,10 +24,10 @@ _DUPLICATES = {
     "schedule_milestones": Duplicates("duplicate_milestone", ("milestone_id",)),
 }
 
-_DERIVED = {"actual_costs": {"is_credit_memo": f"contains(lower({parse_text('description')}), 'credit memo')"}}
+_DERIVED = {"actual_costs": {"is_credit_memo": f"contains(lower({parse_text('raw_description')}), 'credit memo')"}}
 
 # Vendors share a canonical name exactly if they share a match key, so duplicates need no vendor map.
-_HELPERS = {"ap_invoices": {"vendor_match": vendor_match_key(parse_text("vendor_name"))}}
+_HELPERS = {"ap_invoices": {"vendor_match": vendor_match_key(parse_text("raw_vendor_name"))}}
 
 
 def _unparseable(*columns: str) -> Rule:
@@ -119,6 +119,6 @@ SCREENED_EXPORTS = tuple(_rules("NULL"))
 
 def screening_for(export: str, params: RunParams) -> Screening:
     """How the export is typed and judged as of the run's date."""
-    columns = {column: parse(column) for column, parse in LAYOUTS[export].items()} | _DERIVED.get(export, {})
+    columns = {column: parse(f"raw_{column}") for column, parse in LAYOUTS[export].items()} | _DERIVED.get(export, {})
     rules = _rules(params.today).get(export, ())
     return Screening(export, tuple(LAYOUTS[export]), columns, rules, _DUPLICATES.get(export), _HELPERS.get(export, {}))

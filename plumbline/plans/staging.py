@@ -71,9 +71,19 @@ def reject_ledger(wh: Warehouse) -> DataFrame:
 
 
 def _parent_keys(wh: Warehouse, link: Orphan) -> DataFrame:
-    keys = wh[link.parent].select(link.column)
-    # Five digits allow 100,000 codes at most, whatever the size of the data.
-    return F.broadcast(keys.distinct()) if link.parent == "staging.cost_chart" else keys
+    if link.parent == "staging.cost_chart":
+        # Five digits allow 100,000 codes at most, whatever the size of the data.
+        return F.broadcast(wh[link.parent])
+    if link.parent == "staging.purchase_orders" and wh.is_lazy(link.parent):
+        return wh["keys.order_lines"]
+    return wh[link.parent].select(link.column)
+
+
+@table("keys")
+def order_lines(wh: Warehouse) -> DataFrame:
+    """The ids of staged order lines, found without deduplicating: any valid row's id survives that."""
+    judged, _ = judge_rows(wh, "purchase_orders", wh["raw.purchase_orders"])
+    return judged.where(IS_ACCEPTED).select("po_line_id")
 
 
 def _staged(export: str, wh: Warehouse) -> DataFrame:

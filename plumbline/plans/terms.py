@@ -9,7 +9,7 @@ from plumbline.functions.aggregates import only, total
 from plumbline.functions.dates import days_between
 from plumbline.functions.labels import one_of
 from plumbline.functions.numeric import amount, rounded_ratio
-from plumbline.operators.dedupe import keep_first
+from plumbline.operators.dedupe import first_values
 from plumbline.operators.frames import choose, derive, summarise, zero_if_null
 from plumbline.operators.joins import lookup
 from plumbline.plans.warehouse import Warehouse
@@ -62,10 +62,16 @@ def described(wh: Warehouse, rows: DataFrame, key: str, *columns: str) -> DataFr
     """Add `columns` from the master export for `key`, if it was delivered. Repeats in the master multiply nothing."""
     if _MASTERS[key] not in wh:
         return rows
-    master = keep_first(wh[_MASTERS[key]], key, columns, columns)
+    master = first_values(wh[_MASTERS[key]], key, columns, columns)
     return lookup(rows, master, key).select(*rows.columns, *columns)
 
 
+def with_manager(wh: Warehouse, jobs: DataFrame) -> DataFrame:
+    """Add `project_manager`, the name of the person in `pm_employee_id`; null if that is nobody known."""
+    people = summarise(wh["staging.employees"], "employee_id", name="min(full_name)")
+    return lookup(jobs, people.toDF("pm_employee_id", "project_manager"), "pm_employee_id")
+
+
 def latest_bids(bids: DataFrame) -> DataFrame:
     """Each deal's number of bids and its most recent one. A margin that the bid omits follows from its cost."""
     latest = summarise(

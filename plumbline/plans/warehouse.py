@@ -84,6 +84,10 @@ class Warehouse:
         """A copy in which the named tables are the given DataFrames."""
         return replace(self, given={**self.given, **tables})
 
+    def as_of(self, day: date) -> Warehouse:
+        """A copy that derives tables as of another day. Tables already written stay as they are."""
+        return replace(self, params=replace(self.params, as_of=day))
+
     @property
     def today(self) -> Sql:
         """The as-of date as a SQL literal."""
@@ -127,6 +131,10 @@ class Warehouse:
         """Whether the table is written when it is first used."""
         return name not in self.given and _matches(name, self.stored)
 
+    def is_lazy(self, name: str) -> bool:
+        """Whether the table is a plan that is computed anew by each query that reads it."""
+        return not (name in self.given or self.stores(name) or self._is_written(name))
+
     def commit(self) -> None:
         """Make the tables written so far the current warehouse of their output folder."""
         self.version.properties["params"] = self.params.to_text()

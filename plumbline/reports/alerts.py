@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from plumbline.functions import Sql
 from plumbline.functions.aggregates import total, total_or_zero
@@ -20,8 +21,8 @@ from plumbline.plans.metrics.finance import billing_share
 from plumbline.plans.metrics.portfolio import job_figures
 from plumbline.plans.metrics.procurement import EXCEPTION_TYPES, IS_DELIVERED, IS_ON_TIME
 from plumbline.plans.metrics.subcontracts import IS_DISPUTED
-from plumbline.plans.terms import IS_ACTIVE
-from plumbline.session import pin
+from plumbline.plans.terms import IS_ACTIVE, with_manager
+from plumbline.session import pin, together
 
 # How urgent a flag in each area is.
 SEVERITIES = {
@@ -168,14 +169,17 @@ def late_vendors(wh: Warehouse, limits: AlertThresholds) -> DataFrame:
 
 
 def job_flags(wh: Warehouse, limits: AlertThresholds) -> DataFrame:
-    """One row per flag raised on an active job: the `FLAG_COLUMNS`, then the job's name, unit and manager."""
-    jobs = pin(job_figures(wh).where(IS_ACTIVE))
-    vendors = lookup(late_vendors(wh, limits), jobs.select(*JOB_COLUMNS), "project_id", "inner")
-    flags = [
-        raise_flags(jobs, _job_rules(limits, wh.params.cluster_days), *JOB_COLUMNS),
-        raise_flags(vendors, [_LATE_VENDOR], *JOB_COLUMNS, "vendor_name"),
-    ]
-    return stack(flags).select(*FLAG_COLUMNS, *JOB_COLUMNS[1:])
+    """One row per flag raised on an active, budgeted job. Figures that no rule asks for are never computed."""
+
+    def own_flags() -> DataFrame:
+        return raise_flags(job_figures(wh).where(IS_ACTIVE), _job_rules(limits, wh.params.cluster_days), "project_id")
+
+    def vendor_flags() -> DataFrame:
+        budgeted = wh["staging.budget_lines"].select("project_id").distinct()
+        vendors = lookup(late_vendors(wh, limits), budgeted, "project_id", "left_semi")
+        return raise_flags(vendors, [_LATE_VENDOR], "project_id", "vendor_name")
+
+    return stack(together(wh.spark, own_flags, vendor_flags)).select(*FLAG_COLUMNS)
 
 
 def mark_flagged(wh: Warehouse, table: str, limits: AlertThresholds) -> DataFrame:
@@ -185,18 +189,19 @@ def mark_flagged(wh: Warehouse, table: str, limits: AlertThresholds) -> DataFram
     return choose(rows, "*", is_flagged=f"({' OR '.join(['false', *(rule.condition for rule in rules)])}) IS TRUE")
 
 
-def rank_flagged_jobs(flags: DataFrame) -> DataFrame:
+def rank_flagged_jobs(wh: Warehouse, flags: DataFrame) -> DataFrame:
     """The jobs among `job_flags`, most urgent first: by worst flag, then by all flags together, then by id."""
     present = ", ".join(f"if(bool_or(area = '{area}'), '{area}', NULL)" for area in sorted(SEVERITIES))
-    jobs = summarise(
+    totals = summarise(
         flags,
-        JOB_COLUMNS,
+        "project_id",
         flag_count="count(*)",
         max_severity="max(severity)",
         total_severity="sum(severity)",
         areas=f"concat_ws(', ', {present})",
     )
-    return number_rows(jobs, [jobs.max_severity.desc(), jobs.total_severity.desc(), "project_id"], "urgency_rank")
+    jobs = with_manager(wh, wh["staging.projects"]).select(*JOB_COLUMNS).join(totals, "project_id")
+    return number_rows(jobs, [F.desc("max_severity"), F.desc("total_severity"), "project_id"], "urgency_rank")
 
 
 def watch_items(wh: Warehouse, limits: AlertThresholds) -> DataFrame:

@@ -14,7 +14,7 @@ from plumbline.reports.access import write_role_folders
 from plumbline.reports.dashboard import write_dashboard
 from plumbline.reports.dictionary import describe_tables
 from plumbline.reports.weekly import write_alerts, write_document
-from plumbline.session import in_parallel, output_folder
+from plumbline.session import output_folder, together
 from plumbline.sources.versions import Version
 
 
@@ -52,6 +52,6 @@ def publish(wh: Warehouse, out_dir: str, limits: AlertThresholds = DEFAULT_THRES
         ]
         if roles:
             outputs.append(lambda: write_role_folders(wh, publication))
-        in_parallel(wh.spark, lambda write: write(), outputs)
+        together(wh.spark, *outputs)
         publication.properties["as_of"] = wh.params.as_of.isoformat()
     return publication

@@ -29,7 +29,7 @@ def job_vendor_lateness(spark: SparkSession, exports_dir: str) -> DataFrame:
 
 def weekly_job_flags(spark: SparkSession, exports_dir: str) -> DataFrame:
     """One row per alert rule that an active job trips, with a sentence giving the figures."""
-    return alerts.job_flags(Warehouse.over(spark, exports_dir), DEFAULT_THRESHOLDS).select(*alerts.FLAG_COLUMNS)
+    return alerts.job_flags(Warehouse.over(spark, exports_dir), DEFAULT_THRESHOLDS)
 
 
 def weekly_watch_items(spark: SparkSession, exports_dir: str) -> DataFrame:

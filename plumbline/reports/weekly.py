@@ -34,7 +34,7 @@ def write_alerts(wh: Warehouse, publication: Version, limits: AlertThresholds) -
     """Write the week's flags, the thresholds used and the ranked jobs, and return the last."""
     flags = publication.write("weekly.job_flags", alerts.job_flags(wh, limits))
     publication.write("weekly.thresholds", _thresholds(wh, limits).coalesce(1))
-    return publication.write("weekly.flagged_jobs", alerts.rank_flagged_jobs(flags))
+    return publication.write("weekly.flagged_jobs", alerts.rank_flagged_jobs(wh, flags))
 
 
 def write_document(wh: Warehouse, publication: Version, limits: AlertThresholds, check_results: DataFrame) -> DataFrame:

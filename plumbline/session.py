@@ -21,8 +21,11 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Lets a lookup hash a parent partition that measures this small, instead of sorting both sides.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A refresh runs a few hundred distinct stages; the default cache of 100 would compile many of them twice.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -71,3 +74,8 @@ def in_parallel(spark: SparkSession, action: Callable[[Item], Result], items: It
             return [job.result() for job in pending]
         finally:
             pool.shutdown(cancel_futures=True)
+
+
+def together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Call different functions concurrently."""
+    return in_parallel(spark, lambda action: action(), actions)

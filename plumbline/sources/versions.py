@@ -83,6 +83,11 @@ class Version:
         """Where the output `name` lies."""
         return f"{self._root.path}/{self.outputs[name]}"
 
+    def locations(self) -> dict[str, str]:
+        """Where each output and table lies; the paths of a table in several parts are joined by commas."""
+        parts = {name: (path,) for name, path in self.outputs.items()} | {n: t.paths for n, t in self.tables.items()}
+        return {name: ",".join(f"{self._root.path}/{path}" for path in paths) for name, paths in parts.items()}
+
     def read(self, name: str) -> DataFrame:
         table = self.tables[name]
         frame = self.spark.read.schema(table.schema).parquet(*(f"{self._root.path}/{path}" for path in table.paths))

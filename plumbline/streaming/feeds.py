@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from plumbline.functions.aggregates import total, total_or_zero
 from plumbline.functions.labels import band
 from plumbline.functions.parsing import parse_date, parse_money
-from plumbline.operators.dedupe import keep_first
+from plumbline.operators.dedupe import first_values
 from plumbline.operators.frames import choose, derive, stack, summarise
 from plumbline.plans.metrics.procurement import IS_OVERPRICED
 from plumbline.plans.terms import HOURS_WORKED, IS_RECORDABLE
@@ -66,7 +66,7 @@ class BillingUpsert(Feed):
     def _plan(self) -> None:
         screening = self._screenings["billings"]
         keys, columns = screening.duplicates.keys, list(screening.columns)
-        best = keep_first(self._valid("billings"), keys, screening.precedence, columns, copies_seen="count(*)")
+        best = first_values(self._valid("billings"), keys, screening.precedence, columns, copies_seen="count(*)")
         self.invoices = self._upsert("billings", best, keys)
 
     def result(self) -> DataFrame:
@@ -103,7 +103,7 @@ class ReceiptInvoiceMatch(Feed):
     def _plan(self) -> None:
         copies = stack(self._copies(export) for export in self.exports)
         precedence = [column for column in copies.columns if column.startswith("precedence_")]
-        best = keep_first(copies, "document", precedence, ["po_line_id", *self._SUMS])
+        best = first_values(copies, "document", precedence, ["po_line_id", *self._SUMS])
         self._documents = self._table("documents", "document", best.schema)
         self._lines = self._table("order_lines", "po_line_id", self._by_line(best).schema)
         self._on_update("documents", best, self._apply)

@@ -56,4 +56,4 @@ class UpsertTable:
         return derive(literal_rows(self._spark, [], self._schema.toNullable().toDDL()), _batch="0L")
 
     def _newest(self, rows: DataFrame) -> DataFrame:
-        return keep_first(rows, self._keys, ["-_batch"], self._schema.names).select(*self._schema.names)
+        return keep_first(rows, self._keys, ["-_batch"]).select(*self._schema.names)

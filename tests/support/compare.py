@@ -42,7 +42,7 @@ def assert_same(actual: Table | DataFrame, expected: Table | DataFrame) -> None:
     (columns, rows), (expected_columns, expected_rows) = (
         table_of(side) if isinstance(side, DataFrame) else side for side in (actual, expected)
     )
-    assert columns == expected_columns
+    assert columns == expected_columns, f"columns {columns}, expected {expected_columns}"
     assert len(rows) == len(expected_rows), f"{len(rows)} rows, expected {len(expected_rows)}"
     for row, expected_row in zip(_in_order(columns, rows), _in_order(columns, expected_rows), strict=True):
         differences = {
