@@ -8,6 +8,7 @@ from plumbline.functions.parsing import parse_text
 from plumbline.jobs.steps import step
 from plumbline.params import DEFAULT_PARAMS, RunParams
 from plumbline.plans import Warehouse
+from plumbline.plans.audits import load_profile
 
 # The layers in building order, each with the operations tables that report on it.
 LAYERS = {
@@ -50,7 +51,7 @@ def build_layers(
 
 def load_raw_exports(spark: SparkSession, exports_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load CSV or Parquet exports into the raw layer unchanged, as text, and return what arrived in each."""
-    return build_layers(spark, exports_dir, out_dir, DEFAULT_PARAMS, "raw")["ops.load_audit"].drop("loaded_at")
+    return load_profile(build_layers(spark, exports_dir, out_dir, DEFAULT_PARAMS, "raw"))
 
 
 def build_staging(

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
-from plumbline.functions.aggregates import total
-from plumbline.functions.labels import one_of
-from plumbline.operators.frames import choose, literal_rows, row_counts, stack, summarise
+from plumbline.functions.aggregates import total_or_zero
+from plumbline.operators.frames import literal_rows, summarise, zero_if_null
+from plumbline.operators.joins import assemble
 from plumbline.plans.marts import CONTROL_MEASURES
 from plumbline.plans.warehouse import Warehouse, table
+from plumbline.session import in_parallel
 
 
 @table("ops")
@@ -24,47 +27,39 @@ def run_params(wh: Warehouse) -> DataFrame:
 
 @table("ops")
 def load_audit(wh: Warehouse) -> DataFrame:
-    """What arrived in each export: rows, columns, null cells and characters, with the time of loading."""
-    raw = wh.layer("raw")
-    sizes = {
-        export: choose(
-            rows,
-            nulls=" + ".join(f"int({column} IS NULL)" for column in rows.columns),
-            chars=" + ".join(f"coalesce(length({column}), 0L)" for column in rows.columns),
-        )
-        for export, rows in raw.items()
-    }
-    widths = ", ".join(f"'{export}', {len(rows.columns)}" for export, rows in raw.items())
-    counted = row_counts(sizes, null_values="coalesce(sum(nulls), 0)", total_chars="coalesce(sum(chars), 0)")
-    return counted.selectExpr(
-        "table_name",
-        "row_count",
-        f"map({widths})[table_name] AS column_count",
-        "null_values",
-        "total_chars",
-        f"{wh.now} AS loaded_at",
-    )
+    """How many rows arrived in each export, and when they were loaded."""
+    counts = wh.row_counts(f"raw.{export}" for export in wh.exports)
+    rows = [(export, counts[f"raw.{export}"], wh.started_at) for export in wh.exports]
+    return literal_rows(wh.spark, rows, "table_name string, row_count bigint, loaded_at timestamp")
+
+
+def load_profile(wh: Warehouse) -> DataFrame:
+    """Each export's rows, columns, null cells and characters, to compare with what its source says it sent."""
+
+    def profile(export: str) -> tuple:
+        columns = wh[f"raw.{export}"].columns
+        filled = " + ".join(f"count({column})" for column in columns)
+        chars = " + ".join(f"coalesce(sum(length({column})), 0)" for column in columns)
+        [sizes] = summarise(wh[f"raw.{export}"], rows="count(*)", filled=filled, chars=chars).collect()
+        return export, sizes.rows, len(columns), sizes.rows * len(columns) - sizes.filled, sizes.chars
+
+    schema = "table_name string, row_count bigint, column_count int, null_values bigint, total_chars bigint"
+    return literal_rows(wh.spark, in_parallel(wh.spark, profile, wh.exports), schema)
 
 
 @table("ops")
 def staging_audit(wh: Warehouse) -> DataFrame:
     """Raw, staged and rejected rows per export, each counted on its own table. The last two add up to the first."""
-    exports = [name.removeprefix("raw.") for name in wh.names("raw.*")]
-    parts = wh.fetch(f"{layer}.{export}" for layer in ("raw", "staging") for export in exports)
-    ledger = choose(wh["staging.reject_ledger"], table_name="concat('ledger.', source_table)", row_count="1L")
-    counted = choose(
-        stack([row_counts(parts), ledger]),
-        "row_count",
-        layer="split_part(table_name, '.', 1)",
-        table_name="split_part(table_name, '.', 2)",
-    )
-    return summarise(
-        counted,
-        "table_name",
-        raw_rows="sum(if(layer = 'raw', row_count, 0))",
-        staged_rows="sum(if(layer = 'staging', row_count, 0))",
-        rejected_rows="sum(if(layer = 'ledger', row_count, 0))",
-    )
+    return account_for_rows(wh, wh.exports, wh["staging.reject_ledger"])
+
+
+def account_for_rows(wh: Warehouse, exports: Sequence[str], ledger: DataFrame) -> DataFrame:
+    """The staging audit of some exports, against their entries in `ledger`."""
+    counts = wh.row_counts(f"{layer}.{export}" for layer in ("raw", "staging") for export in exports)
+    rows = [(export, counts[f"raw.{export}"], counts[f"staging.{export}"]) for export in exports]
+    kept = literal_rows(wh.spark, rows, "table_name string, raw_rows bigint, staged_rows bigint")
+    rejected = ledger.groupBy("source_table").count().toDF("table_name", "rejected_rows")
+    return zero_if_null(assemble(kept, [rejected], "table_name"), "rejected_rows")
 
 
 @table("ops")
@@ -79,10 +74,12 @@ def reject_summary(wh: Warehouse) -> DataFrame:
 @table("ops")
 def mart_audit(wh: Warehouse) -> DataFrame:
     """The rows of each mart table and, for facts, the total of their main measure."""
-    measured = {
-        name: choose(rows, measure=f"cast({CONTROL_MEASURES.get(name, 'NULL')} AS decimal(38,2))")
-        for name, rows in wh.layer("mart").items()
-    }
-    counted = row_counts(measured, control_total=total("measure"))
-    is_fact = one_of("table_name", CONTROL_MEASURES)
-    return choose(counted, "table_name", "row_count", control_total=f"if({is_fact}, coalesce(control_total, 0), NULL)")
+
+    def audit(name: str) -> tuple:
+        short = name.removeprefix("mart.")
+        control = total_or_zero(CONTROL_MEASURES[short]) if short in CONTROL_MEASURES else "NULL"
+        [totals] = summarise(wh[name], row_count="count(*)", control_total=control).collect()
+        return short, *totals
+
+    rows = in_parallel(wh.spark, audit, wh.names("mart.*"))
+    return literal_rows(wh.spark, rows, "table_name string, row_count bigint, control_total decimal(38,2)")

@@ -95,7 +95,7 @@ _COMPANY_CARDS = {
 
 def job_figures(wh: Warehouse) -> DataFrame:
     """Every figure that depends on one job alone, in one row per budgeted job."""
-    wh.fetch(["metrics.project_position", "metrics.ap_open_items", "metrics.ar_open_items", *wh.names(*_JOB_METRICS)])
+    wh.fetch(wh.names("metrics.project_position", "metrics.*_open_items", *_JOB_METRICS))
     jobs = terms.with_manager(wh, schedule_variances(wh))
     parts = [
         *(wh[name].drop("status").withColumnsRenamed(_JOB_METRICS[name]) for name in wh.names(*_JOB_METRICS)),
@@ -166,7 +166,7 @@ def portfolio_kpis(wh: Warehouse) -> DataFrame:
 @table("metrics")
 def operations_kpis(wh: Warehouse) -> DataFrame:
     """Open orders, delivery, match exceptions, payables and receivables in one row, and field figures if known."""
-    wh.fetch(f"metrics.{name}" for name in ("po_line_status", "ap_open_items", "ar_open_items"))
+    wh.fetch(wh.names("metrics.po_line_status", "metrics.*_open_items", *_ACTIVE_JOB_CARDS, *_COMPANY_CARDS))
     orders = summarise(
         with_match_exceptions(wh["metrics.po_line_status"]),
         open_po_value=total("ordered_amount", "is_open"),

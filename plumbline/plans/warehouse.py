@@ -59,6 +59,7 @@ class Warehouse:
     stored: tuple[str, ...] = ()
     started_at: datetime = field(default_factory=lambda: datetime.now(UTC))
     _frames: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False)
+    _counts: dict[str, int] = field(default_factory=dict, init=False, repr=False)
     _locks: dict[str, threading.Lock] = field(default_factory=dict, init=False, repr=False)
 
     @classmethod
@@ -66,6 +67,11 @@ class Warehouse:
         """A warehouse that derives its tables from a folder of exports."""
         return cls(spark, params, Delivery(spark, exports_dir))
 
+    @staticmethod
+    def exists(spark: SparkSession, out_dir: str) -> bool:
+        """Whether a warehouse has been committed to `out_dir`."""
+        return Version.latest(spark, f"{out_dir}/warehouse") is not None
+
     @classmethod
     def open(cls, spark: SparkSession, out_dir: str) -> Warehouse:
         """The last warehouse committed to `out_dir`, with the parameters it was built for."""
@@ -77,8 +83,7 @@ class Warehouse:
     def storing(self, *patterns: str, out_dir: str | None = None) -> Warehouse:
         """A copy that writes the matching tables into a new version of `out_dir`, or else of a working folder."""
         version = Version.begin(self.spark, f"{output_folder(self.spark, out_dir)}/warehouse")
-        built = {name: self[name] for name in self.version.tables} if self.version else {}
-        return replace(self, given={**built, **self.given}, version=version, stored=patterns)
+        return replace(self, given={**self.written(), **self.given}, version=version, stored=patterns)
 
     def with_tables(self, tables: Mapping[str, DataFrame]) -> Warehouse:
         """A copy in which the named tables are the given DataFrames."""
@@ -98,6 +103,11 @@ class Warehouse:
         """The time at which this run began, as a SQL literal, so that retried tasks write the same value."""
         return timestamp_literal(self.started_at)
 
+    @property
+    def exports(self) -> list[str]:
+        """The exports that the warehouse rests on."""
+        return [export for export in LAYOUTS if f"raw.{export}" in self]
+
     def __contains__(self, name: str) -> bool:
         """Whether the table exists or can be derived; those that rest on an undelivered optional export cannot."""
         if name in self.given or self._is_written(name):
@@ -125,7 +135,20 @@ class Warehouse:
     def fetch(self, names: Iterable[str]) -> dict[str, DataFrame]:
         """Several tables at once; those that have to be written are written concurrently."""
         names = list(names)
-        return dict(zip(names, in_parallel(self.spark, self.__getitem__, names), strict=True))
+        in_parallel(self.spark, self.__getitem__, [name for name in names if name not in self._frames])
+        return {name: self._frames[name] for name in names}
+
+    def written(self) -> dict[str, DataFrame]:
+        """The tables that have been written so far."""
+        return self.fetch(self.version.tables) if self.version else {}
+
+    def row_counts(self, names: Iterable[str]) -> dict[str, int]:
+        """The rows of several tables. Each is counted once, and a written one from its files' footers alone."""
+        names = list(names)
+        uncounted = [name for name in names if name not in self._counts]
+        counts = in_parallel(self.spark, lambda name: self[name].count(), uncounted)
+        self._counts.update(zip(uncounted, counts, strict=True))
+        return {name: self._counts[name] for name in names}
 
     def stores(self, name: str) -> bool:
         """Whether the table is written when it is first used."""

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from plumbline.functions.labels import band, quoted
-from plumbline.operators.frames import choose, literal_rows, row_counts
+from plumbline.operators.frames import choose, literal_rows
+from plumbline.plans import Warehouse
 
 # Columns whose name alone would say too little.
 OVERRIDES = {
@@ -39,25 +40,23 @@ NAME_PATTERNS = (
 )
 
 
-def describe_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per column of each `<layer>.<name>` table: position, type, the table's row count, and meaning."""
-    spark = next(iter(tables.values())).sparkSession
+def describe_tables(wh: Warehouse, names: Sequence[str]) -> DataFrame:
+    """One row per column of each named table: its position and type, the table's row count, and its meaning."""
+    counts = wh.row_counts(names)
     columns = literal_rows(
-        spark,
+        wh.spark,
         [
-            (name, field.name, position, field.dataType.simpleString())
-            for name, frame in tables.items()
-            for position, field in enumerate(frame.schema, start=1)
+            (*name.split("."), field.name, position, field.dataType.simpleString(), counts[name])
+            for name in names
+            for position, field in enumerate(wh[name].schema, start=1)
         ],
-        "table_name string, column_name string, position int, data_type string",
+        "layer string, table_name string, column_name string, position int, data_type string, row_count bigint",
     )
     meanings = [(f"column_name = {quoted(name)}", "override", text) for name, text in OVERRIDES.items()]
     meanings += [(f"column_name RLIKE {quoted(pattern)}", kind, text) for pattern, kind, text in NAME_PATTERNS]
     return choose(
-        columns.join(row_counts(tables), "table_name"),
-        "split_part(table_name, '.', 1) AS layer",
-        "split_part(table_name, '.', 2) AS table_name",
-        "column_name", "position", "data_type", "row_count",
+        columns,
+        "*",
         meaning_kind=band(*((condition, kind) for condition, kind, _ in meanings)),
         meaning=band(*((condition, text) for condition, _, text in meanings)),
     )

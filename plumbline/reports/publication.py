@@ -33,7 +33,7 @@ def current_publication(spark: SparkSession, out_dir: str) -> Version | None:
 
 def write_dictionary(wh: Warehouse, publication: Version, *patterns: str) -> DataFrame:
     """Write and return the dictionary of the matching tables."""
-    return publication.write("dictionary", describe_tables(wh.fetch(wh.names(*patterns))))
+    return publication.write("dictionary", describe_tables(wh, wh.names(*patterns)))
 
 
 def publish(wh: Warehouse, out_dir: str, limits: AlertThresholds = DEFAULT_THRESHOLDS, roles: bool = False) -> Version:

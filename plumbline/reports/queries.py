@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plumbline.functions.labels import one_of
 from plumbline.params import DEFAULT_THRESHOLDS
 from plumbline.plans import Warehouse
 from plumbline.plans.rules import SCREENED_EXPORTS
@@ -61,10 +60,17 @@ def export_dashboard_data(spark: SparkSession, exports_dir: str, out_dir: str |
 
 
 def data_dictionary(spark: SparkSession, exports_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the dictionary of the raw and staging layers; return it for the exports and their screened tables."""
+    """Write the dictionary, and return its entries for the exports and their screened tables.
+
+    If `out_dir` holds a warehouse, the written dictionary covers its mart, metric and operations tables too.
+    """
+    out_dir = output_folder(spark, out_dir)
+    built = Warehouse.open(spark, out_dir).written() if Warehouse.exists(spark, out_dir) else {}
+    later_layers = {name: rows for name, rows in built.items() if name.startswith(("mart.", "metrics.", "ops."))}
+    wh = Warehouse.over(spark, exports_dir).with_tables(later_layers)
     with publishing(spark, out_dir) as publication:
-        entries = write_dictionary(Warehouse.over(spark, exports_dir), publication, "raw.*", "staging.*")
-        return entries.where(f"layer = 'raw' OR {one_of('table_name', SCREENED_EXPORTS)}")
+        screened = (f"staging.{export}" for export in SCREENED_EXPORTS)
+        return write_dictionary(wh, publication, "raw.*", *screened, *later_layers).where("layer IN ('raw', 'staging')")
 
 
 def role_scoped_projects(spark: SparkSession, exports_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -23,6 +23,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Lets a lookup hash a parent partition that measures this small, instead of sorting both sides.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Lets a task write its accepted and rejected rows as they come, instead of sorting them apart first.
+    "spark.sql.maxConcurrentOutputFileWriters": "2",
     # A refresh runs a few hundred distinct stages; the default cache of 100 would compile many of them twice.
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.ui.explainMode": "simple",
@@ -68,6 +70,9 @@ def pin(frame: DataFrame) -> DataFrame:
 
 def in_parallel(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Apply `action` to the items concurrently, so that small jobs fill the slots a large one leaves idle."""
+    items = list(items)
+    if len(items) < 2:
+        return [action(item) for item in items]
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         pending = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         try:

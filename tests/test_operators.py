@@ -12,7 +12,7 @@ from pyspark.errors import SparkRuntimeException
 from plumbline.operators.canonical import elect_spellings
 from plumbline.operators.components import component_roots
 from plumbline.operators.dedupe import first_values, keep_first, mark_repeats
-from plumbline.operators.frames import literal_rows, row_counts, side_by_side, summarise
+from plumbline.operators.frames import literal_rows, side_by_side, summarise
 from plumbline.operators.joins import lookup, mark_known, require_unique
 from plumbline.operators.ranking import number_rows, rank_descending, share_of_total
 from plumbline.operators.timeseries import forward_totals, month_spine, running_totals
@@ -136,8 +136,7 @@ def test_components_agree_with_flooding(spark):
     assert found == {node: lowest for node, lowest in root.items() if node != lowest}
 
 
-def test_counts_and_single_rows_cover_empty_frames(spark):
+def test_single_rows_go_side_by_side_even_over_nothing(spark):
     some, none = spark.range(3), spark.range(0)
-    assert keyed(row_counts({"some": some, "none": none}), "table_name", "row_count") == {"some": 3, "none": 0}
     both = side_by_side(summarise(some, a="sum(id)"), summarise(none, b="sum(id)", c="count(*)"))
     assert [tuple(row) for row in both.collect()] == [(3, None, 0)]
