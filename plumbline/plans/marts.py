@@ -7,6 +7,7 @@ row. A key that does not resolve is null, which the quality checks then report.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from plumbline.functions.aggregates import only, total
 from plumbline.functions.dates import date_key, date_literal, week_ending
@@ -53,7 +54,9 @@ def _numbering(key: str) -> str:
 
 def _with_key(wh: Warehouse, rows: DataFrame, key: str, column: str, name: str | None = None) -> DataFrame:
     """Add the surrogate `key` of the dimension row that `column` names, optionally under another `name`."""
-    return lookup(rows, choose(wh[_numbering(key)], **{column: DIMENSIONS[key][1], name or key: key}), column)
+    numbering = choose(wh[_numbering(key)], **{column: DIMENSIONS[key][1], name or key: key})
+    # Five digits allow 100,000 codes at most; every other dimension grows with the data.
+    return lookup(rows, F.broadcast(numbering) if key == "cost_code_key" else numbering, column)
 
 
 def _with_keys(wh: Warehouse, rows: DataFrame, *keys: str) -> DataFrame:

@@ -51,10 +51,11 @@ def project_cost_curve(wh: Warehouse) -> DataFrame:
         weight_since=f"{s_curve_weight('month_number', 'months')} - {weight_closed}",
         weight_left=f"{_FULL_WEIGHT} - {weight_closed}",
     )
+    weighted_forecast = "actual_cost_to_date * weight_left + cost_to_complete * weight_since"
     forecast = first_match(
         ("is_closed", "spent"),
         ("status = 'Completed'", "actual_cost_to_date"),
-        otherwise=rounded_ratio("actual_cost_to_date * weight_left + cost_to_complete * weight_since", "weight_left", 2),
+        otherwise=rounded_ratio(weighted_forecast, "weight_left", 2),
     )
     return choose(
         weighted,

@@ -168,15 +168,15 @@ def change_order_exposure(wh: Warehouse) -> DataFrame:
 @table("metrics")
 def backlog(wh: Warehouse) -> DataFrame:
     """Contracted work not yet performed: the unearned rest of active jobs, and won deals that have no job yet."""
-    columns = ("backlog_source", "reference_id", "reference_name", "business_unit", "backlog_amount")
+    columns = ("reference_id", "reference_name", "business_unit", "backlog_amount")
     jobs = wh["metrics.project_position"].where(IS_ACTIVE)
     started = wh["staging.projects"].select("opportunity_id").distinct()
     deals = lookup(wh["staging.opportunities"].where("stage = 'Won'"), started, "opportunity_id", "left_anti")
-    parts = (
-        jobs.selectExpr(f"'{ACTIVE_BACKLOG}'", "project_id", "project_name", "business_unit", "backlog_remaining"),
-        deals.selectExpr(f"'{AWARDED_BACKLOG}'", "opportunity_id", "opportunity_name", "business_unit", "double(amount)"),
-    )
-    return stack(part.toDF(*columns) for part in parts)
+    sources = {
+        ACTIVE_BACKLOG: jobs.select("project_id", "project_name", "business_unit", "backlog_remaining"),
+        AWARDED_BACKLOG: deals.selectExpr("opportunity_id", "opportunity_name", "business_unit", "double(amount)"),
+    }
+    return stack(rows.toDF(*columns).selectExpr(f"'{name}' AS backlog_source", "*") for name, rows in sources.items())
 
 
 def costed_budget_lines(wh: Warehouse) -> DataFrame:
@@ -193,7 +193,8 @@ def project_cost_by_code(wh: Warehouse) -> DataFrame:
     lines = lookup(costed_budget_lines(wh), wh["staging.projects"].select("project_id"), "project_id", "left_semi")
     variances = choose(
         lines,
-        "project_id", "cost_code", "original_budget", "revised_budget", "actual_cost", "estimate_to_complete", _ESTIMATE,
+        "project_id", "cost_code", "original_budget", "revised_budget", "actual_cost", "estimate_to_complete",
+        _ESTIMATE,
         forecast_variance=amount(f"{_ESTIMATE} - revised_budget"),
     )
     return terms.described(wh, variances, "cost_code", "cost_code_name", "category")

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 
 from plumbline.functions.aggregates import steady_total, total, total_or_zero
 from plumbline.functions.numeric import ratio
-from plumbline.operators.frames import choose, side_by_side, summarise, zero_if_null
-from plumbline.operators.joins import assemble, lookup, require_unique
+from plumbline.operators.frames import side_by_side, summarise, zero_if_null
+from plumbline.operators.joins import assemble, require_unique
 from plumbline.plans import terms
 from plumbline.plans.metrics.cash import PAYABLE_BALANCES, RECEIVABLE_BALANCES
 from plumbline.plans.metrics.curves import schedule_variances

@@ -78,7 +78,8 @@ def po_line_status(wh: Warehouse) -> DataFrame:
         invoiced_not_received=f"receipt_count = 0 AND invoice_count > 0 AND {_IS_LIVE}",
         price_variance_pct=only(ratio(_OVERCHARGE, "received_amount"), _IS_COMPARABLE),
     )
-    return terms.described(wh, terms.described(wh, statuses, "vendor_name", "vendor_type"), "cost_code", "cost_code_name")
+    with_vendor = terms.described(wh, statuses, "vendor_name", "vendor_type")
+    return terms.described(wh, with_vendor, "cost_code", "cost_code_name")
 
 
 @table("metrics")
@@ -162,4 +163,5 @@ def project_procurement(wh: Warehouse) -> DataFrame:
         committed_subcontract=total(terms.COMMITTED_TOTAL, "commitment_type = 'Subcontract'"),
         committed_po=total(terms.COMMITTED_TOTAL, "commitment_type = 'Purchase Order'"),
     )
-    return derive(assemble(jobs, [committed], "project_id"), po_released_pct=ratio("po_ordered_to_date", "committed_po"))
+    released = ratio("po_ordered_to_date", "committed_po")
+    return derive(assemble(jobs, [committed], "project_id"), po_released_pct=released)

@@ -6,6 +6,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from plumbline.functions import Sql
 from plumbline.functions.aggregates import total
@@ -104,9 +105,9 @@ def scoped_table(wh: Warehouse, role: Role, table: str) -> DataFrame:
 def view_as(wh: Warehouse, role: Role, scope_id: str, table: str) -> DataFrame:
     """A table as one holder of a role sees it. Plant inventory is shown to those who have a job at the plant."""
     if table in _INVENTORY_TABLES and role.scope_column:
-        own_jobs = wh["staging.projects"].where(f"{role.scope_column} = {quoted(scope_id)}")
+        own_jobs = wh["staging.projects"].where(F.col(role.scope_column) == scope_id)
         return wh[table].where(own_jobs.where(f"business_unit = '{PLANT_UNIT}'").exists())
-    return scoped_table(wh, role, table).where(f"scope_id = {quoted(scope_id)}").drop("scope_id")
+    return scoped_table(wh, role, table).where(F.col("scope_id") == scope_id).drop("scope_id")
 
 
 def write_role_folders(wh: Warehouse, publication: Version, details: Iterable[str] = DETAIL_TABLES) -> DataFrame:

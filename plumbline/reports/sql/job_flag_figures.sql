@@ -1,5 +1,7 @@
 -- The flags raised on active jobs, without their wording.
-with active as (from project_summary natural join (select project_id, dividend, divisor from billing_shares) where status = 'Active')
+with active as (
+    from project_summary natural join (select project_id, dividend, divisor from billing_shares) where status = 'Active'
+)
 select project_id, 'late_vendor' as rule, vendor_name, 'Procurement' as area, 1 as severity, avg_days_late as measure
 from job_vendor_lateness
 union all select project_id, 'margin', null, 'Margin', 3, margin_fade_pts from active where margin_fade_pts >= 2

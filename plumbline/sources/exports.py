@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from urllib.parse import unquote
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -54,10 +54,10 @@ class Delivery:
         path = self._path(export)
         return self._spark.read.load(path, self.format_of(export), text_schema(export), **self._options(export))
 
-    def stream(self, export: str, files_per_batch: int) -> DataFrame:
+    def stream(self, export: str, pacing: Mapping[str, str]) -> DataFrame:
         """The export's files as a stream: those that are there, and any that join them in its folder."""
         path = self._path(export)
-        options = {**self._options(export), "maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+        options = {**self._options(export), **pacing}
         # A stream wants a folder or a pattern; as a pattern, the path may name a single file too.
         pattern = f"{path[:-1]}[{path[-1]}]"
         return self._spark.readStream.load(pattern, self.format_of(export), text_schema(export), **options)
@@ -73,9 +73,5 @@ class Delivery:
 
     def _has_crlf_records(self, export: str) -> bool:
         """Left to detect CRLF by itself, Spark also rewrites it inside quoted values; the header line tells."""
-        files = self._spark.read.text(self._path(export)).inputFiles()
-        if not files:
-            return False
-        parent, _, name = min(files).rpartition("/")
-        header, _, _ = Folder(self._spark, unquote(parent)).read(unquote(name), _HEADER_BYTES).partition(b"\n")
+        header, _, _ = self._folder.first_bytes(f"{export}.csv", _HEADER_BYTES).partition(b"\n")
         return header.endswith(b"\r")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -30,22 +31,26 @@ class Folder:
             return []
         return [entry.getPath().getName() for entry in self._system.listStatus(self._at(name))]
 
-    def read(self, name: str, limit: int | None = None) -> bytes:
-        """A small file's content, or the first `limit` bytes of any file."""
-        stream = self._system.open(self._at(name))
-        try:
-            return bytes(stream.readAllBytes() if limit is None else stream.readNBytes(limit))
-        finally:
-            stream.close()
+    def read(self, name: str) -> bytes:
+        """A small file's content."""
+        with closing(self._system.open(self._at(name))) as stream:
+            return bytes(stream.readAllBytes())
+
+    def first_bytes(self, name: str, limit: int) -> bytes:
+        """How a file begins or, for a folder, any of its data files."""
+        files = self._system.listFiles(self._at(name), False)
+        while files.hasNext():
+            file = files.next()
+            if file.getLen() > 0 and not file.getPath().getName().startswith(("_", ".")):
+                with closing(self._system.open(file.getPath())) as stream:
+                    return bytes(stream.readNBytes(limit))
+        return b""
 
     def create(self, name: str, content: bytes) -> None:
         """Make a new file that appears whole or not at all. An existing file is never replaced."""
         parent, _, _ = name.rpartition("/")
         draft = self._at(f"{parent}/.draft-{uuid.uuid4().hex}")
-        stream = self._system.create(draft, False)
-        try:
+        with closing(self._system.create(draft, False)) as stream:
             stream.write(content)
-        finally:
-            stream.close()
         if self.exists(name) or not self._system.rename(draft, self._at(name)):
             raise FileExistsError(f"{self.path}/{name}")

@@ -1,20 +1,21 @@
-"""What all streaming jobs share: reading arrivals, quarantining bad rows, and starting and restarting."""
+"""What all streaming jobs share: screening arrivals once, and starting and restarting."""
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from plumbline.operators import quarantine
-from plumbline.operators.frames import Keys, stack
-from plumbline.operators.quarantine import IS_ACCEPTED, Screening
+from plumbline.operators.frames import Keys, choose, stack
+from plumbline.operators.quarantine import IS_ACCEPTED, LEDGER_COLUMNS, Screening
 from plumbline.plans import Warehouse
 from plumbline.plans.staging import judge_rows
 from plumbline.sources.exports import Delivery
+from plumbline.sources.files import Folder
 from plumbline.streaming.upsert import UpsertTable
 
 FILES_PER_BATCH = 1000
@@ -23,71 +24,95 @@ FILES_PER_BATCH = 1000
 class Feed(ABC):
     """A streaming job over the files that arrive in `<arrivals_dir>/<export>.parquet/` or `.csv/`.
 
-    Rows are judged against the static tables of `wh`. Outputs and checkpoints lie in `out_dir`, and a new `Feed`
-    on the same folder carries on where the last one stopped. There is no watermark: site paperwork comes months
-    late and must still count, so state is kept per key for good. Each key's state is of fixed size.
+    A first query per export types each row, judges it against the static tables of `wh`, and appends it exactly
+    once to the export's valid rows or its rejects. Having no state, that query runs adaptively, so hot keys in
+    its joins are split. A second, stateful query follows the valid rows and keeps the job's figures.
+
+    Outputs and checkpoints lie in `out_dir`, and a new `Feed` on the same folder carries on where the last one
+    stopped. There is no watermark: site paperwork comes months late and must still count, so each key's state,
+    which is of fixed size, is kept for good.
     """
 
     exports: tuple[str, ...]
 
     def __init__(self, wh: Warehouse, arrivals_dir: str, out_dir: str, files_per_batch: int = FILES_PER_BATCH):
         self._wh = wh
-        self._out_dir = out_dir
-        self._judged: dict[str, DataFrame] = {}
+        self._out = Folder(wh.spark, out_dir)
+        # Spark would otherwise skip a file whose modification time is a week behind the newest.
+        self._pacing = {"maxFilesPerTrigger": str(files_per_batch), "maxFileAge": "36500d"}
         self._screenings: dict[str, Screening] = {}
-        self._writers: dict[str, DataStreamWriter] = {}
-        arrivals = Delivery(wh.spark, arrivals_dir)
-        for export in self.exports:
-            raw = arrivals.stream(export, files_per_batch)
-            self._judged[export], self._screenings[export] = judge_rows(wh, export, raw)
-        rejects = [
-            quarantine.ledger_rows(self._judged[export], self._screenings[export], "current_timestamp()")
-            for export in self.exports
-        ]
-        self.ledger = self._append("reject_ledger", stack(rejects))
+        self._schemas: dict[str, StructType] = {}
+        self._intakes = {export: self._intake(Delivery(wh.spark, arrivals_dir), export) for export in self.exports}
+        self._followers: dict[str, DataStreamWriter] = {}
         self._plan()
 
-    @abstractmethod
     def _plan(self) -> None:
-        """Declare what becomes of the valid rows."""
+        """Declare what follows the valid rows; by default nothing does."""
 
     @abstractmethod
     def result(self) -> DataFrame:
         """The job's figures over all batches so far."""
 
     def start(self, **trigger) -> list[StreamingQuery]:
-        """Start the job's queries, with the arguments of `DataStreamWriter.trigger`."""
-        return [
-            writer.trigger(**trigger).start(checkpointLocation=f"{self._out_dir}/checkpoints/{name}")
-            for name, writer in self._writers.items()
-        ]
+        """Start all of the job's queries, with the arguments of `DataStreamWriter.trigger`."""
+        return self._start(self._intakes | self._followers, trigger)
 
     def catch_up(self) -> DataFrame:
         """Process every file that has arrived, stop, and return the result."""
-        queries = self.start(availableNow=True)
-        try:
-            for query in queries:
-                query.awaitTermination()
-        finally:
-            for query in queries:
-                query.stop()
+        for writers in (self._intakes, self._followers):
+            queries = self._start(writers, {"availableNow": True})
+            try:
+                for query in queries:
+                    query.awaitTermination()
+            finally:
+                for query in queries:
+                    query.stop()
         return self.result()
 
-    def _valid(self, export: str) -> DataFrame:
-        return self._judged[export].where(IS_ACCEPTED)
+    def staged(self, export: str) -> DataFrame:
+        """The export's valid rows so far, duplicates included. Vendors stay as spelled until the next vote."""
+        return self._outcomes(export).where("outcome = 'valid'").select(*self._screenings[export].columns)
+
+    def ledger(self) -> DataFrame:
+        """The rows quarantined so far."""
+        rejected = (self._outcomes(export).where("outcome = 'rejected'") for export in self.exports)
+        return stack(rows.select(*LEDGER_COLUMNS) for rows in rejected)
+
+    def _intake(self, arrivals: Delivery, export: str) -> DataStreamWriter:
+        judged, screening = judge_rows(self._wh, export, arrivals.stream(export, self._pacing))
+        for_duplicates = [*screening.duplicates.keys, *screening.precedence] if screening.duplicates else []
+        rows = choose(
+            quarantine.with_ledger_columns(judged, screening, "current_timestamp()"),
+            *dict.fromkeys([*screening.columns, *for_duplicates, *LEDGER_COLUMNS]),
+            outcome=f"if({IS_ACCEPTED}, 'valid', 'rejected')",
+        )
+        self._screenings[export], self._schemas[export] = screening, rows.schema
+        self._out.make(export)
+        return rows.writeStream.format("parquet").partitionBy("outcome").option("path", self._path(export))
+
+    def _start(self, writers: Mapping[str, DataStreamWriter], trigger: Mapping[str, object]) -> list[StreamingQuery]:
+        return [
+            writer.trigger(**trigger).start(checkpointLocation=self._path(f"checkpoints/{name}"))
+            for name, writer in writers.items()
+        ]
+
+    def _path(self, name: str) -> str:
+        return f"{self._out.path}/{name}"
 
-    def _append(self, name: str, rows: DataFrame) -> Callable[[], DataFrame]:
-        """Send rows to Spark's exactly-once file sink, and return a function that reads them back."""
-        path = f"{self._out_dir}/{name}"
-        self._writers[name] = rows.writeStream.format("parquet").option("path", path)
-        return lambda: self._wh.spark.read.schema(rows.schema).parquet(path)
+    def _outcomes(self, export: str) -> DataFrame:
+        return self._wh.spark.read.schema(self._schemas[export]).parquet(self._path(export))
+
+    def _valid(self, export: str) -> DataFrame:
+        """The export's valid rows as a stream."""
+        reader = self._wh.spark.readStream.schema(self._schemas[export]).options(**self._pacing)
+        return reader.parquet(self._path(export)).where("outcome = 'valid'")
 
     def _table(self, name: str, keys: Keys, schema: StructType) -> UpsertTable:
-        return UpsertTable(self._wh.spark, f"{self._out_dir}/{name}", keys, schema)
+        return UpsertTable(self._wh.spark, self._path(name), keys, schema)
 
     def _on_update(self, name: str, aggregate: DataFrame, apply: Callable[[DataFrame, int], None]) -> None:
         """Pass each batch's changed rows of a streaming aggregate to `apply`."""
-        self._writers[name] = aggregate.writeStream.outputMode("update").foreachBatch(apply)
+        self._followers[name] = aggregate.writeStream.outputMode("update").foreachBatch(apply)
 
     def _upsert(self, name: str, aggregate: DataFrame, keys: Keys) -> UpsertTable:
         """Mirror a streaming aggregate in a table."""

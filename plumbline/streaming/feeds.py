@@ -16,19 +16,16 @@ from plumbline.streaming.feed import Feed
 
 
 class CostIntake(Feed):
-    """Sends each cost posting to the staged table or the ledger. Vendors stay as spelled until the next vote."""
+    """Sends each cost posting to the staged rows or to the ledger."""
 
     exports = ("actual_costs",)
 
-    def _plan(self) -> None:
-        postings = self._valid("actual_costs").select(*self._screenings["actual_costs"].columns)
-        self.staged = self._append("actual_costs", postings)
-
     def result(self) -> DataFrame:
         """Postings and dollars by outcome, 'accepted' or the reject reason, and period."""
-        kept = choose(self.ledger(), "reject_reason", "json_tuple(raw_row_json, 'period', 'amount') AS (period, amount)")
+        raw_values = "json_tuple(raw_row_json, 'period', 'amount') AS (period, amount)"
+        kept = choose(self.ledger(), "reject_reason", raw_values)
         outcomes = [
-            choose(self.staged(), "period", "amount", outcome="'accepted'"),
+            choose(self.staged("actual_costs"), "period", "amount", outcome="'accepted'"),
             choose(kept, period=parse_date("period"), amount=parse_money("amount"), outcome="reject_reason"),
         ]
         return summarise(stack(outcomes), ["outcome", "period"], postings="count(*)", amount=total("amount"))
@@ -67,7 +64,7 @@ class BillingUpsert(Feed):
         screening = self._screenings["billings"]
         keys, columns = screening.duplicates.keys, list(screening.columns)
         best = first_values(self._valid("billings"), keys, screening.precedence, columns, copies_seen="count(*)")
-        self.invoices = self._upsert("billings", best, keys)
+        self.invoices = self._upsert("invoices", best, keys)
 
     def result(self) -> DataFrame:
         return self.invoices.read().select(

@@ -34,7 +34,7 @@ class UpsertTable:
             changes.write.format("noop").mode("append").save()
             return
         stamped = derive(changes, _batch=f"{batch_id}L")
-        if _ROWS in version.tables and len(version.tables[_ROWS].paths) >= self._max_parts:
+        if self._part_count >= self._max_parts:
             version.write(_ROWS, derive(self._newest(stack([self._parts(), stamped])), _batch=f"{batch_id}L"))
         else:
             version.append(_ROWS, stamped)
@@ -44,14 +44,18 @@ class UpsertTable:
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        return self._newest(self._parts())
+        return self._newest(self._parts()) if self._part_count > 1 else self._parts().select(*self._schema.names)
 
     def rows_for(self, keys: DataFrame) -> DataFrame:
         """The current rows of the given non-null keys."""
         return self._newest(self._parts().join(keys.select(*self._keys), self._keys, "left_semi"))
 
+    @property
+    def _part_count(self) -> int:
+        return len(self._next.tables[_ROWS].paths) if _ROWS in self._next.tables else 0
+
     def _parts(self) -> DataFrame:
-        if _ROWS in self._next.tables:
+        if self._part_count:
             return self._next.read(_ROWS)
         return derive(literal_rows(self._spark, [], self._schema.toNullable().toDDL()), _batch="0L")
 

@@ -77,5 +77,6 @@ def made_messy(exports: Mapping[str, Rows], seed: int, round_amounts: bool = Fal
 
 
 def _spoiled(dice: random.Random, export: str, column: str, borrowed: str | None) -> str | None:
-    odd = _ODD_VENDORS if column == "vendor_name" else _ODD_VALUES.get(LAYOUTS[export][column], _ODD_NUMBERS + _ODD_TEXT)
+    odd_for_type = _ODD_VALUES.get(LAYOUTS[export][column], _ODD_NUMBERS + _ODD_TEXT)
+    odd = _ODD_VENDORS if column == "vendor_name" else odd_for_type
     return dice.choice([dice.choice(_BLANKS), dice.choice(odd), borrowed, borrowed and f" {borrowed} "])

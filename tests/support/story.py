@@ -184,8 +184,8 @@ DEFECTS = [
 
 
 def clean_rows(export: str) -> Rows:
-    lines = (line.strip() for line in _CLEAN[export].strip().splitlines())
-    return [{name: value or None for name, value in zip(LAYOUTS[export], line.split("|"), strict=True)} for line in lines]
+    records = (line.strip().split("|") for line in _CLEAN[export].strip().splitlines())
+    return [{name: value or None for name, value in zip(LAYOUTS[export], fields, strict=True)} for fields in records]
 
 
 def defective_rows() -> list[tuple[str, str, dict]]:

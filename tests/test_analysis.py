@@ -54,10 +54,9 @@ def test_large_workforces_are_close_whatever_the_order_and_repeats(spark):
         for rows in (cards, cards.union(cards).repartition(3, "week_ending"))
     )
     assert_same(plain, shuffled)
-    assert {(row.level, row.year_month): row.workers for row in plain.collect()} == pytest.approx(
-        {("company", None): 150_000, ("unit", None): 150_000, ("unit_month", "2026-01"): 87_000, ("unit_month", "2026-02"): 63_000},
-        rel=0.05,
-    )
+    estimates = {row.year_month or row.level: row.workers for row in plain.collect()}
+    exact = {"company": 150_000, "unit": 150_000, "2026-01": 87_000, "2026-02": 63_000}
+    assert estimates == pytest.approx(exact, rel=0.05)
 
 
 def test_lateness_quantiles_lie_within_their_rank_error(spark, messy_dir):
@@ -92,8 +91,10 @@ def test_win_probabilities_hold_up_on_later_deals(spark, samples, size, slack):
 
 
 def test_late_probabilities_hold_up_on_later_deliveries(spark, samples):
-    lines = {line["po_line_id"]: line for line in records("po_line_status", samples / "sf0.01") if line["promised_date"]}
+    statuses = records("po_line_status", samples / "sf0.01")
+    lines = {line["po_line_id"]: line for line in statuses if line["promised_date"]}
     delivered = [line for line in lines.values() if line["days_late_delivered"] is not None]
+    earlier = [line for line in delivered if line["received_date"] < CUT_OFF]
     later = [line for line in delivered if line["received_date"] >= CUT_OFF]
     scores = keyed(queries.late_delivery_model(spark, str(samples / "sf0.01")), "po_line_id")
     assert {name for name, row in scores.items() if row.is_holdout} == {line["po_line_id"] for line in later}
@@ -101,7 +102,7 @@ def test_late_probabilities_hold_up_on_later_deliveries(spark, samples):
 
     late = [line["days_late_delivered"] > 0 for line in later]
     by_vendor = plain_rates(
-        [(line["vendor_name"], line["days_late_delivered"] > 0) for line in delivered if line["received_date"] < CUT_OFF],
+        [(line["vendor_name"], line["days_late_delivered"] > 0) for line in earlier],
         [line["vendor_name"] for line in later],
     )
     modelled = [scores[line["po_line_id"]].late_probability for line in later]

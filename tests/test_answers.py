@@ -47,7 +47,10 @@ ANSWERS = [
         "pending_pct_of_contract oldest_pending_age_days rejected_co_count avg_approval_cycle_days",
         {"J1": (0.1, 29, 0, 10), "J2": (0, None, 1, 3), "J3": (0, None, 0, None)},
     ),
-    ("metrics.backlog", "reference_id", "backlog_amount", {"J1": 525000, "J2": pytest.approx(400000 / 3), "D3": 300000}),
+    (
+        "metrics.backlog", "reference_id", "backlog_amount",
+        {"J1": 525000, "J2": pytest.approx(400000 / 3), "D3": 300000},
+    ),
     (
         "metrics.project_schedule_variance", "project_id", "planned_pct_complete schedule_variance_pts",
         {"J1": (0.84375, -34.4), "J2": (0.84375, -51.0), "J3": (1, 0)},
@@ -66,7 +69,10 @@ ANSWERS = [
         "metrics.vendor_scorecard", "vendor_name", "on_time_rate avg_days_late overdue_open_amount vendor_type",
         {SLATE: (0, 15, 7500, "Subcontractor"), TARDY: (0.4, 12.6, 0, "Supplier")},
     ),
-    ("metrics.long_lead_watch", "po_line_id", "risk", {"L30": "Overdue", "L32": "Due within 30 days", "L33": "On order"}),
+    (
+        "metrics.long_lead_watch", "po_line_id", "risk",
+        {"L30": "Overdue", "L32": "Due within 30 days", "L33": "On order"},
+    ),
     (
         "metrics.three_way_match_exceptions", "po_line_id", "exception_type exception_amount age_days",
         {
@@ -79,28 +85,42 @@ ANSWERS = [
         "metrics.ap_open_items", "reference_id", "amount_open aging_bucket is_held",
         {"I2": (Decimal("1050.01"), "2 1-30", True), "I3": (7000, "1 Current", False), "A2": (1800, "2 1-30", True)},
     ),
-    ("metrics.ar_open_items", "billing_id", "amount_open days_past_due account_name", {"P1": (540000, 121, "Harbour Trust")}),
+    (
+        "metrics.ar_open_items", "billing_id", "amount_open days_past_due account_name",
+        {"P1": (540000, 121, "Harbour Trust")},
+    ),
     (
         "metrics.subcontract_position", "commitment_id", "net_payable is_overbilled oldest_unpaid_days_past_due",
         {"M1": (1900, False, 26)},
     ),
-    ("metrics.commitment_vs_budget", "project_id", "is_over_committed actual_cost", {"J1": (True, 200000), "J2": (False, 50000)}),
+    (
+        "metrics.commitment_vs_budget", "project_id", "is_over_committed actual_cost",
+        {"J1": (True, 200000), "J2": (False, 50000)},
+    ),
     (
         "metrics.retainage_position", "project_id", "retainage_receivable_from_owner retainage_payable_to_subs",
         {"J1": (60000, 200), "J2": (5000, 0), "J3": (0, 0)},
     ),
     ("metrics.project_procurement", "project_id", "po_released_pct", {"J1": None, "J2": 1000 / 157500, "J3": None}),
-    ("metrics.equipment_by_unit", "equipment_id", "utilization rented_idle_cost", {"Q1": (0.75, 3600), "Q2": (0, None)}),
+    (
+        "metrics.equipment_by_unit", "equipment_id", "utilization rented_idle_cost",
+        {"Q1": (0.75, 3600), "Q2": (0, None)},
+    ),
     (
         "metrics.equipment_by_project", "project_id", "units_used utilization rented_cost rented_idle_cost",
         {"J1": (2, 0.25, 9900, 3600), "J2": (1, 1, 19800, 0)},
     ),
     (
         "metrics.inventory_status", "item_id", "reorder_status days_of_cover stockout_risk suggested_order_value",
-        {"W1": ("Below reorder point", 22.5, True, 1000), "W2": ("Low", None, None, None), "W3": ("OK", 25, False, None)},
+        {
+            "W1": ("Below reorder point", 22.5, True, 1000),
+            "W2": ("Low", None, None, None),
+            "W3": ("OK", 25, False, None),
+        },
     ),
     (
-        "metrics.rfi_by_project", "project_id", "rfis_overdue avg_days_open avg_response_days open_schedule_impact_days",
+        "metrics.rfi_by_project", "project_id",
+        "rfis_overdue avg_days_open avg_response_days open_schedule_impact_days",
         {"J1": (3, 30, None, 7), "J2": (0, None, 7, 0)},
     ),
     ("metrics.rfi_open_detail", "rfi_id", "days_past_due", {"F1": 46, "F2": 15, "F3": 1, "F4": 0}),

@@ -54,7 +54,8 @@ STATEMENTS = {
 @pytest.fixture(scope="module")
 def results(request, spark, messy_dir):
     """The selected queries' results. On input this small they mostly wait for planning, so they run side by side."""
-    selected = [item.callspec.params["query"] for item in request.session.items if item.obj is test_query_matches_its_sql]
+    tests = [item for item in request.session.items if item.obj is test_query_matches_its_sql]
+    selected = [test.callspec.params["query"] for test in tests]
     with ThreadPoolExecutor(5) as pool:
         return {query: pool.submit(lambda run: table_of(run(spark, messy_dir)), query) for query in selected}
 
@@ -75,10 +76,11 @@ def test_extracts_have_the_size_of_their_sql(spark, messy_dir):
         columns, rows = run_sql(sql, messy_dir)
         return len(rows), len(columns)
 
+    leads = f"{statement('dim_employee')} where role = 'Business Unit Lead'"
     special = {
         "build_staging": statement("staging_audit"),
         "people": f"select distinct business_unit, project_manager from ({statement('project_summary')})",
-        "bu_leads": f"select business_unit, full_name from ({statement('dim_employee')}) where role = 'Business Unit Lead'",
+        "bu_leads": f"select business_unit, full_name from ({leads})",
     }
     written = reports.export_dashboard_data(spark, messy_dir).collect()
     assert len(written) == 21
@@ -88,7 +90,7 @@ def test_extracts_have_the_size_of_their_sql(spark, messy_dir):
 
 def test_the_dictionary_lists_the_columns_and_rows_of_the_sql(spark, messy_dir):
     sources = {("raw", export): f"from {export}" for export in CORE_EXPORTS}
-    sources |= {("staging", export): statement(f"stage_{export}") for export in CORE_EXPORTS if export in SCREENED_EXPORTS}
+    sources |= {("staging", name): statement(f"stage_{name}") for name in CORE_EXPORTS if name in SCREENED_EXPORTS}
     expected = set()
     for table, sql in sources.items():
         columns, rows = run_sql(sql, messy_dir)

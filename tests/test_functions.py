@@ -80,7 +80,8 @@ def _money_pairs():
     dice = random.Random(1)
     cents = [(dice.randint(-size, size), dice.randint(-size, size)) for size in (40, 10**6, 10**17) for _ in range(300)]
     just_below_a_half = [(5 * 10**11 - 1, 10**(12 + places)) for places in range(5)]
-    return [(Decimal(top) / 100, Decimal(bottom) / 100) for top, bottom in [*cents, *just_below_a_half, (1, 0), (10**18, 1)]]
+    cents += [*just_below_a_half, (1, 0), (10**18, 1)]
+    return [(Decimal(top) / 100, Decimal(bottom) / 100) for top, bottom in cents]
 
 
 @pytest.mark.parametrize("places", [0, 1, 2, 4])

@@ -37,7 +37,7 @@ def largest_partition_share(frame):
 
 def test_lookup_lets_spark_split_a_hot_key_between_two_aggregations(spark):
     with configured(spark, {"spark.sql.shuffle.partitions": "40"}):
-        rows = spark.range(0, 60_000, 1, 16).selectExpr("if(id % 3 = 0, 0, id % 5000) AS job", "md5(string(id)) AS load")
+        rows = spark.range(0, 60_000, 1, 16).selectExpr("if(id % 3 = 0, 0, id % 5000) AS job", "xxhash64(id) AS load")
         parent = summarise(spark.range(10_000).selectExpr("id % 5000 AS job"), "job", copies="count(*)")
         totals = summarise(lookup(rows, parent, "job"), "job", weight="sum(copies)", load="max(load)")
         assert sum(row.weight for row in totals.collect()) == 120_000
@@ -87,7 +87,8 @@ def test_rows_are_numbered_densely_across_partitions(spark):
 
 def test_ranks_and_shares_with_a_huge_tie(spark):
     dice = random.Random(3)
-    rows = [(key, dice.choice([None, 5, 5, 5, dice.randint(-9, 9)]), dice.choice([True, True, None])) for key in range(400)]
+    values = [dice.choice([None, 5, 5, 5, dice.randint(-9, 9)]) for _ in range(400)]
+    rows = [(key, value, dice.choice([True, True, None])) for key, value in enumerate(values)]
     ranked = rank_descending(scattered(spark, rows, "k int, v int, counts boolean"), "v", "counts", "k", "rank")
     standing = sorted((v for _, v, counts in rows if counts), key=lambda v: (v is None, -(v or 0)))
     assert keyed(ranked, "k", "rank") == {k: standing.index(v) + 1 if counts else None for k, v, counts in rows}
@@ -116,7 +117,8 @@ def test_window_totals_agree_with_brute_force(spark):
 def test_month_spine(spark):
     spans = [(key, date(2024, 1, 30), months) for key, months in enumerate([3, 0, -2, None])]
     spine = month_spine(scattered(spark, spans, "k int, start date, months bigint"), "start", "months")
-    assert keyed(spine, "month_number", "month_end") == {1: date(2024, 1, 31), 2: date(2024, 2, 29), 3: date(2024, 3, 31)}
+    month_ends = keyed(spine, "month_number", "month_end")
+    assert month_ends == {1: date(2024, 1, 31), 2: date(2024, 2, 29), 3: date(2024, 3, 31)}
 
 
 def test_components_agree_with_flooding(spark):

@@ -36,7 +36,10 @@ def test_only_fixed_size_results_pass_through_one_task(plans):
 
 
 def test_only_the_cost_chart_is_broadcast_unasked(plans):
-    assert tables_with(plans, "BroadcastExchange") == {"staging.actual_costs", "rejects.actual_costs"}
+    assert tables_with(plans, "BroadcastExchange") == {
+        "staging.actual_costs", "rejects.actual_costs", "mart.fact_cost", "mart.fact_budget",
+        "mart.fact_purchase_order", "mart.fact_commitment",
+    }
 
 
 def columns_read(frame):

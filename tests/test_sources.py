@@ -24,7 +24,9 @@ from tests.support.compare import keyed
 from tests.support.settings import LIKE_A_CLUSTER, configured
 
 # Made-up values that CSV readers are known to mangle.
-AWKWARD = [" padded ", "a,b", 'say "x"', '"', '""', "back\\", '\\"', "a\nb", "a\r\nb", "\r", "#note", "NULL", "é😀", " ", ""]
+AWKWARD = [
+    " padded ", "a,b", 'say "x"', '"', '""', "back\\", '\\"', "a\nb", "a\r\nb", "\r", "#note", "NULL", "é😀", " ", "",
+]
 
 
 def write_csv(path, header, rows, line_end="\n", quoting=csv.QUOTE_MINIMAL, encoding="utf-8"):

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+import time
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -9,6 +12,7 @@ from plumbline import Warehouse
 from plumbline.cli import main
 from plumbline.crosscheck import statement
 from plumbline.operators.frames import literal_rows
+from plumbline.sources.layouts import LAYOUTS
 from plumbline.sources.versions import Version
 from plumbline.streaming import feeds
 from plumbline.streaming.upsert import UpsertTable
@@ -31,14 +35,14 @@ def test_shuffled_files_and_a_restart_give_the_batch_result(spark, messy_dir, tm
     for files in ([0, 1], [2]):
         for export in job.exports:
             for number in files:
-                write_rows(tmp_path / "in" / f"{export}.parquet" / f"{number}.parquet", export, exports[export][number::3])
+                write_rows(tmp_path / f"in/{export}.parquet/{number}.parquet", export, exports[export][number::3])
         feed = job(wh, str(tmp_path / "in"), str(tmp_path / "out"), files_per_batch=1)
         result = feed.catch_up()
 
     assert not result.isEmpty()
     assert_same(result, run_sql(statement(BATCH_SQL[job]), messy_dir))
-    invalid = f"{statement('reject_ledger')} where source_table in {list(job.exports)} and reject_reason not like 'dup%'"
-    assert_same(feed.ledger().drop("rejected_at"), run_sql(invalid, messy_dir))
+    invalid = f"source_table in {list(job.exports)} and reject_reason not like 'duplicate%'"
+    assert_same(feed.ledger().drop("rejected_at"), run_sql(f"{statement('reject_ledger')} where {invalid}", messy_dir))
 
 
 @pytest.mark.parametrize("commits_before_the_stop", [0, 1, 2])
@@ -66,7 +70,27 @@ def test_a_better_copy_moves_to_another_line_despite_a_crash(built, tmp_path, mo
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(Version, "commit", commit_until_the_stop)
         match()
-    assert keyed(match(), "po_line_id", "invoice_count", "invoiced_amount", "match_state") == {"L20": (1, 1050, "Matched")}
+    lines = keyed(match(), "po_line_id", "invoice_count", "invoiced_amount", "match_state")
+    assert lines == {"L20": (1, 1050, "Matched")}
+
+
+def test_a_running_feed_takes_up_csv_files_however_old(built, tmp_path):
+    arrivals = tmp_path / "in" / "timecards.csv"
+    arrivals.mkdir(parents=True)
+    feed = feeds.WeeklyHours(built, str(tmp_path / "in"), str(tmp_path / "out"))
+    queries = feed.start(processingTime="100 milliseconds")
+    try:
+        for number, (employee, expected) in enumerate([("E4", (8, 1, 1)), ("E4", (16, 2, 1)), ("E5", (24, 3, 2))]):
+            draft = tmp_path / f"{number}.csv"
+            draft.write_text(f"{','.join(LAYOUTS['timecards'])}\nT{number},{employee},J1,2026-03-07,8,0\n")
+            os.utime(draft, (0, time.time() - number * 90 * 86400))
+            os.link(draft, arrivals / draft.name)
+            for query in queries * 2:
+                query.processAllAvailable()
+            assert keyed(feed.result(), "project_id", "hours", "cards", "worker_count") == {"J1": expected}
+    finally:
+        for query in queries:
+            query.stop()
 
 
 def test_upserts_survive_compaction_and_repeated_batches(spark, tmp_path):
