@@ -39,7 +39,7 @@ def build_layers(
     with step("delivery"):
         wh = Warehouse.over(spark, exports_dir, params)
         wh.delivery.require()
-        wh = wh.storing(*(f"{layer}.*" for layer in layers), *audits, out_dir=out_dir)
+        wh = wh.storing(*(f"{layer}.*" for layer in layers), "rejects.*", *audits, out_dir=out_dir)
     for layer in layers:
         with step(f"{layer} layer"):
             wh.layer(layer)

@@ -8,6 +8,7 @@ from plumbline.functions.labels import quoted
 from plumbline.jobs.steps import log, step
 from plumbline.params import DEFAULT_PARAMS, RunParams
 from plumbline.plans import Warehouse
+from plumbline.plans.staging import STAGING_TABLES
 from plumbline.quality.checks import whole_suite
 from plumbline.quality.history import CheckHistory, summarise_run
 from plumbline.quality.runner import CheckResult, failures, run_checks
@@ -32,6 +33,6 @@ def run_quality_checks(
     The run joins the history of `out_dir`. Returns its checks and violations by family and status.
     """
     out_dir = output_folder(spark, out_dir)
-    wh = Warehouse.over(spark, exports_dir, params).storing("staging.*", "mart.*", "metrics.*")
+    wh = Warehouse.over(spark, exports_dir, params).storing(*STAGING_TABLES, "mart.*", "metrics.*")
     run_id, _ = check_warehouse(wh, out_dir)
     return summarise_run(CheckHistory(spark, out_dir).all_runs().where(f"run_id = {quoted(run_id)}"))

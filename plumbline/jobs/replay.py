@@ -20,7 +20,7 @@ _EXPORT = "actual_costs"
 _STAGED, _REJECTS, _LEDGER = f"staging.{_EXPORT}", f"rejects.{_EXPORT}", "staging.reject_ledger"
 
 # What a replay needs of an earlier build; the export itself may be long gone.
-_REPLAY_INPUTS = (_STAGED, "staging.projects", "staging.cost_chart", "staging.vendor_map")
+_REPLAY_INPUTS = (_STAGED, _REJECTS, "staging.projects", "staging.cost_chart", "staging.vendor_map")
 
 
 def replay_costs(spark: SparkSession, out_dir: str, as_of: date) -> DataFrame:

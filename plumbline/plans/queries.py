@@ -1,8 +1,8 @@
 """Single tables of the warehouse, straight from a folder of exports, as of the default date.
 
-Staged and mart tables are written, with the rejects or dimensions that belong to them, under `out_dir` or else
-in a new working folder. Metrics are returned as plans. For other dates, or for several tables from one pass over
-the exports, use `Warehouse` itself.
+Staged and mart tables are written, with the rejects or dimensions that belong to them, as the warehouse of
+`out_dir` or else of a new working folder. Metrics are returned as plans. For other dates, or for several tables
+from one pass over the exports, use `Warehouse` itself.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ _JOB_TOTALS = ("metrics.project_position", "metrics.safety_by_project")
 
 
 def _written(spark: SparkSession, exports_dir: str, out_dir: str | None, name: str, *companions: str) -> DataFrame:
-    wh = Warehouse.over(spark, exports_dir).storing(name, *companions, out_dir=out_dir)
+    wh = Warehouse.over(spark, exports_dir).storing(name, *companions, "rejects.*", out_dir=out_dir)
     rows = wh[name]
     wh.commit()
     return rows

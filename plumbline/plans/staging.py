@@ -20,6 +20,9 @@ from plumbline.plans.rules import SCREENED_EXPORTS, screening_for
 from plumbline.plans.warehouse import DEFINITIONS, Definition, Warehouse, table
 from plumbline.sources.layouts import LAYOUTS
 
+# The whole layer, as patterns for `Warehouse.storing`.
+STAGING_TABLES = ("staging.*", "rejects.*")
+
 # The exports whose rows vote on how a vendor is spelled.
 VOTING_EXPORTS = ("actual_costs", "purchase_orders", "ap_invoices", "commitments", "subcontract_pay_apps")
 
@@ -86,10 +89,14 @@ def order_lines(wh: Warehouse) -> DataFrame:
     return judged.where(IS_ACCEPTED).select("po_line_id")
 
 
+def _stores_both_outcomes(wh: Warehouse, export: str) -> bool:
+    return export in SCREENED_EXPORTS and wh.stores(f"staging.{export}") and wh.stores(f"rejects.{export}")
+
+
 def _staged(export: str, wh: Warehouse) -> DataFrame:
     judged, screening = judge_rows(wh, export, wh[f"raw.{export}"])
     staged, rejects = f"staging.{export}", f"rejects.{export}"
-    if not (screening.rules and wh.stores(staged)):
+    if not _stores_both_outcomes(wh, export):
         return staged_columns(wh, quarantine.accepted_rows(judged, screening), screening)
 
     # Both outcomes are to be kept, so the export is read, parsed and joined once for the two of them.
@@ -102,7 +109,7 @@ def _staged(export: str, wh: Warehouse) -> DataFrame:
 
 
 def _rejects(export: str, wh: Warehouse) -> DataFrame:
-    if wh.stores(f"staging.{export}"):
+    if _stores_both_outcomes(wh, export):
         wh.fetch([f"staging.{export}"])
         return wh.version.read(f"rejects.{export}")
     judged, screening = judge_rows(wh, export, wh[f"raw.{export}"])

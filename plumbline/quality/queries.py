@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plumbline.params import RunParams
 from plumbline.plans import Warehouse
+from plumbline.plans.staging import STAGING_TABLES
 from plumbline.quality import checks
 from plumbline.quality.runner import Check, results_frame, run_checks
 
@@ -33,7 +34,8 @@ def checks_staging_keys(spark: SparkSession, exports_dir: str) -> DataFrame:
 
 def checks_staging_required(spark: SparkSession, exports_dir: str) -> DataFrame:
     """Whether staged rows have all their required fields."""
-    return _report(Warehouse.over(spark, exports_dir).storing("staging.*"), checks.staging_required, "rows_checked")
+    wh = Warehouse.over(spark, exports_dir).storing(*STAGING_TABLES)
+    return _report(wh, checks.staging_required, "rows_checked")
 
 
 def checks_staging_ranges(spark: SparkSession, exports_dir: str) -> DataFrame:
@@ -43,7 +45,7 @@ def checks_staging_ranges(spark: SparkSession, exports_dir: str) -> DataFrame:
 
 def checks_reconciliation(spark: SparkSession, exports_dir: str) -> DataFrame:
     """Whether any row or dollar was lost or doubled between the exports, staging, the ledger and the mart."""
-    wh = Warehouse.over(spark, exports_dir).storing("staging.*", "mart.dim_*")
+    wh = Warehouse.over(spark, exports_dir).storing(*STAGING_TABLES, "mart.dim_*")
     return _report(wh, checks.reconciliation, "source_total", "target_total")
 
 

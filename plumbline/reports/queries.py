@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from plumbline.params import DEFAULT_THRESHOLDS
 from plumbline.plans import Warehouse
 from plumbline.plans.rules import SCREENED_EXPORTS
+from plumbline.plans.staging import STAGING_TABLES
 from plumbline.quality.checks import whole_suite
 from plumbline.quality.history import CheckHistory
 from plumbline.quality.runner import results_frame, run_checks
@@ -44,7 +45,7 @@ def weekly_flagged_jobs(spark: SparkSession, exports_dir: str, out_dir: str | No
 
 def weekly_report_document(spark: SparkSession, exports_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the weekly report in Markdown, with the counts of a fresh check run, and return its numbered lines."""
-    wh = Warehouse.over(spark, exports_dir).storing("staging.*", "mart.*", "metrics.*")
+    wh = Warehouse.over(spark, exports_dir).storing(*STAGING_TABLES, "mart.*", "metrics.*")
     check_results = results_frame(spark, run_checks(wh, whole_suite(wh.params)))
     with publishing(spark, out_dir) as publication:
         write_alerts(wh, publication, DEFAULT_THRESHOLDS)
@@ -54,7 +55,7 @@ def weekly_report_document(spark: SparkSession, exports_dir: str, out_dir: str |
 def export_dashboard_data(spark: SparkSession, exports_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the dashboard's JSON extracts, and return the rows and columns of each."""
     out_dir = output_folder(spark, out_dir)
-    wh = Warehouse.over(spark, exports_dir).storing("staging.*", "metrics.*", "ops.*")
+    wh = Warehouse.over(spark, exports_dir).storing(*STAGING_TABLES, "metrics.*", "ops.*")
     with publishing(spark, out_dir) as publication:
         return write_dashboard(wh, publication, CheckHistory(spark, out_dir).latest_run())
 

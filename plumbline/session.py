@@ -21,6 +21,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Above 2,000 partitions Spark keeps only average block sizes, which would hide a hot key from skew handling.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Lets a lookup hash a parent partition that measures this small, instead of sorting both sides.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Lets a task write its accepted and rejected rows as they come, instead of sorting them apart first.
