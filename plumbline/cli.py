@@ -19,7 +19,8 @@ from plumbline.params import RunParams
 from plumbline.plans import Warehouse
 from plumbline.quality.runner import failures, results_frame
 from plumbline.reports.publication import current_publication, publish
-from plumbline.session import start_session
+from plumbline.session import fit_shuffles, start_session
+from plumbline.sources.exports import Delivery
 from plumbline.streaming import feeds
 
 _FEEDS = {
@@ -38,6 +39,7 @@ def _show(frame: DataFrame) -> None:
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> int:
     """Build every layer, check it, and publish if the gate is open."""
+    fit_shuffles(spark, Delivery(spark, options.exports).largest_export_bytes())
     outcome = full_refresh(spark, options.exports, options.out, RunParams(options.as_of), roles=options.roles).first()
     print(*(f"{name}: {value}" for name, value in outcome.asDict().items()), sep="\n")
     return outcome.exit_code
@@ -45,6 +47,7 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def _build(spark: SparkSession, options: argparse.Namespace) -> int:
     """Build the warehouse without checking or publishing it."""
+    fit_shuffles(spark, Delivery(spark, options.exports).largest_export_bytes())
     layers = list(LAYERS)[: list(LAYERS).index(options.through) + 1]
     wh = build_layers(spark, options.exports, options.out, RunParams(options.as_of), *layers)
     _show(wh["ops.staging_audit" if "staging" in layers else "ops.load_audit"].orderBy("table_name"))

@@ -56,7 +56,7 @@ def side_by_side(*single_rows: DataFrame) -> DataFrame:
 
 
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A few rows of settings or results as a local relation, which needs no Python worker to be read."""
+    """A few rows of settings or results as one partition, which needs no Python worker to be read."""
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, schema=to_arrow_schema(struct)), struct)
+    return spark.createDataFrame(pa.Table.from_pylist(records, schema=to_arrow_schema(struct)), struct).coalesce(1)

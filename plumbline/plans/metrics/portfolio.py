@@ -192,3 +192,16 @@ def operations_kpis(wh: Warehouse) -> DataFrame:
     for name in wh.names(*_COMPANY_CARDS):
         cards.append(summarise(wh[name], **_COMPANY_CARDS[name]))
     return side_by_side(*cards).selectExpr(f"{wh.today} AS as_of_date", "*")
+
+
+@table("metrics")
+def people(wh: Warehouse) -> DataFrame:
+    """The managers of budgeted jobs in each business unit, for choosing whose jobs to look at."""
+    jobs = terms.with_manager(wh, wh["metrics.project_position"])
+    return jobs.select("business_unit", "project_manager").distinct()
+
+
+@table("metrics")
+def bu_leads(wh: Warehouse) -> DataFrame:
+    """Who leads each business unit."""
+    return wh["staging.employees"].where("role = 'Business Unit Lead'").select("business_unit", "full_name")

@@ -142,13 +142,16 @@ class Warehouse:
         """The tables that have been written so far."""
         return self.fetch(self.version.tables) if self.version else {}
 
+    def row_count(self, name: str) -> int:
+        """A table's rows. Each table is counted once, and a written one from its files' footers alone."""
+        if name not in self._counts:
+            self._counts[name] = self[name].count()
+        return self._counts[name]
+
     def row_counts(self, names: Iterable[str]) -> dict[str, int]:
-        """The rows of several tables. Each is counted once, and a written one from its files' footers alone."""
+        """The rows of several tables, counted concurrently."""
         names = list(names)
-        uncounted = [name for name in names if name not in self._counts]
-        counts = in_parallel(self.spark, lambda name: self[name].count(), uncounted)
-        self._counts.update(zip(uncounted, counts, strict=True))
-        return {name: self._counts[name] for name in names}
+        return dict(zip(names, in_parallel(self.spark, self.row_count, names), strict=True))
 
     def stores(self, name: str) -> bool:
         """Whether the table is written when it is first used."""

@@ -31,8 +31,8 @@ class CheckHistory:
         run_id = run_id or uuid.uuid4().hex
         run_time = timestamp_literal(at or datetime.now(UTC))
         rows = results_frame(self._spark, results).selectExpr(f"{run_time} AS run_time", "*")
-        # A run has about a hundred rows; as a single file it appears whole or not at all.
-        rows.coalesce(1).write.parquet(f"{self._path}/run_id={run_id}")
+        # A run's hundred rows make a single file, which appears whole or not at all.
+        rows.write.parquet(f"{self._path}/run_id={run_id}")
         return run_id
 
     def all_runs(self) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -82,7 +82,12 @@ PROJECT_MANAGER = Role("Project Manager", "pm_employee_id", (SALES, PAYMENT_TERM
 ROLES = (EXECUTIVE, FINANCE, UNIT_LEAD, PROJECT_MANAGER)
 
 DETAIL_TABLES = ("staging.actual_costs", "staging.ap_invoices", "metrics.safety_detail")
-_INVENTORY_TABLES = ("staging.inventory_items", "metrics.inventory_status")
+_INVENTORY = "staging.inventory_items"
+# Staged tables that name no job, with the parent whose scope their rows share.
+_FOLLOWS_PARENT = {
+    "staging.po_receipts": ("staging.purchase_orders", "po_line_id"),
+    "staging.bids": ("staging.opportunities", "opportunity_id"),
+}
 
 
 def scoped_table(wh: Warehouse, role: Role, table: str) -> DataFrame:
@@ -103,11 +108,34 @@ def scoped_table(wh: Warehouse, role: Role, table: str) -> DataFrame:
 
 
 def view_as(wh: Warehouse, role: Role, scope_id: str, table: str) -> DataFrame:
-    """A table as one holder of a role sees it. Plant inventory is shown to those who have a job at the plant."""
-    if table in _INVENTORY_TABLES and role.scope_column:
-        own_jobs = wh["staging.projects"].where(F.col(role.scope_column) == scope_id)
-        return wh[table].where(own_jobs.where(f"business_unit = '{PLANT_UNIT}'").exists())
-    return scoped_table(wh, role, table).where(F.col("scope_id") == scope_id).drop("scope_id")
+    """A table as one holder of a role sees it. Any metric is recomputed from the staged rows in their scope alone.
+
+    Raises PermissionError for a table that the role may not read.
+    """
+    if not role.may_read(table):
+        raise PermissionError(f"{role.name} may not read {table}")
+    if role.scope_column is None:
+        return role.redact(wh[table])
+    staged = wh.fetch(f"staging.{export}" for export in wh.exports)
+    own = _own_rows(staged, role, scope_id)
+    if table.startswith("staging.") and table not in own:
+        raise PermissionError(f"{table} spans the company and cannot be narrowed to a {role.name}")
+    return role.redact(Warehouse(wh.spark, wh.params, given=staged | own)[table])
+
+
+def _own_rows(staged: Mapping[str, DataFrame], role: Role, scope_id: str) -> dict[str, DataFrame]:
+    """The staged tables that a scope has a part of. Plant inventory goes to those who have a job at the plant."""
+    in_scope = F.col(role.scope_column) == scope_id
+    jobs = staged["staging.projects"].where(in_scope)
+    by_job = (name for name, rows in staged.items() if "project_id" in rows.columns)
+    own = {name: lookup(staged[name], jobs, "project_id", "left_semi") for name in by_job}
+    own["staging.opportunities"] = staged["staging.opportunities"].where("false" if SALES in role.barred else in_scope)
+    for name, (parent, key) in _FOLLOWS_PARENT.items():
+        if name in staged:
+            own[name] = lookup(staged[name], own[parent].select(key).distinct(), key, "left_semi")
+    if _INVENTORY in staged:
+        own[_INVENTORY] = staged[_INVENTORY].where(jobs.where(F.col("business_unit") == PLANT_UNIT).exists())
+    return {name: rows.select(*staged[name].columns) for name, rows in own.items()}
 
 
 def write_role_folders(wh: Warehouse, publication: Version, details: Iterable[str] = DETAIL_TABLES) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from plumbline.operators.frames import literal_rows
 from plumbline.plans import Warehouse
-from plumbline.session import in_parallel
+from plumbline.session import in_parallel, together
 from plumbline.sources.extracts import write_extract
 from plumbline.sources.versions import Version
 from plumbline.vocabulary import CONFIDENTIAL_COLUMNS
@@ -36,6 +36,8 @@ SORT_ORDERS = {
     "metrics.inventory_status": "days_of_cover",
     "metrics.rfi_open_detail": "-days_past_due",
     "metrics.milestone_detail": "project_id planned_date",
+    "metrics.people": "",
+    "metrics.bu_leads": "",
     "ops.staging_audit": "-rejected_rows table_name",
     "ops.reject_summary": "position",
 }
@@ -43,32 +45,21 @@ SORT_ORDERS = {
 _EXTRACT_NAMES = {"ops.staging_audit": "build_staging"}
 
 
-def _managers(wh: Warehouse) -> DataFrame:
-    return wh["metrics.project_summary"].select("business_unit", "project_manager").distinct()
-
-
-def _unit_leads(wh: Warehouse) -> DataFrame:
-    return wh["staging.employees"].where("role = 'Business Unit Lead'").select("business_unit", "full_name")
-
-
-# Whom the dashboard's role picker offers.
-_PICKERS = {"people": _managers, "bu_leads": _unit_leads}
-
-
 def write_dashboard(wh: Warehouse, publication: Version, check_results: DataFrame) -> DataFrame:
     """Write every extract, the check results and a note of the dates; return each extract's rows and columns."""
     folder = publication.new_output("dashboard")
 
-    def export(source: str) -> tuple[str, int, int]:
-        if source in _PICKERS:
-            name, rows, order = source, _PICKERS[source](wh), ""
-        else:
-            name, rows, order = _EXTRACT_NAMES.get(source, source.partition(".")[2]), wh[source], SORT_ORDERS[source]
-        rows = rows.drop(*CONFIDENTIAL_COLUMNS)
-        return name, write_extract(rows, f"{folder}/{name}", order.split()), len(rows.columns)
+    def export(table: str) -> tuple[str, int, int]:
+        name = _EXTRACT_NAMES.get(table, table.partition(".")[2])
+        rows = wh[table].drop(*CONFIDENTIAL_COLUMNS)
+        write_extract(rows, f"{folder}/{name}", SORT_ORDERS[table].split())
+        return name, wh.row_count(table), len(rows.columns)
 
-    written = in_parallel(wh.spark, export, [*wh.names(*SORT_ORDERS), *_PICKERS])
     dates = literal_rows(wh.spark, [(wh.params.as_of, wh.started_at)], "as_of_date date, generated_at timestamp")
-    write_extract(dates, f"{folder}/meta")
-    write_extract(check_results, f"{folder}/check_results", ["check_id"])
+    written, *_ = together(
+        wh.spark,
+        lambda: in_parallel(wh.spark, export, wh.names(*SORT_ORDERS)),
+        lambda: write_extract(dates, f"{folder}/meta"),
+        lambda: write_extract(check_results, f"{folder}/check_results", ["check_id"]),
+    )
     return literal_rows(wh.spark, written, "extract_name string, row_count bigint, column_count int")

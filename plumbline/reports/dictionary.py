@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 from plumbline.functions.labels import band, quoted
 from plumbline.operators.frames import choose, literal_rows
 from plumbline.plans import Warehouse
+from plumbline.plans.warehouse import DEFINITIONS
+from plumbline.sources.layouts import LAYOUTS
 
 # Columns whose name alone would say too little.
 OVERRIDES = {
@@ -39,8 +41,26 @@ NAME_PATTERNS = (
     ("hours", "hours", "Hours worked."),
 )
 
+_EXPORT_PURPOSES = {
+    "raw": "The export as it was delivered, all text.",
+    "staging": "The export's accepted rows, typed and standardised.",
+}
+
 
 def describe_tables(wh: Warehouse, names: Sequence[str]) -> DataFrame:
+    """One row per named table: its size, and its purpose as the first line of its definition states it."""
+
+    def entry(name: str, row_count: int) -> tuple:
+        layer, _, short = name.partition(".")
+        purpose = _EXPORT_PURPOSES[layer] if short in LAYOUTS else DEFINITIONS[name].build.__doc__
+        return layer, short, row_count, len(wh[name].columns), purpose and purpose.splitlines()[0]
+
+    rows = (entry(name, row_count) for name, row_count in wh.row_counts(names).items())
+    schema = "layer string, table_name string, row_count bigint, column_count int, purpose string"
+    return literal_rows(wh.spark, rows, schema)
+
+
+def describe_columns(wh: Warehouse, names: Sequence[str]) -> DataFrame:
     """One row per column of each named table: its position and type, the table's row count, and its meaning."""
     counts = wh.row_counts(names)
     columns = literal_rows(

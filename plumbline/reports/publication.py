@@ -12,7 +12,7 @@ from plumbline.plans import Warehouse
 from plumbline.quality.history import CheckHistory
 from plumbline.reports.access import write_role_folders
 from plumbline.reports.dashboard import write_dashboard
-from plumbline.reports.dictionary import describe_tables
+from plumbline.reports.dictionary import describe_columns, describe_tables
 from plumbline.reports.weekly import write_alerts, write_document
 from plumbline.session import output_folder, together
 from plumbline.sources.versions import Version
@@ -32,8 +32,10 @@ def current_publication(spark: SparkSession, out_dir: str) -> Version | None:
 
 
 def write_dictionary(wh: Warehouse, publication: Version, *patterns: str) -> DataFrame:
-    """Write and return the dictionary of the matching tables."""
-    return publication.write("dictionary", describe_tables(wh, wh.names(*patterns)))
+    """Write the dictionary of the matching tables and of their columns, and return the latter."""
+    names = wh.names(*patterns)
+    publication.write("dictionary.tables", describe_tables(wh, names))
+    return publication.write("dictionary.columns", describe_columns(wh, names))
 
 
 def publish(wh: Warehouse, out_dir: str, limits: AlertThresholds = DEFAULT_THRESHOLDS, roles: bool = False) -> Version:

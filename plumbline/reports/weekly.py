@@ -33,7 +33,7 @@ _SECTIONS = {
 def write_alerts(wh: Warehouse, publication: Version, limits: AlertThresholds) -> DataFrame:
     """Write the week's flags, the thresholds used and the ranked jobs, and return the last."""
     flags = publication.write("weekly.job_flags", alerts.job_flags(wh, limits))
-    publication.write("weekly.thresholds", _thresholds(wh, limits).coalesce(1))
+    publication.write("weekly.thresholds", _thresholds(wh, limits))
     return publication.write("weekly.flagged_jobs", alerts.rank_flagged_jobs(wh, flags))
 
 

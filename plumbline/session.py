@@ -34,6 +34,10 @@ SETTINGS = {
 }
 
 MAX_CONCURRENT_JOBS = 16
+# Parquet rows take about three times their stored size in a shuffle, so this gives partitions of some 400 MB.
+STORED_BYTES_PER_PARTITION = 128 * 2**20
+# Beyond this, shuffle blocks get so small that spilling larger partitions is the lesser cost.
+MAX_SHUFFLE_PARTITIONS = 100_000
 
 _checkpoint_dir_lock = threading.Lock()
 
@@ -44,6 +48,13 @@ def start_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def fit_shuffles(spark: SparkSession, stored_bytes: int) -> None:
+    """Raise the number of shuffle partitions to suit a table of that size. Adaptive execution merges small ones."""
+    wanted = min(stored_bytes // STORED_BYTES_PER_PARTITION, MAX_SHUFFLE_PARTITIONS)
+    if wanted > int(spark.conf.get("spark.sql.shuffle.partitions")):
+        spark.conf.set("spark.sql.shuffle.partitions", wanted)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach: `spark.checkpoint.dir`.
 

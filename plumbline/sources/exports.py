@@ -49,6 +49,11 @@ class Delivery:
         if missing:
             raise MissingExport(f"missing from {self._folder.path}: {', '.join(missing)}")
 
+    def largest_export_bytes(self) -> int:
+        """The size on storage of the largest core export that was delivered."""
+        delivered = (export for export in CORE_EXPORTS if self.format_of(export))
+        return max((self._folder.size(f"{export}.{self.format_of(export)}") for export in delivered), default=0)
+
     def read(self, export: str) -> DataFrame:
         """All rows of the export."""
         path = self._path(export)

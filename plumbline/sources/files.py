@@ -22,6 +22,10 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._system.exists(self._at(name))
 
+    def size(self, name: str) -> int:
+        """The bytes in a file, or in all files of a folder."""
+        return self._system.getContentSummary(self._at(name)).getLength()
+
     def make(self, name: str) -> None:
         self._system.mkdirs(self._at(name))
 

@@ -76,7 +76,7 @@ def test_a_failed_build_names_its_layer_and_changes_nothing(spark, out, story_di
 def test_a_failed_publication_changes_nothing(spark, out):
     before = published(spark, out)
     with pytest.raises(OSError), publication.publishing(spark, out) as unfinished:
-        unfinished.write("dictionary", spark.range(1))
+        unfinished.write("dictionary.columns", spark.range(1))
         power_cut()
     assert published(spark, out) == before
 

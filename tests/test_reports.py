@@ -97,13 +97,17 @@ def test_the_dashboard_has_dates_and_checks_but_nothing_confidential(publication
 
 
 def test_the_dictionary_covers_every_layer(built, publication):
-    entries = {(f"{e.layer}.{e.table_name}", e.column_name): e for e in publication.read("dictionary").collect()}
+    columns = publication.read("dictionary.columns").collect()
+    entries = {(f"{entry.layer}.{entry.table_name}", entry.column_name): entry for entry in columns}
     names = built.names("raw.*", "staging.*", "mart.*", "metrics.*", "ops.*")
     assert set(entries) == {(name, column) for name in names for column in built[name].columns}
     assert entries["mart.fact_cost", "actual_cost"][3:7] == (5, "decimal(18,2)", 5, "dollars")
     kinds = [entries["staging.billings", name].meaning_kind for name in ("status", "paid_date", "invoice_no")]
     assert kinds == ["override", "date", None]
     assert all((entry.meaning is None) == (entry.meaning_kind is None) for entry in entries.values())
+    tables = publication.read("dictionary.tables").collect()
+    assert len(tables) == len(names) and all(table.purpose for table in tables)
+    assert ("mart", "fact_cost", 5, 8, "One row per clean cost posting.") in map(tuple, tables)
 
 
 def test_role_folders_hold_only_what_the_role_may_see(publication):
@@ -132,12 +136,26 @@ def test_one_persons_view(built):
     assert "email" not in access.view_as(built, access.EXECUTIVE, "ALL", "staging.employees").columns
 
 
+def test_company_wide_metrics_are_recomputed_inside_a_scope(built):
+    def as_manager(table):
+        return access.view_as(built, access.PROJECT_MANAGER, "E2", f"metrics.{table}")
+
+    cards = as_manager("portfolio_kpis").first()
+    assert (cards.active_jobs, cards.portfolio_projected_margin, cards.trir_all) == (1, 0.25, 0)
+    assert (cards.backlog_awarded, cards.open_amount, cards.win_rate) == (None, None, None)
+    assert keyed(as_manager("vendor_scorecard"), "vendor_name", "on_time_rate") == {TARDY: 0.4}
+    assert keyed(as_manager("equipment_by_unit"), "equipment_id", "utilization") == {"Q1": 1}
+    assert as_manager("aging_summary").isEmpty()
+    backlog = access.view_as(built, access.UNIT_LEAD, "Building", "metrics.backlog")
+    assert keyed(backlog, "reference_id", "backlog_amount") == {"J1": 525000, "D3": 300000}
+
+
 @pytest.mark.parametrize(
     ("role", "table"),
     [
         (access.FINANCE, "metrics.safety_by_cause"),
         (access.PROJECT_MANAGER, "staging.opportunities"),
-        (access.UNIT_LEAD, "metrics.portfolio_kpis"),
+        (access.UNIT_LEAD, "staging.vendors"),
         (access.EXECUTIVE, "staging.reject_ledger"),
         (access.EXECUTIVE, "raw.employees"),
     ],
@@ -145,3 +163,5 @@ def test_one_persons_view(built):
 def test_barred_tables_are_refused(built, role, table):
     with pytest.raises(PermissionError):
         access.scoped_table(built, role, table)
+    with pytest.raises(PermissionError):
+        access.view_as(built, role, "anyone", table)

@@ -15,7 +15,7 @@ from plumbline import Warehouse
 from plumbline.jobs.build import load_raw_exports
 from plumbline.jobs.steps import StepFailed
 from plumbline.operators.frames import literal_rows
-from plumbline.session import shared_folder
+from plumbline.session import fit_shuffles, shared_folder
 from plumbline.sources.exports import Delivery
 from plumbline.sources.extracts import write_extract
 from plumbline.sources.layouts import CORE_EXPORTS, LAYOUTS
@@ -93,8 +93,9 @@ def test_extracts_are_sorted_rounded_and_keep_nulls(spark, tmp_path):
     rows = [(n, date(2026, 1, 2), Decimal("1.00005"), 1 / 3) for n in range(50)] + [(None, None, None, float("nan"))]
     frame = literal_rows(spark, rows, "n int, day date, exact decimal(9,5), rough double").repartition(5)
     with configured(spark, LIKE_A_CLUSTER):
-        assert write_extract(frame, str(tmp_path / "full"), ["-n"]) == 51
-        assert write_extract(frame.where("n > 99"), str(tmp_path / "empty")) == 0
+        write_extract(frame, str(tmp_path / "full"), ["-n"])
+        write_extract(frame.where("n > 99"), str(tmp_path / "empty"))
+    assert [part.read_text() for part in (tmp_path / "empty").glob("part-*")] == [""]
     parts = sorted((tmp_path / "full").glob("part-*"))
     records = [json.loads(line) for part in parts for line in part.read_text().splitlines()]
     assert len(parts) > 1
@@ -108,3 +109,12 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_shuffles_grow_with_the_delivery_but_never_shrink(spark, samples):
+    size = Delivery(spark, str(samples / "sf0.1")).largest_export_bytes()
+    assert size == max((samples / "sf0.1" / f"{export}.parquet").stat().st_size for export in CORE_EXPORTS)
+    with configured(spark, {"spark.sql.shuffle.partitions": "8"}):
+        for stored_bytes, partitions in ((size, "8"), (2**40, "8192"), (2**30, "8192"), (2**50, "100000")):
+            fit_shuffles(spark, stored_bytes)
+            assert spark.conf.get("spark.sql.shuffle.partitions") == partitions
