@@ -13,11 +13,16 @@ from plumbline.quality.checks import whole_suite
 from plumbline.quality.history import CheckHistory, summarise_run
 from plumbline.quality.runner import CheckResult, failures, run_checks
 from plumbline.session import output_folder
+from plumbline.sources.exports import MissingExport
+from plumbline.sources.layouts import CORE_EXPORTS
 
 
 def check_warehouse(wh: Warehouse, out_dir: str) -> tuple[str, list[CheckResult]]:
     """Run the whole suite, add it to the history of `out_dir`, and log each failure. Returns run id and results."""
     with step("quality checks"):
+        # Checks on absent tables are skipped, which is right for optional exports only.
+        if missing := [export for export in CORE_EXPORTS if export not in wh.exports]:
+            raise MissingExport(f"the warehouse has no raw table for {', '.join(missing)}")
         results = run_checks(wh, whole_suite(wh.params))
         run_id = CheckHistory(wh.spark, out_dir).append(results)
     for result in failures(results):

@@ -5,10 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from plumbline.functions.aggregates import total_or_zero
-from plumbline.operators.frames import literal_rows, summarise, zero_if_null
+from plumbline.operators.frames import derive, literal_rows, summarise, zero_if_null
 from plumbline.operators.joins import assemble
+from plumbline.operators.ranking import number_rows
 from plumbline.plans.marts import CONTROL_MEASURES
 from plumbline.plans.warehouse import Warehouse, table
 from plumbline.session import in_parallel
@@ -66,9 +68,8 @@ def account_for_rows(wh: Warehouse, exports: Sequence[str], ledger: DataFrame) -
 def reject_summary(wh: Warehouse) -> DataFrame:
     """Quarantined rows by export and reason, largest first, to show which source problems matter."""
     counted = summarise(wh["staging.reject_ledger"], ["source_table", "reject_reason"], rejected_rows="count(*)")
-    # There is at most one row per reject rule, so one task can number them.
-    position = "row_number() OVER (ORDER BY rejected_rows DESC, source_table, reject_reason)"
-    return counted.selectExpr(f"{position} AS position", "*")
+    ranked = number_rows(counted, [F.desc("rejected_rows"), "source_table", "reject_reason"], "position")
+    return derive(ranked, position="int(position)")
 
 
 @table("ops")

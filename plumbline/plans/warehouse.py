@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import threading
 from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import Future
 from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
 from fnmatch import fnmatchcase
@@ -31,6 +31,7 @@ class Definition:
 
 
 DEFINITIONS: dict[str, Definition] = {}
+USER_TABLES = ("raw.*", "staging.*", "mart.*", "metrics.*", "ops.*")
 
 
 def table(layer: str, *needs: str, partition_by: tuple[str, ...] = ()) -> Callable[[Builder], Builder]:
@@ -45,7 +46,9 @@ def table(layer: str, *needs: str, partition_by: tuple[str, ...] = ()) -> Callab
 
 @dataclass
 class Warehouse:
-    """Gives any table by name, such as `warehouse["metrics.project_margin"]`.
+    """Gives any table by layer and name, such as `warehouse["metrics.project_margin"]`.
+
+    Users' tables are in the layers raw, staging, mart, metrics and ops; rejects and keys are steps on the way.
 
     A table is a lazy plan back to the exports, unless its name matches one of the `stored` patterns. Then it is
     written into `version` on first use, and everything derived from it reads those files.
@@ -58,9 +61,8 @@ class Warehouse:
     version: Version | None = None
     stored: tuple[str, ...] = ()
     started_at: datetime = field(default_factory=lambda: datetime.now(UTC))
-    _frames: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False)
+    _frames: dict[str, Future[DataFrame]] = field(default_factory=dict, init=False, repr=False)
     _counts: dict[str, int] = field(default_factory=dict, init=False, repr=False)
-    _locks: dict[str, threading.Lock] = field(default_factory=dict, init=False, repr=False)
 
     @classmethod
     def over(cls, spark: SparkSession, exports_dir: str, params: RunParams = DEFAULT_PARAMS) -> Warehouse:
@@ -118,10 +120,15 @@ class Warehouse:
         return name in DEFINITIONS and all(need in self for need in DEFINITIONS[name].needs)
 
     def __getitem__(self, name: str) -> DataFrame:
-        with self._locks.setdefault(name, threading.Lock()):
-            if name not in self._frames:
-                self._frames[name] = self._resolve(name)
-            return self._frames[name]
+        """The table. The first caller derives it; all others wait and share the outcome, be it a failure."""
+        mine = Future()
+        outcome = self._frames.setdefault(name, mine)
+        if outcome is mine:
+            try:
+                mine.set_result(self._resolve(name))
+            except BaseException as error:
+                mine.set_exception(error)
+        return outcome.result()
 
     def names(self, *patterns: str) -> list[str]:
         """The available tables whose names match any of the shell-style patterns."""
@@ -136,7 +143,7 @@ class Warehouse:
         """Several tables at once; those that have to be written are written concurrently."""
         names = list(names)
         in_parallel(self.spark, self.__getitem__, [name for name in names if name not in self._frames])
-        return {name: self._frames[name] for name in names}
+        return {name: self[name] for name in names}
 
     def written(self) -> dict[str, DataFrame]:
         """The tables that have been written so far."""
@@ -169,7 +176,7 @@ class Warehouse:
     def register_views(self) -> list[str]:
         """Make every table readable from SQL by its own name; raw and staged ones get their layer as a prefix."""
         views = []
-        for name, frame in self.fetch(self.names("raw.*", "staging.*", "mart.*", "metrics.*", "ops.*")).items():
+        for name, frame in self.fetch(self.names(*USER_TABLES)).items():
             layer, _, short = name.partition(".")
             views.append(f"{layer}_{short}" if layer in ("raw", "staging") else short)
             frame.createOrReplaceTempView(views[-1])

@@ -19,6 +19,7 @@ from plumbline.plans import Warehouse, terms
 from plumbline.plans.metrics.procurement import IS_DELIVERED, IS_ON_TIME
 from plumbline.plans.metrics.safety import incident_rate
 from plumbline.session import in_parallel, pin
+from plumbline.sources.layouts import LAYOUTS
 from plumbline.sources.versions import Version
 from plumbline.vocabulary import CONFIDENTIAL_COLUMNS
 
@@ -116,7 +117,7 @@ def view_as(wh: Warehouse, role: Role, scope_id: str, table: str) -> DataFrame:
         raise PermissionError(f"{role.name} may not read {table}")
     if role.scope_column is None:
         return role.redact(wh[table])
-    staged = wh.fetch(f"staging.{export}" for export in wh.exports)
+    staged = wh.fetch(wh.names(*(f"staging.{export}" for export in LAYOUTS)))
     own = _own_rows(staged, role, scope_id)
     if table.startswith("staging.") and table not in own:
         raise PermissionError(f"{table} spans the company and cannot be narrowed to a {role.name}")

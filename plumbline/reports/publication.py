@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plumbline.params import DEFAULT_THRESHOLDS, AlertThresholds
 from plumbline.plans import Warehouse
+from plumbline.plans.warehouse import USER_TABLES
 from plumbline.quality.history import CheckHistory
 from plumbline.reports.access import write_role_folders
 from plumbline.reports.dashboard import write_dashboard
@@ -50,7 +51,7 @@ def publish(wh: Warehouse, out_dir: str, limits: AlertThresholds = DEFAULT_THRES
         outputs = [
             weekly_report,
             lambda: write_dashboard(wh, publication, check_results),
-            lambda: write_dictionary(wh, publication, "raw.*", "staging.*", "mart.*", "metrics.*", "ops.*"),
+            lambda: write_dictionary(wh, publication, *USER_TABLES),
         ]
         if roles:
             outputs.append(lambda: write_role_folders(wh, publication))

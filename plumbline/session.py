@@ -72,7 +72,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     """`out_dir` if the caller named one, else a new folder inside the shared folder."""
-    return out_dir.rstrip("/") if out_dir else f"{shared_folder(spark)}/plumbline-{uuid.uuid4().hex}"
+    return str(out_dir).rstrip("/") if out_dir else f"{shared_folder(spark)}/plumbline-{uuid.uuid4().hex}"
 
 
 def pin(frame: DataFrame) -> DataFrame:

@@ -19,10 +19,10 @@ def lose_executor(spark):
         cached.unpersist(True)
 
 
-@pytest.mark.parametrize("name", ["mart.fact_purchase_order", "metrics.project_margin", "ops.reject_summary"])
+@pytest.mark.parametrize("name", ["mart.fact_purchase_order", "metrics.project_margin", "staging.reject_ledger"])
 def test_keys_ranks_and_duplicates_come_out_the_same_when_recomputed(spark, messy_dir, name):
     with configured(spark, LIKE_A_CLUSTER):
-        rows = Warehouse.over(spark, messy_dir)[name]
+        rows = Warehouse.over(spark, messy_dir)[name].drop("rejected_at")
         rows.collect()
         lose_executor(spark)
         assert_same(rows, run_sql(statement(name.partition(".")[2]), messy_dir))

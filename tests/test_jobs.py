@@ -86,6 +86,22 @@ def test_commands_need_a_warehouse(spark, tmp_path):
     assert main(["locate", "--out", str(tmp_path)]) == 2
 
 
+def test_the_gate_does_not_pass_a_warehouse_that_it_cannot_reconcile(spark, out, caplog):
+    partial = Warehouse.open(spark, out).version.successor()
+    del partial.tables["raw.billings"]
+    partial.commit()
+    assert main(["check", "--out", out]) == 2
+    assert "no raw table for billings" in caplog.text
+
+
+def test_a_table_that_fails_is_tried_once(spark, story_dir, monkeypatch):
+    attempts = []
+    monkeypatch.setitem(DEFINITIONS, "staging.projects", Definition(lambda wh: power_cut(attempts.append(wh))))
+    with pytest.raises(OSError, match="power cut"):
+        Warehouse.over(spark, story_dir).fetch(["staging.billings", "staging.change_orders", "staging.rfis"])
+    assert len(attempts) == 1
+
+
 def test_tables_can_be_queried_by_name_and_outputs_found(refreshed, capsys):
     query = """
         SELECT vendor_match_key(project_manager) FROM project_summary

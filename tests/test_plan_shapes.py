@@ -7,12 +7,13 @@ import re
 import pytest
 
 from plumbline import Warehouse
+from plumbline.plans.rules import screening_for
 from plumbline.plans.warehouse import DEFINITIONS
 from plumbline.session import in_parallel
 from tests.support.settings import LIKE_A_CLUSTER, configured, physical_plan
 
 # Results of a fixed size, which may end in one task.
-BOUNDED = {"mart.dim_date", "metrics.portfolio_kpis", "metrics.operations_kpis", "ops.reject_summary"}
+BOUNDED = {"mart.dim_date", "metrics.portfolio_kpis", "metrics.operations_kpis"}
 
 
 @pytest.fixture(scope="module")
@@ -42,6 +43,11 @@ def test_only_the_cost_chart_is_broadcast_unasked(plans):
     }
 
 
+def test_duplicates_are_thinned_out_before_their_shuffle(built, plans):
+    deduplicated = {f"staging.{export}" for export in built.exports if screening_for(export, built.params).duplicates}
+    assert tables_with(plans, r"row_number\(\), 1, Partial") == deduplicated
+
+
 def columns_read(frame):
     read = {}
     for export, schema in re.findall(r"/(\w+)\.parquet\]\n(?:.+\n)*?ReadSchema: struct<(.*)>", physical_plan(frame)):
