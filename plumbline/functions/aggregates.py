@@ -22,8 +22,9 @@ def total_or_zero(value: Sql, where: Sql | None = None, scale: int = 2) -> Sql:
 
 
 def steady_total(value: Sql, where: Sql | None = None) -> Sql:
-    """The sum of doubles, added as decimals so that it does not depend on how the rows were partitioned."""
-    return f"double(sum({amount(only(value, where), 14)}))"
+    """The sum of doubles, added as decimals wherever they fit, so that partitioning cannot change it."""
+    counted = only(value, where)
+    return f"if(sum(abs({counted})) < 1e23, double(try_sum(try_cast({counted} AS decimal(38,14)))), sum({counted}))"
 
 
 def rounded_mean(value: Sql, places: int, where: Sql | None = None) -> Sql:

@@ -1,8 +1,13 @@
-"""Money and ratios. Rounding and thresholds are decided on exact decimals, never on doubles."""
+"""Money and ratios. Rounding and thresholds are decided on exact decimals.
+
+The product of two absurdly large amounts can outgrow a decimal's 38 digits. One mistyped row must not stop a
+refresh, so the formulas here then give null, and callers that multiply amounts fall back on doubles.
+"""
 
 from __future__ import annotations
 
 from decimal import Decimal
+from functools import reduce
 
 from plumbline.functions import Sql
 
@@ -17,6 +22,16 @@ def ratio(numerator: Sql, divisor: Sql) -> Sql:
     return f"try_divide(double({numerator}), double({divisor}))"
 
 
+def product(*factors: Sql | Decimal | int) -> Sql:
+    """The exact product; null if it has too many digits."""
+    return reduce(lambda so_far, factor: f"try_multiply({so_far}, {factor})", factors)
+
+
+def difference(value: Sql, subtracted: Sql) -> Sql:
+    """The exact difference; null if it has too many digits."""
+    return f"try_subtract({value}, {subtracted})"
+
+
 def rounded_ratio(numerator: Sql, divisor: Sql, places: int) -> Sql:
     """The quotient of two exact numbers as a decimal, rounded half away from zero; null for a zero divisor.
 
@@ -26,13 +41,13 @@ def rounded_ratio(numerator: Sql, divisor: Sql, places: int) -> Sql:
     if not 0 <= places <= 5:
         raise ValueError("a quotient can be rounded exactly to between 0 and 5 places")
     shift = f"{10 ** (places + 1)}BD"
-    shifted = f"({numerator}) * {shift}"
-    return f"round(try_divide({shifted} - try_mod({shifted}, {divisor}), ({divisor}) * {shift}), {places})"
+    shifted = product(numerator, shift)
+    return f"round(try_divide({shifted} - try_mod({shifted}, {divisor}), {product(divisor, shift)}), {places})"
 
 
 def compare_ratio(numerator: Sql, divisor: Sql, operator: str, limit: Decimal | int | Sql) -> Sql:
     """`numerator / divisor <operator> limit`, decided without dividing; null for a zero divisor."""
-    return f"(sign(({numerator}) - ({limit}) * ({divisor})) * nullif(sign({divisor}), 0) {operator} 0)"
+    return f"(sign({difference(numerator, product(limit, divisor))}) * nullif(sign({divisor}), 0) {operator} 0)"
 
 
 def s_curve_weight(step: Sql, steps: Sql) -> Sql:

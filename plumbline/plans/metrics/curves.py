@@ -8,7 +8,7 @@ from plumbline.functions import Sql
 from plumbline.functions.aggregates import only
 from plumbline.functions.dates import month_ends_passed, months_between
 from plumbline.functions.labels import first_match
-from plumbline.functions.numeric import amount, compare_ratio, ratio, rounded_ratio, s_curve_weight
+from plumbline.functions.numeric import amount, compare_ratio, difference, product, ratio, rounded_ratio, s_curve_weight
 from plumbline.operators.frames import choose, derive, stack, summarise
 from plumbline.operators.timeseries import month_spine, running_totals
 from plumbline.plans.warehouse import Warehouse, table
@@ -76,10 +76,9 @@ def project_billing_curve(wh: Warehouse) -> DataFrame:
         billed=wh["staging.billings"].select("project_id", "period_end", "gross_billed"),
     )
     estimate = "estimated_cost_at_completion"
-    earned = first_match(
-        (compare_ratio("spent", estimate, "<", 1), rounded_ratio("spent * revised_contract_value", estimate, 2)),
-        otherwise="revised_contract_value",
-    )
+    exact = rounded_ratio(product("spent", "revised_contract_value"), estimate, 2)
+    part_earned = f"coalesce({exact}, {ratio('spent', estimate)} * revised_contract_value)"
+    earned = first_match((compare_ratio("spent", estimate, "<", 1), part_earned), otherwise="revised_contract_value")
     return choose(
         months,
         "project_id", "month_end",
@@ -99,11 +98,13 @@ def schedule_variances(wh: Warehouse) -> DataFrame:
         whole="if(planned_cost IS NULL, 1, revised_budget_cost)",
     )
     estimate = "estimated_cost_at_completion"
-    variance = rounded_ratio(f"100 * (earned_cost * whole - due * {estimate})", f"{estimate} * whole", 1)
-    return derive(
+    lead = difference(product("earned_cost", "whole"), product("due", estimate))
+    exact = rounded_ratio(product(100, lead), product(estimate, "whole"), 1)
+    return choose(
         planned,
+        "*",
         planned_pct_complete=ratio("planned_cost", "revised_budget_cost"),
-        schedule_variance_pts=f"double({variance})",
+        schedule_variance_pts=f"coalesce({exact}, round(100 * (pct_complete - coalesce(planned_pct_complete, 1)), 1))",
     )
 
 

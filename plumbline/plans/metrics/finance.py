@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from plumbline.functions import Sql
 from plumbline.functions.aggregates import only, rounded_mean, total
 from plumbline.functions.labels import band
-from plumbline.functions.numeric import amount, compare_ratio, ratio, rounded_ratio
+from plumbline.functions.numeric import amount, compare_ratio, difference, product, ratio, rounded_ratio
 from plumbline.operators.frames import choose, derive, stack, summarise, zero_if_null
 from plumbline.operators.joins import assemble, lookup
 from plumbline.operators.ranking import rank_descending, share_of_total
@@ -24,12 +24,13 @@ AWARDED_BACKLOG = "Awarded, not started"
 # divisor apart, so that their sign, thresholds and rounding can be decided exactly.
 _ESTIMATE = "estimated_cost_at_completion"
 _CONTRACT = "revised_contract_value"
-_BILLING_GAP = f"billed_to_date * {_ESTIMATE} - earned_cost * {_CONTRACT}"
+_BILLING_GAP = difference(product("billed_to_date", _ESTIMATE), product("earned_cost", _CONTRACT))
 
 
 def billing_share(operator: str, limit: Decimal) -> Sql:
     """Compares over- or under-billing as a share of the contract with `limit`, over `project_position`."""
-    return compare_ratio(_BILLING_GAP, f"{_CONTRACT} * {_ESTIMATE}", operator, limit)
+    exact = compare_ratio(_BILLING_GAP, product(_CONTRACT, _ESTIMATE), operator, limit)
+    return f"coalesce({exact}, over_under_pct_of_contract {operator} {limit})"
 
 
 @table("metrics")
@@ -99,19 +100,20 @@ def project_position(wh: Warehouse) -> DataFrame:
         projected_profit=amount(f"{_CONTRACT} - {_ESTIMATE}"),
         earned_cost=only(f"least(actual_cost_to_date, {_ESTIMATE})", f"{_ESTIMATE} > 0"),
         bid_margin=terms.BID_MARGIN,
-        profit_lost=only(f"bid_margin * {_CONTRACT} - projected_profit", f"{_CONTRACT} <> 0"),
+        profit_lost=only(difference(product("bid_margin", _CONTRACT), "projected_profit"), f"{_CONTRACT} <> 0"),
     )
     threshold = wh.params.billing_threshold
+    unearned = f"double({_CONTRACT}) * {ratio(f'{_ESTIMATE} - earned_cost', _ESTIMATE)}"
     return choose(
         forecast,
         "*",
         pct_complete=ratio("earned_cost", _ESTIMATE),
         bid_margin_pct="double(bid_margin)",
         projected_margin_pct=ratio("projected_profit", _CONTRACT),
-        margin_fade_pts=f"double({rounded_ratio('100 * profit_lost', _CONTRACT, 2)})",
+        margin_fade_pts=f"double({rounded_ratio(product(100, 'profit_lost'), _CONTRACT, 2)})",
         margin_fade_dollars="double(profit_lost)",
         earned_revenue=f"pct_complete * double({_CONTRACT})",
-        over_under_billing=ratio(_BILLING_GAP, _ESTIMATE),
+        over_under_billing=f"coalesce({ratio(_BILLING_GAP, _ESTIMATE)}, billed_to_date - earned_revenue)",
         over_under_pct_of_contract=ratio("over_under_billing", _CONTRACT),
         billing_position=band(
             (f"NOT {IS_ACTIVE}", "Closed"),
@@ -120,7 +122,7 @@ def project_position(wh: Warehouse) -> DataFrame:
             otherwise="Balanced",
         ),
         pending_pct_of_contract=ratio("pending_co_revenue", _CONTRACT),
-        backlog_remaining=f"greatest({only(f'double({_CONTRACT}) - earned_revenue', IS_ACTIVE)}, 0D)",
+        backlog_remaining=f"greatest({only(unearned, IS_ACTIVE)}, 0D)",
     )
 
 

@@ -9,6 +9,8 @@ from decimal import Decimal
 
 import pytest
 
+from plumbline import Warehouse
+from plumbline.operators.frames import derive
 from plumbline.plans.rules import screening_for
 from plumbline.sources.layouts import LAYOUTS
 from tests.support import story
@@ -184,3 +186,19 @@ def test_the_whole_model_is_built(built):
     assert len(built.names("mart.dim_*")) == 7
     assert len(built.names("mart.fact_*")) == 17
     assert len(built["metrics.project_summary"].columns) == 77
+
+
+def test_absurdly_large_amounts_give_figures_and_no_overflow(built):
+    huge = "cast(9999999999999999.99 AS decimal(18,2))"
+    staged = built.layer("staging")
+    staged["projects"] = derive(staged["projects"], original_contract_value=huge)
+    staged["budget_lines"] = derive(staged["budget_lines"], revised_budget=huge, estimate_to_complete=huge)
+    staged["actual_costs"] = derive(staged["actual_costs"], amount=huge)
+    wh = Warehouse(built.spark, given={f"staging.{name}": rows for name, rows in staged.items()})
+
+    def press_line(table, where="true"):
+        return wh[f"metrics.{table}"].where(f"project_id = 'J2' AND {where}").first()
+
+    assert press_line("project_wip")[-2:] == (-0.5, "Under-billed")
+    assert press_line("project_schedule_variance").schedule_variance_pts == -34.4
+    assert press_line("project_billing_curve", "cost_cum > 0").earned_cum == 5e15
