@@ -21,6 +21,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The rows of a hot key compress very well, so their partition is slow long before it reaches the usual 256 MB.
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Above 2,000 partitions Spark keeps only average block sizes, which would hide a hot key from skew handling.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Lets a lookup hash a parent partition that measures this small, instead of sorting both sides.
