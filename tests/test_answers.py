@@ -199,6 +199,6 @@ def test_absurdly_large_amounts_give_figures_and_no_overflow(built):
     def press_line(table, where="true"):
         return wh[f"metrics.{table}"].where(f"project_id = 'J2' AND {where}").first()
 
-    assert press_line("project_wip")[-2:] == (-0.5, "Under-billed")
+    assert press_line("project_wip")[-2:] == ((50000 - 5e15) / 1e16, "Under-billed")
     assert press_line("project_schedule_variance").schedule_variance_pts == -34.4
     assert press_line("project_billing_curve", "cost_cum > 0").earned_cum == 5e15
