@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from plumbline.functions.labels import quoted
 from plumbline.operators.frames import Keys, choose, derive, key_list
 
+# No key outside the heaviest so many can hold more than one in so many of all rows.
+HOT_KEYS = 10_000
+
 
 def lookup(rows: DataFrame, parent: DataFrame, on: Keys, how: str = "left") -> DataFrame:
     """Join each row to its parent row, however unevenly the rows are spread over the parents.
@@ -28,6 +31,24 @@ def lookup(rows: DataFrame, parent: DataFrame, on: Keys, how: str = "left") -> D
     return joined.drop("_key_hash")
 
 
+def lookup_counted(rows: DataFrame, parent: DataFrame, on: Keys, count: str) -> DataFrame:
+    """A left `lookup` in a stored parent whose column `count` tells how many rows have each key. Null equals null.
+
+    The `HOT_KEYS` heaviest parents are broadcast, so their rows need not meet. Only if there are more parents do
+    the rows go through a shuffle, in which those that have their parent already stay spread as they were.
+    """
+    keys = key_list(on)
+    values = [column for column in parent.columns if column not in keys]
+    key, value = f"struct({', '.join(keys)})", f"struct({', '.join(values)})"
+    heaviest = choose(parent.orderBy(F.desc(count), *keys).limit(HOT_KEYS), _key=key, _parent=value)
+    found = derive(rows, _key=key).join(F.broadcast(heaviest), "_key", "left")
+    if parent.count() > HOT_KEYS:
+        spread = derive(found, _lane="if(_parent IS NULL, -1, spark_partition_id())")
+        others = choose(parent, _key=key, _lane="-1", _other=value)
+        found = derive(spread.join(others, ["_key", "_lane"], "left"), _parent="coalesce(_parent, _other)")
+    return found.select(*rows.columns, "_parent.*")
+
+
 def mark_known(rows: DataFrame, column: str, parent_keys: DataFrame, flag: str) -> DataFrame:
     """Add `flag`: true where `column` is among the values of the one-column `parent_keys`, else null.
 

@@ -29,6 +29,14 @@ class Folder:
     def make(self, name: str) -> None:
         self._system.mkdirs(self._at(name))
 
+    def remove(self, name: str) -> None:
+        """Delete a subfolder. Only for one that the caller itself made in this run."""
+        self._system.delete(self._at(name), True)
+
+    def uri(self, name: str) -> str:
+        """The full address, with the scheme of its file system."""
+        return self._system.makeQualified(self._at(name)).toString()
+
     def entries(self, name: str) -> list[str]:
         """The names inside a subfolder; none if it does not exist."""
         if not self.exists(name):
