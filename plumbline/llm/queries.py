@@ -2,18 +2,37 @@
 
 from __future__ import annotations
 
+import hashlib
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from plumbline.llm.bpe import BytePairCodec
+from plumbline.llm.jaccard import group_near_duplicates
+from plumbline.llm.line_dedup import dedupe_lines
 from plumbline.llm.mixing import Recipe, plan_mix
 from plumbline.llm.quality import COUNTS, judge_documents
 from plumbline.llm.sharding import assign_shards
-from plumbline.operators.frames import choose
+from plumbline.llm.token_counts import count_tokens
+from plumbline.llm.top_k import quantise, top_k
+from plumbline.llm.toxicity import fit_toxicity, score_toxicity
+from plumbline.llm.vocabularies import read_merge_list, read_ranks, tokenizer_file
+from plumbline.operators.frames import choose, derive
 from plumbline.session import fit_shuffles
 from plumbline.sources.files import Folder
 
+HELD_OUT = "coalesce(crc32(string(doc_id)) % 5 = 0, false)"
+IS_QUERY = "vec_id % 100 = 0"
+NEIGHBOURS = 10
+ENCODING_RANKS = "byte_bpe_multi_50k.tiktoken"
+COUNTING_TOKENIZER = "byte_bpe_50k.json"
+CONTEXT_TOKENS = 512
 RECIPE = Recipe(weights=(5, 2, 1))
 SHARDS = 8
 
+_DIGESTS = "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string"
+
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """The table `<name>.parquet`, with the session's shuffles made wide enough for it."""
@@ -27,6 +46,50 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return judged.select("doc_id", *COUNTS, "base_failed", "kept", "outliers")
 
 
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that never sees the labels of the held-out fifth."""
+    docs = read_table(spark, tables_dir, "documents")
+    model = fit_toxicity(docs, read_table(spark, tables_dir, "labels").where(f"NOT {HELD_OUT}"))
+    return score_toxicity(docs, model).selectExpr("doc_id", f"{HELD_OUT} AS held_out", "score", "predicted")
+
+
+def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document without the lines that repeat, exactly or nearly, an earlier line of the corpus."""
+    return dedupe_lines(read_table(spark, tables_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each query vector, the other vectors with the highest inner products."""
+    embeddings = read_table(spark, tables_dir, "embeddings")
+    return top_k(quantise(embeddings.where(IS_QUERY)), quantise(embeddings), NEIGHBOURS)
+
+
+def encoding_round_trip(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's number of tokens, with digests of its ids and of the bytes that they decode to."""
+    return _codec(spark, tokenizer_dir).round_trip(read_table(spark, tables_dir, "documents"), _digests, _DIGESTS)
+
+
+def tokenize(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The columns of `encoding_round_trip` for these documents, followed by the `ids` themselves."""
+
+    def with_ids(block: pa.RecordBatch) -> pa.RecordBatch:
+        return _digests(block).append_column("ids", block["ids"])
+
+    return _codec(docs.sparkSession, tokenizer_dir).round_trip(docs, with_ids, f"{_DIGESTS}, ids array<int>")
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's number of shingles, its group of near duplicates, and its number of links."""
+    return group_near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def token_counts(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's bytes and tokens, and whether it is longer than a model's context."""
+    merges = read_merge_list(tokenizer_file(COUNTING_TOKENIZER, tokenizer_dir))
+    counted = count_tokens(read_table(spark, tables_dir, "documents"), merges)
+    return derive(counted, over_limit=f"n_tokens > {CONTEXT_TOKENS}")
+
+
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words the mix takes of each document."""
     return plan_mix(read_table(spark, tables_dir, "documents"), RECIPE)
@@ -39,3 +102,21 @@ def shard_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
     manifest = choose(docs, "doc_id", size=f"octet_length({text}) + 1L", text_crc32=f"crc32({text})")
     placed = assign_shards(manifest, SHARDS, order=("doc_id", "text_crc32"))
     return placed.selectExpr(*manifest.columns, "'rows' AS law", "shard", "slot", "int(NULL) AS grown_shard")
+
+
+def _codec(spark: SparkSession, tokenizer_dir: str | None) -> BytePairCodec:
+    return BytePairCodec(spark, read_ranks(tokenizer_file(ENCODING_RANKS, tokenizer_dir)))
+
+
+def _digests(block: pa.RecordBatch) -> pa.RecordBatch:
+    """Ids are digested as little-endian 32-bit numbers."""
+    lengths = block["ids"].value_lengths().cast(pa.int64())
+    sequences = np.split(block["ids"].flatten().to_numpy().astype("<u4"), np.cumsum(lengths)[:-1])
+    return pa.record_batch(
+        {
+            "doc_id": block["doc_id"],
+            "n_tokens": lengths,
+            "ids_sha256": [hashlib.sha256(ids).hexdigest() for ids in sequences],
+            "decoded_sha256": [hashlib.sha256(decoded).hexdigest() for decoded in block["decoded"].to_pylist()],
+        }
+    )
