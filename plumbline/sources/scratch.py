@@ -24,10 +24,11 @@ class Scratch:
     def __init__(self, spark: SparkSession):
         self._shared = Folder(spark, shared_folder(spark))
         self._name = f"scratch-{uuid.uuid4().hex}"
+        self.path = f"{self._shared.path}/{self._name}"
 
     def store(self, frame: DataFrame) -> DataFrame:
         """Compute `frame` once into a Parquet table and read it back. Its shuffle files are released at once."""
-        spark, path = frame.sparkSession, f"{self._shared.path}/{self._name}/{uuid.uuid4().hex}"
+        spark, path = frame.sparkSession, f"{self.path}/{uuid.uuid4().hex}"
         with _releasing_shuffles(spark):
             frame.write.parquet(path, compression="zstd")
         return spark.read.schema(frame.schema).parquet(path)
