@@ -33,6 +33,39 @@ SHARDS = 8
 
 _DIGESTS = "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string"
 
+# Two of the results restated in DuckDB's SQL by comparing everything with everything, for small tables.
+NEAREST_VECTORS_SQL = f"""
+WITH vectors AS (
+    SELECT vec_id, min([floor(1024 * x::DOUBLE) FOR x IN embedding]) AS vector FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding) GROUP BY vec_id
+), scores AS (
+    SELECT asking.vec_id AS query_id, other.vec_id, list_inner_product(asking.vector, other.vector)::BIGINT AS score
+    FROM (FROM vectors WHERE {IS_QUERY}) asking JOIN vectors other ON asking.vec_id <> other.vec_id
+)
+SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank, vec_id, score
+FROM scores QUALIFY rank <= {NEIGHBOURS}
+"""
+NEAR_DUPLICATE_GROUPS_SQL = r"""
+WITH RECURSIVE lowered AS (
+    SELECT doc_id, translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text FROM documents
+), shingles AS (
+    SELECT DISTINCT doc_id, unnest([words[i:i + 4] FOR i IN range(1, greatest(len(words) - 3, 2))]) AS shingle
+    FROM (SELECT doc_id, regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS words FROM lowered) WHERE len(words) > 0
+), sized AS (
+    SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles
+), links AS (
+    SELECT one.doc_id, other.doc_id AS partner
+    FROM sized one JOIN sized other ON one.shingle = other.shingle AND one.doc_id <> other.doc_id
+    GROUP BY ALL HAVING 100 * count(*) >= 80 * (max(one.size) + max(other.size) - count(*))
+), reached(doc_id, origin) AS (
+    SELECT doc_id, doc_id FROM documents UNION SELECT partner, origin FROM reached JOIN links USING (doc_id)
+)
+SELECT doc_id, (SELECT count(*) FROM shingles WHERE doc_id = documents.doc_id) AS n_shingles,
+       (SELECT min(origin) FROM reached WHERE doc_id = documents.doc_id) AS component_id,
+       (SELECT count(*) FROM links WHERE doc_id = documents.doc_id) AS n_links
+FROM documents
+"""
+
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """The table `<name>.parquet`, with the session's shuffles made wide enough for it."""

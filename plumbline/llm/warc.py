@@ -66,7 +66,7 @@ def write_archives(pages: DataFrame, folder: str, archives: int, captured_at: da
     if target.entries(""):
         raise FileExistsError(f"{folder} is not empty")
     target.make("")
-    base = quote(target.uri(""), safe=":/@")
+    base = target.uri("")
 
     def write_partition(blocks: Blocks) -> Blocks:
         rows = (row for block in blocks for row in zip(block["archive"].to_pylist(), block["record"].to_pylist()))
@@ -128,7 +128,8 @@ def creating(uri: str) -> Iterator[BinaryIO]:
 
 
 def _locate(uri: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+    """Hadoop writes addresses without escapes, and has a scheme of its own for S3."""
+    return FileSystem.from_uri(quote(uri, safe=":/@").replace("s3a://", "s3://", 1))
 
 
 def _spans(stream: BinaryIO, file: str) -> Iterator[dict]:
