@@ -4,25 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
+from plumbline.sources import csv_records
 from plumbline.sources.files import Folder
-from plumbline.sources.layouts import CORE_EXPORTS, text_schema
+from plumbline.sources.layouts import CORE_EXPORTS, LAYOUTS, text_schema
 
 FORMATS = ("parquet", "csv")
 
-# RFC 4180 with nothing trimmed: quotes are doubled, a backslash is an ordinary character, and a quoted value may
-# hold line breaks. Such a file cannot be split, so a large export should arrive as a folder of many files.
-CSV_DIALECT = {
-    "header": "true",
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
-# Checking the header makes a reordered export fail instead of loading into the wrong columns.
-_CSV_READING = {**CSV_DIALECT, "multiLine": "true", "enforceSchema": "false"}
-_HEADER_BYTES = 4096
-
 
 class MissingExport(FileNotFoundError):
     """A delivery lacks an export that the job needs."""
@@ -56,27 +46,21 @@ class Delivery:
 
     def read(self, export: str) -> DataFrame:
         """All rows of the export."""
-        path = self._path(export)
-        return self._spark.read.load(path, self.format_of(export), text_schema(export), **self._options(export))
+        return self._load(self._spark.read, export, self._path(export))
 
     def stream(self, export: str, pacing: Mapping[str, str]) -> DataFrame:
         """The export's files as a stream: those that are there, and any that join them in its folder."""
         path = self._path(export)
-        options = {**self._options(export), **pacing}
         # A stream wants a folder or a pattern; as a pattern, the path may name a single file too.
-        pattern = f"{path[:-1]}[{path[-1]}]"
-        return self._spark.readStream.load(pattern, self.format_of(export), text_schema(export), **options)
+        return self._load(self._spark.readStream.options(**pacing), export, f"{path[:-1]}[{path[-1]}]")
 
     def _path(self, export: str) -> str:
         self.require(export)
         return f"{self._folder.path}/{export}.{self.format_of(export)}"
 
-    def _options(self, export: str) -> dict[str, str]:
-        if self.format_of(export) != "csv":
-            return {}
-        return {**_CSV_READING, **({"lineSep": "\r\n"} if self._has_crlf_records(export) else {})}
-
-    def _has_crlf_records(self, export: str) -> bool:
-        """Left to detect CRLF by itself, Spark also rewrites it inside quoted values; the header line tells."""
-        header, _, _ = self._folder.first_bytes(f"{export}.csv", _HEADER_BYTES).partition(b"\n")
-        return header.endswith(b"\r")
+    def _load(self, reader: DataFrameReader | DataStreamReader, export: str, path: str) -> DataFrame:
+        if self.format_of(export) == "parquet":
+            return reader.load(path, "parquet", text_schema(export))
+        columns = list(LAYOUTS[export])
+        records = reader.load(path, "csv", csv_records.record_schema(columns), **csv_records.READ_OPTIONS)
+        return csv_records.checked_rows(records, export, columns)

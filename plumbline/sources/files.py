@@ -48,21 +48,14 @@ class Folder:
         with closing(self._system.open(self._at(name))) as stream:
             return bytes(stream.readAllBytes())
 
-    def first_bytes(self, name: str, limit: int) -> bytes:
-        """How a file begins or, for a folder, any of its data files."""
-        files = self._system.listFiles(self._at(name), False)
-        while files.hasNext():
-            file = files.next()
-            if file.getLen() > 0 and not file.getPath().getName().startswith(("_", ".")):
-                with closing(self._system.open(file.getPath())) as stream:
-                    return bytes(stream.readNBytes(limit))
-        return b""
-
     def create(self, name: str, content: bytes) -> None:
         """Make a new file that appears whole or not at all. An existing file is never replaced."""
-        parent, _, _ = name.rpartition("/")
-        draft = self._at(f"{parent}/.draft-{uuid.uuid4().hex}")
-        with closing(self._system.create(draft, False)) as stream:
+        draft = f"{name.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}"
+        with closing(self._system.create(self._at(draft), False)) as stream:
             stream.write(content)
-        if self.exists(name) or not self._system.rename(draft, self._at(name)):
+        self.reveal(draft, name)
+
+    def reveal(self, draft: str, name: str) -> None:
+        """Give a finished file or folder its name in one step. An existing one is never replaced."""
+        if self.exists(name) or not self._system.rename(self._at(draft), self._at(name)):
             raise FileExistsError(f"{self.path}/{name}")

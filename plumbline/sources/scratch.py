@@ -14,7 +14,7 @@ from plumbline.session import shared_folder
 from plumbline.sources.files import Folder
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_writers: WeakKeyDictionary[SparkSession, tuple[int, str]] = WeakKeyDictionary()
+_writers: WeakKeyDictionary[SparkSession, tuple[int, str | None]] = WeakKeyDictionary()
 _writers_lock = threading.Lock()
 
 
@@ -22,16 +22,17 @@ class Scratch:
     """A new folder for one job's intermediate tables. As a context manager, it removes that folder at the end."""
 
     def __init__(self, spark: SparkSession):
+        self._spark = spark
         self._shared = Folder(spark, shared_folder(spark))
         self._name = f"scratch-{uuid.uuid4().hex}"
         self.path = f"{self._shared.path}/{self._name}"
 
     def store(self, frame: DataFrame) -> DataFrame:
         """Compute `frame` once into a Parquet table and read it back. Its shuffle files are released at once."""
-        spark, path = frame.sparkSession, f"{self.path}/{uuid.uuid4().hex}"
-        with _releasing_shuffles(spark):
+        path = f"{self.path}/{uuid.uuid4().hex}"
+        with _releasing_shuffles(frame.sparkSession):
             frame.write.parquet(path, compression="zstd")
-        return spark.read.schema(frame.schema).parquet(path)
+        return self._spark.read.schema(frame.schema).parquet(path)
 
     def __enter__(self) -> Scratch:
         return self
@@ -49,7 +50,7 @@ def store(frame: DataFrame) -> DataFrame:
 def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Spark otherwise keeps shuffle files until a garbage collection. The last writer restores the setting."""
     with _writers_lock:
-        count, before = _writers.get(spark) or (0, spark.conf.get(_RELEASE_SHUFFLES))
+        count, before = _writers.get(spark) or (0, spark.conf.get(_RELEASE_SHUFFLES, None))
         _writers[spark] = (count + 1, before)
         spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
@@ -59,5 +60,7 @@ def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
             count, before = _writers.pop(spark)
             if count > 1:
                 _writers[spark] = (count - 1, before)
+            elif before is None:
+                spark.conf.unset(_RELEASE_SHUFFLES)
             else:
                 spark.conf.set(_RELEASE_SHUFFLES, before)

@@ -18,7 +18,9 @@ from plumbline.operators.frames import literal_rows
 from plumbline.session import fit_shuffles, shared_folder
 from plumbline.sources.exports import Delivery
 from plumbline.sources.extracts import write_extract
+from plumbline.sources.files import Folder
 from plumbline.sources.layouts import CORE_EXPORTS, LAYOUTS
+from plumbline.sources.scratch import Scratch
 from plumbline.sources.versions import Version
 from tests.support.compare import keyed
 from tests.support.settings import LIKE_A_CLUSTER, configured
@@ -47,6 +49,31 @@ def test_csv_values_arrive_unchanged(spark, tmp_path, dialect):
     assert Counter(map(tuple, loaded)) == Counter(tuple(value or None for value in row) for row in rows)
 
 
+def test_line_ends_may_differ_between_and_within_files(spark, tmp_path):
+    header, rows = ",".join(LAYOUTS["timecards"]), [(value,) * 6 for value in AWKWARD] * 200
+    (tmp_path / "timecards.csv").mkdir()
+    for name, line_ends in {"a": ["\r\n", "\n", "\n"], "b": ["\n", "\r\n"], "c": ["\n"], "d": ["\r\n"]}.items():
+        with (tmp_path / "timecards.csv" / f"{name}.csv").open("w", newline="", encoding="utf-8") as file:
+            file.write(header + line_ends[0] * 2)
+            for number, row in enumerate(rows, start=1):
+                csv.writer(file, lineterminator=line_ends[number % len(line_ends)]).writerow(row)
+            file.write('T1,5" pipe,,,,no line end')
+    expected = [*(tuple(value or None for value in row) for row in rows), ("T1", '5" pipe', None, None, None, "no line end")]
+    assert Counter(map(tuple, Delivery(spark, str(tmp_path)).read("timecards").collect())) == Counter(expected * 4)
+
+
+# Made-up records that a lenient reader would cut short, pad, or fold together with those that follow.
+@pytest.mark.parametrize(
+    "record", ["T1,E1,J1,2026-01-03,1,234.5,0", "T1,E1,J1,,8,0,", "T1,E1,J1,,8,0,1,2", "T1,E1", 'T1,"E1,J1,,8,0', 'T1,E1,J1,,8,"0']
+)
+def test_a_record_that_does_not_fit_stops_the_load_by_name(spark, tmp_path, record):
+    sound = "T2,E1,J1,2026-01-03,8,0\n" * 100
+    (tmp_path / "timecards.csv").mkdir()
+    (tmp_path / "timecards.csv" / "week1.csv").write_text(f"{','.join(LAYOUTS['timecards'])}\n{sound}{record}\n{sound}")
+    with pytest.raises(Exception, match=r"export timecards: a record without 6 fields.*week1\.csv: T1"):
+        Delivery(spark, str(tmp_path)).read("timecards").count()
+
+
 def test_the_raw_load_audits_what_arrived_and_replaces_the_last_load(spark, tmp_path):
     exports, out = tmp_path / "in", str(tmp_path / "out")
     for export in CORE_EXPORTS:
@@ -104,6 +131,15 @@ def test_extracts_are_sorted_rounded_and_keep_nulls(spark, tmp_path):
     assert records[-1] == dict.fromkeys(frame.columns)
 
 
+def test_scratch_tables_go_with_their_job_and_leave_no_setting_changed(spark):
+    settings = spark.conf.getAll
+    with Scratch(spark) as scratch:
+        assert scratch.store(spark.range(10).repartition(2)).count() == 10
+        assert Folder(spark, scratch.path).entries("")
+    assert not Folder(spark, scratch.path).exists("")
+    assert spark.conf.getAll == settings
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     # A made-up session: on a cluster, with no checkpoint folder set.
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
