@@ -22,9 +22,13 @@ def total_or_zero(value: Sql, where: Sql | None = None, scale: int = 2) -> Sql:
 
 
 def steady_total(value: Sql, where: Sql | None = None) -> Sql:
-    """The sum of doubles, added as decimals wherever they fit, so that partitioning cannot change it."""
-    counted = only(value, where)
-    return f"if(sum(abs({counted})) < 1e23, double(try_sum(try_cast({counted} AS decimal(38,14)))), sum({counted}))"
+    """The sum of doubles, added as decimals so that partitioning cannot change it.
+
+    One decimal cannot span both tiny shares and huge amounts, so whole multiples of 2 ** 40 are added apart.
+    """
+    counted, unit = f"double({only(value, where)})", f"{2**40}D"
+    multiples = f"sum(cast(({counted} - {counted} % {unit}) / {unit} AS decimal(38,0)))"
+    return f"(double({multiples}) * {unit} + double(sum(cast({counted} % {unit} AS decimal(38,14)))))"
 
 
 def rounded_mean(value: Sql, places: int, where: Sql | None = None) -> Sql:

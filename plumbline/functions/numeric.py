@@ -1,16 +1,21 @@
 """Money and ratios. Rounding and thresholds are decided on exact decimals.
 
 The product of two absurdly large amounts can outgrow a decimal's 38 digits. One mistyped row must not stop a
-refresh, so the formulas here then give null, and callers that multiply amounts fall back on doubles.
+refresh, so there is one rule for that: every figure that multiplies amounts goes through `figure`, which then
+evaluates the same formula on doubles. A build lists the jobs that this may concern in `ops.outsized_jobs`.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from decimal import Decimal
 from functools import reduce
 
 from plumbline.functions import Sql
 
+# No figure made of amounts below this many dollars outgrows a decimal.
+EXACT_BELOW = 10**14
+
 
 def amount(value: Sql, scale: int = 2) -> Sql:
     """The value in the widest decimal type with `scale` places, which all totals share."""
@@ -22,6 +27,11 @@ def ratio(numerator: Sql, divisor: Sql) -> Sql:
     return f"try_divide(double({numerator}), double({divisor}))"
 
 
+def figure(formula: Callable[..., Sql], *amounts: Sql) -> Sql:
+    """The formula on the exact amounts or, where that has too many digits, on the amounts as doubles."""
+    return f"coalesce({formula(*amounts)}, {formula(*(f'double({value})' for value in amounts))})"
+
+
 def product(*factors: Sql | Decimal | int) -> Sql:
     """The exact product; null if it has too many digits."""
     return reduce(lambda so_far, factor: f"try_multiply({so_far}, {factor})", factors)

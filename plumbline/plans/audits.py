@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.functions.aggregates import total_or_zero
+from plumbline.functions.numeric import EXACT_BELOW
 from plumbline.operators.frames import derive, literal_rows, summarise, zero_if_null
 from plumbline.operators.joins import assemble
 from plumbline.operators.ranking import number_rows
@@ -84,3 +85,14 @@ def mart_audit(wh: Warehouse) -> DataFrame:
 
     rows = in_parallel(wh.spark, audit, wh.names("mart.*"))
     return literal_rows(wh.spark, rows, "table_name string, row_count bigint, control_total decimal(38,2)")
+
+
+@table("ops")
+def outsized_jobs(wh: Warehouse) -> DataFrame:
+    """Jobs with an amount so large, surely by mistake, that their figures may be good to only 15 digits."""
+    amounts = (
+        "revised_contract_value", "original_budget_cost", "revised_budget_cost", "actual_cost_to_date",
+        "estimated_cost_at_completion", "billed_to_date",
+    )
+    largest = f"greatest({', '.join(f'abs({column})' for column in amounts)})"
+    return wh["metrics.project_position"].where(f"{largest} >= {EXACT_BELOW}").select("project_id", *amounts)

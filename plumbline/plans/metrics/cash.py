@@ -32,6 +32,7 @@ def _balances(ledger: str) -> dict[str, Sql]:
 # Aggregates over `ap_open_items` and `ar_open_items`, for a job or for the whole portfolio.
 PAYABLE_BALANCES = {**_balances("ap"), "ap_held": total_or_zero("amount_open", "is_held")}
 RECEIVABLE_BALANCES = _balances("ar")
+AGING_TOTALS = {"items": "count(*)", "amount_open": total("amount_open")}
 
 
 @table("metrics")
@@ -71,9 +72,14 @@ def ar_open_items(wh: Warehouse) -> DataFrame:
     return terms.described(wh, owed, "account_id", "account_name")
 
 
+def open_items(wh: Warehouse) -> DataFrame:
+    """The job, age bucket and amount of every open item, with its `ledger`, AP or AR."""
+    ledgers = {"AP": wh["metrics.ap_open_items"], "AR": wh["metrics.ar_open_items"]}
+    columns = ("project_id", "aging_bucket", "amount_open")
+    return stack(choose(rows, *columns, ledger=f"'{name}'") for name, rows in ledgers.items())
+
+
 @table("metrics")
 def aging_summary(wh: Warehouse) -> DataFrame:
     """Open payables and receivables by age bucket."""
-    ledgers = {"AP": wh["metrics.ap_open_items"], "AR": wh["metrics.ar_open_items"]}
-    items = stack(choose(rows, "aging_bucket", "amount_open", ledger=f"'{name}'") for name, rows in ledgers.items())
-    return summarise(items, ["ledger", "aging_bucket"], items="count(*)", amount_open=total("amount_open"))
+    return summarise(open_items(wh), ["ledger", "aging_bucket"], **AGING_TOTALS)

@@ -8,7 +8,16 @@ from plumbline.functions import Sql
 from plumbline.functions.aggregates import only
 from plumbline.functions.dates import month_ends_passed, months_between
 from plumbline.functions.labels import first_match
-from plumbline.functions.numeric import amount, compare_ratio, difference, product, ratio, rounded_ratio, s_curve_weight
+from plumbline.functions.numeric import (
+    amount,
+    compare_ratio,
+    difference,
+    figure,
+    product,
+    ratio,
+    rounded_ratio,
+    s_curve_weight,
+)
 from plumbline.operators.frames import choose, derive, stack, summarise
 from plumbline.operators.timeseries import month_spine, running_totals
 from plumbline.plans.warehouse import Warehouse, table
@@ -26,9 +35,18 @@ def _scheduled_jobs(wh: Warehouse) -> DataFrame:
     )
 
 
-def _planned_cost(month: Sql) -> Sql:
-    """What the plan spends through the given month, in exact cents."""
-    return rounded_ratio(f"revised_budget_cost * {s_curve_weight(month, 'months')}", _FULL_WEIGHT, 2)
+def _prorated(dollars: Sql, part: Sql, whole: Sql) -> Sql:
+    """That part of the dollars, to the cent."""
+    return rounded_ratio(product(dollars, part), whole, 2)
+
+
+def _spent_by_then(spent: Sql, remaining: Sql, part: Sql, whole: Sql) -> Sql:
+    return rounded_ratio(f"try_add({product(spent, whole)}, {product(remaining, part)})", whole, 2)
+
+
+def _points_ahead(earned: Sql, estimate: Sql, due: Sql, budget: Sql) -> Sql:
+    lead = difference(product(earned, budget), product(due, estimate))
+    return rounded_ratio(product(100, lead), product(estimate, budget), 1)
 
 
 def _with_running_totals(months: DataFrame, **flows: DataFrame) -> DataFrame:
@@ -51,16 +69,15 @@ def project_cost_curve(wh: Warehouse) -> DataFrame:
         weight_since=f"{s_curve_weight('month_number', 'months')} - {weight_closed}",
         weight_left=f"{_FULL_WEIGHT} - {weight_closed}",
     )
-    weighted_forecast = "actual_cost_to_date * weight_left + cost_to_complete * weight_since"
     forecast = first_match(
         ("is_closed", "spent"),
         ("status = 'Completed'", "actual_cost_to_date"),
-        otherwise=rounded_ratio(weighted_forecast, "weight_left", 2),
+        otherwise=figure(_spent_by_then, "actual_cost_to_date", "cost_to_complete", "weight_since", "weight_left"),
     )
     return choose(
         weighted,
         "project_id", "month_end", "month_number",
-        budget_cum=f"double({_planned_cost('month_number')})",
+        budget_cum=figure(_prorated, "revised_budget_cost", s_curve_weight("month_number", "months"), _FULL_WEIGHT),
         actual_cum=amount(only("spent", "is_closed")),
         forecast_cum=f"double({forecast})",
         eac="estimated_cost_at_completion",
@@ -76,8 +93,7 @@ def project_billing_curve(wh: Warehouse) -> DataFrame:
         billed=wh["staging.billings"].select("project_id", "period_end", "gross_billed"),
     )
     estimate = "estimated_cost_at_completion"
-    exact = rounded_ratio(product("spent", "revised_contract_value"), estimate, 2)
-    part_earned = f"coalesce({exact}, {ratio('spent', estimate)} * revised_contract_value)"
+    part_earned = figure(_prorated, "revised_contract_value", "spent", estimate)
     earned = first_match((compare_ratio("spent", estimate, "<", 1), part_earned), otherwise="revised_contract_value")
     return choose(
         months,
@@ -90,21 +106,19 @@ def project_billing_curve(wh: Warehouse) -> DataFrame:
 
 def schedule_variances(wh: Warehouse) -> DataFrame:
     """`project_position` with planned progress and the variance from it, read off the curve without expanding it."""
+    planned_cost = _prorated("revised_budget_cost", s_curve_weight("months_closed", "months"), _FULL_WEIGHT)
     planned = choose(
         _scheduled_jobs(wh),
         "*",
-        planned_cost=only(_planned_cost("months_closed"), "months_closed >= 1 AND revised_budget_cost <> 0"),
+        planned_cost=only(planned_cost, "months_closed >= 1 AND revised_budget_cost <> 0"),
         due="coalesce(planned_cost, 1)",
         whole="if(planned_cost IS NULL, 1, revised_budget_cost)",
     )
-    estimate = "estimated_cost_at_completion"
-    lead = difference(product("earned_cost", "whole"), product("due", estimate))
-    exact = rounded_ratio(product(100, lead), product(estimate, "whole"), 1)
     return choose(
         planned,
         "*",
         planned_pct_complete=ratio("planned_cost", "revised_budget_cost"),
-        schedule_variance_pts=f"coalesce({exact}, round(100 * (pct_complete - coalesce(planned_pct_complete, 1)), 1))",
+        schedule_variance_pts=figure(_points_ahead, "earned_cost", "estimated_cost_at_completion", "due", "whole"),
     )
 
 

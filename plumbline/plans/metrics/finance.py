@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from plumbline.functions import Sql
 from plumbline.functions.aggregates import only, rounded_mean, total
 from plumbline.functions.labels import band
-from plumbline.functions.numeric import amount, compare_ratio, difference, product, ratio, rounded_ratio
+from plumbline.functions.numeric import amount, compare_ratio, difference, figure, product, ratio, rounded_ratio
 from plumbline.operators.frames import choose, derive, stack, summarise, zero_if_null
 from plumbline.operators.joins import assemble, lookup
 from plumbline.operators.ranking import rank_descending, share_of_total
@@ -24,13 +24,25 @@ AWARDED_BACKLOG = "Awarded, not started"
 # divisor apart, so that their sign, thresholds and rounding can be decided exactly.
 _ESTIMATE = "estimated_cost_at_completion"
 _CONTRACT = "revised_contract_value"
-_BILLING_GAP = difference(product("billed_to_date", _ESTIMATE), product("earned_cost", _CONTRACT))
+_BILLING_AMOUNTS = ("billed_to_date", "earned_cost", _ESTIMATE, _CONTRACT)
 
 
 def billing_share(operator: str, limit: Decimal) -> Sql:
     """Compares over- or under-billing as a share of the contract with `limit`, over `project_position`."""
-    exact = compare_ratio(_BILLING_GAP, product(_CONTRACT, _ESTIMATE), operator, limit)
-    return f"coalesce({exact}, over_under_pct_of_contract {operator} {limit})"
+
+    def comparison(billed: Sql, earned: Sql, estimate: Sql, contract: Sql) -> Sql:
+        gap = difference(product(billed, estimate), product(earned, contract))
+        return compare_ratio(gap, product(contract, estimate), operator, limit)
+
+    return figure(comparison, *_BILLING_AMOUNTS)
+
+
+def _over_billing(billed: Sql, earned: Sql, estimate: Sql, contract: Sql) -> Sql:
+    return ratio(difference(product(billed, estimate), product(earned, contract)), estimate)
+
+
+def _points(part: Sql, whole: Sql) -> Sql:
+    return rounded_ratio(product(100, part), whole, 2)
 
 
 @table("metrics")
@@ -110,10 +122,10 @@ def project_position(wh: Warehouse) -> DataFrame:
         pct_complete=ratio("earned_cost", _ESTIMATE),
         bid_margin_pct="double(bid_margin)",
         projected_margin_pct=ratio("projected_profit", _CONTRACT),
-        margin_fade_pts=f"double({rounded_ratio(product(100, 'profit_lost'), _CONTRACT, 2)})",
+        margin_fade_pts=figure(_points, "profit_lost", _CONTRACT),
         margin_fade_dollars="double(profit_lost)",
         earned_revenue=f"pct_complete * double({_CONTRACT})",
-        over_under_billing=f"coalesce({ratio(_BILLING_GAP, _ESTIMATE)}, billed_to_date - earned_revenue)",
+        over_under_billing=figure(_over_billing, *_BILLING_AMOUNTS),
         over_under_pct_of_contract=ratio("over_under_billing", _CONTRACT),
         billing_position=band(
             (f"NOT {IS_ACTIVE}", "Closed"),
@@ -144,7 +156,9 @@ def project_margin(wh: Warehouse) -> DataFrame:
         "profit_lost",
     )
     ranked = rank_descending(margins, "profit_lost", IS_ACTIVE, "project_id", "fade_rank")
-    shared = share_of_total(ranked, "profit_lost", f"{IS_ACTIVE} AND profit_lost > 0", "share_of_fade")
+    # Fade is profit lost over the contract, so under a negative contract it is positive where the dollars are not.
+    is_fading = f"{IS_ACTIVE} AND sign(profit_lost) * sign({_CONTRACT}) > 0"
+    shared = share_of_total(ranked, "profit_lost", is_fading, "share_of_fade")
     return shared.select(*margins.columns[:-1], "share_of_fade", "fade_rank")
 
 

@@ -34,6 +34,19 @@ _IS_COMPARABLE = "receipt_count = invoice_count AND received_amount > 0"
 _OVERCHARGE = "invoiced_amount - received_amount"
 IS_OVERPRICED = f"({_IS_COMPARABLE} AND {compare_ratio(_OVERCHARGE, 'received_amount', '>', PRICE_TOLERANCE)})"
 
+# Aggregates over `po_line_status` that rate a supplier.
+VENDOR_SCORES = {
+    "po_lines": f"count_if({_IS_LIVE})",
+    "ordered_amount": total_or_zero("ordered_amount", _IS_LIVE),
+    "delivered_lines": f"count_if({IS_DELIVERED})",
+    "on_time_rate": ON_TIME_RATE,
+    "avg_days_late": rounded_mean("days_late_delivered", 1),
+    "overdue_open_lines": "count_if(is_overdue_open)",
+    "overdue_open_amount": total_or_zero("ordered_amount", "is_overdue_open"),
+    "avg_price_variance_pct": ratio(steady_total("price_variance_pct"), "count(price_variance_pct)"),
+    "on_hold_amount": total_or_zero("on_hold_amount"),
+}
+
 
 def _line_documents(receipts: DataFrame, invoices: DataFrame) -> DataFrame:
     """Counts and totals of staged receipts and invoices per order line, in one shuffle for the two of them."""
@@ -85,19 +98,7 @@ def po_line_status(wh: Warehouse) -> DataFrame:
 @table("metrics")
 def vendor_scorecard(wh: Warehouse) -> DataFrame:
     """Each supplier's volume, punctuality, overdue orders, price variance and held invoices."""
-    scores = summarise(
-        wh["metrics.po_line_status"],
-        "vendor_name",
-        po_lines=f"count_if({_IS_LIVE})",
-        ordered_amount=total_or_zero("ordered_amount", _IS_LIVE),
-        delivered_lines=f"count_if({IS_DELIVERED})",
-        on_time_rate=ON_TIME_RATE,
-        avg_days_late=rounded_mean("days_late_delivered", 1),
-        overdue_open_lines="count_if(is_overdue_open)",
-        overdue_open_amount=total_or_zero("ordered_amount", "is_overdue_open"),
-        avg_price_variance_pct=ratio(steady_total("price_variance_pct"), "count(price_variance_pct)"),
-        on_hold_amount=total_or_zero("on_hold_amount"),
-    )
+    scores = summarise(wh["metrics.po_line_status"], "vendor_name", **VENDOR_SCORES)
     return terms.described(wh, scores, "vendor_name", "vendor_type")
 
 

@@ -202,3 +202,19 @@ def test_absurdly_large_amounts_give_figures_and_no_overflow(built):
     assert press_line("project_wip")[-2:] == ((50000 - 5e15) / 1e16, "Under-billed")
     assert press_line("project_schedule_variance").schedule_variance_pts == -34.4
     assert press_line("project_billing_curve", "cost_cum > 0").earned_cum == 5e15
+    assert press_line("project_cost_curve", "actual_cum IS NULL").forecast_cum > 1e16
+    assert wh["metrics.portfolio_kpis"].first().backlog_active == pytest.approx(9e15)
+    assert set(keyed(wh["ops.outsized_jobs"], "project_id")) == {"J1", "J2", "J3"}
+    assert built["ops.outsized_jobs"].isEmpty()
+
+
+def test_a_negative_contract_shares_in_the_fade_by_its_points(built):
+    # J2 now has a bid margin of 1 + 150,000 / 100,000 and, with no cost to come, a projected one of 1.5.
+    staged = built.layer("staging")
+    contract = "cast(if(project_id = 'J2', -100000, original_contract_value) AS decimal(18,2))"
+    remaining = "cast(if(project_id = 'J2', 0, estimate_to_complete) AS decimal(18,2))"
+    staged["projects"] = derive(staged["projects"], original_contract_value=contract)
+    staged["budget_lines"] = derive(staged["budget_lines"], estimate_to_complete=remaining)
+    wh = Warehouse(built.spark, given={f"staging.{name}": rows for name, rows in staged.items()})
+    margins = keyed(wh["metrics.project_margin"], "project_id", "margin_fade_pts", "margin_fade_dollars", "share_of_fade")
+    assert margins == {"J1": (15.24, 160000, 8 / 3), "J2": (100, -100000, -5 / 3), "J3": (5, 5000, None)}
