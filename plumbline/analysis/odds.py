@@ -24,11 +24,17 @@ from plumbline.session import pin
 
 # A feature is used only if its levels differ by this many standard deviations more than chance would make them.
 EVIDENCE_SIGMAS = 2.0
-MAX_ITERATIONS = 25
+# The fit ends when a step changes the loss by less than this. If it has not by the last iteration, it fails.
+TOLERANCE = 1e-8
+MAX_ITERATIONS = 500
 # Weights are rounded so that the order in which tasks report cannot show in the scores.
 WEIGHT_PLACES = 4
 
 
+class NotConverged(ArithmeticError):
+    """The weights were still moving when the iterations ran out."""
+
+
 @dataclass(frozen=True)
 class OddsModel:
     """A fitted model. `prior_rows` holds, per useful feature, how many rows the overall rate counts for in a level."""
@@ -87,9 +93,12 @@ class OddsModel:
         vector = array_to_vector(F.array(*(f"evidence_{name}" for name in names)))
         regression = LogisticRegression(
             maxIter=MAX_ITERATIONS,
+            tol=TOLERANCE,
             lowerBoundsOnCoefficients=Matrices.dense(1, len(names), [0.0] * len(names)),
             upperBoundsOnCoefficients=Matrices.dense(1, len(names), [2.0] * len(names)),
         ).fit(pin(evidence.select("label", vector.alias("features"))))
+        if regression.summary.totalIterations >= MAX_ITERATIONS:
+            raise NotConverged(f"the weights of {', '.join(names)} did not settle in {MAX_ITERATIONS} iterations")
         weights = [round(float(weight), WEIGHT_PLACES) for weight in regression.coefficients]
         intercept = round(regression.intercept, WEIGHT_PLACES)
         return replace(self, intercept=intercept, weights=dict(zip(names, weights, strict=True)))

@@ -12,7 +12,7 @@ import pytest
 
 from plumbline import Warehouse
 from plumbline.analysis import predictions, queries, sketches
-from plumbline.analysis.odds import OddsModel
+from plumbline.analysis.odds import NotConverged, OddsModel
 from plumbline.crosscheck import statement
 from plumbline.operators.frames import derive, literal_rows
 from tests.support.compare import assert_same, keyed, run_sql
@@ -116,6 +116,20 @@ def test_holdout_outcomes_do_not_leak_into_scores(spark, samples):
     assert_same(*(predictions.win_probabilities(world).drop("stage") for world in (wh, other_world)))
 
 
+def test_holdout_deliveries_do_not_leak_into_scores(spark, samples):
+    wh = Warehouse.over(spark, str(samples / "sf0.01")).storing("staging.purchase_orders")
+    delayed = f"if(received_date >= DATE'{CUT_OFF}', date_add(received_date, 400), received_date)"
+    other_world = wh.with_tables({"staging.purchase_orders": derive(wh["staging.purchase_orders"], received_date=delayed)})
+    assert_same(*(predictions.late_probabilities(world) for world in (wh, other_world)))
+
+
+def test_a_fit_that_has_not_settled_fails(spark, monkeypatch):
+    monkeypatch.setattr("plumbline.analysis.odds.MAX_ITERATIONS", 1)
+    training = spark.range(3000).selectExpr("id % 3 AS level", "id % 10 < 2 + 3 * level AS hit")
+    with pytest.raises(NotConverged):
+        OddsModel.fit(training, "hit", {"signal": "level", "echo": "-level"})
+
+
 def test_odds_ignore_noise_and_do_not_count_a_feature_twice(spark):
     dice = random.Random(6)
     rates = {"a": 0.8, "b": 0.3, None: 0.5}
