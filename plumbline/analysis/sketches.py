@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from plumbline.functions.aggregates import total
 from plumbline.functions.labels import band
 from plumbline.operators.frames import derive, summarise
-from plumbline.operators.joins import lookup
 from plumbline.plans import Warehouse, terms
+from plumbline.plans.staging import staged_with_job
 
 # 2**14 hashes per sketch: exact up to 16,384 workers, and a standard error of 0.8% beyond.
 SKETCH_LOG_SIZE = 14
@@ -24,9 +24,9 @@ def workforce(wh: Warehouse, log_size: int = SKETCH_LOG_SIZE) -> DataFrame:
     hashes it has met, so the estimate does not depend on the order or repetition of cards.
     """
     units = wh["staging.projects"].select("project_id", "business_unit")
-    cards = derive(terms.dated_timecards(wh), month="trunc(week_ending, 'month')")
+    cards = staged_with_job(wh, "timecards", units).where("week_ending IS NOT NULL")
     monthly = summarise(
-        lookup(cards, units, "project_id"),
+        derive(cards, month="trunc(week_ending, 'month')"),
         ["business_unit", "month"],
         hours=f"sum({terms.HOURS_WORKED})",
         sketch=f"theta_sketch_agg(employee_id, {log_size})",

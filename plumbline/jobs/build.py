@@ -5,17 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from plumbline.functions.parsing import parse_text
-from plumbline.jobs.steps import step
+from plumbline.jobs.steps import blamed_on, log, step
 from plumbline.params import DEFAULT_PARAMS, RunParams
 from plumbline.plans import Warehouse
 from plumbline.plans.audits import load_profile
+from plumbline.session import in_parallel
 
 # The layers in building order, each with the operations tables that report on it.
 LAYERS = {
     "raw": ("ops.run_params", "ops.load_audit"),
     "staging": ("ops.staging_audit", "ops.reject_summary"),
     "mart": ("ops.mart_audit",),
-    "metrics": (),
+    "metrics": ("ops.outsized_jobs",),
 }
 
 _JOB_STATUS = f"""
@@ -34,18 +35,25 @@ _JOB_STATUS = f"""
 def build_layers(
     spark: SparkSession, exports_dir: str, out_dir: str | None, params: RunParams, *layers: str
 ) -> Warehouse:
-    """Write the given layers in order, with their audits, and commit them. Raises `StepFailed` naming the layer."""
+    """Write the given layers, with their audits, and commit them. Raises `StepFailed` naming the first that failed.
+
+    No layer waits for another as a whole: each table starts as soon as those that it reads are written.
+    """
     audits = [name for layer in layers for name in LAYERS[layer]]
     with step("delivery"):
         wh = Warehouse.over(spark, exports_dir, params)
         wh.delivery.require()
         wh = wh.storing(*(f"{layer}.*" for layer in layers), "rejects.*", *audits, out_dir=out_dir)
-    for layer in layers:
-        with step(f"{layer} layer"):
-            wh.layer(layer)
-    with step("operations layer"):
-        wh.fetch(audits)
+
+    def build_layer(layer: str) -> None:
+        with blamed_on(f"{layer} layer"):
+            wh.fetch([*wh.names(f"{layer}.*"), *LAYERS[layer]])
+
+    with step("build"):
+        in_parallel(spark, build_layer, layers)
         wh.commit()
+    if "metrics" in layers and (outsized := wh.row_count("ops.outsized_jobs")):
+        log.warning("%d jobs have amounts too large for exact figures; see the table outsized_jobs", outsized)
     return wh
 
 

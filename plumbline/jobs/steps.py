@@ -26,8 +26,17 @@ class StepFailed(RuntimeError):
 def step(name: str) -> Iterator[None]:
     """Log how long the block takes, and turn any error in it into a `StepFailed`."""
     started = time.monotonic()
+    with blamed_on(name):
+        yield
+    log.info("%s took %.1f s", name, time.monotonic() - started)
+
+
+@contextmanager
+def blamed_on(name: str) -> Iterator[None]:
+    """Turn an error in the block into a `StepFailed`, unless a step within it is to blame already."""
     try:
         yield
+    except StepFailed:
+        raise
     except Exception as error:
         raise StepFailed(name, error) from error
-    log.info("%s took %.1f s", name, time.monotonic() - started)

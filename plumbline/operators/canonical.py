@@ -18,6 +18,8 @@ def elect_spellings(names: DataFrame, match_key: Callable[[Sql], Sql]) -> DataFr
     counted before keys are computed, so the key formula runs once per spelling and not once per row.
     """
     counted = summarise(names.toDF("spelling").where("spelling IS NOT NULL"), "spelling", occurrences="count(*)")
+    # Both uses below then need the counts, whatever a reader selects, so Spark computes them only once.
+    counted = counted.where("occurrences > 0")
     # The key is never null; saying so keeps Spark from testing it for null on every raw row.
     keyed = derive(counted, match_key=f"coalesce({match_key('spelling')}, '')")
     winners = summarise(keyed, "match_key", canonical="min_by(spelling, struct(-occurrences, spelling))")

@@ -5,10 +5,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from plumbline.functions import Sql
 from plumbline.functions.aggregates import nulls_last
-from plumbline.operators.frames import Keys, derive, key_list, summarise
+from plumbline.operators.frames import Keys, choose, derive, key_list, stack, summarise
+from plumbline.operators.joins import HOT_KEYS
+
+# A key with more rows than this is not left to one task.
+CROWD = 10_000
 
 
 def keep_first(rows: DataFrame, keys: Keys, order: Sequence[Sql]) -> DataFrame:
@@ -30,17 +35,37 @@ def first_values(rows: DataFrame, keys: Keys, order: Sequence[Sql], columns: Seq
     return first.select(*keys, "_first.*", *more)
 
 
-def mark_repeats(rows: DataFrame, keys: Keys, order: Sequence[Sql], among: Sql, flag: str) -> DataFrame:
+def mark_repeats(
+    rows: DataFrame, keys: Keys, order: Sequence[Sql], among: Sql, flag: str, key_source: DataFrame | None = None
+) -> DataFrame:
     """Add `flag`: true for each row that satisfies `among` but is not the first such row of its key.
 
-    All rows stay, so this cannot aggregate, and a single window would send every copy of a key to one task.
-    Instead rows compete within their input partition first, and only those winners meet.
+    All rows stay, so this cannot aggregate, and a window sends every copy of a key to one task. The most crowded
+    keys are therefore found first, by counting hashes of the keys in `key_source`, a cheaper frame with the same
+    keys. Only their rows take a second shuffle.
     """
     keys = key_list(keys)
-    sliced = derive(rows, _slice="spark_partition_id()", _competes=f"coalesce({among}, false)")
+    key_hash = f"xxhash64({', '.join(keys)})"
+    counted = summarise(choose(rows if key_source is None else key_source, key=key_hash), "key", copies="count(*)")
+    crowded = counted.where(f"copies > {CROWD}").orderBy(F.desc("copies")).limit(HOT_KEYS).collect()
+
+    def in_one_contest(some: DataFrame) -> DataFrame:
+        return derive(some, **{flag: f"_competes AND {_place([*keys, '_competes'], order)} > 1"})
+
+    entered = derive(rows, _competes=f"coalesce({among}, false)")
+    if not crowded:
+        return in_one_contest(entered).drop("_competes")
+    in_crowd = f"{key_hash} IN ({', '.join(f'{row.key}L' for row in crowded)})"
+    crowds = _in_heats_and_a_final(entered.where(in_crowd), keys, order, flag)
+    return stack([in_one_contest(entered.where(f"NOT {in_crowd}")), crowds]).drop("_competes")
+
+
+def _in_heats_and_a_final(rows: DataFrame, keys: list[str], order: Sequence[Sql], flag: str) -> DataFrame:
+    """The copies that come from one input partition meet in one shuffle, and only their winners in the next."""
+    sliced = derive(rows, _slice="spark_partition_id()")
     heats = derive(sliced, _won_heat=f"_competes AND {_place([*keys, '_competes', '_slice'], order)} = 1")
     won_final = f"_won_heat AND {_place([*keys, 'if(_won_heat, -1, _slice)'], order)} = 1"
-    return derive(heats, **{flag: f"_competes AND NOT ({won_final})"}).drop("_slice", "_competes", "_won_heat")
+    return derive(heats, **{flag: f"_competes AND NOT ({won_final})"}).drop("_slice", "_won_heat")
 
 
 def _place(keys: Keys, order: Sequence[Sql]) -> Sql:

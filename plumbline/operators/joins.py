@@ -8,14 +8,16 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plumbline.functions.labels import quoted
+from plumbline.functions.labels import any_null, quoted
 from plumbline.operators.frames import Keys, choose, derive, key_list
 
 # No key outside the heaviest so many can hold more than one in so many of all rows.
 HOT_KEYS = 10_000
+# The most copies of a master table that a salted lookup makes.
+MAX_SALTS = 32
 
 
-def lookup(rows: DataFrame, parent: DataFrame, on: Keys, how: str = "left") -> DataFrame:
+def lookup(rows: DataFrame, parent: DataFrame, on: Keys, how: str = "left", salted: bool = False) -> DataFrame:
     """Join each row to its parent row, however unevenly the rows are spread over the parents.
 
     No broadcast is forced, because parents grow with the data: Spark broadcasts one that it measures as small
@@ -24,11 +26,18 @@ def lookup(rows: DataFrame, parent: DataFrame, on: Keys, how: str = "left") -> D
     just aggregated by the key, or a grouping by the key right after the join, would break that silently. The
     hash of the key is therefore made a further join key, which gives the join a partitioning of its own
     and its sorts a cheap first comparison.
+
+    Rows with a null key match nothing, so they keep the spread that they came with. With `salted`, every key's rows
+    are dealt over several copies of its parent, which splits a hot key even where adaptive execution would not.
+    That suits a master table, such as jobs or people, that is small beside the rows that refer to it.
     """
     keys = key_list(on)
-    spread = f"hash({', '.join(keys)}) AS _key_hash"
-    joined = rows.selectExpr("*", spread).join(parent.selectExpr("*", spread), ["_key_hash", *keys], how)
-    return joined.drop("_key_hash")
+    salts = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS) if salted else 1
+    key_hash = f"bigint(hash({', '.join(keys)}))"
+    salt = f"if({any_null(*keys)}, spark_partition_id(), spark_partition_id() % {salts})"
+    copies = f"explode(sequence({key_hash}, {key_hash} + {salts - 1}))" if salted else key_hash
+    spread = rows.selectExpr("*", f"{key_hash} + {salt} AS _key_hash")
+    return spread.join(parent.selectExpr("*", f"{copies} AS _key_hash"), ["_key_hash", *keys], how).drop("_key_hash")
 
 
 def lookup_counted(rows: DataFrame, parent: DataFrame, on: Keys, count: str) -> DataFrame:
@@ -43,19 +52,19 @@ def lookup_counted(rows: DataFrame, parent: DataFrame, on: Keys, count: str) ->
     heaviest = choose(parent.orderBy(F.desc(count), *keys).limit(HOT_KEYS), _key=key, _parent=value)
     found = derive(rows, _key=key).join(F.broadcast(heaviest), "_key", "left")
     if parent.count() > HOT_KEYS:
-        spread = derive(found, _lane="if(_parent IS NULL, -1, spark_partition_id())")
-        others = choose(parent, _key=key, _lane="-1", _other=value)
+        spread = derive(found, _lane="hash(_key) + if(_parent IS NULL, 0L, 1L + spark_partition_id())")
+        others = choose(parent, _key=key, _lane=f"bigint(hash({key}))", _other=value)
         found = derive(spread.join(others, ["_key", "_lane"], "left"), _parent="coalesce(_parent, _other)")
     return found.select(*rows.columns, "_parent.*")
 
 
-def mark_known(rows: DataFrame, column: str, parent_keys: DataFrame, flag: str) -> DataFrame:
-    """Add `flag`: true where `column` is among the values of the one-column `parent_keys`, else null.
+def mark_known(rows: DataFrame, column: str, parents: DataFrame, flag: str, salted: bool = False) -> DataFrame:
+    """Add `flag`: true where `column` is among the values of the first column of `parents`, else null.
 
-    Repeated parent keys never multiply rows.
+    Any further columns of `parents`, which the key must determine, come along. Repeated parents never multiply rows.
     """
-    known = choose(parent_keys.distinct(), **{column: parent_keys.columns[0], flag: "true"})
-    return lookup(rows, known, column)
+    key, *details = parents.columns
+    return lookup(rows, choose(parents.distinct(), *details, **{column: key, flag: "true"}), column, salted=salted)
 
 
 def assemble(base: DataFrame, parts: Iterable[DataFrame], on: Keys) -> DataFrame:

@@ -28,12 +28,16 @@ class Rule:
 
 @dataclass(frozen=True)
 class Orphan:
-    """Rejects rows whose `column` is not a key of `parent`; null passes only if the link is optional."""
+    """Rejects rows whose `column` is not a key of `parent`; null passes only if the link is optional.
+
+    `to_master` says that the parent is small beside the rows, many of which may name the same one.
+    """
 
     reason: str
     column: str
     parent: str
     optional: bool = False
+    to_master: bool = False
 
 
 @dataclass(frozen=True)
@@ -64,20 +68,29 @@ class Screening:
     def id_column(self) -> str:
         return next(iter(self.columns))
 
+    @property
+    def links(self) -> list[Orphan]:
+        return [rule for rule in self.rules if isinstance(rule, Orphan)]
+
     @property
     def precedence(self) -> list[str]:
         """Which duplicate stays: the lowest id, then by raw values, so the outcome never depends on row order."""
         return [self.id_column, *(f"raw_{name}" for name in self.raw_columns)]
 
 
+def typed(raw: DataFrame, screening: Screening) -> DataFrame:
+    """Every row with its typed columns and helpers, and its raw values as `raw_<name>`."""
+    as_delivered = raw.toDF(*(f"raw_{name}" if name in screening.raw_columns else name for name in raw.columns))
+    return choose(as_delivered, "*", **screening.columns, **screening.helpers)
+
+
 def judge(raw: DataFrame, screening: Screening, parent_keys: Mapping[str, DataFrame]) -> DataFrame:
     """Every row, typed, with its raw values and its `reject_reason` short of duplicates. Works on streams too.
 
-    `parent_keys` holds a one-column frame per parent. A parent that is left out cannot be checked, so any
-    non-null link to it passes. Columns of `raw` that are not part of the export are carried along.
+    `parent_keys` holds per parent a frame whose first column is its key. A parent that is left out cannot be
+    checked, so any non-null link to it passes. Further columns of a parent or of `raw` are carried along.
     """
-    as_delivered = raw.toDF(*(f"raw_{name}" if name in screening.raw_columns else name for name in raw.columns))
-    rows = choose(as_delivered, "*", **screening.columns, **screening.helpers)
+    rows = typed(raw, screening)
     verdicts, flags = [], []
     for rule in screening.rules:
         if isinstance(rule, Rule):
@@ -86,7 +99,7 @@ def judge(raw: DataFrame, screening: Screening, parent_keys: Mapping[str, DataFr
         evidence = rule.column
         if rule.parent in parent_keys:
             evidence = f"_known_{rule.column}"
-            rows = mark_known(rows, rule.column, parent_keys[rule.parent], evidence)
+            rows = mark_known(rows, rule.column, parent_keys[rule.parent], evidence, salted=rule.to_master)
             flags.append(evidence)
         applies = f"{rule.column} IS NOT NULL" if rule.optional else "true"
         verdicts.append((f"{applies} AND {evidence} IS NULL", rule.reason))
@@ -101,11 +114,12 @@ def accepted_rows(judged: DataFrame, screening: Screening) -> DataFrame:
     return _typed_again(keep_first(valid, screening.duplicates.keys, screening.precedence), screening)
 
 
-def reject_duplicates(judged: DataFrame, screening: Screening) -> DataFrame:
-    """All judged rows, with the duplicate reason on the valid ones that `accepted_rows` would not keep."""
+def reject_duplicates(judged: DataFrame, screening: Screening, raw: DataFrame) -> DataFrame:
+    """All judged rows of `raw`, with the duplicate reason on the valid ones that `accepted_rows` would not keep."""
     if screening.duplicates is None:
         return judged
-    marked = mark_repeats(judged, screening.duplicates.keys, screening.precedence, IS_ACCEPTED, "_repeat")
+    keys = screening.duplicates.keys
+    marked = mark_repeats(judged, keys, screening.precedence, IS_ACCEPTED, "_repeat", typed(raw, screening))
     reason = f"if(_repeat, {quoted(screening.duplicates.reason)}, reject_reason)"
     return _typed_again(derive(marked, reject_reason=reason).drop("_repeat"), screening)
 
@@ -130,3 +144,9 @@ def with_ledger_columns(judged: DataFrame, screening: Screening, rejected_at: Sq
 def ledger_rows(judged: DataFrame, screening: Screening, rejected_at: Sql) -> DataFrame:
     """One ledger entry per rejected row: its table, id, reason, the whole raw row as JSON, and the time."""
     return with_ledger_columns(judged.where(IS_REJECTED), screening, rejected_at).select(*LEDGER_COLUMNS)
+
+
+def raw_rows(ledger: DataFrame, screening: Screening, *more: Sql) -> DataFrame:
+    """The rows of ledger entries as they were delivered, followed by `more` columns of the entries."""
+    schema = ", ".join(f"{name} string" for name in screening.raw_columns)
+    return ledger.selectExpr(f"inline(array(from_json(raw_row_json, '{schema}')))", *more)

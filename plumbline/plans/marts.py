@@ -15,6 +15,7 @@ from plumbline.operators.frames import choose, derive, stack, summarise
 from plumbline.operators.joins import assemble, lookup
 from plumbline.operators.ranking import number_rows
 from plumbline.plans import terms
+from plumbline.plans.staging import staged_with_job
 from plumbline.plans.warehouse import Warehouse, table
 from plumbline.vocabulary import CONFIDENTIAL_COLUMNS
 
@@ -28,6 +29,10 @@ DIMENSIONS = {
     "equipment_key": ("mart.dim_equipment", "equipment_id"),
 }
 
+# The facts of the two largest exports are stored in a folder per month, as yyyymm, which a filter on it prunes.
+MONTH_KEY = "month_key"
+_MONTH_OF_DATE_KEY = f"int(date_key DIV 100) AS {MONTH_KEY}"
+
 # The measure whose total stands for each fact in the mart audit.
 CONTROL_MEASURES = {
     "fact_cost": "actual_cost",
@@ -56,7 +61,8 @@ def _with_key(wh: Warehouse, rows: DataFrame, key: str, column: str, name: str |
     """Add the surrogate `key` of the dimension row that `column` names, optionally under another `name`."""
     numbering = choose(wh[_numbering(key)], **{column: DIMENSIONS[key][1], name or key: key})
     # Five digits allow 100,000 codes at most; every other dimension grows with the data.
-    return lookup(rows, F.broadcast(numbering) if key == "cost_code_key" else numbering, column)
+    numbering = F.broadcast(numbering) if key == "cost_code_key" else numbering
+    return lookup(rows, numbering, column, salted=key == "project_key")
 
 
 def _with_keys(wh: Warehouse, rows: DataFrame, *keys: str) -> DataFrame:
@@ -152,12 +158,14 @@ def dim_equipment(wh: Warehouse) -> DataFrame:
     return terms.described(wh, units, "equipment_id", "equipment_name", "category", "ownership", "daily_rate")
 
 
-@table("mart")
+@table("mart", partition_by=(MONTH_KEY,))
 def fact_cost(wh: Warehouse) -> DataFrame:
     """One row per clean cost posting."""
-    return _with_keys(wh, wh["staging.actual_costs"], "project_key", "cost_code_key").selectExpr(
+    jobs, _ = wh.fetch(["keys.projects", "mart.dim_cost_code"]).values()
+    costs = staged_with_job(wh, "actual_costs", jobs.select("project_id", "project_key"))
+    return _with_keys(wh, costs, "cost_code_key").selectExpr(
         "project_key", "cost_code_key", f"{date_key('period')} AS date_key", "cost_id", "amount AS actual_cost",
-        "vendor_std", "source_system", "is_credit_memo",
+        "vendor_std", "source_system", "is_credit_memo", _MONTH_OF_DATE_KEY,
     )
 
 
@@ -227,7 +235,7 @@ def fact_safety(wh: Warehouse) -> DataFrame:
     )
 
 
-@table("mart")
+@table("mart", partition_by=(MONTH_KEY,))
 def fact_hours(wh: Warehouse) -> DataFrame:
     """Hours and distinct workers per job and week. Cards are rolled up before their job's key is looked up."""
     weeks = summarise(
@@ -236,8 +244,9 @@ def fact_hours(wh: Warehouse) -> DataFrame:
         hours=total(terms.HOURS_WORKED, scale=1),
         worker_count="count(DISTINCT employee_id)",
     )
-    keyed = _with_keys(wh, weeks, "project_key")
-    return keyed.selectExpr("project_key", f"{date_key('week_ending')} AS date_key", "hours", "worker_count")
+    return _with_keys(wh, weeks, "project_key").selectExpr(
+        "project_key", f"{date_key('week_ending')} AS date_key", "hours", "worker_count", _MONTH_OF_DATE_KEY
+    )
 
 
 @table("mart")

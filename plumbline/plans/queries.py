@@ -1,8 +1,8 @@
 """Single tables of the warehouse, straight from a folder of exports, as of the default date.
 
-Staged and mart tables are written, with the rejects or dimensions that belong to them, as the warehouse of
-`out_dir` or else of a new working folder. Metrics are returned as plans. For other dates, or for several tables
-from one pass over the exports, use `Warehouse` itself.
+Staged and mart tables are written, with the rejects or dimensions that belong to them, into the warehouse of
+`out_dir`, whose other tables and date then stay, or else into a new working folder. Metrics are returned as plans.
+For other dates, or for several tables from one pass over the exports, use `Warehouse` itself.
 """
 
 from __future__ import annotations
@@ -11,13 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plumbline.functions.parsing import register_sql_functions
 from plumbline.plans import Warehouse
+from plumbline.plans.marts import MONTH_KEY
+from plumbline.plans.staging import ORDER_LINES
 
 # Small results of the two largest exports, which the widest metrics read more than once.
 _JOB_TOTALS = ("metrics.project_position", "metrics.safety_by_project")
 
 
 def _written(spark: SparkSession, exports_dir: str, out_dir: str | None, name: str, *companions: str) -> DataFrame:
-    wh = Warehouse.over(spark, exports_dir).storing(name, *companions, "rejects.*", out_dir=out_dir)
+    wh = Warehouse.over(spark, exports_dir).amending(name, *companions, "rejects.*", out_dir=out_dir)
     rows = wh[name]
     wh.commit()
     return rows
@@ -125,7 +127,7 @@ def dim_vendor(spark: SparkSession, exports_dir: str, out_dir: str | None = None
 
 def fact_cost(spark: SparkSession, exports_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each clean cost posting with its job, code and date keys."""
-    return _written(spark, exports_dir, out_dir, "mart.fact_cost")
+    return _written(spark, exports_dir, out_dir, "mart.fact_cost").drop(MONTH_KEY)
 
 
 def fact_budget(spark: SparkSession, exports_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -155,7 +157,7 @@ def fact_safety(spark: SparkSession, exports_dir: str, out_dir: str | None = Non
 
 def fact_hours(spark: SparkSession, exports_dir: str, out_dir: str | None = None) -> DataFrame:
     """Hours and distinct workers per job and week, the base of all incident rates."""
-    return _written(spark, exports_dir, out_dir, "mart.fact_hours")
+    return _written(spark, exports_dir, out_dir, "mart.fact_hours").drop(MONTH_KEY)
 
 
 def fact_purchase_order(spark: SparkSession, exports_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -230,7 +232,7 @@ def project_schedule_variance(spark: SparkSession, exports_dir: str) -> DataFram
 
 def project_summary(spark: SparkSession, exports_dir: str) -> DataFrame:
     """One wide row per job with margin, billing, safety, procurement, cash and schedule figures."""
-    return Warehouse.over(spark, exports_dir).storing(*_JOB_TOTALS)["metrics.project_summary"]
+    return Warehouse.over(spark, exports_dir).storing(*_JOB_TOTALS, ORDER_LINES)["metrics.project_summary"]
 
 
 def portfolio_kpis(spark: SparkSession, exports_dir: str) -> DataFrame:
@@ -240,17 +242,17 @@ def portfolio_kpis(spark: SparkSession, exports_dir: str) -> DataFrame:
 
 def operations_kpis(spark: SparkSession, exports_dir: str) -> DataFrame:
     """The executive cards on purchasing and cash, in one row."""
-    return Warehouse.over(spark, exports_dir)["metrics.operations_kpis"]
+    return Warehouse.over(spark, exports_dir).storing(ORDER_LINES)["metrics.operations_kpis"]
 
 
 def po_line_status(spark: SparkSession, exports_dir: str) -> DataFrame:
     """Each order line matched with its receipts and invoices."""
-    return Warehouse.over(spark, exports_dir)["metrics.po_line_status"]
+    return Warehouse.over(spark, exports_dir).storing(ORDER_LINES)["metrics.po_line_status"]
 
 
 def vendor_scorecard(spark: SparkSession, exports_dir: str) -> DataFrame:
     """Each supplier's volume, punctuality, overdue orders, price variance and held invoices."""
-    return Warehouse.over(spark, exports_dir)["metrics.vendor_scorecard"]
+    return Warehouse.over(spark, exports_dir).storing(ORDER_LINES)["metrics.vendor_scorecard"]
 
 
 def long_lead_watch(spark: SparkSession, exports_dir: str) -> DataFrame:
@@ -260,7 +262,7 @@ def long_lead_watch(spark: SparkSession, exports_dir: str) -> DataFrame:
 
 def three_way_match_exceptions(spark: SparkSession, exports_dir: str) -> DataFrame:
     """Order lines where orders, receipts and invoices disagree, with the money at stake."""
-    return Warehouse.over(spark, exports_dir)["metrics.three_way_match_exceptions"]
+    return Warehouse.over(spark, exports_dir).storing(ORDER_LINES)["metrics.three_way_match_exceptions"]
 
 
 def project_procurement(spark: SparkSession, exports_dir: str) -> DataFrame:

@@ -13,9 +13,16 @@ MAX_REGULAR_HOURS = 80
 MAX_OVERTIME_HOURS = 40
 MAX_DAYS_IN_MONTH = 31
 
-_PROJECT = Orphan("orphan_project_fk", "project_id", "staging.projects")
+_PROJECT = Orphan("orphan_project_fk", "project_id", "staging.projects", to_master=True)
 _ORDER_LINE = Orphan("orphan_po_fk", "po_line_id", "staging.purchase_orders")
 
+# The exports whose rows wait in quarantine until their day has come, each with that day's column and the reason.
+DATED_EXPORTS = {
+    "actual_costs": ("period", "future_period"),
+    "ap_invoices": ("invoice_date", "future_invoice_date"),
+    "safety_incidents": ("incident_date", "future_incident_date"),
+}
+
 _DUPLICATES = {
     "billings": Duplicates("duplicate_invoice", ("project_id", "invoice_no")),
     "purchase_orders": Duplicates("duplicate_po_line", ("po_line_id",)),
@@ -39,6 +46,11 @@ def _unless(reason: str, *requirements: Sql) -> Rule:
     return Rule(reason, f"({' AND '.join(requirements)}) IS NOT TRUE")
 
 
+def _not_yet(export: str, today: Sql) -> Rule:
+    day, reason = DATED_EXPORTS[export]
+    return Rule(reason, f"{day} > {today}")
+
+
 def _rules(today: Sql) -> dict[str, tuple[Rule | Orphan, ...]]:
     return {
         "opportunities": (
@@ -53,7 +65,7 @@ def _rules(today: Sql) -> dict[str, tuple[Rule | Orphan, ...]]:
             Rule("unparseable_period_or_amount", any_null("period", "amount")),
             _PROJECT,
             Orphan("orphan_cost_code_fk", "cost_code", "staging.cost_chart"),
-            Rule("future_period", f"period > {today}"),
+            _not_yet("actual_costs", today),
             Rule("negative_amount_without_credit_memo", "amount < 0 AND NOT is_credit_memo"),
         ),
         "billings": (
@@ -71,15 +83,15 @@ def _rules(today: Sql) -> dict[str, tuple[Rule | Orphan, ...]]:
         "ap_invoices": (
             _ORDER_LINE,
             _unparseable("amount", "invoice_date"),
-            Rule("future_invoice_date", f"invoice_date > {today}"),
+            _not_yet("ap_invoices", today),
         ),
         "safety_incidents": (
             _PROJECT,
             Orphan("orphan_employee_fk", "employee_id", "staging.employees", optional=True),
-            Rule("future_incident_date", f"incident_date > {today}"),
+            _not_yet("safety_incidents", today),
         ),
         "timecards": (
-            Orphan("orphan_employee_fk", "employee_id", "staging.employees"),
+            Orphan("orphan_employee_fk", "employee_id", "staging.employees", to_master=True),
             _PROJECT,
             _unless(
                 "hours_out_of_range",

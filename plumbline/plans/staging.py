@@ -15,6 +15,7 @@ from plumbline.functions.parsing import parse_text, vendor_match_key
 from plumbline.operators import quarantine
 from plumbline.operators.canonical import apply_spellings, elect_spellings
 from plumbline.operators.frames import choose, derive, stack
+from plumbline.operators.joins import lookup
 from plumbline.operators.quarantine import IS_ACCEPTED, LEDGER_COLUMNS, Orphan, Screening
 from plumbline.plans.rules import SCREENED_EXPORTS, screening_for
 from plumbline.plans.warehouse import DEFINITIONS, Definition, Warehouse, table
@@ -22,6 +23,8 @@ from plumbline.sources.layouts import LAYOUTS
 
 # The whole layer, as patterns for `Warehouse.storing`.
 STAGING_TABLES = ("staging.*", "rejects.*")
+# Worth storing for any result that also reads receipts or invoices, since these are judged against it.
+ORDER_LINES = "staging.purchase_orders"
 
 # The exports whose rows vote on how a vendor is spelled.
 VOTING_EXPORTS = ("actual_costs", "purchase_orders", "ap_invoices", "commitments", "subcontract_pay_apps")
@@ -53,8 +56,19 @@ def cost_chart(wh: Warehouse) -> DataFrame:
 def judge_rows(wh: Warehouse, export: str, raw: DataFrame) -> tuple[DataFrame, Screening]:
     """Type raw rows of an export, from a table or a stream, and judge them against the staged parents."""
     screening = screening_for(export, wh.params)
-    links = [rule for rule in screening.rules if isinstance(rule, Orphan) and rule.parent in wh]
-    return quarantine.judge(raw, screening, {link.parent: _parent_keys(wh, link) for link in links}), screening
+    return quarantine.judge(raw, screening, _parents(wh, screening)), screening
+
+
+def staged_with_job(wh: Warehouse, export: str, jobs: DataFrame) -> DataFrame:
+    """An export's staged rows with the further columns of `jobs`, which has `project_id` and a row per staged job.
+
+    If the rows have yet to be staged, the search for orphans fetches those columns, which spares a second join.
+    """
+    if not wh.is_lazy(f"staging.{export}"):
+        return lookup(wh[f"staging.{export}"], jobs, "project_id", salted=True)
+    screening = screening_for(export, wh.params)
+    judged = quarantine.judge(wh[f"raw.{export}"], screening, _parents(wh, screening) | {"staging.projects": jobs})
+    return staged_columns(wh, quarantine.accepted_rows(judged, screening), screening, *jobs.columns[1:])
 
 
 def staged_columns(wh: Warehouse, rows: DataFrame, screening: Screening, *extra: str) -> DataFrame:
@@ -73,11 +87,15 @@ def reject_ledger(wh: Warehouse) -> DataFrame:
     return stack(wh.layer("rejects").values())
 
 
+def _parents(wh: Warehouse, screening: Screening) -> dict[str, DataFrame]:
+    return {link.parent: _parent_keys(wh, link) for link in screening.links if link.parent in wh}
+
+
 def _parent_keys(wh: Warehouse, link: Orphan) -> DataFrame:
     if link.parent == "staging.cost_chart":
         # Five digits allow 100,000 codes at most, whatever the size of the data.
         return F.broadcast(wh[link.parent])
-    if link.parent == "staging.purchase_orders" and wh.is_lazy(link.parent):
+    if link.parent == ORDER_LINES and wh.is_lazy(link.parent):
         return wh["keys.order_lines"]
     return wh[link.parent].select(link.column)
 
@@ -94,13 +112,13 @@ def _stores_both_outcomes(wh: Warehouse, export: str) -> bool:
 
 
 def _staged(export: str, wh: Warehouse) -> DataFrame:
-    judged, screening = judge_rows(wh, export, wh[f"raw.{export}"])
-    staged, rejects = f"staging.{export}", f"rejects.{export}"
+    raw, staged, rejects = wh[f"raw.{export}"], f"staging.{export}", f"rejects.{export}"
+    judged, screening = judge_rows(wh, export, raw)
     if not _stores_both_outcomes(wh, export):
         return staged_columns(wh, quarantine.accepted_rows(judged, screening), screening)
 
     # Both outcomes are to be kept, so the export is read, parsed and joined once for the two of them.
-    outcomes = quarantine.with_ledger_columns(quarantine.reject_duplicates(judged, screening), screening, wh.now)
+    outcomes = quarantine.with_ledger_columns(quarantine.reject_duplicates(judged, screening, raw), screening, wh.now)
     rows = staged_columns(wh, outcomes, screening, *LEDGER_COLUMNS)
     routed = derive(rows, destination=f"if({IS_ACCEPTED}, '{staged}', '{rejects}')")
     columns = {staged: rows.columns[: -len(LEDGER_COLUMNS)], rejects: LEDGER_COLUMNS}
@@ -112,8 +130,9 @@ def _rejects(export: str, wh: Warehouse) -> DataFrame:
     if _stores_both_outcomes(wh, export):
         wh.fetch([f"staging.{export}"])
         return wh.version.read(f"rejects.{export}")
-    judged, screening = judge_rows(wh, export, wh[f"raw.{export}"])
-    return quarantine.ledger_rows(quarantine.reject_duplicates(judged, screening), screening, wh.now)
+    raw = wh[f"raw.{export}"]
+    judged, screening = judge_rows(wh, export, raw)
+    return quarantine.ledger_rows(quarantine.reject_duplicates(judged, screening, raw), screening, wh.now)
 
 
 for _export in LAYOUTS:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import copy
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import Future
 from dataclasses import dataclass, field, replace
@@ -60,9 +61,12 @@ class Warehouse:
     given: Mapping[str, DataFrame] = field(default_factory=dict)
     version: Version | None = None
     stored: tuple[str, ...] = ()
+    amends: Version | None = None
     started_at: datetime = field(default_factory=lambda: datetime.now(UTC))
     _frames: dict[str, Future[DataFrame]] = field(default_factory=dict, init=False, repr=False)
     _counts: dict[str, int] = field(default_factory=dict, init=False, repr=False)
+    _inputs: dict[str, set[str]] = field(default_factory=dict, init=False, repr=False)
+    _read: set[str] = field(default_factory=set, init=False, repr=False)
 
     @classmethod
     def over(cls, spark: SparkSession, exports_dir: str, params: RunParams = DEFAULT_PARAMS) -> Warehouse:
@@ -85,7 +89,16 @@ class Warehouse:
     def storing(self, *patterns: str, out_dir: str | None = None) -> Warehouse:
         """A copy that writes the matching tables into a new version of `out_dir`, or else of a working folder."""
         version = Version.begin(self.spark, f"{output_folder(self.spark, out_dir)}/warehouse")
-        return replace(self, given={**self.written(), **self.given}, version=version, stored=patterns)
+        return replace(self, given={**self.written(), **self.given}, version=version, stored=patterns, amends=None)
+
+    def amending(self, *patterns: str, out_dir: str | None = None) -> Warehouse:
+        """Like `storing`, but the other tables of `out_dir` stay, unless they were made from one that is replaced.
+
+        If there are any, their parameters are taken over, so that all tables of a warehouse speak of the same day.
+        """
+        earlier = Version.latest(self.spark, f"{out_dir}/warehouse") if out_dir else None
+        params = RunParams.from_text(earlier.properties["params"]) if earlier else self.params
+        return replace(self.storing(*patterns, out_dir=out_dir), params=params, amends=earlier)
 
     def with_tables(self, tables: Mapping[str, DataFrame]) -> Warehouse:
         """A copy in which the named tables are the given DataFrames."""
@@ -124,11 +137,16 @@ class Warehouse:
         mine = Future()
         outcome = self._frames.setdefault(name, mine)
         if outcome is mine:
+            # The definition gets a view of its own, which notes every table that it reads.
+            view = copy.copy(self)
+            view._read = self._inputs[name] = set()
             try:
-                mine.set_result(self._resolve(name))
+                mine.set_result(view._resolve(name))
             except BaseException as error:
                 mine.set_exception(error)
-        return outcome.result()
+        frame = outcome.result()
+        self._read.update({name}, self._inputs[name])
+        return frame
 
     def names(self, *patterns: str) -> list[str]:
         """The available tables whose names match any of the shell-style patterns."""
@@ -151,8 +169,9 @@ class Warehouse:
 
     def row_count(self, name: str) -> int:
         """A table's rows. Each table is counted once, and a written one from its files' footers alone."""
+        rows = self[name]
         if name not in self._counts:
-            self._counts[name] = self[name].count()
+            self._counts[name] = rows.count()
         return self._counts[name]
 
     def row_counts(self, names: Iterable[str]) -> dict[str, int]:
@@ -170,7 +189,14 @@ class Warehouse:
 
     def commit(self) -> None:
         """Make the tables written so far the current warehouse of their output folder."""
-        self.version.properties["params"] = self.params.to_text()
+        written = set(self.version.tables)
+        made_from = {name: sorted(self._inputs.get(name, set()) & written) for name in written}
+        made_from |= self.version.properties.get("made_from", {})
+        for name, stored in self.amends.tables.items() if self.amends else ():
+            inputs = self.amends.properties.get("made_from", {}).get(name, [])
+            if written.isdisjoint([name, *inputs]):
+                self.version.tables[name], made_from[name] = stored, inputs
+        self.version.properties |= {"params": self.params.to_text(), "made_from": made_from}
         self.version.commit()
 
     def register_views(self) -> list[str]:

@@ -88,11 +88,13 @@ class Version:
         parts = {name: (path,) for name, path in self.outputs.items()} | {n: t.paths for n, t in self.tables.items()}
         return {name: ",".join(f"{self._root.path}/{path}" for path in paths) for name, paths in parts.items()}
 
-    def read(self, name: str) -> DataFrame:
-        table = self.tables[name]
-        frame = self.spark.read.schema(table.schema).parquet(*(f"{self._root.path}/{path}" for path in table.paths))
+    def read(self, name: str, *alike: str) -> DataFrame:
+        """The rows of a table, and of any further tables with the same columns."""
+        schema = self.tables[name].schema
+        paths = (f"{self._root.path}/{path}" for table in (name, *alike) for path in self.tables[table].paths)
+        frame = self.spark.read.schema(schema).parquet(*paths)
         # Spark reads partition columns last, wherever they stood.
-        return frame if frame.columns == table.schema.names else frame.select(*table.schema.names)
+        return frame if frame.columns == schema.names else frame.select(*schema.names)
 
     def write(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make `frame` the table `name` and return it as read back from its files."""
@@ -117,6 +119,16 @@ class Version:
             self._root.make(path)
             self.tables[table] = StoredTable((path,), StructType([frame.schema[column] for column in columns]))
 
+    def append_split(self, name: str, frame: DataFrame, by: str) -> None:
+        """Add each row of `frame` to the table that its column `by` names, in one pass and in the folder of `name`."""
+        frame.write.parquet(self._location(name), partitionBy=by)
+        schema = frame.drop(by).schema
+        for entry in self._root.entries(self._relative(name)):
+            column, _, table = entry.partition("=")
+            if column == by:
+                earlier = self.tables[table].paths if table in self.tables else ()
+                self.tables[table] = StoredTable((*earlier, f"{self._relative(name)}/{entry}"), schema)
+
     def commit(self) -> None:
         """Make this the version that readers see. Fails if another writer got there first."""
         tables = {name: {"paths": t.paths, "schema": t.schema.jsonValue()} for name, t in sorted(self.tables.items())}

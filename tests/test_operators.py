@@ -13,7 +13,7 @@ from plumbline.operators.canonical import elect_spellings
 from plumbline.operators.components import component_roots
 from plumbline.operators.dedupe import first_values, keep_first, mark_repeats
 from plumbline.operators.frames import literal_rows, side_by_side, summarise
-from plumbline.operators.joins import lookup, mark_known, require_unique
+from plumbline.operators.joins import lookup, lookup_counted, mark_known, require_unique
 from plumbline.operators.ranking import number_rows, rank_descending, share_of_total
 from plumbline.operators.timeseries import forward_totals, month_spine, running_totals
 from tests.support.compare import keyed
@@ -44,6 +44,16 @@ def test_lookup_lets_spark_split_a_hot_key_between_two_aggregations(spark):
         assert "skew=true" in physical_plan(totals)
 
 
+@pytest.mark.parametrize("hot_keys", [2, 10_000])
+def test_a_counted_lookup_spreads_heavy_keys_and_matches_nulls(spark, monkeypatch, hot_keys):
+    monkeypatch.setattr("plumbline.operators.joins.HOT_KEYS", hot_keys)
+    rows = spark.range(0, 9000, 1, 32).selectExpr("id", "if(id % 3 = 0, NULL, id % 300) AS job")
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = lookup_counted(rows, summarise(rows, "job", copies="count(*)").where("job IS DISTINCT FROM 1"), "job", "copies")
+        assert keyed(found, "id", "copies") == {n: 3000 if n % 3 == 0 else None if n % 300 == 1 else 30 for n in range(9000)}
+        assert largest_partition_share(found) < 0.25
+
+
 def test_repeated_and_null_parent_keys_multiply_and_match_nothing(spark):
     rows = scattered(spark, [(1, "a"), (2, "b"), (3, None)], "id int, link string")
     parent = scattered(spark, [("a",), ("a",), (None,)], "key string")

@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 
 import pytest
 
 from plumbline import Warehouse
+from plumbline.analysis.sketches import workforce
+from plumbline.operators.frames import choose
 from plumbline.plans.rules import screening_for
 from plumbline.plans.warehouse import DEFINITIONS
 from plumbline.session import in_parallel
+from plumbline.sources.layouts import LAYOUTS
 from tests.support.settings import LIKE_A_CLUSTER, configured, physical_plan
 
 # Results of a fixed size, which may end in one task.
@@ -65,3 +69,59 @@ def test_a_narrow_metric_reads_only_what_it_needs(spark, messy_dir):
     long_leads = columns_read(wh["metrics.long_lead_watch"])
     assert "po_receipts" not in long_leads
     assert long_leads["actual_costs"] == long_leads["ap_invoices"] == {"vendor_name"}
+
+
+def shuffles_that_ran(spark, make_frame):
+    """The keys of each hash shuffle in the executed plan, with the columns that went through it."""
+    with configured(spark, LIKE_A_CLUSTER):
+        frame = make_frame()
+        frame.collect()
+    shuffle = r"\) Exchange\nInput.*?: (.*)\nArguments: hashpartitioning(.*)\n\n\(\d+\) ShuffleQueryStage"
+    found = re.findall(shuffle, physical_plan(frame))
+    return [tuple(set(re.findall(r"(\w+)#", part)) for part in (keys, columns)) for columns, keys in found]
+
+
+def test_vendor_spellings_are_counted_once(spark, messy_dir):
+    shuffles = shuffles_that_ran(spark, lambda: Warehouse.over(spark, messy_dir)["staging.purchase_orders"])
+    assert [keys for keys, _ in shuffles].count({"spelling"}) == 1
+
+
+def test_rows_take_one_shuffle_to_find_their_duplicates(spark, messy_dir):
+    shuffles = shuffles_that_ran(spark, lambda: Warehouse.over(spark, messy_dir)["rejects.billings"])
+    assert sum("invoice_no" in keys for keys, _ in shuffles) == 1
+
+
+@pytest.mark.parametrize(("result", "mark"), [(workforce, "regular_hours"), (lambda wh: wh["mart.fact_cost"], "amount")])
+def test_rows_are_shuffled_by_job_only_once(spark, messy_dir, result, mark):
+    shuffles = shuffles_that_ran(spark, lambda: result(Warehouse.over(spark, messy_dir)))
+    assert sum("project_id" in keys and mark in columns for keys, columns in shuffles) == 1
+
+
+@pytest.mark.parametrize("fact", ["mart.fact_cost", "mart.fact_hours"])
+def test_a_query_on_one_month_prunes_the_large_facts(built, fact):
+    assert re.search(r"PartitionFilters: .*month_key#\d+ = 202603", physical_plan(built[fact].where("month_key = 202603")))
+    assert built[fact].where("month_key <> date_key DIV 100").isEmpty()
+
+
+@pytest.mark.parametrize("export", ["actual_costs", "timecards"])
+def test_a_hot_job_and_missing_vendors_spread_out_without_adaptive_execution(spark, export):
+    def made_up(name, count, **values):
+        columns = {column: f"string({values.get(column, 'NULL')})" for column in LAYOUTS[name]}
+        return f"raw.{name}", choose(spark.range(0, count, 1, 24), **columns)
+
+    job, day, code = "if(id % 3 = 0, 0, id % 499)", "'2026-01-31'", "'03-300'"
+    vendor = "if(id % 5 = 0, NULL, id % 997)"
+    given = [
+        made_up("projects", 499, project_id="id"),
+        made_up("employees", 997, employee_id="id"),
+        made_up("budget_lines", 1, cost_code=code),
+        made_up("actual_costs", 24_000, project_id=job, cost_code=code, period=day, amount="id", vendor_name=vendor),
+        made_up("timecards", 24_000, employee_id="id % 997", project_id=job, regular_hours="8", overtime_hours="0"),
+    ]
+    settings = {**LIKE_A_CLUSTER, "spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "24"}
+    with configured(spark, settings):
+        staged = Warehouse(spark, given=dict(given))[f"staging.{export}"]
+        # Without the vendor, the rows stay where the join with the jobs has put them.
+        for rows in (staged, staged.select("project_id")):
+            tasks = Counter(row[0] for row in rows.selectExpr("spark_partition_id()", "*").collect())
+            assert tasks.total() == 24_000 and max(tasks.values()) < 0.12 * 24_000
