@@ -2,35 +2,52 @@
 
 from __future__ import annotations
 
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from plumbline.functions import Sql
+from plumbline.functions.dates import date_literal
+from plumbline.functions.parsing import parse_date
 from plumbline.operators import quarantine
 from plumbline.operators.frames import Keys, choose, stack
 from plumbline.operators.quarantine import IS_ACCEPTED, LEDGER_COLUMNS, Screening
 from plumbline.plans import Warehouse
+from plumbline.plans.rules import DATED_EXPORTS
 from plumbline.plans.staging import judge_rows
 from plumbline.sources.exports import Delivery
 from plumbline.sources.files import Folder
+from plumbline.sources.layouts import text_schema
+from plumbline.sources.scratch import Scratch
 from plumbline.streaming.upsert import UpsertTable
 
 FILES_PER_BATCH = 1000
 
+# State is kept for good, so it belongs on disk and not on the heap. A session's own choice stands.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class Feed(ABC):
     """A streaming job over the files that arrive in `<arrivals_dir>/<export>.parquet/` or `.csv/`.
 
     A first query per export types each row, judges it against the static tables of `wh`, and appends it exactly
     once to the export's valid rows or its rejects. Having no state, that query runs adaptively, so hot keys in
-    its joins are split. A second, stateful query follows the valid rows and keeps the job's figures.
+    its joins are split. A second query follows the valid rows and keeps the job's figures.
 
     Outputs and checkpoints lie in `out_dir`, and a new `Feed` on the same folder carries on where the last one
     stopped. There is no watermark: site paperwork comes months late and must still count, so each key's state,
-    which is of fixed size, is kept for good.
+    which is of fixed size, is kept for good. A feed that starts with a later as-of date than the last one takes
+    in again the quarantined rows whose day has come.
     """
 
     exports: tuple[str, ...]
@@ -55,10 +72,12 @@ class Feed(ABC):
 
     def start(self, **trigger) -> list[StreamingQuery]:
         """Start all of the job's queries, with the arguments of `DataStreamWriter.trigger`."""
+        self._prepare()
         return self._start(self._intakes | self._followers, trigger)
 
     def catch_up(self) -> DataFrame:
         """Process every file that has arrived, stop, and return the result."""
+        self._prepare()
         for writers in (self._intakes, self._followers):
             queries = self._start(writers, {"availableNow": True})
             try:
@@ -74,12 +93,43 @@ class Feed(ABC):
         return self._outcomes(export).where("outcome = 'valid'").select(*self._screenings[export].columns)
 
     def ledger(self) -> DataFrame:
-        """The rows quarantined so far."""
-        rejected = (self._outcomes(export).where("outcome = 'rejected'") for export in self.exports)
-        return stack(rows.select(*LEDGER_COLUMNS) for rows in rejected)
+        """The rows that are in quarantine now."""
+        return stack(self._quarantined(export) for export in self.exports)
+
+    def _quarantined(self, export: str) -> DataFrame:
+        entries = self._outcomes(export).where("outcome = 'rejected'").select(*LEDGER_COLUMNS)
+        released = self._released_through(export)
+        return entries.where(f"NOT {_has_come(export, released)}") if released else entries
+
+    def _prepare(self) -> None:
+        settings = self._wh.spark.conf
+        for name, value in STATE_SETTINGS.items():
+            settings.set(name, settings.get(name, value))
+        for export in DATED_EXPORTS.keys() & self.exports:
+            self._release(export, self._wh.params.as_of)
+
+    def _release(self, export: str, as_of: date) -> None:
+        """Deliver again the rows whose day has come, as a folder named by the date that appears all at once."""
+        released = self._released_through(export)
+        if released and as_of < released:
+            raise ValueError(f"cannot go back to {as_of}: {export} is already staged up to {released}")
+        if released is None:
+            self._out.make(f"released/{export}/{as_of}")
+        elif as_of > released:
+            due = self._quarantined(export).where(_has_come(export, as_of))
+            draft = f"drafts/{uuid.uuid4().hex}"
+            quarantine.raw_rows(due, self._screenings[export]).write.parquet(self._path(draft))
+            self._out.reveal(draft, f"released/{export}/{as_of}")
+
+    def _released_through(self, export: str) -> date | None:
+        return max(map(date.fromisoformat, self._out.entries(f"released/{export}")), default=None)
 
     def _intake(self, arrivals: Delivery, export: str) -> DataStreamWriter:
-        judged, screening = judge_rows(self._wh, export, arrivals.stream(export, self._pacing))
+        raw = arrivals.stream(export, self._pacing)
+        if export in DATED_EXPORTS:
+            reader = self._wh.spark.readStream.schema(text_schema(export)).options(**self._pacing)
+            raw = raw.unionByName(reader.parquet(self._path(f"released/{export}/*")))
+        judged, screening = judge_rows(self._wh, export, raw)
         for_duplicates = [*screening.duplicates.keys, *screening.precedence] if screening.duplicates else []
         rows = choose(
             quarantine.with_ledger_columns(judged, screening, "current_timestamp()"),
@@ -107,15 +157,35 @@ class Feed(ABC):
         reader = self._wh.spark.readStream.schema(self._schemas[export]).options(**self._pacing)
         return reader.parquet(self._path(export)).where("outcome = 'valid'")
 
-    def _table(self, name: str, keys: Keys, schema: StructType) -> UpsertTable:
-        return UpsertTable(self._wh.spark, self._path(name), keys, schema)
+    def _table(self, name: str, keys: Keys, schema: StructType, bucket_by: Keys = ()) -> UpsertTable:
+        return UpsertTable(self._wh.spark, self._path(name), keys, schema, bucket_by)
+
+    def _follow(self, name: str, stream: DataFrame, apply: Callable[[DataFrame, int, Scratch], None]) -> None:
+        """Pass each batch's new or changed rows to `apply`, with a scratch folder that lasts for that batch."""
+
+        def apply_batch(rows: DataFrame, batch_id: int) -> None:
+            with Scratch(self._wh.spark) as scratch:
+                apply(rows, batch_id, scratch)
+
+        self._followers[name] = stream.writeStream.outputMode("update").foreachBatch(apply_batch)
+
+
+def follow(feed_as_of: Callable[[date], Feed], today: Callable[[], date], interval: str) -> None:
+    """Run a feed until a query of it stops or fails. When `today` gives a new day, the feed restarts as of that day."""
+    while True:
+        day = today()
+        queries = feed_as_of(day).start(processingTime=interval)
+        try:
+            while today() == day:
+                if any(query.awaitTermination(1) for query in queries):
+                    return
+        finally:
+            for query in queries:
+                query.stop()
 
-    def _on_update(self, name: str, aggregate: DataFrame, apply: Callable[[DataFrame, int], None]) -> None:
-        """Pass each batch's changed rows of a streaming aggregate to `apply`."""
-        self._followers[name] = aggregate.writeStream.outputMode("update").foreachBatch(apply)
 
-    def _upsert(self, name: str, aggregate: DataFrame, keys: Keys) -> UpsertTable:
-        """Mirror a streaming aggregate in a table."""
-        mirror = self._table(name, keys, aggregate.schema)
-        self._on_update(name, aggregate, mirror.merge)
-        return mirror
+def _has_come(export: str, as_of: date) -> Sql:
+    """Whether a ledger entry was rejected for lying in the future, and no longer does."""
+    day, reason = DATED_EXPORTS[export]
+    raw_day = f"get_json_object(raw_row_json, '$.{day}')"
+    return f"(reject_reason = '{reason}' AND {parse_date(raw_day)} <= {date_literal(as_of)})"

@@ -9,9 +9,10 @@ from plumbline.functions.labels import band
 from plumbline.functions.parsing import parse_date, parse_money
 from plumbline.operators.dedupe import first_values
 from plumbline.operators.frames import choose, derive, stack, summarise
+from plumbline.operators.timeseries import forward_totals
 from plumbline.plans.metrics.procurement import IS_OVERPRICED
 from plumbline.plans.terms import HOURS_WORKED, IS_RECORDABLE
-from plumbline.session import pin
+from plumbline.sources.scratch import Scratch
 from plumbline.streaming.feed import Feed
 
 
@@ -32,24 +33,34 @@ class CostIntake(Feed):
 
 
 class WeeklyHours(Feed):
-    """Keeps hours, cards and the exact head count per job and week."""
+    """Keeps hours, cards and the exact head count per job and week.
+
+    A person counts when first seen in a job's week. Who has been seen is about as large as the cards themselves, so
+    it is no stream state but a table, in buckets by week: a batch reads only the weeks that its cards are for.
+    """
 
     exports = ("timecards",)
+    _WEEK = ["project_id", "week_ending"]
+    _PERSON = [*_WEEK, "employee_id"]
 
     def _plan(self) -> None:
-        keys = ["project_id", "week_ending"]
-        cards = self._valid("timecards").where("week_ending IS NOT NULL")
-        # A person counts when first seen in a job's week. That is one small state entry per person, spread over
-        # all tasks, where a set of workers per week would grow in one.
-        newcomers = cards.select(*keys, "employee_id").dropDuplicates()
-        weeks = summarise(
-            stack([choose(cards, *keys, worked=HOURS_WORKED), newcomers]),
-            keys,
-            hours=total("worked", scale=1),
-            cards="count(worked)",
-            worker_count="count(employee_id)",
-        )
-        self._hours = self._upsert("weekly_hours", weeks, keys)
+        dated = self._valid("timecards").where("week_ending IS NOT NULL")
+        cards = choose(dated, *self._PERSON, hours=HOURS_WORKED, cards="1L", worker_count="0L")
+        self._seen = self._table("people_seen", self._PERSON, cards.select(*self._PERSON).schema, "week_ending")
+        self._hours = self._table("weekly_hours", self._WEEK, self._added_up(self._WEEK, cards).schema, "week_ending")
+        self._follow("weekly_hours", cards, self._apply)
+
+    def _added_up(self, keys: list[str], *parts: DataFrame) -> DataFrame:
+        counts = {column: f"sum({column})" for column in ("cards", "worker_count")}
+        return summarise(stack(parts), keys, hours=total("hours", scale=1), **counts)
+
+    def _apply(self, cards: DataFrame, batch_id: int, scratch: Scratch) -> None:
+        people = scratch.store(self._added_up(self._PERSON, cards))
+        newcomers = people.select(*self._PERSON).join(self._seen.rows_for(people), self._PERSON, "left_anti")
+        parts = people, derive(newcomers, worker_count="1L"), self._hours.rows_for(people)
+        # Hours go first. After a stop in between, the repeated batch skips them and only records the people.
+        self._hours.merge(self._added_up(self._WEEK, *parts), batch_id)
+        self._seen.merge(newcomers, batch_id)
 
     def result(self) -> DataFrame:
         return self._hours.read()
@@ -64,7 +75,11 @@ class BillingUpsert(Feed):
         screening = self._screenings["billings"]
         keys, columns = screening.duplicates.keys, list(screening.columns)
         best = first_values(self._valid("billings"), keys, screening.precedence, columns, copies_seen="count(*)")
-        self.invoices = self._upsert("invoices", best, keys)
+        self.invoices = self._table("invoices", keys, best.schema)
+        self._follow("invoices", best, self._apply)
+
+    def _apply(self, changed: DataFrame, batch_id: int, scratch: Scratch) -> None:
+        self.invoices.merge(scratch.store(changed), batch_id)
 
     def result(self) -> DataFrame:
         return self.invoices.read().select(
@@ -103,7 +118,7 @@ class ReceiptInvoiceMatch(Feed):
         best = first_values(copies, "document", precedence, ["po_line_id", *self._SUMS])
         self._documents = self._table("documents", "document", best.schema)
         self._lines = self._table("order_lines", "po_line_id", self._by_line(best).schema)
-        self._on_update("documents", best, self._apply)
+        self._follow("documents", best, self._apply)
 
     def _copies(self, export: str) -> DataFrame:
         screening = self._screenings[export]
@@ -118,10 +133,10 @@ class ReceiptInvoiceMatch(Feed):
     def _by_line(self, *contributions: DataFrame) -> DataFrame:
         return summarise(stack(contributions), "po_line_id", **self._SUMS)
 
-    def _apply(self, changed: DataFrame, batch_id: int) -> None:
-        changed = pin(changed)
+    def _apply(self, changed: DataFrame, batch_id: int, scratch: Scratch) -> None:
+        changed = scratch.store(changed)
         taken_back = derive(self._documents.rows_for(changed), **{column: f"-{column}" for column in self._SUMS})
-        movements = pin(self._by_line(changed, taken_back))
+        movements = scratch.store(self._by_line(changed, taken_back))
         # Lines go first. After a stop in between, the repeated batch skips them and only records the documents.
         self._lines.merge(self._by_line(movements, self._lines.rows_for(movements)), batch_id)
         self._documents.merge(changed, batch_id)
@@ -140,31 +155,32 @@ class ReceiptInvoiceMatch(Feed):
 class SafetyClusters(Feed):
     """Raises an alert for each window that starts on a day with an incident and holds enough of them.
 
-    A report is counted into every window that could contain it, one per day of the window's length. A late report
-    therefore completes earlier windows, or opens one that is already full, without any look at past reports.
+    The state is one count per job and day. A batch works out the windows of the jobs that it touches anew from their
+    days, so a late report completes earlier windows, or opens one that is already full.
     """
 
     exports = ("safety_incidents",)
+    _DAY = ["project_id", "window_start"]
 
     def _plan(self) -> None:
-        params = self._wh.params
-        keys = ["project_id", "window_start"]
-        memberships = choose(
-            self._valid("safety_incidents").where("incident_date IS NOT NULL"),
-            "project_id", "incident_date", "recordable_flag",
-            window_start=f"explode(sequence(date_sub(incident_date, {params.cluster_days - 1}), incident_date))",
+        dated = self._valid("safety_incidents").where("incident_date IS NOT NULL")
+        reports = derive(dated, window_start="incident_date")
+        days = summarise(reports, self._DAY, reported="count(*)", recordable=f"count_if({IS_RECORDABLE})")
+        self._days = self._table("incident_days", self._DAY, days.schema, "project_id")
+        self._alerts = self._table("cluster_alerts", self._DAY, self._clusters(self._days.read()).schema, "project_id")
+        self._follow("incident_days", days, self._apply)
+
+    def _clusters(self, days: DataFrame) -> DataFrame:
+        length, enough = self._wh.params.cluster_days, self._wh.params.cluster_incidents
+        windows = forward_totals(days, *self._DAY, length, incidents="reported", recordables="recordable")
+        return windows.where(f"incidents >= {enough}").selectExpr(
+            *self._DAY, f"date_add(window_start, {length - 1}) AS window_end", "incidents", "recordables"
         )
-        windows = summarise(
-            memberships,
-            keys,
-            incidents="count(*)",
-            recordables=f"count_if({IS_RECORDABLE})",
-            is_opened="bool_or(incident_date = window_start)",
-        )
-        alerts = windows.where(f"is_opened AND incidents >= {params.cluster_incidents}").selectExpr(
-            *keys, f"date_add(window_start, {params.cluster_days - 1}) AS window_end", "incidents", "recordables"
-        )
-        self._alerts = self._upsert("cluster_alerts", alerts, keys)
+
+    def _apply(self, changed: DataFrame, batch_id: int, scratch: Scratch) -> None:
+        changed = scratch.store(changed)
+        self._days.merge(changed, batch_id)
+        self._alerts.merge(self._clusters(self._days.rows_for(changed.select("project_id"))), batch_id)
 
     def result(self) -> DataFrame:
         return self._alerts.read()

@@ -2,61 +2,78 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from plumbline.functions.labels import one_of
 from plumbline.operators.dedupe import keep_first
-from plumbline.operators.frames import Keys, derive, key_list, literal_rows, stack
+from plumbline.operators.frames import Keys, choose, derive, key_list, literal_rows, stack
 from plumbline.sources.versions import Version
 
-_ROWS = "rows"
+# Keeps the manifest, which lists every part of every bucket, to a few megabytes.
+MAX_BUCKETS = 1024
 
 
 class UpsertTable:
-    """Each batch adds its changed rows as one more part, and readers take the newest row of each key.
+    """Rows lie in buckets by a hash of `bucket_by`, some of the keys, and readers take the newest row of each key.
 
-    A batch thus writes what it changes, not what the table holds. After `max_parts` batches the parts are folded
-    into one. The batch id is committed with the rows, so a batch that Spark repeats after a stop is recognised.
+    A batch adds its changed rows as one more part of each bucket that it touches, and a touched bucket that has
+    `max_parts` already is folded into one. Other buckets are neither read nor written. The number of buckets is that
+    of the session's shuffle partitions when the table is made. The batch id is committed with the rows, so a batch
+    that Spark repeats after a stop is recognised.
     """
 
-    def __init__(self, spark: SparkSession, root: str, keys: Keys, schema: StructType, max_parts: int = 32):
+    def __init__(
+        self, spark: SparkSession, root: str, keys: Keys, schema: StructType, bucket_by: Keys = (), max_parts: int = 32
+    ):
         self._spark = spark
         self._keys = key_list(keys)
         self._schema = schema
         self._max_parts = max_parts
         self._next = Version.resume(spark, root)
+        wanted = min(int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_BUCKETS)
+        buckets = self._next.properties.setdefault("buckets", wanted)
+        self._bucket = f"string(pmod(xxhash64({', '.join(key_list(bucket_by or keys))}), {buckets}))"
 
     def merge(self, changes: DataFrame, batch_id: int) -> None:
         """Put `changes`, at most one row per key, in place of the rows held for their keys."""
-        version = self._next
-        if batch_id <= version.properties.get("batch_id", -1):
-            # The batch still has to run for the stream's state to be saved.
-            changes.write.format("noop").mode("append").save()
+        if batch_id <= self._next.properties.get("batch_id", -1):
             return
-        stamped = derive(changes, _batch=f"{batch_id}L")
-        if self._part_count >= self._max_parts:
-            version.write(_ROWS, derive(self._newest(stack([self._parts(), stamped])), _batch=f"{batch_id}L"))
-        else:
-            version.append(_ROWS, stamped)
-        version.properties["batch_id"] = batch_id
-        version.commit()
-        self._next = version.successor()
+        self._add_parts("changes", changes, batch_id)
+        crowded = [bucket for bucket, stored in self._next.tables.items() if len(stored.paths) > self._max_parts]
+        if crowded:
+            folded = self._newest(self._parts(crowded))
+            for bucket in crowded:
+                del self._next.tables[bucket]
+            self._add_parts("folded", folded, batch_id)
+        self._next.properties["batch_id"] = batch_id
+        self._next.commit()
+        self._next = self._next.successor()
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        return self._newest(self._parts()) if self._part_count > 1 else self._parts().select(*self._schema.names)
+        rows = self._parts(self._next.tables)
+        has_old_rows = any(len(stored.paths) > 1 for stored in self._next.tables.values())
+        return self._newest(rows) if has_old_rows else rows.select(*self._schema.names)
 
-    def rows_for(self, keys: DataFrame) -> DataFrame:
-        """The current rows of the given non-null keys."""
-        return self._newest(self._parts().join(keys.select(*self._keys), self._keys, "left_semi"))
+    def rows_for(self, wanted: DataFrame) -> DataFrame:
+        """The current rows that agree with a row of `wanted` in the keys that it has, `bucket_by` among them."""
+        keys = [key for key in self._keys if key in wanted.columns]
+        touched = []
+        if self._next.tables:
+            buckets = choose(wanted, bucket=self._bucket).where(one_of("bucket", self._next.tables))
+            touched = [row.bucket for row in buckets.distinct().collect()]
+        return self._newest(self._parts(touched).join(wanted.select(*keys).distinct(), keys, "left_semi"))
 
-    @property
-    def _part_count(self) -> int:
-        return len(self._next.tables[_ROWS].paths) if _ROWS in self._next.tables else 0
+    def _add_parts(self, name: str, rows: DataFrame, batch_id: int) -> None:
+        stamped = choose(rows, *self._schema.names, _batch=f"{batch_id}L", bucket=self._bucket)
+        self._next.append_split(name, stamped.hint("rebalance", "bucket"), "bucket")
 
-    def _parts(self) -> DataFrame:
-        if self._part_count:
-            return self._next.read(_ROWS)
+    def _parts(self, buckets: Iterable[str]) -> DataFrame:
+        if buckets:
+            return self._next.read(*buckets)
         return derive(literal_rows(self._spark, [], self._schema.toNullable().toDDL()), _batch="0L")
 
     def _newest(self, rows: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import time
+from datetime import date
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,9 +13,12 @@ from plumbline import Warehouse
 from plumbline.cli import main
 from plumbline.crosscheck import statement
 from plumbline.operators.frames import literal_rows
+from plumbline.session import shared_folder
+from plumbline.sources.files import Folder
 from plumbline.sources.layouts import LAYOUTS
 from plumbline.sources.versions import Version
 from plumbline.streaming import feeds
+from plumbline.streaming.feed import follow
 from plumbline.streaming.upsert import UpsertTable
 from tests.support import story
 from tests.support.compare import assert_same, keyed, run_sql
@@ -104,9 +108,78 @@ def test_upserts_survive_compaction_and_repeated_batches(spark, tmp_path):
     reopened = UpsertTable(spark, str(tmp_path), "k", changes().schema, max_parts=2)
     reopened.merge(changes(("a", 99)), 4)
     assert keyed(reopened.read(), "k", "v") == {"a": 4, None: 3, "b": 2}
-    assert len(Version.latest(spark, str(tmp_path)).tables["rows"].paths) == 1
+    assert all(len(bucket.paths) <= 2 for bucket in Version.latest(spark, str(tmp_path)).tables.values())
+
+
+def test_a_batch_reads_and_folds_only_the_buckets_that_it_touches(spark, tmp_path):
+    everything = spark.range(200).selectExpr("id AS k", "0 AS v")
+    table = UpsertTable(spark, str(tmp_path), "k", everything.schema, max_parts=2)
+    table.merge(everything, 0)
+    before = Version.latest(spark, str(tmp_path)).tables
+    for batch_id in (1, 2):
+        table.merge(spark.range(1).selectExpr("id AS k", f"{batch_id} AS v"), batch_id)
+
+    [folded] = [bucket for name, bucket in Version.latest(spark, str(tmp_path)).tables.items() if bucket != before[name]]
+    assert len(before) == 8 and len(folded.paths) == 1
+    held = table.rows_for(spark.range(1).toDF("k"))
+    assert held.collect() == [(0, 2)] and all(folded.paths[0] in file for file in held.inputFiles())
+    assert keyed(table.read(), "k", "v") == {0: 2, **dict.fromkeys(range(1, 200), 0)}
+
+
+def test_state_is_small_and_off_the_heap_and_batches_leave_nothing_behind(spark, messy_dir, tmp_path):
+    def state_of(feed):
+        queries = feed.start(processingTime="100 milliseconds")
+        try:
+            for query in queries:
+                query.processAllAvailable()
+            return [operator for query in queries for operator in query.lastProgress.stateOperators]
+        finally:
+            for query in queries:
+                query.stop()
+
+    wh, shared = Warehouse.over(spark, messy_dir), Folder(spark, shared_folder(spark))
+    left_before = set(shared.entries(""))
+    [safety] = state_of(feeds.SafetyClusters(wh, messy_dir, str(tmp_path / "safety")))
+    assert safety.numRowsTotal == wh["metrics.safety_detail"].select("project_id", "incident_date").distinct().count()
+    assert any(metric.startswith("rocksdb") for metric in safety.customMetrics)
+    assert state_of(feeds.WeeklyHours(wh, messy_dir, str(tmp_path / "hours"))) == []
+    assert set(shared.entries("")) == left_before
+
+
+@pytest.mark.parametrize("job", [feeds.CostIntake, feeds.ReceiptInvoiceMatch], ids=lambda job: job.__name__)
+def test_future_rows_come_back_once_when_their_day_has_come(spark, messy_dir, tmp_path, job):
+    def feed_as_of(month):
+        return job(Warehouse.over(spark, messy_dir).as_of(date(2026, month, 30)), messy_dir, str(tmp_path))
+
+    for month in (6, 9, 9):
+        feed = feed_as_of(month)
+        result = feed.catch_up()
+    assert_same(result, run_sql(statement(BATCH_SQL[job]), messy_dir))
+    invalid = f"source_table in {list(job.exports)} and reject_reason not like 'duplicate%'"
+    assert_same(feed.ledger().drop("rejected_at"), run_sql(f"{statement('reject_ledger')} where {invalid}", messy_dir))
+    with pytest.raises(ValueError, match="cannot go back"):
+        feed_as_of(6).catch_up()
+
+
+def test_a_running_feed_moves_on_with_the_calendar(built, story_dir, tmp_path):
+    days, started = [date(2026, 9, 30), date(2026, 12, 31)], []
+
+    def feed_as_of(day):
+        started.append(feeds.CostIntake(built.as_of(day), story_dir, str(tmp_path)))
+        return started[-1]
+
+    def today():
+        """A made-up clock that strikes when the running feed has caught up, and stops the feed on the last day."""
+        for query in built.spark.streams.active:
+            query.processAllAvailable()
+            if len(started) == len(days):
+                query.stop()
+        return days[min(len(started), 1)]
+
+    follow(feed_as_of, today, "100 milliseconds")
+    assert len(started) == 2 and started[-1].staged("actual_costs").where("amount = 700").count() == 1
 
 
 def test_a_stream_runs_from_the_command_line(refreshed, story_dir, capsys):
     assert main(["stream", "safety", "--exports", story_dir, "--out", refreshed[0], "--as-of", "2026-09-30"]) == 0
-    assert "|J1        |2026-03-01  |2026-05-29|5        |1          |" in capsys.readouterr().out
+    assert "J1,2026-03-01,2026-05-29,5,1" in capsys.readouterr().out.splitlines()
