@@ -1,4 +1,4 @@
-"""Who may see what. Each role gets its own copy of the data, so that access can be granted by folder."""
+"""Who may see what. Each holder of a role gets a folder with their own rows, so that access can be granted by folder."""
 
 from __future__ import annotations
 
@@ -16,7 +16,8 @@ from plumbline.functions.numeric import ratio
 from plumbline.operators.frames import choose, derive, literal_rows, stack, summarise, zero_if_null
 from plumbline.operators.joins import assemble, lookup
 from plumbline.plans import Warehouse, terms
-from plumbline.plans.metrics.procurement import IS_DELIVERED, IS_ON_TIME
+from plumbline.plans.metrics.cash import AGING_TOTALS, open_items
+from plumbline.plans.metrics.procurement import IS_DELIVERED, IS_ON_TIME, VENDOR_SCORES
 from plumbline.plans.metrics.safety import incident_rate
 from plumbline.session import in_parallel, pin
 from plumbline.sources.layouts import LAYOUTS
@@ -83,6 +84,13 @@ PROJECT_MANAGER = Role("Project Manager", "pm_employee_id", (SALES, PAYMENT_TERM
 ROLES = (EXECUTIVE, FINANCE, UNIT_LEAD, PROJECT_MANAGER)
 
 DETAIL_TABLES = ("staging.actual_costs", "staging.ap_invoices", "metrics.safety_detail")
+# What a publication adds to those: the row-level figures from which each holder's totals can be recomputed.
+FIGURE_TABLES = (
+    "metrics.project_summary", "metrics.project_cost_curve", "metrics.project_billing_curve", "metrics.po_line_status",
+    "metrics.ap_open_items", "metrics.ar_open_items", "metrics.change_order_detail", "metrics.equipment_usage_detail",
+)
+# A scope's folder bears its id, unless a file system might refuse that as a name.
+_SCOPE_FOLDER = r"if(scope_id RLIKE r'^[A-Za-z0-9][\w .-]{0,79}\z', scope_id, concat('~', sha2(scope_id, 256)))"
 _INVENTORY = "staging.inventory_items"
 # Staged tables that name no job, with the parent whose scope their rows share.
 _FOLLOWS_PARENT = {
@@ -140,17 +148,26 @@ def _own_rows(staged: Mapping[str, DataFrame], role: Role, scope_id: str) -> dic
 
 
 def write_role_folders(wh: Warehouse, publication: Version, details: Iterable[str] = DETAIL_TABLES) -> DataFrame:
-    """Write each role's jobs and detail rows apart. Returns the job rows of all roles, barred values as null."""
+    """Write each holder's jobs and detail rows apart. Returns the job rows of all roles, barred values as null.
+
+    A table's files lie in `<role>/<table>/scope=<scope id>/`, and no file holds rows of two scopes.
+    """
     jobs = pin(_job_overview(wh))
     shown = ("project_id", "actual_cost", "incidents", "opportunity_id", "longest_vendor_terms_days")
 
+    def write(role: Role, table: str, rows: DataFrame) -> DataFrame:
+        # Unlike a repartition, a rebalance gathers the rows of small scopes and splits those of large ones.
+        placed = derive(rows, scope=_SCOPE_FOLDER)
+        placed = placed.hint("rebalance", "scope") if role.scope_column else placed
+        return publication.write(f"roles.{role.folder}.{table}", placed, partition_by=["scope"])
+
     def write_jobs(role: Role) -> DataFrame:
         own = jobs.selectExpr(f"{role.scope_id} AS scope_id", *shown).where("scope_id IS NOT NULL")
-        return derive(publication.write(f"roles.{role.folder}.projects", role.redact(own)), role=quoted(role.name))
+        return derive(write(role, "projects", role.redact(own)), role=quoted(role.name))
 
     def write_details(task: tuple[Role, str]) -> None:
         role, table = task
-        publication.write(f"roles.{role.folder}.{table.partition('.')[2]}", scoped_table(wh, role, table))
+        write(role, table.partition(".")[2], scoped_table(wh, role, table))
 
     in_parallel(wh.spark, write_details, [(role, table) for table in details for role in ROLES if role.may_read(table)])
     return stack(in_parallel(wh.spark, write_jobs, ROLES)).select("role", "scope_id", *shown)
@@ -190,11 +207,28 @@ def scoped_kpis(wh: Warehouse) -> DataFrame:
     return scopes.where("project_count > 0 OR is_company").drop("is_company")
 
 
+def scoped_aging(wh: Warehouse) -> DataFrame:
+    """Open payables and receivables by age bucket in every scope, in one pass over the open items."""
+    return summarise(_in_every_scope(wh, open_items(wh)), ["role", "scope_id", "ledger", "aging_bucket"], **AGING_TOTALS)
+
+
+def scoped_vendors(wh: Warehouse) -> DataFrame:
+    """Each supplier's scorecard in every scope that orders from it, in one pass over the order lines."""
+    lines = _in_every_scope(wh, wh["metrics.po_line_status"])
+    return summarise(lines, ["role", "scope_id", "vendor_name"], **VENDOR_SCORES)
+
+
 def masked(value: Sql, topic: Topic) -> Sql:
     """The value in rows whose `role` may know the topic, else null."""
     return f"if({one_of('role', (role.name for role in ROLES if topic not in role.barred))}, {value}, NULL)"
 
 
+def _in_every_scope(wh: Warehouse, rows: DataFrame) -> DataFrame:
+    """Rows that name a job, once per role. Those of an unknown job are seen only company-wide."""
+    jobs = wh["staging.projects"].select("project_id", "business_unit", "pm_employee_id")
+    return _once_per_role(lookup(rows, jobs, "project_id", salted=True), ROLES)
+
+
 def _once_per_role(rows: DataFrame, roles: Iterable[Role]) -> DataFrame:
     scopes = ", ".join(f"struct({quoted(role.name)} AS role, {role.scope_id} AS scope_id)" for role in roles)
     return rows.selectExpr("*", f"inline(array({scopes}))").where("scope_id IS NOT NULL")

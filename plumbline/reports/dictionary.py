@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from plumbline.functions.labels import band, quoted
-from plumbline.operators.frames import choose, literal_rows
+from plumbline.operators.frames import literal_rows
 from plumbline.plans import Warehouse
 from plumbline.plans.warehouse import DEFINITIONS
+from plumbline.reports.glossary import GLOSSARY
 from plumbline.sources.layouts import LAYOUTS
 
 # Columns whose name alone would say too little.
@@ -63,20 +64,22 @@ def describe_tables(wh: Warehouse, names: Sequence[str]) -> DataFrame:
 def describe_columns(wh: Warehouse, names: Sequence[str]) -> DataFrame:
     """One row per column of each named table: its position and type, the table's row count, and its meaning."""
     counts = wh.row_counts(names)
-    columns = literal_rows(
-        wh.spark,
-        [
-            (*name.split("."), field.name, position, field.dataType.simpleString(), counts[name])
-            for name in names
-            for position, field in enumerate(wh[name].schema, start=1)
-        ],
-        "layer string, table_name string, column_name string, position int, data_type string, row_count bigint",
-    )
-    meanings = [(f"column_name = {quoted(name)}", "override", text) for name, text in OVERRIDES.items()]
-    meanings += [(f"column_name RLIKE {quoted(pattern)}", kind, text) for pattern, kind, text in NAME_PATTERNS]
-    return choose(
-        columns,
-        "*",
-        meaning_kind=band(*((condition, kind) for condition, kind, _ in meanings)),
-        meaning=band(*((condition, text) for condition, _, text in meanings)),
-    )
+    rows = [
+        (layer, short, field.name, position, field.dataType.simpleString(), counts[name])
+        + (*_meaning(layer, field.name), field.nullable)
+        for name in names
+        for layer, short in [name.split(".")]
+        for position, field in enumerate(wh[name].schema, start=1)
+    ]
+    schema = """layer string, table_name string, column_name string, position int, data_type string, row_count bigint,
+        meaning_kind string, meaning string, nullable boolean"""
+    return literal_rows(wh.spark, rows, schema)
+
+
+def _meaning(layer: str, column: str) -> tuple[str | None, str | None]:
+    """The kind of a column's description, and its text. The glossary speaks only of tables that are derived here."""
+    if column in OVERRIDES:
+        return "override", OVERRIDES[column]
+    if column in GLOSSARY and layer not in _EXPORT_PURPOSES:
+        return "glossary", GLOSSARY[column]
+    return next(((kind, text) for pattern, kind, text in NAME_PATTERNS if re.search(pattern, column)), (None, None))

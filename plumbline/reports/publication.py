@@ -11,7 +11,7 @@ from plumbline.params import DEFAULT_THRESHOLDS, AlertThresholds
 from plumbline.plans import Warehouse
 from plumbline.plans.warehouse import USER_TABLES
 from plumbline.quality.history import CheckHistory
-from plumbline.reports.access import write_role_folders
+from plumbline.reports.access import DETAIL_TABLES, FIGURE_TABLES, write_role_folders
 from plumbline.reports.dashboard import write_dashboard
 from plumbline.reports.dictionary import describe_columns, describe_tables
 from plumbline.reports.weekly import write_alerts, write_document
@@ -20,9 +20,13 @@ from plumbline.sources.versions import Version
 
 
 @contextmanager
-def publishing(spark: SparkSession, out_dir: str | None) -> Iterator[Version]:
-    """The next publication of `out_dir`. It takes effect only if the block ends well; what it omits stays as it was."""
-    publication = Version.resume(spark, f"{output_folder(spark, out_dir)}/published")
+def publishing(spark: SparkSession, out_dir: str | None, whole: bool = False) -> Iterator[Version]:
+    """The next publication of `out_dir`, which takes effect only if the block ends well.
+
+    What it omits stays as it was, unless it is to be the `whole` of what is published.
+    """
+    start = Version.begin if whole else Version.resume
+    publication = start(spark, f"{output_folder(spark, out_dir)}/published")
     yield publication
     publication.commit()
 
@@ -40,9 +44,12 @@ def write_dictionary(wh: Warehouse, publication: Version, *patterns: str) -> Dat
 
 
 def publish(wh: Warehouse, out_dir: str, limits: AlertThresholds = DEFAULT_THRESHOLDS, roles: bool = False) -> Version:
-    """Publish the dashboard extracts, the weekly report and the dictionary, and the role folders if asked."""
+    """Publish the dashboard extracts, the weekly report and the dictionary, and the role folders if asked.
+
+    Nothing of an earlier publication stays listed, so no output can be older than the date that it is listed under.
+    """
     check_results = CheckHistory(wh.spark, out_dir).latest_run()
-    with publishing(wh.spark, out_dir) as publication:
+    with publishing(wh.spark, out_dir, whole=True) as publication:
 
         def weekly_report() -> None:
             write_alerts(wh, publication, limits)
@@ -54,7 +61,7 @@ def publish(wh: Warehouse, out_dir: str, limits: AlertThresholds = DEFAULT_THRES
             lambda: write_dictionary(wh, publication, *USER_TABLES),
         ]
         if roles:
-            outputs.append(lambda: write_role_folders(wh, publication))
+            outputs.append(lambda: write_role_folders(wh, publication, wh.names(*DETAIL_TABLES, *FIGURE_TABLES)))
         together(wh.spark, *outputs)
         publication.properties["as_of"] = wh.params.as_of.isoformat()
     return publication

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from plumbline.params import DEFAULT_THRESHOLDS
 from plumbline.plans import Warehouse
 from plumbline.plans.rules import SCREENED_EXPORTS
-from plumbline.plans.staging import STAGING_TABLES
+from plumbline.plans.staging import ORDER_LINES, STAGING_TABLES
 from plumbline.quality.checks import whole_suite
 from plumbline.quality.history import CheckHistory
 from plumbline.quality.runner import results_frame, run_checks
@@ -29,18 +29,19 @@ def job_vendor_lateness(spark: SparkSession, exports_dir: str) -> DataFrame:
 
 def weekly_job_flags(spark: SparkSession, exports_dir: str) -> DataFrame:
     """One row per alert rule that an active job trips, with a sentence giving the figures."""
-    return alerts.job_flags(Warehouse.over(spark, exports_dir), DEFAULT_THRESHOLDS)
+    return alerts.job_flags(Warehouse.over(spark, exports_dir).storing(ORDER_LINES), DEFAULT_THRESHOLDS)
 
 
 def weekly_watch_items(spark: SparkSession, exports_dir: str) -> DataFrame:
     """Chronically late suppliers and three-way-match totals, with short money labels."""
-    return alerts.watch_items(Warehouse.over(spark, exports_dir), DEFAULT_THRESHOLDS).drop("detail")
+    wh = Warehouse.over(spark, exports_dir).storing(ORDER_LINES)
+    return alerts.watch_items(wh, DEFAULT_THRESHOLDS).drop("detail")
 
 
 def weekly_flagged_jobs(spark: SparkSession, exports_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the week's flags and thresholds, and return the flagged jobs, most urgent first."""
     with publishing(spark, out_dir) as publication:
-        return write_alerts(Warehouse.over(spark, exports_dir), publication, DEFAULT_THRESHOLDS)
+        return write_alerts(Warehouse.over(spark, exports_dir).storing(ORDER_LINES), publication, DEFAULT_THRESHOLDS)
 
 
 def weekly_report_document(spark: SparkSession, exports_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -71,7 +72,8 @@ def data_dictionary(spark: SparkSession, exports_dir: str, out_dir: str | None =
     wh = Warehouse.over(spark, exports_dir).with_tables(later_layers)
     with publishing(spark, out_dir) as publication:
         screened = (f"staging.{export}" for export in SCREENED_EXPORTS)
-        return write_dictionary(wh, publication, "raw.*", *screened, *later_layers).where("layer IN ('raw', 'staging')")
+        entries = write_dictionary(wh, publication, "raw.*", *screened, *later_layers)
+        return entries.where("layer IN ('raw', 'staging')").drop("nullable")
 
 
 def role_scoped_projects(spark: SparkSession, exports_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -84,3 +86,13 @@ def role_scoped_projects(spark: SparkSession, exports_dir: str, out_dir: str | N
 def role_scoped_kpis(spark: SparkSession, exports_dir: str) -> DataFrame:
     """The headline figures recomputed inside each role's scope."""
     return access.scoped_kpis(Warehouse.over(spark, exports_dir))
+
+
+def role_scoped_aging(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """Open payables and receivables by age bucket, inside each role's scope."""
+    return access.scoped_aging(Warehouse.over(spark, exports_dir))
+
+
+def role_scoped_vendors(spark: SparkSession, exports_dir: str) -> DataFrame:
+    """The supplier scorecard recomputed inside each role's scope."""
+    return access.scoped_vendors(Warehouse.over(spark, exports_dir).storing(ORDER_LINES))

@@ -47,13 +47,15 @@ def write_document(wh: Warehouse, publication: Version, limits: AlertThresholds,
         "| %s | %s | %s | %s | %s |", "urgency_rank", job, _plain("business_unit"), _plain("project_manager"), "areas"
     )
     flag_line = sentence("- **%s.** %s", "area", _plain("detail"))
+    watch_line = sentence("- **%s: %s.** %s", "item_type", _plain("subject"), "detail")
+    least_punctual_first = "1e9 * coalesce(on_time_rate, 2)"
     parts = [
         _openings(wh.spark),
         _summary(wh, jobs, check_results),
         _lines(jobs, "Ranking", table_row, item="urgency_rank"),
         _lines(jobs, "Flags", "''", f"concat('### ', urgency_rank, '. ', {job})", "''", item="urgency_rank"),
         _lines(flags, "Flags", flag_line, item="urgency_rank", step="-severity"),
-        _lines(watched, "Watch items", sentence("- **%s: %s.** %s", "item_type", _plain("subject"), "detail")),
+        _lines(watched, "Watch items", watch_line, step=least_punctual_first),
         _lines(publication.read("weekly.thresholds"), "Thresholds", sentence("| %s | %s |", "threshold", "value")),
     ]
     ordered = number_rows(stack(parts), ["section_no", "item", "step", "position", "line"], "line_no")
@@ -103,7 +105,7 @@ def _summary(wh: Warehouse, flagged_jobs: DataFrame, check_results: DataFrame) -
     return _lines(
         facts,
         "Summary",
-        sentence("Figures as of %s.", "as_of_date"),
+        sentence("Figures as of %s, generated on %s.", "as_of_date", f"date({wh.now})"),
         "''",
         sentence("- Flagged: %s of %s active jobs.", "flagged", "active_jobs"),
         sentence(

@@ -35,6 +35,8 @@ NAMED_ALIKE = [
     reports.weekly_watch_items,
     reports.role_scoped_projects,
     reports.role_scoped_kpis,
+    reports.role_scoped_aging,
+    reports.role_scoped_vendors,
 ]
 STATEMENTS = {
     refresh.full_refresh: ("refresh_summary",),

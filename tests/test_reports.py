@@ -12,8 +12,9 @@ import pytest
 from plumbline import AlertThresholds
 from plumbline.reports import access, alerts
 from plumbline.reports.dashboard import SORT_ORDERS
+from plumbline.reports.glossary import GLOSSARY
 from plumbline.reports.publication import current_publication
-from tests.support.compare import keyed
+from tests.support.compare import assert_same, keyed
 from tests.support.story import SLATE, TARDY
 
 
@@ -63,6 +64,7 @@ def test_the_document_reads_in_order(publication):
         "# Jobs that need attention this week", "## Most urgent first", "## Why each job is flagged",
         "### 1. J1 Quay Hall", "### 2. J2 Press Line", "## Across the portfolio", "## Thresholds in force",
     ]
+    assert lines[2].startswith("Figures as of 2026-09-30, generated on 2")
     assert "- Flagged: 2 of 2 active jobs." in lines
     assert "| 2 | J2 Press Line | Manufacturing | Bo Šimek | Billing |" in lines
     assert lines[lines.index("### 1. J1 Quay Hall") + 2] == (
@@ -107,7 +109,30 @@ def test_the_dictionary_covers_every_layer(built, publication):
     assert all((entry.meaning is None) == (entry.meaning_kind is None) for entry in entries.values())
     tables = publication.read("dictionary.tables").collect()
     assert len(tables) == len(names) and all(table.purpose for table in tables)
-    assert ("mart", "fact_cost", 5, 8, "One row per clean cost posting.") in map(tuple, tables)
+    assert ("mart", "fact_cost", 5, 9, "One row per clean cost posting.") in map(tuple, tables)
+
+
+def test_every_metric_column_has_a_meaning(publication):
+    entries = publication.read("dictionary.columns").where("layer NOT IN ('raw', 'staging')").collect()
+    assert {entry.column_name for entry in entries if entry.layer == "metrics" and not entry.meaning} == set()
+    assert {entry.column_name for entry in entries if entry.meaning_kind == "date" != entry.data_type} == set()
+    assert GLOSSARY.keys() <= {entry.column_name for entry in entries}
+
+
+def test_one_managers_folder_holds_only_that_managers_jobs(spark, publication):
+    folders = [path for name, path in publication.locations().items() if name.startswith("roles.project_manager.")]
+    assert len(folders) == 1 + len(access.DETAIL_TABLES) + len(access.FIGURE_TABLES)
+    for manager, jobs in {"E1": {"J1", "J3"}, "E2": {"J2"}}.items():
+        own = [str(path) for folder in folders if (path := Path(folder, f"scope={manager}")).exists()]
+        assert {row.project_id for row in spark.read.schema("project_id string").parquet(*own).collect()} == jobs
+
+
+def test_figures_of_all_scopes_at_once_are_those_of_each_view(built):
+    at_once = {"metrics.aging_summary": access.scoped_aging(built), "metrics.vendor_scorecard": access.scoped_vendors(built)}
+    for table, figures in at_once.items():
+        own = figures.where("role = 'Project Manager' AND scope_id = 'E1'").drop("role", "scope_id")
+        assert not own.isEmpty()
+        assert_same(own, access.view_as(built, access.PROJECT_MANAGER, "E1", table).select(*own.columns))
 
 
 def test_role_folders_hold_only_what_the_role_may_see(publication):
