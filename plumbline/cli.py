@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import argparse
+import csv
 import logging
-from collections.abc import Sequence
+import sys
+from collections.abc import Callable, Sequence
+from dataclasses import asdict
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,15 +16,18 @@ from plumbline.functions.parsing import register_sql_functions
 from plumbline.jobs.build import LAYERS, build_layers
 from plumbline.jobs.gate import check_warehouse
 from plumbline.jobs.refresh import full_refresh
-from plumbline.jobs.replay import replay_costs
+from plumbline.jobs.replay import replay
 from plumbline.jobs.steps import EXIT_FAILED, EXIT_GATE_CLOSED, EXIT_OK, log, step
-from plumbline.params import RunParams
+from plumbline.operators.frames import derive, stack
+from plumbline.params import DEFAULT_PARAMS, DEFAULT_THRESHOLDS, AlertThresholds, RunParams, with_settings
 from plumbline.plans import Warehouse
 from plumbline.quality.runner import failures, results_frame
 from plumbline.reports.publication import current_publication, publish
 from plumbline.session import fit_shuffles, start_session
+from plumbline.sources.csv_records import CSV_DIALECT
 from plumbline.sources.exports import Delivery
 from plumbline.streaming import feeds
+from plumbline.streaming.feed import Feed, follow
 
 _FEEDS = {
     "costs": feeds.CostIntake,
@@ -30,17 +36,43 @@ _FEEDS = {
     "match": feeds.ReceiptInvoiceMatch,
     "safety": feeds.SafetyClusters,
 }
-_SHOWN_ROWS = 200
 
 
 def _show(frame: DataFrame) -> None:
-    frame.show(_SHOWN_ROWS, truncate=False)
+    """Print every row as CSV, fetching one partition at a time."""
+    printer = csv.writer(sys.stdout, lineterminator="\n")
+    printer.writerow(frame.columns)
+    printer.writerows(frame.toLocalIterator())
+
+
+def _deliver(frame: DataFrame, options: argparse.Namespace) -> None:
+    if options.to:
+        frame.write.save(options.to, options.format, **(CSV_DIALECT if options.format == "csv" else {}))
+    else:
+        _show(frame)
+
+
+def _params(options: argparse.Namespace) -> RunParams:
+    return with_settings(DEFAULT_PARAMS, {**vars(options), "as_of": str(options.as_of())})
+
+
+def _limits(options: argparse.Namespace) -> AlertThresholds:
+    return with_settings(DEFAULT_THRESHOLDS, vars(options))
+
+
+def _calendar(text: str) -> Callable[[], date]:
+    """What tells the reporting date: a fixed day, or the clock."""
+    if text == "today":
+        return date.today
+    day = date.fromisoformat(text)
+    return lambda: day
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> int:
     """Build every layer, check it, and publish if the gate is open."""
     fit_shuffles(spark, Delivery(spark, options.exports).largest_export_bytes())
-    outcome = full_refresh(spark, options.exports, options.out, RunParams(options.as_of), roles=options.roles).first()
+    settings = _params(options), _limits(options), options.roles
+    outcome = full_refresh(spark, options.exports, options.out, *settings).first()
     print(*(f"{name}: {value}" for name, value in outcome.asDict().items()), sep="\n")
     return outcome.exit_code
 
@@ -49,7 +81,7 @@ def _build(spark: SparkSession, options: argparse.Namespace) -> int:
     """Build the warehouse without checking or publishing it."""
     fit_shuffles(spark, Delivery(spark, options.exports).largest_export_bytes())
     layers = list(LAYERS)[: list(LAYERS).index(options.through) + 1]
-    wh = build_layers(spark, options.exports, options.out, RunParams(options.as_of), *layers)
+    wh = build_layers(spark, options.exports, options.out, _params(options), *layers)
     _show(wh["ops.staging_audit" if "staging" in layers else "ops.load_audit"].orderBy("table_name"))
     return EXIT_OK
 
@@ -67,7 +99,7 @@ def _publish(spark: SparkSession, options: argparse.Namespace) -> int:
     verdict = _check(spark, options)
     if verdict == EXIT_OK:
         with step("publication"):
-            publish(Warehouse.open(spark, options.out), options.out, roles=options.roles)
+            publish(Warehouse.open(spark, options.out), options.out, _limits(options), options.roles)
     return verdict
 
 
@@ -81,8 +113,10 @@ def _locate(spark: SparkSession, options: argparse.Namespace) -> int:
 
 
 def _replay(spark: SparkSession, options: argparse.Namespace) -> int:
-    """Judge quarantined cost postings again as of a later date."""
-    _show(replay_costs(spark, options.out, options.as_of).groupBy("old_reason", "new_reason").count())
+    """Move a built warehouse to a later date, judging again the rows that lay in the future."""
+    replayed = [derive(rows, export=f"'{name}'") for name, rows in replay(spark, options.out, options.as_of()).items()]
+    if replayed:
+        _show(stack(rows.groupBy("export", "old_reason", "reject_reason").count() for rows in replayed))
     return EXIT_OK
 
 
@@ -90,41 +124,54 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> int:
     """Query a built warehouse by table name."""
     Warehouse.open(spark, options.out).register_views()
     register_sql_functions(spark)
-    _show(spark.sql(options.query))
+    _deliver(spark.sql(options.query), options)
     return EXIT_OK
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> int:
     """Follow arriving export files, judging them against a built warehouse."""
-    wh = Warehouse.open(spark, options.out).as_of(options.as_of)
-    feed = _FEEDS[options.feed](wh, options.exports, f"{options.out}/streams/{options.feed}")
+    fit_shuffles(spark, Delivery(spark, options.exports).largest_export_bytes())
+
+    def feed_as_of(day: date) -> Feed:
+        wh = Warehouse.open(spark, options.out).as_of(day)
+        return _FEEDS[options.feed](wh, options.exports, f"{options.out}/streams/{options.feed}")
+
     if options.every:
-        feed.start(processingTime=options.every)
-        spark.streams.awaitAnyTermination()
+        follow(feed_as_of, options.as_of, options.every)
     else:
-        _show(feed.catch_up())
+        _deliver(feed_as_of(options.as_of()).catch_up(), options)
     return EXIT_OK
 
 
+def _options_for(defaults: RunParams | AlertThresholds) -> dict[str, dict]:
+    values = asdict(defaults).items()
+    return {f"--{name.replace('_', '-')}": {"default": str(value), "help": f"default: {value}"} for name, value in values}
+
+
+_PARAMS, _LIMITS = _options_for(DEFAULT_PARAMS), _options_for(DEFAULT_THRESHOLDS)
 _ARGUMENTS = {
+    **_PARAMS,
+    **_LIMITS,
     "--exports": {"required": True, "help": "folder of <export>.csv or <export>.parquet files or folders"},
     "--out": {"required": True, "help": "folder of the warehouse, its check history and its publications"},
-    "--as-of": {"required": True, "type": date.fromisoformat, "metavar": "YYYY-MM-DD", "help": "the reporting date"},
+    "--as-of": {"required": True, "type": _calendar, "metavar": "YYYY-MM-DD", "help": "the reporting date, or 'today'"},
     "--roles": {"action": "store_true", "help": "also publish a folder per role"},
     "--through": {"choices": list(LAYERS), "default": "metrics", "help": "the last layer to build"},
     "--every": {"metavar": "INTERVAL", "help": "keep running, say every '1 minute'; by default, stop when caught up"},
+    "--to": {"help": "a new folder for the executors to write the result to; by default it is printed"},
+    "--format": {"choices": ["parquet", "csv", "json"], "default": "parquet", "help": "the format for --to"},
     "query": {"help": "a Spark SQL query"},
     "feed": {"choices": list(_FEEDS)},
 }
 _COMMANDS = {
-    "refresh": (_refresh, "--exports --out --as-of --roles"),
-    "build": (_build, "--exports --out --as-of --through"),
+    "refresh": (_refresh, f"--exports --out --roles {' '.join(_PARAMS | _LIMITS)}"),
+    "build": (_build, f"--exports --out --through {' '.join(_PARAMS)}"),
     "check": (_check, "--out"),
-    "publish": (_publish, "--out --roles"),
+    "publish": (_publish, f"--out --roles {' '.join(_LIMITS)}"),
     "locate": (_locate, "--out"),
     "replay": (_replay, "--out --as-of"),
-    "sql": (_sql, "--out query"),
-    "stream": (_stream, "feed --exports --out --as-of --every"),
+    "sql": (_sql, "--out query --to --format"),
+    "stream": (_stream, "feed --exports --out --as-of --every --to --format"),
 }
 
 

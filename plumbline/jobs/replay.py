@@ -1,4 +1,4 @@
-"""Giving quarantined cost postings a second hearing once the calendar has caught up with them."""
+"""Giving quarantined rows a second hearing once the calendar has caught up with them."""
 
 from __future__ import annotations
 
@@ -8,53 +8,63 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from plumbline.operators import quarantine
-from plumbline.operators.frames import choose, stack
+from plumbline.operators.frames import choose
 from plumbline.operators.quarantine import IS_ACCEPTED
 from plumbline.params import DEFAULT_PARAMS, RunParams
 from plumbline.plans import Warehouse
+from plumbline.plans.rules import DATED_EXPORTS, screening_for
 from plumbline.plans.staging import judge_rows, staged_columns
 from plumbline.session import output_folder, pin
-from plumbline.sources.layouts import text_schema
 
-_EXPORT = "actual_costs"
-_STAGED, _REJECTS, _LEDGER = f"staging.{_EXPORT}", f"rejects.{_EXPORT}", "staging.reject_ledger"
+_LEDGER = "staging.reject_ledger"
 
-# What a replay needs of an earlier build; the export itself may be long gone.
-_REPLAY_INPUTS = (_STAGED, _REJECTS, "staging.projects", "staging.cost_chart", "staging.vendor_map")
+# What a replay of costs needs of an earlier build; the export itself may be long gone.
+_COST_REPLAY_INPUTS = (
+    "staging.actual_costs", "rejects.actual_costs", "staging.projects", "staging.cost_chart", "staging.vendor_map",
+)
 
 
-def replay_costs(spark: SparkSession, out_dir: str, as_of: date) -> DataFrame:
-    """Judge the quarantined cost postings of a built warehouse again, from the ledger's JSON, as of a later date.
+def replay(spark: SparkSession, out_dir: str, as_of: date) -> dict[str, DataFrame]:
+    """Move a built warehouse to a later date, so that its staging layer and ledger equal those of a fresh build.
+
+    Every export with a date rule is judged again. Quarantined costs and incidents are rebuilt from the ledger's
+    JSON, and those that now pass are appended to their staged table. Invoices are staged anew from the raw layer,
+    because one that now passes may displace a staged duplicate. If a table needed for this is not there, the replay
+    is refused. All changes are committed together, so a replay that is stopped or repeated doubles nothing. Later
+    layers are no longer listed as built, and are derived afresh when they are asked for.
 
-    Those that now pass are appended to the staged table, which is not rewritten, and the others stay in the
-    ledger under their present reason. Both changes are committed together, so a replay that is stopped or repeated
-    doubles nothing. Later layers are no longer listed as built, and are derived afresh when they are asked for.
-    Returns one row per replayed posting with its old and new reason.
+    Returns, for each export that was replayed from the ledger, its judged rows with their `old_reason`.
     """
     built = Warehouse.open(spark, out_dir)
     if as_of < built.params.as_of:
-        raise ValueError(f"cannot replay as of {as_of}: costs are already staged up to {built.params.as_of}")
-    version = built.version.successor()
-    wh = replace(built.as_of(as_of), version=version)
-
-    entries = built[_REJECTS].selectExpr(
-        f"inline(array(from_json(raw_row_json, '{text_schema(_EXPORT)}')))",
-        "reject_reason AS old_reason",
-        "rejected_at AS first_rejected_at",
-    )
-    judged, screening = judge_rows(wh, _EXPORT, entries)
-    judged = pin(judged)
-    rejected_at = f"if(reject_reason = old_reason, first_rejected_at, {wh.now})"
-    version.append(_STAGED, staged_columns(wh, judged.where(IS_ACCEPTED), screening))
-    still_rejected = version.write(_REJECTS, quarantine.ledger_rows(judged, screening, rejected_at))
-    if _LEDGER in version.tables:
-        others = built[_LEDGER].where(f"source_table <> '{_EXPORT}'")
-        version.write(_LEDGER, stack([others, still_rejected]), partition_by=["source_table"])
-    kept = ("raw.", "staging.", "rejects.", "ops.load_audit")
-    version.tables = {name: stored for name, stored in version.tables.items() if name.startswith(kept)}
+        raise ValueError(f"cannot replay as of {as_of}: rows are already staged up to {built.params.as_of}")
+    written, from_ledger, anew = built.version.tables, [], []
+    for export in DATED_EXPORTS:
+        outcomes = [name for name in (f"staging.{export}", f"rejects.{export}") if name in written]
+        screening = screening_for(export, built.params)
+        needed = [link.parent for link in screening.links] if outcomes else []
+        if len(outcomes) == 2 and not screening.duplicates:
+            from_ledger.append(export)
+        elif outcomes:
+            anew += outcomes
+            needed.append(f"raw.{export}")
+        if lacking := [name for name in needed if name not in built]:
+            raise ValueError(f"cannot judge {export} again without {', '.join(lacking)}; build the warehouse anew")
+
+    anew += [_LEDGER] * (_LEDGER in written)
+    version, kept = built.version.successor(), ("raw.", "staging.", "rejects.", "ops.load_audit")
+    version.tables = {name: stored for name, stored in written.items() if name.startswith(kept) and name not in anew}
+    wh = replace(built.as_of(as_of), version=version, stored=tuple(anew))
+    judged = {export: _replay_from_ledger(built, wh, export) for export in from_ledger}
+    wh.fetch(anew)
     wh.commit()
+    return judged
+
+
+def replay_costs(spark: SparkSession, out_dir: str, as_of: date) -> DataFrame:
+    """`replay`, returning one row per replayed cost posting with its old and new reason."""
     return choose(
-        judged,
+        replay(spark, out_dir, as_of)["actual_costs"],
         "cost_id", "project_id", "period", "amount", "old_reason",
         new_reason="reject_reason",
         recovered=IS_ACCEPTED,
@@ -66,7 +76,18 @@ def replay_rejected_costs(
 ) -> DataFrame:
     """Stage a delivery's costs, then replay their rejects as of the end of the following quarter."""
     out_dir = output_folder(spark, out_dir)
-    wh = Warehouse.over(spark, exports_dir, params).storing(*_REPLAY_INPUTS, out_dir=out_dir)
-    wh.fetch(_REPLAY_INPUTS)
+    wh = Warehouse.over(spark, exports_dir, params).amending(*_COST_REPLAY_INPUTS, out_dir=out_dir)
+    wh.fetch(_COST_REPLAY_INPUTS)
     wh.commit()
     return replay_costs(spark, out_dir, params.at_quarter_end(1).as_of)
+
+
+def _replay_from_ledger(built: Warehouse, wh: Warehouse, export: str) -> DataFrame:
+    history = ("reject_reason AS old_reason", "rejected_at AS first_rejected_at")
+    entries = quarantine.raw_rows(built[f"rejects.{export}"], screening_for(export, wh.params), *history)
+    judged, screening = judge_rows(wh, export, entries)
+    judged = pin(judged)
+    rejected_at = f"if(reject_reason = old_reason, first_rejected_at, {wh.now})"
+    wh.version.append(f"staging.{export}", staged_columns(wh, judged.where(IS_ACCEPTED), screening))
+    wh.version.write(f"rejects.{export}", quarantine.ledger_rows(judged, screening, rejected_at))
+    return judged

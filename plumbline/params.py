@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass, fields, replace
 from datetime import date, timedelta
 from decimal import Decimal
+from typing import TypeVar
 
 from plumbline.functions import Sql
 from plumbline.functions.dates import date_literal
 
+Settings = TypeVar("Settings")
+_READERS = {"date": date.fromisoformat, "Decimal": Decimal, "int": int}
+
 
 @dataclass(frozen=True)
 class RunParams:
@@ -38,8 +43,7 @@ class RunParams:
     @classmethod
     def from_text(cls, values: dict[str, str]) -> RunParams:
         """The inverse of `to_text`."""
-        readers = {"date": date.fromisoformat, "Decimal": Decimal, "int": int}
-        return cls(**{field.name: readers[field.type](values[field.name]) for field in fields(cls)})
+        return with_settings(cls(), values)
 
 
 @dataclass(frozen=True)
@@ -60,5 +64,11 @@ class AlertThresholds:
     late_vendor_days: int = 15
 
 
+def with_settings(defaults: Settings, values: Mapping[str, str]) -> Settings:
+    """Parameters or thresholds with those of their fields changed that `values` gives as text."""
+    given = (field for field in fields(defaults) if field.name in values)
+    return replace(defaults, **{field.name: _READERS[field.type](values[field.name]) for field in given})
+
+
 DEFAULT_PARAMS = RunParams()
 DEFAULT_THRESHOLDS = AlertThresholds()

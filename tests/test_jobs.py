@@ -4,19 +4,23 @@ from __future__ import annotations
 
 import shutil
 from datetime import date
+from decimal import Decimal
 
 import pytest
 
 from plumbline import RunParams, Warehouse
 from plumbline.cli import main
-from plumbline.jobs.replay import replay_costs
+from plumbline.jobs.build import build_layers
+from plumbline.jobs.replay import replay, replay_costs
+from plumbline.plans import queries
+from plumbline.plans.rules import DATED_EXPORTS
 from plumbline.plans.warehouse import DEFINITIONS, Definition
 from plumbline.quality.history import CheckHistory
 from plumbline.reports import publication
 from plumbline.sources.layouts import CORE_EXPORTS
 from tests.support import story
 from tests.support.compare import assert_same, keyed
-from tests.support.deliveries import write_delivery
+from tests.support.deliveries import read_delivery, write_delivery
 
 
 @pytest.fixture
@@ -124,7 +128,7 @@ def test_a_replay_ends_where_a_fresh_staging_would(spark, out, story_dir):
     assert_same(once["staging.actual_costs"], fresh["staging.actual_costs"])
     cost_entries = once["staging.reject_ledger"].where("source_table = 'actual_costs'")
     assert_same(cost_entries.drop("rejected_at"), fresh["rejects.actual_costs"].drop("rejected_at"))
-    assert once["staging.reject_ledger"].count() == len(story.DEFECTS) - 1
+    assert_same(*(wh["staging.reject_ledger"].drop("rejected_at") for wh in (once, fresh)))
     assert keyed(once["metrics.project_cost_progress"], "project_id", "actual_cost_to_date")["J1"] == 500700
 
     assert replay_costs(spark, out, year_end).where("recovered").isEmpty()
@@ -133,3 +137,69 @@ def test_a_replay_ends_where_a_fresh_staging_would(spark, out, story_dir):
         assert_same(twice[name], once[name])
     with pytest.raises(ValueError, match="already staged"):
         replay_costs(spark, out, date(2026, 9, 30))
+
+
+def test_a_replay_judges_every_dated_export_and_its_duplicates_again(spark, messy_dir, tmp_path):
+    exports = read_delivery(messy_dir)
+    line = Warehouse.over(spark, messy_dir)["staging.purchase_orders"].first().po_line_id
+    invoice = {"invoice_no": "twice", "po_line_id": line, "vendor_name": "Acme", "amount": "10"}
+    for name, day in (("Z2", "2026-06-01"), ("Z1", "2026-08-01")):
+        exports["ap_invoices"].append({**invoice, "invoice_id": name, "invoice_date": day})
+    delivery, out = write_delivery(tmp_path / "in", exports), str(tmp_path / "out")
+    early = build_layers(spark, delivery, out, RunParams(date(2026, 6, 30)), "raw", "staging")
+
+    assert main(["replay", "--out", out, "--as-of", "2026-09-30"]) == 0
+    replayed, fresh = Warehouse.open(spark, out), build_layers(spark, delivery, None, RunParams(), "staging")
+    for name in (*(f"staging.{export}" for export in DATED_EXPORTS), "staging.reject_ledger", "metrics.ap_open_items"):
+        assert replayed[name].count() != early[name].count()
+        assert_same(replayed[name].drop("rejected_at"), fresh[name].drop("rejected_at"))
+    displaced = replayed["staging.reject_ledger"].where("source_key IN ('Z1', 'Z2')")
+    assert keyed(displaced, "source_key", "reject_reason") == {"Z2": "duplicate_vendor_invoice"}
+
+
+def test_a_replay_that_cannot_reach_every_export_is_refused(spark, out):
+    partial = Warehouse.open(spark, out).version.successor()
+    del partial.tables["raw.ap_invoices"]
+    partial.commit()
+    with pytest.raises(ValueError, match="cannot judge ap_invoices again"):
+        replay(spark, out, date(2026, 12, 31))
+    assert Warehouse.open(spark, out).params.as_of == date(2026, 9, 30)
+
+
+def test_writing_one_table_keeps_the_others(spark, story_dir, tmp_path):
+    for write in (queries.stage_timecards, queries.stage_billings, queries.vendor_map):
+        write(spark, story_dir, str(tmp_path))
+    written, fresh = Warehouse.open(spark, str(tmp_path)), Warehouse.over(spark, story_dir)
+    for name in ("staging.timecards", "rejects.timecards", "staging.billings", "staging.vendor_map"):
+        assert_same(written[name].drop("rejected_at"), fresh[name].drop("rejected_at"))
+
+
+def test_replacing_a_table_unlists_only_what_was_made_from_it(spark, out, built, tmp_path):
+    queries.stage_timecards(spark, write_delivery(tmp_path / "in", story.delivered() | {"timecards": []}), out)
+    amended = Warehouse.open(spark, out)
+    unlisted = built.version.tables.keys() - amended.version.tables.keys()
+    assert {"mart.fact_hours", "metrics.project_summary", "staging.reject_ledger", "ops.staging_audit"} <= unlisted
+    assert unlisted.isdisjoint({"staging.billings", "mart.fact_cost", "metrics.project_wip", "raw.projects"})
+    assert amended["mart.fact_hours"].isEmpty()
+
+
+def test_a_new_publication_has_its_own_thresholds_and_no_old_role_folders(spark, out):
+    assert any(name.startswith("roles.") for name in published(spark, out))
+    assert main(["publish", "--out", out, "--overdue-receivables", "540001"]) == 0
+    assert not any(name.startswith("roles.") for name in published(spark, out))
+    rules = {flag.rule for flag in publication.current_publication(spark, out).read("weekly.job_flags").collect()}
+    assert "margin" in rules and "receivables" not in rules
+
+
+def test_a_build_takes_its_parameters_from_the_command_line(spark, story_dir, tmp_path):
+    options = ["--through", "raw", "--as-of", "2026-09-30", "--cluster-days", "30", "--billing-threshold", "0.1"]
+    assert main(["build", "--exports", story_dir, "--out", str(tmp_path), *options]) == 0
+    assert Warehouse.open(spark, str(tmp_path)).params == RunParams(cluster_days=30, billing_threshold=Decimal("0.1"))
+
+
+def test_a_long_answer_is_delivered_whole(spark, refreshed, tmp_path, capsys):
+    command = ["sql", "--out", refreshed[0], "SELECT id FROM range(1000) ORDER BY id"]
+    assert main(command) == 0
+    assert capsys.readouterr().out.split() == ["id", *map(str, range(1000))]
+    assert main([*command, "--to", str(tmp_path / "answer"), "--format", "csv"]) == 0
+    assert spark.read.csv(str(tmp_path / "answer"), header=True).count() == 1000
