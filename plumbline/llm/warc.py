@@ -70,21 +70,23 @@ def write_archives(pages: DataFrame, folder: str, archives: int, captured_at: da
 
     def write_partition(blocks: Blocks) -> Blocks:
         rows = (row for block in blocks for row in zip(block["archive"].to_pylist(), block["record"].to_pylist()))
-        for archive, records in itertools.groupby(rows, itemgetter(0)):
+        distinct = (row for row, _ in itertools.groupby(rows))
+        for archive, members in itertools.groupby(distinct, itemgetter(0)):
             name, count = f"pages-{archive:06d}{SUFFIX}", 0
             with creating(f"{base}/{name}") as stream:
-                for count, (_, record) in enumerate(records, 1):
-                    stream.write(gzip.compress(record + _BLANK_LINE, compresslevel=3, mtime=0))
+                for count, (_, member) in enumerate(members, 1):
+                    stream.write(member)
             yield pa.record_batch({"file": [name], "records": [count]})
 
-    dealt = choose(pages, "page_id", "url", "html", archive=f"int(pmod(xxhash64(page_id, url, html), {archives}))")
     url = r"replace(replace(coalesce(url, 'about:blank'), '\r', '%0D'), '\n', '%0A')"
     body, date = "coalesce(html, '')", quoted(f"{captured_at.astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}")
-    record_id = "sha2(to_json(struct(page_id, url, sha2(html, 256) AS html)), 256)"
-    header = f"format_string({quoted(_HEADER)}, {record_id}, {date}, {url}, sha2({body}, 256), octet_length({body}))"
-    ordered = dealt.distinct().repartitionById(archives, "archive").sortWithinPartitions("archive", "page_id", "url", "html")
-    records = choose(ordered, "archive", record=f"binary(concat({header}, {body}))")
-    return store(map_blocks(records, write_partition, "file string, records bigint"))
+    header = f"format_string({quoted(_HEADER)}, id, {date}, {url}, sha2({body}, 256), octet_length({body}))"
+    named = choose(pages, "url", "html", id="sha2(to_json(struct(page_id, url, sha2(html, 256) AS html)), 256)")
+    archive = f"int(pmod(xxhash64(id), {archives}))"
+    records = choose(named, "id", archive=archive, record=f"binary(concat({header}, {body}))")
+    members = map_blocks(records, _compress_once, records.schema.toDDL())
+    ordered = members.repartitionById(archives, "archive").sortWithinPartitions("archive", "id")
+    return store(map_blocks(ordered, write_partition, "file string, records bigint"))
 
 
 def read_archives(spark: SparkSession, folder: str, with_content: bool = True) -> DataFrame:
@@ -127,6 +129,17 @@ def creating(uri: str) -> Iterator[BinaryIO]:
     system.move(draft, path)
 
 
+def _compress_once(blocks: Blocks) -> Blocks:
+    """Each record as a gzip member. Repeats within a partition go here, so that they cannot crowd one archive."""
+    seen = set()
+    for block in blocks:
+        new = {record_id: row for row, record_id in enumerate(block["id"].to_pylist()) if record_id not in seen}
+        seen.update(new)
+        block = block.take(pa.array(new.values(), pa.int64()))
+        members = [gzip.compress(record + _BLANK_LINE, compresslevel=3, mtime=0) for record in block["record"].to_pylist()]
+        yield block.drop_columns("record").append_column("record", pa.array(members, pa.binary()))
+
+
 def _locate(uri: str) -> tuple[FileSystem, str]:
     """Hadoop writes addresses without escapes, and has a scheme of its own for S3."""
     return FileSystem.from_uri(quote(uri, safe=":/@").replace("s3a://", "s3://", 1))
