@@ -144,8 +144,10 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> int:
 
 
 def _options_for(defaults: RunParams | AlertThresholds) -> dict[str, dict]:
-    values = asdict(defaults).items()
-    return {f"--{name.replace('_', '-')}": {"default": str(value), "help": f"default: {value}"} for name, value in values}
+    return {
+        f"--{name.replace('_', '-')}": {"default": str(value), "help": f"default: {value}"}
+        for name, value in asdict(defaults).items()
+    }
 
 
 _PARAMS, _LIMITS = _options_for(DEFAULT_PARAMS), _options_for(DEFAULT_THRESHOLDS)

@@ -1,4 +1,4 @@
-"""Who may see what. Each holder of a role gets a folder with their own rows, so that access can be granted by folder."""
+"""Who may see what. Each holder of a role gets a folder with their own rows, and access is granted by folder."""
 
 from __future__ import annotations
 
@@ -209,7 +209,8 @@ def scoped_kpis(wh: Warehouse) -> DataFrame:
 
 def scoped_aging(wh: Warehouse) -> DataFrame:
     """Open payables and receivables by age bucket in every scope, in one pass over the open items."""
-    return summarise(_in_every_scope(wh, open_items(wh)), ["role", "scope_id", "ledger", "aging_bucket"], **AGING_TOTALS)
+    items = _in_every_scope(wh, open_items(wh))
+    return summarise(items, ["role", "scope_id", "ledger", "aging_bucket"], **AGING_TOTALS)
 
 
 def scoped_vendors(wh: Warehouse) -> DataFrame:

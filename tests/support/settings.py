@@ -31,3 +31,12 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
 def physical_plan(frame: DataFrame) -> str:
     """The plan as it stands: the initial one, or after a `collect` the one that ran."""
     return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
+
+
+def lose_executor(spark: SparkSession) -> None:
+    """Forget all shuffle output and cached blocks of the session's only executor, as Spark does when one dies."""
+    context = spark.sparkContext._jsc
+    environment = context.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in context.getPersistentRDDs().values():
+        cached.unpersist(True)

@@ -119,7 +119,8 @@ def test_holdout_outcomes_do_not_leak_into_scores(spark, samples):
 def test_holdout_deliveries_do_not_leak_into_scores(spark, samples):
     wh = Warehouse.over(spark, str(samples / "sf0.01")).storing("staging.purchase_orders")
     delayed = f"if(received_date >= DATE'{CUT_OFF}', date_add(received_date, 400), received_date)"
-    other_world = wh.with_tables({"staging.purchase_orders": derive(wh["staging.purchase_orders"], received_date=delayed)})
+    lines = derive(wh["staging.purchase_orders"], received_date=delayed)
+    other_world = wh.with_tables({"staging.purchase_orders": lines})
     assert_same(*(predictions.late_probabilities(world) for world in (wh, other_world)))
 
 

@@ -216,5 +216,6 @@ def test_a_negative_contract_shares_in_the_fade_by_its_points(built):
     staged["projects"] = derive(staged["projects"], original_contract_value=contract)
     staged["budget_lines"] = derive(staged["budget_lines"], estimate_to_complete=remaining)
     wh = Warehouse(built.spark, given={f"staging.{name}": rows for name, rows in staged.items()})
-    margins = keyed(wh["metrics.project_margin"], "project_id", "margin_fade_pts", "margin_fade_dollars", "share_of_fade")
+    fade = ("margin_fade_pts", "margin_fade_dollars", "share_of_fade")
+    margins = keyed(wh["metrics.project_margin"], "project_id", *fade)
     assert margins == {"J1": (15.24, 160000, 8 / 3), "J2": (100, -100000, -5 / 3), "J3": (5, 5000, None)}

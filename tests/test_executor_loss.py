@@ -7,16 +7,7 @@ import pytest
 from plumbline import Warehouse
 from plumbline.crosscheck import statement
 from tests.support.compare import assert_same, run_sql
-from tests.support.settings import LIKE_A_CLUSTER, configured
-
-
-def lose_executor(spark):
-    """Forget all shuffle output and cached blocks of the session's only executor, as Spark does when one dies."""
-    context = spark.sparkContext._jsc
-    environment = context.sc().env()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-    for cached in context.getPersistentRDDs().values():
-        cached.unpersist(True)
+from tests.support.settings import LIKE_A_CLUSTER, configured, lose_executor
 
 
 @pytest.mark.parametrize("name", ["mart.fact_purchase_order", "metrics.project_margin", "staging.reject_ledger"])

@@ -48,9 +48,11 @@ def test_lookup_lets_spark_split_a_hot_key_between_two_aggregations(spark):
 def test_a_counted_lookup_spreads_heavy_keys_and_matches_nulls(spark, monkeypatch, hot_keys):
     monkeypatch.setattr("plumbline.operators.joins.HOT_KEYS", hot_keys)
     rows = spark.range(0, 9000, 1, 32).selectExpr("id", "if(id % 3 = 0, NULL, id % 300) AS job")
+    jobs = summarise(rows, "job", copies="count(*)").where("job IS DISTINCT FROM 1")
+    expected = {n: 3000 if n % 3 == 0 else None if n % 300 == 1 else 30 for n in range(9000)}
     with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
-        found = lookup_counted(rows, summarise(rows, "job", copies="count(*)").where("job IS DISTINCT FROM 1"), "job", "copies")
-        assert keyed(found, "id", "copies") == {n: 3000 if n % 3 == 0 else None if n % 300 == 1 else 30 for n in range(9000)}
+        found = lookup_counted(rows, jobs, "job", "copies")
+        assert keyed(found, "id", "copies") == expected
         assert largest_partition_share(found) < 0.25
 
 

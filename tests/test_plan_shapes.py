@@ -91,7 +91,9 @@ def test_rows_take_one_shuffle_to_find_their_duplicates(spark, messy_dir):
     assert sum("invoice_no" in keys for keys, _ in shuffles) == 1
 
 
-@pytest.mark.parametrize(("result", "mark"), [(workforce, "regular_hours"), (lambda wh: wh["mart.fact_cost"], "amount")])
+@pytest.mark.parametrize(
+    ("result", "mark"), [(workforce, "regular_hours"), (lambda wh: wh["mart.fact_cost"], "amount")]
+)
 def test_rows_are_shuffled_by_job_only_once(spark, messy_dir, result, mark):
     shuffles = shuffles_that_ran(spark, lambda: result(Warehouse.over(spark, messy_dir)))
     assert sum("project_id" in keys and mark in columns for keys, columns in shuffles) == 1
@@ -99,7 +101,8 @@ def test_rows_are_shuffled_by_job_only_once(spark, messy_dir, result, mark):
 
 @pytest.mark.parametrize("fact", ["mart.fact_cost", "mart.fact_hours"])
 def test_a_query_on_one_month_prunes_the_large_facts(built, fact):
-    assert re.search(r"PartitionFilters: .*month_key#\d+ = 202603", physical_plan(built[fact].where("month_key = 202603")))
+    plan = physical_plan(built[fact].where("month_key = 202603"))
+    assert re.search(r"PartitionFilters: .*month_key#\d+ = 202603", plan)
     assert built[fact].where("month_key <> date_key DIV 100").isEmpty()
 
 

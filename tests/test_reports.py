@@ -128,9 +128,9 @@ def test_one_managers_folder_holds_only_that_managers_jobs(spark, publication):
 
 
 def test_figures_of_all_scopes_at_once_are_those_of_each_view(built):
-    at_once = {"metrics.aging_summary": access.scoped_aging(built), "metrics.vendor_scorecard": access.scoped_vendors(built)}
+    at_once = {"metrics.aging_summary": access.scoped_aging, "metrics.vendor_scorecard": access.scoped_vendors}
     for table, figures in at_once.items():
-        own = figures.where("role = 'Project Manager' AND scope_id = 'E1'").drop("role", "scope_id")
+        own = figures(built).where("role = 'Project Manager' AND scope_id = 'E1'").drop("role", "scope_id")
         assert not own.isEmpty()
         assert_same(own, access.view_as(built, access.PROJECT_MANAGER, "E1", table).select(*own.columns))
 

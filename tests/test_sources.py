@@ -58,13 +58,14 @@ def test_line_ends_may_differ_between_and_within_files(spark, tmp_path):
             for number, row in enumerate(rows, start=1):
                 csv.writer(file, lineterminator=line_ends[number % len(line_ends)]).writerow(row)
             file.write('T1,5" pipe,,,,no line end')
-    expected = [*(tuple(value or None for value in row) for row in rows), ("T1", '5" pipe', None, None, None, "no line end")]
+    expected = [tuple(value or None for value in row) for row in [*rows, ("T1", '5" pipe', "", "", "", "no line end")]]
     assert Counter(map(tuple, Delivery(spark, str(tmp_path)).read("timecards").collect())) == Counter(expected * 4)
 
 
 # Made-up records that a lenient reader would cut short, pad, or fold together with those that follow.
 @pytest.mark.parametrize(
-    "record", ["T1,E1,J1,2026-01-03,1,234.5,0", "T1,E1,J1,,8,0,", "T1,E1,J1,,8,0,1,2", "T1,E1", 'T1,"E1,J1,,8,0', 'T1,E1,J1,,8,"0']
+    "record",
+    ["T1,E1,J1,,1,234.5,0", "T1,E1,J1,,8,0,", "T1,E1,J1,,8,0,1,2", "T1,E1", 'T1,"E1,J1,,8,0', 'T1,E1,J1,,8,"0']
 )
 def test_a_record_that_does_not_fit_stops_the_load_by_name(spark, tmp_path, record):
     sound = "T2,E1,J1,2026-01-03,8,0\n" * 100

@@ -119,7 +119,8 @@ def test_a_batch_reads_and_folds_only_the_buckets_that_it_touches(spark, tmp_pat
     for batch_id in (1, 2):
         table.merge(spark.range(1).selectExpr("id AS k", f"{batch_id} AS v"), batch_id)
 
-    [folded] = [bucket for name, bucket in Version.latest(spark, str(tmp_path)).tables.items() if bucket != before[name]]
+    after = Version.latest(spark, str(tmp_path)).tables
+    [folded] = [bucket for name, bucket in after.items() if bucket != before[name]]
     assert len(before) == 8 and len(folded.paths) == 1
     held = table.rows_for(spark.range(1).toDF("k"))
     assert held.collect() == [(0, 2)] and all(folded.paths[0] in file for file in held.inputFiles())
