@@ -49,7 +49,7 @@ def build_trees(spans: DataFrame, leaf_bytes: int, scratch: Scratch) -> list[Dat
     leaf = f"regexp_extract_all(lpad(hex(offset DIV {leaf_bytes}), {digits}, '0'), '.', 0)"
     levels = [derive(spans, path=f"concat({archive}, {leaf}, array(lpad(hex(offset), 16, '0')))", hash="stored_sha256")]
     for depth in reversed(range(2 + digits + 1)):
-        children = choose(levels[0], "replica", "hash", "intact", name=f"path[{depth}]", path=f"slice(path, 1, {depth})")
+        children = derive(levels[0], name=f"path[{depth}]", path=f"slice(path, 1, {depth})")
         in_order = "to_json(sort_array(collect_list(struct(name, hash))))"
         parents = summarise(children, ["replica", "path"], hash=f"unhex(sha2({in_order}, 256))", intact="every(intact)")
         levels.insert(0, scratch.store(parents))

@@ -39,7 +39,9 @@ TILE_CAPACITY = 2**20
 _SET_WEIGHT = "size(tokens) + 512L"
 
 
-def group_near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = MIN_SIMILARITY_PERCENT) -> DataFrame:
+def group_near_duplicates(
+    docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = MIN_SIMILARITY_PERCENT
+) -> DataFrame:
     """One row per input row: `doc_id`, `n_shingles`, `component_id` and `n_links`.
 
     Two rows are linked if the intersection of their sets is at least `percent` of the union; a tie links.
@@ -47,9 +49,8 @@ def group_near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, percent:
     repeated rows included. A null text or one without words has no shingles and no links. A null id is never the
     smallest, unless all are null. Other columns are ignored, and an empty table gives an empty result.
     """
-    found = lookup_counted(choose(docs, "doc_id", digest=digest("text")), _join(docs, width, percent), "digest", "copies")
     return choose(
-        found,
+        lookup_counted(choose(docs, "doc_id", digest=digest("text")), _join(docs, width, percent), "digest", "copies"),
         "doc_id",
         n_shingles="coalesce(size, 0)",
         component_id="if(size > 0, component_id, doc_id)",
@@ -66,7 +67,7 @@ def keep_one_per_group(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int
 
 
 def _join(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """One stored row per distinct text: `digest`, `copies`, `size`, `n_links`, its group's `root` and `component_id`."""
+    """One stored row per distinct text: `digest`, `copies`, `size`, `n_links`, `root` and `component_id`."""
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("shingles need a word at least, and the similarity must be a percentage above 0")
 
@@ -100,7 +101,8 @@ def _join(docs: DataFrame, width: int, percent: int) -> DataFrame:
 def _join_groups(sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
     """Each set once for every `group` that its prefix names, with its `tokens` in order and which are `owned` there."""
     postings = choose(sets, "owner", "size", "copies", token="explode(keys)")
-    lists = scratch.store(summarise(postings, "token", holders="count(*)", first_holder="min(owner)").where("holders > 1"))
+    lists = summarise(postings, "token", holders="count(*)", first_holder="min(owner)")
+    lists = scratch.store(lists.where("holders > 1"))
     counted = lookup_counted(postings, lists, "token", "holders").where("holders > 1")
     entries = "sort_array(collect_list(struct(holders, token, first_holder)))"
     ordered = summarise(counted, ["owner", "size", "copies"], entries=entries)

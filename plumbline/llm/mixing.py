@@ -76,7 +76,8 @@ def _find_cuts(sized: DataFrame, recipe: Recipe) -> DataFrame:
         budgets = scratch.store(derive(targets, epochs=f"{budget} DIV {epoch}", rest=f"{budget} % {epoch}"))
 
         running = sums_before(lots, ["source"], ["lot"], scratch, before="size")
-        at_cut = lookup_counted(running, budgets, "source", "documents").where("before < rest AND rest <= before + size")
+        running = lookup_counted(running, budgets, "source", "documents")
+        at_cut = running.where("before < rest AND rest <= before + size")
         cuts = choose(at_cut, named="struct(source)", cut="struct(lot, size, rest - before AS words)")
         return store(derive(budgets, named="struct(source)").join(cuts, "named", "left").drop("named", "rest"))
 

@@ -11,7 +11,9 @@ from plumbline.operators.frames import choose, derive, summarise
 from plumbline.sources.scratch import Scratch
 
 
-def sums_before(rows: DataFrame, per: Sequence[str], order: Sequence[str], scratch: Scratch, **values: str) -> DataFrame:
+def sums_before(
+    rows: DataFrame, per: Sequence[str], order: Sequence[str], scratch: Scratch, **values: str
+) -> DataFrame:
     """Add, under each given name, the sum of that column over the earlier rows of the same group.
 
     `order` must be unique within a group. Rows are range-sorted, so a large group spreads over many ranges, and
@@ -30,5 +32,5 @@ def sums_before(rows: DataFrame, per: Sequence[str], order: Sequence[str], scrat
     ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     joined = placed.repartitionById(ranges, "_range").join(F.broadcast(carries), ["_group", "_range"], "left")
     within = f"OVER (PARTITION BY _range, _group ORDER BY {', '.join(order)} {earlier})"
-    sums = {name: f"coalesce(_carry_{name}, 0) + coalesce(sum({column}) {within}, 0)" for name, column in values.items()}
+    sums = {name: f"coalesce(_carry_{name}, 0) + coalesce(sum({values[name]}) {within}, 0)" for name in values}
     return choose(joined, *rows.columns, **sums)

@@ -7,6 +7,7 @@ normal where the language has long words, and symbols where the source is code.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -74,10 +75,7 @@ def judge_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> Da
     too_little = f"n_words < {rules.min_words} OR 100 * n_repeat_words > {rules.max_repeat_percent} * n_words"
     measured = store(derive(measure(docs), base_failed=too_little))
     fenced = lookup_counted(measured, set_fences(measured.where("NOT base_failed"), rules), GROUP, "weight")
-    outside = ", ".join(
-        f"if({_value(signal)} NOT BETWEEN fences.{signal.name}.low AND fences.{signal.name}.high, '{signal.name}', NULL)"
-        for signal in rules.signals
-    )
+    outside = ", ".join(f"if({_is_outside(signal)}, '{signal.name}', NULL)" for signal in rules.signals)
     judged = derive(fenced, outliers=f"array_compact(array({outside}))")
     judged = derive(judged, kept="NOT base_failed AND size(outliers) = 0")
     return judged.select("doc_id", *COUNTS, "base_failed", "kept", "outliers", *GROUP, "text_hash")
@@ -110,7 +108,8 @@ def measure(docs: DataFrame) -> DataFrame:
     suspects = f"transform({_with_equal_neighbour('by_hash', 'shiftright({}, 32)')}, entry -> int(entry & 2147483647))"
     spelled = f"named_struct('gram', concat_ws(' ', {', '.join(window)}), 'start', start)"
     split = derive(split, by_words=f"sort_array(transform({suspects}, start -> {spelled}))")
-    covered = f"transform({_with_equal_neighbour('by_words', '{}.gram')}, entry -> sequence(entry.start, entry.start + 2))"
+    repeated = _with_equal_neighbour("by_words", "{}.gram")
+    covered = f"transform({repeated}, entry -> sequence(entry.start, entry.start + 2))"
     counts = {
         "n_words": "size(words)",
         "word_chars": "length(concat_ws('', words))",
@@ -142,7 +141,7 @@ def set_fences(measured: DataFrame, rules: QualityRules) -> DataFrame:
         return store(groups.select(*GROUP, "weight", fences.alias("fences")))
 
 
-def _fences(sketches: DataFrame, keys: list[str] | tuple[str, ...], rules: QualityRules) -> DataFrame:
+def _fences(sketches: DataFrame, keys: Sequence[str], rules: QualityRules) -> DataFrame:
     by_signal = [*keys, "signal"]
     quartiles = quantiles.quantiles(quantiles.merge(sketches, by_signal), by_signal, lower=0.25, upper=0.75)
 
@@ -159,6 +158,10 @@ def _value(signal: Signal) -> Sql:
     return f"try_divide(double({signal.count}), {signal.per})"
 
 
+def _is_outside(signal: Signal) -> Sql:
+    return f"{_value(signal)} NOT BETWEEN fences.{signal.name}.low AND fences.{signal.name}.high"
+
+
 def _with_equal_neighbour(ordered: Sql, key: str) -> Sql:
     """The entries of a sorted array whose key occurs more than once. `key` is a template of one entry."""
     before, after = (key.format(f"get({ordered}, place {step})") for step in ("- 1", "+ 1"))

@@ -34,7 +34,8 @@ def merge(sketches: DataFrame, keys: Sequence[str]) -> DataFrame:
 def quantiles(sketches: DataFrame, keys: Sequence[str], **shares: float) -> DataFrame:
     """One row per key with `weight`, its number of values, and each named quantile."""
     group = f"PARTITION BY {', '.join(keys)}"
-    ranked = derive(sketches, reached=f"sum(weight) OVER ({group} ORDER BY bucket)", whole=f"sum(weight) OVER ({group})")
+    reached = f"sum(weight) OVER ({group} ORDER BY bucket)"
+    ranked = derive(sketches, reached=reached, whole=f"sum(weight) OVER ({group})")
     estimates = {
         name: f"2 * pow({_GROWTH}D, min(if(reached >= {share}D * whole, bucket, NULL))) / {_GROWTH + 1}D"
         for name, share in shares.items()

@@ -99,7 +99,8 @@ class TokenCounter:
         entries = exits = counts = np.zeros(0, np.int64)
         while len(wanted):
             chunk = wanted >> 32
-            left_in, counted = self._machine.run(wanted & 0xFFFFFFFF, chunks[chunk])
+            turns = np.split(wanted, range(LANES, len(wanted), LANES))
+            left_in, counted = np.hstack([self._machine.run(some & 0xFFFFFFFF, chunks[some >> 32]) for some in turns])
             entries, exits, counts = np.append(entries, wanted), np.append(exits, left_in), np.append(counts, counted)
             wanted = np.setdiff1d(_entry(chunk + 1, left_in)[chunk + 1 < len(chunks)], entries)
             if len(wanted):

@@ -32,6 +32,7 @@ CANDIDATES_PER_BLOCK = 8192
 _QUERIES_PER_PRODUCT = 256
 
 _BLOCK = ("slice", "query_block", "candidate_block")
+_PAIR = ("query_id", "vec_id")
 _ENTRIES = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64()})
 _NO_SCORE = np.iinfo(np.int64).min
 
@@ -67,8 +68,9 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int, slices: int = 2, he
         leaders = scratch.store(_best(lists.exact_scores(heads), k).drop("rank"))
 
         above = lists.entries(partial(_at_or_above_cutoff, slices=slices), _floors(leaders, k), ["query_id"])
-        seen = scratch.store(summarise(above, ["query_id", "vec_id"], score="sum(score)", unseen=f"{slices} - count(*)"))
-        known = scratch.store(_best(stack([leaders, seen.where("unseen = 0").drop("unseen")]).distinct(), k).drop("rank"))
+        seen = scratch.store(summarise(above, _PAIR, score="sum(score)", unseen=f"{slices} - count(*)"))
+        complete = seen.where("unseen = 0").drop("unseen")
+        known = scratch.store(_best(stack([leaders, complete]).distinct(), k).drop("rank"))
         bounds = _floors(known, k).join(choose(_floors(leaders, k), "query_id", first_floor="floor"), "query_id")
         best_case = f"score + unseen * (first_floor DIV {slices})"
         undecided = lookup(seen.where("unseen > 0"), bounds, "query_id").where(f"{best_case} >= floor")
@@ -113,7 +115,7 @@ class _ScoreLists:
         """The whole `score` of each distinct (`query_id`, `vec_id`)."""
         on = ["query_id", "candidate_block"]
         requests = summarise(derive(pairs, candidate_block=self._candidate_block), on, wanted="collect_set(vec_id)")
-        return summarise(self.entries(_requested, requests, on), ["query_id", "vec_id"], score="sum(score)")
+        return summarise(self.entries(_requested, requests, on), _PAIR, score="sum(score)")
 
 
 def _block_of(identifier: Sql, blocks: int) -> Sql:

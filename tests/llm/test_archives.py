@@ -22,7 +22,8 @@ LEAF_BYTES = 512
 
 
 def pages_of(spark, rows):
-    return literal_rows(spark, rows, "page_id bigint, url string, html string").selectExpr("*", "0 AS archive", "0 AS record")
+    pages = literal_rows(spark, rows, "page_id bigint, url string, html string")
+    return pages.selectExpr("*", "0 AS id", "0 AS archive", "0 AS record")
 
 
 @pytest.fixture(scope="module")
@@ -101,7 +102,8 @@ def test_two_replicas_cannot_settle_everything(spark, original, tmp_path):
         "b": replica(original, tmp_path / "b", {FILES[0]: flipped(shared + 50, one_sided + 4)}),
     }
     found = tally(audit_replicas(spark, replicas), "replica", "offset", "finding", "restore_from")
-    assert found == Counter((name, *fault, None) for name in "ab" for fault in ((shared, "corrupt"), (one_sided, "disputed")))
+    faults = [(shared, "corrupt"), (one_sided, "disputed")]
+    assert found == Counter((name, *fault, None) for name in "ab" for fault in faults)
 
 
 def test_one_flipped_bit_changes_one_node_per_level(spark, original, tmp_path):

@@ -43,12 +43,15 @@ def families(dice):
         yield from (reworded(dice, stem, dice.randint(0, size // 25)) for _ in range(members))
         yield from itertools.accumulate(range(12), lambda text, _: reworded(dice, text, 2), initial=stem.upper())
     passages = [prose(dice, dice.randint(5, 80)) for _ in range(6)]
-    yield from (" ".join([*dice.sample(passages, dice.randint(1, 3)), prose(dice, dice.randint(0, 12))]) for _ in range(80))
+    for _ in range(80):
+        yield " ".join([*dice.sample(passages, dice.randint(1, 3)), prose(dice, dice.randint(0, 12))])
     yield from (" ".join(dice.choices("ab", k=dice.randint(1, 9))) for _ in range(60))
     yield from (prose(dice, 50) for _ in range(20))
 
 
-@pytest.mark.parametrize(("width", "percent", "capacity"), [(5, 80, jaccard.TILE_CAPACITY), (5, 80, 9000), (2, 55, 20_000)])
+@pytest.mark.parametrize(
+    ("width", "percent", "capacity"), [(5, 80, jaccard.TILE_CAPACITY), (5, 80, 9000), (2, 55, 20_000)]
+)
 def test_groups_and_links_are_those_of_brute_force(spark, monkeypatch, width, percent, capacity):
     monkeypatch.setattr(jaccard, "TILE_CAPACITY", capacity)
     monkeypatch.setattr(joins, "HOT_KEYS", 20)

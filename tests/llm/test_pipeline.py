@@ -16,7 +16,8 @@ def test_every_stage_takes_effect(spark, tmp_path):
     banner, bodies = prose(dice, 10), [prose(dice, 100) for _ in range(6)]
     opening = f"{banner}\n{prose(dice, 90)}"
     texts = [opening, f"{bodies[0]}\n{banner}!", *bodies[1:]]
-    unwanted = [bodies[1], f"{bodies[2]} and some more", prose(dice, 100).replace(" ", "### "), "spam " * 100, *ODD_TEXTS]
+    junk = [prose(dice, 100).replace(" ", "### "), "spam " * 100, *ODD_TEXTS]
+    unwanted = [bodies[1], f"{bodies[2]} and some more", *junk]
     rows = [(number, text, "en", "a" if number == 1 else "b") for number, text in enumerate(texts + unwanted)]
     documents(spark, [*rows, rows[4]]).write.parquet(str(tmp_path / "documents.parquet"))
 

@@ -74,7 +74,7 @@ def test_one_text_is_normal_in_one_group_and_junk_in_another(spark, monkeypatch,
 
     docs = documents(spark, [*rows, rows[0], (None, *clean[0]), (None, None, "en", "web")])
     kept = keep_good_documents(docs)
-    assert tally(kept, "doc_id") == Counter((key,) for key in [0, None, *(key for key in expected if not expected[key])])
+    assert tally(kept, "doc_id") == Counter(zip([0, None, *(key for key in expected if not expected[key])]))
     assert_columns_untouched(kept, docs)
 
 

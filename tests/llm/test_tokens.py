@@ -34,7 +34,7 @@ def texts(samples):
     return [
         *ODD_TEXTS,
         *("".join(dice.choices(FRAGMENTS, k=dice.choice([2, 3, 5, 200]))) for _ in range(1500)),
-        *((unit * length)[:length] for unit in ("a", " ", "\n", "-", "ha", "abc", "0", "建", "'s") for length in lengths),
+        *((unit * length)[:length] for unit in (*"a \n-0建", "ha", "abc", "'s") for length in lengths),
         *("x" * shift + "-" * 3000 + "<|endoftext|>" for shift in range(5)),
         prose(dice, 3000).replace(" ", ""),
         prose(dice, 30_000),
@@ -74,7 +74,8 @@ def test_the_round_trip_has_the_librarys_ids_and_the_original_bytes(spark, rows,
 
     def described(text):
         ids = library.encode_ordinary(text)
-        return len(ids), *(hashlib.sha256(data).hexdigest() for data in (struct.pack(f"<{len(ids)}I", *ids), text.encode()))
+        packed = struct.pack(f"<{len(ids)}I", *ids)
+        return len(ids), hashlib.sha256(packed).hexdigest(), hashlib.sha256(text.encode()).hexdigest()
 
     expected = Counter((key, *described(text or "")) for key, text in rows)
     assert tally(queries.encoding_round_trip(spark, tables_dir)) == expected

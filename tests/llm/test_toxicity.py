@@ -30,7 +30,8 @@ def labelled(spark, labels):
 def test_misspellings_that_training_never_saw_are_caught(spark):
     dice = random.Random(10)
     texts = [with_words(dice, INSULTS) if number % 4 == 0 else prose(dice, 65) for number in range(400)]
-    labels = [(number, int(number % 4 == 0)) for number in range(406)] + [(0, 0), (1, None), (2, 7), (None, 1), (999, 1)]
+    labels = [(number, int(number % 4 == 0)) for number in range(406)]
+    labels += [(0, 0), (1, None), (2, 7), (None, 1), (999, 1)]
     model = fit_toxicity(documents(spark, enumerate(texts + ODD_TEXTS)), labelled(spark, labels), training=BRIEFLY)
 
     disguised = [*(with_words(dice, [word]) for word in MISSPELLED), with_words(dice, MISSPELLED) * 2000]
@@ -57,7 +58,8 @@ def test_the_sample_is_bounded_and_does_not_depend_on_partitioning(spark):
 
 def test_without_labels_nothing_is_known(spark):
     model = fit_toxicity(documents(spark, []), labelled(spark, []))
-    assert keyed(score_toxicity(documents(spark, [(1, "any text"), (2, None)]), model), "doc_id", "score") == {1: 0.5, 2: 0.5}
+    scored = score_toxicity(documents(spark, [(1, "any text"), (2, None)]), model)
+    assert keyed(scored, "doc_id", "score") == {1: 0.5, 2: 0.5}
     assert score_toxicity(documents(spark, []), model).isEmpty()
 
 
