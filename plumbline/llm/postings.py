@@ -9,10 +9,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from plumbline.llm.batches import Blocks, map_blocks, scrambled
-from plumbline.operators.frames import summarise
 
 # How many (key, owner) postings are sorted at once, on either side of the shuffle.
 POSTINGS_PER_SORT = 2**20
+_PARCELS = "bucket int, proven boolean, postings binary"
 
 
 def shared_keys(rows: DataFrame, keys_of: Callable[[pa.RecordBatch], pa.ListArray], expected: int) -> DataFrame:
@@ -29,14 +29,22 @@ def shared_keys(rows: DataFrame, keys_of: Callable[[pa.RecordBatch], pa.ListArra
             postings = postings.take(np.argsort(postings[0]), axis=1)
             proven = np.zeros(postings.shape[1], bool)
             proven[2:] = postings[0, 2:] == postings[0, :-2]
-            unproven, surplus = postings.compress(~proven, axis=1), postings.compress(proven, axis=1)
-            surplus = surplus.take(np.argsort(scrambled(surplus[1])), axis=1)
+            unproven = postings.compress(~proven, axis=1)
             yield _parcels(unproven, unproven[0], buckets, proven=False)
-            yield _parcels(surplus, scrambled(surplus[1]), buckets, proven=True)
+            yield _parcels_by_owner(postings.compress(proven, axis=1), buckets)
 
-    parcels = map_blocks(rows, deal, "bucket bigint, proven boolean, postings binary")
-    shared = parcels.groupBy("bucket").applyInArrow(_keep_shared, "owner bigint, keys array<bigint>")
-    return summarise(shared, "owner", keys="flatten(collect_list(keys))")
+    def keep_shared(parcels: pa.Table) -> pa.Table:
+        postings, shared = _opened(parcels)
+        by_key = np.argsort(postings[0])
+        repeats = np.flatnonzero(np.diff(postings[0, by_key]) == 0)
+        shared[by_key[repeats]] = shared[by_key[repeats + 1]] = True
+        return pa.table(_parcels_by_owner(postings.compress(shared, axis=1), buckets))
+
+    def per_bucket(parcels: DataFrame, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+        return parcels.repartitionById(buckets, "bucket").groupBy("bucket").applyInArrow(work, schema)
+
+    shared = per_bucket(map_blocks(rows, deal, _PARCELS), keep_shared, _PARCELS)
+    return per_bucket(shared, _keys_by_owner, "owner bigint, keys array<bigint>")
 
 
 def _runs(blocks: Blocks, keys_of: Callable[[pa.RecordBatch], pa.ListArray]) -> Iterator[np.ndarray]:
@@ -55,20 +63,28 @@ def _runs(blocks: Blocks, keys_of: Callable[[pa.RecordBatch], pa.ListArray]) ->
 
 def _parcels(postings: np.ndarray, ascending_hashes: np.ndarray, buckets: int, proven: bool) -> pa.RecordBatch:
     """A row per bucket. Bytes of equal significance lie together, so that the shuffle's compression finds them."""
-    bucket_of = ((ascending_hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).view(np.int64)
+    bucket_of = ((ascending_hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int32)
     bounds = np.flatnonzero(np.diff(bucket_of, prepend=-1, append=-1))
     planes = postings.view(np.uint8).reshape(2, -1, 8).transpose(0, 2, 1).copy()
     packed = pa.array([planes[:, :, start:end].tobytes() for start, end in zip(bounds, bounds[1:])], pa.binary())
     return pa.record_batch({"bucket": bucket_of[bounds[:-1]], "proven": np.full(len(packed), proven), "postings": packed})
 
 
-def _keep_shared(parcels: pa.Table) -> pa.Table:
+def _parcels_by_owner(postings: np.ndarray, buckets: int) -> pa.RecordBatch:
+    hashes = scrambled(postings[1])
+    order = np.argsort(hashes)
+    return _parcels(postings.take(order, axis=1), hashes[order], buckets, proven=True)
+
+
+def _opened(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The postings, and which of them are known to be shared."""
     planes = [np.frombuffer(packed, np.uint8).reshape(2, 8, -1) for packed in parcels["postings"].to_pylist()]
-    shared = np.repeat(parcels["proven"].to_numpy(), [parcel.shape[2] for parcel in planes])
-    keys, owners = np.concatenate(planes, axis=2).transpose(0, 2, 1).copy().view(np.int64)[:, :, 0]
-    by_key = np.argsort(keys)
-    repeats = np.flatnonzero(np.diff(keys[by_key]) == 0)
-    shared[by_key[repeats]] = shared[by_key[repeats + 1]] = True
-    by_owner = np.flatnonzero(shared)[np.argsort(owners[shared])]
-    distinct, starts = np.unique(owners[by_owner], return_index=True)
-    return pa.table({"owner": distinct, "keys": pa.ListArray.from_arrays(np.append(starts, len(by_owner)), keys[by_owner])})
+    postings = np.concatenate(planes, axis=2).transpose(0, 2, 1).copy().view(np.uint64)[:, :, 0]
+    return postings, np.repeat(parcels["proven"].to_numpy(), [parcel.shape[2] for parcel in planes])
+
+
+def _keys_by_owner(parcels: pa.Table) -> pa.Table:
+    keys, owners = _opened(parcels)[0].view(np.int64)
+    order = np.argsort(owners)
+    distinct, starts = np.unique(owners[order], return_index=True)
+    return pa.table({"owner": distinct, "keys": pa.ListArray.from_arrays(np.append(starts, len(order)), keys[order])})
