@@ -5,7 +5,9 @@
 3. The other sets are put in one order, rarest shingle first. Two similar sets share a shingle of their prefixes.
 4. Each shingle names a group by the first set that has it, and a set goes to the groups of its prefix. Near copies
    name the same few groups, so a set travels a few times and not once for each prefix shingle.
-5. `set_join` joins each tile of a group. A tile reports link counts and a spanning forest, never its pairs.
+5. Sets that hold nearly all of one set's shingles, and little else, are provably linked with each other. Such a
+   clique is counted and not compared, so a flood of close copies costs work in proportion to its size.
+6. `set_join` joins each tile of a group. A tile reports link counts and a spanning forest, never its pairs.
 
 Shingles are compared by 64-bit hashes. Nothing else is approximate, and no list or group is cut short.
 """
@@ -86,9 +88,13 @@ def _join(docs: DataFrame, width: int, percent: int) -> DataFrame:
         hopeful = shared.join(sets.select("owner", "size", "copies"), "owner")
         hopeful = scratch.store(hopeful.where(f"100L * size(keys) >= {percent} * size"))
 
-        tiles = cut_into_tiles(_join_groups(hopeful, percent, scratch), _SET_WEIGHT, TILE_CAPACITY, scratch)
+        ordered = _in_global_order(hopeful, percent, scratch)
+        members = derive(ordered, group="explode(array_distinct(groups))")
+        members = derive(members, owned="transform(groups, named -> named = group)").drop("groups")
+        tiles = cut_into_tiles(members, _SET_WEIGHT, TILE_CAPACITY, scratch, "clique")
         schema = "owner bigint, joined_to bigint, links bigint"
-        found = scratch.store(map_tiles(tiles, ["part", "likeness"], partial(_join_tiles, percent=percent), schema))
+        compared = map_tiles(tiles, ["part", "likeness"], partial(_join_tiles, percent=percent), schema)
+        found = scratch.store(compared.unionByName(_links_in_cliques(ordered, scratch)))
 
         roots = component_roots(found.select("owner", "joined_to")).toDF("owner", "root")
         sets = sets.join(summarise(found, "owner", links="sum(links)"), "owner", "left").join(roots, "owner", "left")
@@ -98,44 +104,59 @@ def _join(docs: DataFrame, width: int, percent: int) -> DataFrame:
         return store(named.select("digest", "copies", "size", "n_links", "root", "component_id"))
 
 
-def _join_groups(sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
-    """Each set once for every `group` that its prefix names, with its `tokens` in order and which are `owned` there."""
+def _in_global_order(sets: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
+    """Each set, stored, with its `tokens` in order, the `groups` that those of its prefix name, and its `clique`.
+
+    A core is all the tokens that name one group. Sets that hold a and b tokens of a core of c share a + b - c at
+    least. A set that covers its own half of what a link needs by that bound is in the core's clique; any other set
+    is a clique of its own, with a negative number.
+    """
     postings = choose(sets, "owner", "size", "copies", token="explode(keys)")
     lists = summarise(postings, "token", holders="count(*)", first_holder="min(owner)")
     lists = scratch.store(lists.where("holders > 1"))
     counted = lookup_counted(postings, lists, "token", "holders").where("holders > 1")
     entries = "sort_array(collect_list(struct(holders, token, first_holder)))"
     ordered = summarise(counted, ["owner", "size", "copies"], entries=entries)
-    ordered = derive(ordered, prefix_length=f"int(size(entries) - ({percent} * size + 99) DIV 100 + 1)")
+    prefix_length = f"int(size(entries) - ({percent} * size + 99) DIV 100 + 1)"
     prefixed = choose(
-        ordered.where("prefix_length > 0"),
+        derive(ordered.where(f"{prefix_length} > 0"), core="entries[int(size(entries) DIV 2)].first_holder"),
         "owner",
         "size",
         "copies",
+        "core",
+        held="size(filter(entries.first_holder, named -> named = core))",
         tokens="entries.token",
-        groups="slice(entries.first_holder, 1, prefix_length)",
+        groups=f"slice(entries.first_holder, 1, {prefix_length})",
         # Similar sets tend to have the same smallest hash, so sorting by it lets one follow the other.
         likeness="array_min(entries.token)",
     )
-    members = derive(scratch.store(prefixed), group="explode(array_distinct(groups))")
-    return derive(members, owned="transform(groups, named -> named = group)").drop("groups")
+    cores = summarise(derive(lists, core="first_holder"), "core", core_size="count(*)", holders="max(holders)")
+    measured = lookup_counted(prefixed, scratch.store(cores), "core", "holders")
+    clique = f"if({100 + percent} * (2L * held - core_size) >= {2 * percent} * size, core, -1 - owner)"
+    return scratch.store(derive(measured, clique=clique).drop("core", "held", "core_size", "holders"))
+
+
+def _links_in_cliques(sets: DataFrame, scratch: Scratch) -> DataFrame:
+    members = sets.where("clique >= 0").select("owner", "copies", "clique")
+    cliques = scratch.store(summarise(members, "clique", joined_to="min(owner)", rows="sum(copies)"))
+    return choose(lookup_counted(members, cliques, "clique", "rows"), "owner", "joined_to", links="rows - copies")
 
 
 def _join_tiles(block: pa.RecordBatch, bounds: np.ndarray, percent: int) -> pa.RecordBatch:
-    """For each set with links in its tile: how many rows it links to, and one set that stands for all it reaches."""
-    owners, copies, parts = (block[name].to_numpy() for name in ("owner", "copies", "part"))
+    """For each set with links to other cliques: how many rows it links to, and a set that stands for all it reaches."""
+    owners, copies, cliques, parts = (block[name].to_numpy() for name in ("owner", "copies", "clique", "part"))
     low_parts, high_parts = block["low_part"].to_numpy(), block["high_part"].to_numpy()
     links, labels = np.zeros(len(block), np.int64), owners.copy()
     for start, end in zip(bounds, bounds[1:]):
         within_part = low_parts[start] == high_parts[start]
         middle = start + np.count_nonzero(parts[start:end] == low_parts[start])
         first_probe = start if within_part else middle
-        if end - start < 2 or middle == start or first_probe == end:
+        if middle == start or first_probe == end or (cliques[start:end] == cliques[start]).all():
             continue
         sets, n_tokens = _token_sets(block[start:end])
         index, tile_labels = SkippingIndex(sets[: middle - start], n_tokens, percent), labels[start:end]
         for row, partners in enumerate(index.partners(sets[first_probe - start :]), first_probe):
-            partners = start + partners[partners < row - start]
+            partners = start + partners[(partners < row - start) & (cliques[start + partners] != cliques[row])]
             links[row] += copies[partners].sum()
             links[partners] += copies[row]
             if (labels[partners] != labels[row]).any():

@@ -21,15 +21,36 @@ from plumbline.sources.scratch import Scratch
 _TILE = ("group", "low_part", "high_part")
 
 
-def cut_into_tiles(members: DataFrame, weight: Sql, capacity: int, scratch: Scratch) -> DataFrame:
+def cut_into_tiles(
+    members: DataFrame, weight: Sql, capacity: int, scratch: Scratch, clique: Sql = "bigint(NULL)"
+) -> DataFrame:
     """Repeat each member of a bigint `group` for every tile of its `part`, with that tile's `low_part` and `high_part`.
 
-    A hash of `owner` chooses the part, and the weights in a part add up to about `capacity` at most.
+    A hash of `owner` chooses the part, and the weights in a part add up to about `capacity` at most. Members of the
+    same `clique` need not meet. The heaviest clique of a heavy group therefore gets parts of its own, which are not
+    paired with each other, and a group that is all one clique gets no tiles at all.
     """
-    heavy = summarise(members, "group", parts=f"int(least(ceil(sum({weight}) / {capacity}), count(*)))")
-    sized = lookup_counted(members, scratch.store(heavy.where("parts > 1")), "group", "parts")
-    parts = "coalesce(parts, 1)"
-    paired = derive(sized, part=f"int(pmod(xxhash64(owner), {parts}))", other=f"explode(sequence(0, {parts} - 1))")
+
+    def parts(total: Sql, count: Sql) -> Sql:
+        return f"int(least(ceil(({total}) / {capacity}), {count}))"
+
+    shares = summarise(derive(members, clique=clique), ["group", "clique"], weight=f"sum({weight})", size="count(*)")
+    largest = "max(if(clique IS NULL, struct(0L AS weight, 0L AS size, clique), struct(weight, size, clique)))"
+    heavy = choose(
+        summarise(shares, "group", total="sum(weight)", count="sum(size)", main=largest).where(f"total > {capacity}"),
+        "group",
+        "total",
+        main_clique="main.clique",
+        clique_parts=parts("main.weight", "main.size"),
+        open_parts=parts("total - main.weight", "count - main.size"),
+    )
+    sized = lookup_counted(members, scratch.store(heavy), "group", "total").fillna({"open_parts": 1, "clique_parts": 0})
+    in_clique, lot = f"{clique} = main_clique", "xxhash64(owner)"
+    paired = derive(
+        sized.where("open_parts > 0"),
+        part=f"int(if({in_clique}, open_parts + pmod({lot}, clique_parts), pmod({lot}, open_parts)))",
+        other=f"explode(sequence(0, open_parts - 1 + if({in_clique}, 0, clique_parts)))",
+    )
     return choose(paired, *members.columns, "part", low_part="least(part, other)", high_part="greatest(part, other)")
 
 

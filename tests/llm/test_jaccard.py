@@ -100,6 +100,21 @@ def test_no_tile_holds_a_whole_hot_group(spark):
     assert sum(size for (group, *_), size in sizes.items() if group >= 0) == 2000
 
 
+def test_a_flood_of_close_copies_is_counted_and_not_compared(spark, monkeypatch):
+    tile_rows, map_tiles = [], jaccard.map_tiles
+
+    def counting_rows(tiles, *work):
+        tile_rows.append(tiles.count())
+        return map_tiles(tiles, *work)
+
+    monkeypatch.setattr(jaccard, "TILE_CAPACITY", 20_000)
+    monkeypatch.setattr(jaccard, "map_tiles", counting_rows)
+    page = prose(random.Random(14), 100)
+    found = group_near_duplicates(documents(spark, [(number, f"{page} visitor {number}") for number in range(3000)]))
+    assert tally(found, "component_id", "n_links") == {(0, 2999): 3000}
+    assert tile_rows == [0]
+
+
 def test_the_query_matches_its_sql(spark, samples):
     with duckdb.connect() as database:
         database.read_parquet(str(samples / "sf0.01/documents.parquet")).create_view("documents")
