@@ -31,6 +31,8 @@ MIN_NEAR_CHARS = 20
 TILE_CAPACITY = 2**22
 _LINE_WEIGHT = "octet_length(line) + 2048L"
 
+# A segment of a UTF-8 string can only be found by reading up to it; at four bytes a character it is one step away.
+_FIXED_WIDTH = {"wide": "encode(line, 'UTF-32')", "chars": "bigint(length(line))"}
 _IDENTITY = "struct(doc_id, xxhash64(text) AS text_hash)"
 # The document, a null id last, and the line's number in it as one number.
 _PLACE = f"coalesce(cast(doc_id AS decimal(19)), {2**63}BD) * {2**31}BD + number"
@@ -97,11 +99,11 @@ def _near_an_earlier_line(lines: DataFrame, max_edits: int, min_near_chars: int,
     ]
     segments = [_segment_key(0, number, 0, max_edits) for number in range(max_edits + 1)]
     keys = f"if(chars < {min_near_chars}, array(), array_distinct(array({', '.join(probes)})))"
-    probing = choose(derive(lines, chars="bigint(length(line))"), "owner", keys=keys)
+    probing = choose(derive(lines, **_FIXED_WIDTH), "owner", keys=keys)
     meeting = shared_keys(probing, lambda block: block["keys"], lines.count() * len(probes))
 
-    suspects = derive(lines.join(meeting, "owner"), chars="bigint(length(line))", digest=digest("line"))
-    suspects = scratch.store(derive(suspects, segments=f"array({', '.join(segments)})"))
+    suspects = derive(lines.join(meeting, "owner"), **_FIXED_WIDTH, digest=digest("line"))
+    suspects = scratch.store(derive(suspects, segments=f"array({', '.join(segments)})").drop(*_FIXED_WIDTH))
     members = derive(derive(suspects, group="explode(keys)"), indexed="array_contains(segments, group)")
     tiles = cut_into_tiles(members.drop("keys", "segments"), _LINE_WEIGHT, TILE_CAPACITY, scratch)
     return map_tiles(tiles, ["place", "line"], partial(_verify, max_edits=max_edits), "digest binary, copies bigint")
@@ -111,7 +113,7 @@ def _segment_key(shorter_by: int, number: int, shift: int, max_edits: int) -> Sq
     """The index key under which a line `shorter_by` characters has this segment, read here `shift` further on."""
     length = f"(chars - {shorter_by})"
     start, end = (f"({length} * {bound} DIV {max_edits + 1})" for bound in (number, number + 1))
-    return f"xxhash64({length}, {number}, substring(line, int({start} + {shift + 1}), int({end} - {start})))"
+    return f"xxhash64({length}, {number}, substring(wide, int(4 * ({start} + {shift}) + 1), int(4 * ({end} - {start}))))"
 
 
 def _verify(block: pa.RecordBatch, bounds: np.ndarray, max_edits: int) -> pa.RecordBatch:
