@@ -29,15 +29,18 @@ def lookup(rows: DataFrame, parent: DataFrame, on: Keys, how: str = "left", salt
 
     Rows with a null key match nothing, so they keep the spread that they came with. With `salted`, every key's rows
     are dealt over several copies of its parent, which splits a hot key even where adaptive execution would not.
-    That suits a master table, such as jobs or people, that is small beside the rows that refer to it.
+    That suits a master table, such as jobs or people, that is small beside the rows that refer to it. One that Spark
+    would broadcast needs no copies, and copies are never broadcast, since Spark's estimate does not count them.
     """
-    keys = key_list(on)
-    salts = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS) if salted else 1
-    key_hash = f"bigint(hash({', '.join(keys)}))"
+    keys, spark = key_list(on), rows.sparkSession
+    key_hash, salts = f"bigint(hash({', '.join(keys)}))", 1
+    parent = parent.selectExpr("*", f"{key_hash} AS _key_hash")
+    if salted and not _fits_a_broadcast(parent):
+        salts = min(int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
+        parent = derive(parent, _key_hash=f"explode(sequence(_key_hash, _key_hash + {salts - 1}))").hint("shuffle_hash")
     salt = f"if({any_null(*keys)}, spark_partition_id(), spark_partition_id() % {salts})"
-    copies = f"explode(sequence({key_hash}, {key_hash} + {salts - 1}))" if salted else key_hash
     spread = rows.selectExpr("*", f"{key_hash} + {salt} AS _key_hash")
-    return spread.join(parent.selectExpr("*", f"{copies} AS _key_hash"), ["_key_hash", *keys], how).drop("_key_hash")
+    return spread.join(parent, ["_key_hash", *keys], how).drop("_key_hash")
 
 
 def lookup_counted(rows: DataFrame, parent: DataFrame, on: Keys, count: str) -> DataFrame:
@@ -77,3 +80,8 @@ def require_unique(frame: DataFrame, key: str) -> DataFrame:
     message = f"concat({quoted(f'more than one row for {key} ')}, {key})"
     counted = derive(frame, _copies=f"count(*) OVER (PARTITION BY {key})")
     return counted.where(F.expr(f"assert_true(_copies = 1, {message}) IS NULL")).drop("_copies")
+
+
+def _fits_a_broadcast(frame: DataFrame) -> bool:
+    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
