@@ -19,16 +19,28 @@ from plumbline.sources.files import Folder
 Blocks = Iterable[pa.RecordBatch]
 
 # Working arrays are many times the size of their text, and small ones stay in the processor's cache.
-BLOCK_BYTES = 2 * 2**20
+BLOCK_BYTES = 2**20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _shipped_to: set[str] = set()
 _shipping_lock = threading.Lock()
 
 
 def map_blocks(frame: DataFrame, work: Callable[[Blocks], Blocks], schema: str) -> DataFrame:
-    """`mapInArrow` over blocks of about `BLOCK_BYTES`. Rows are never cut: a larger row makes a larger block."""
-    ship_library(frame.sparkSession)
-    return frame.mapInArrow(lambda batches: work(block for batch in batches for block in _halved(batch)), schema)
+    """`mapInArrow` over blocks of about `BLOCK_BYTES`. Rows are never cut: a larger row makes a larger block.
+
+    Unless the session has a limit of its own, Spark is told to send batches of that size, which it holds off the heap.
+    """
+
+    def work_through(batches: Blocks) -> Blocks:
+        yield from work(block for batch in batches for block in _halved(batch))
+        # The worker lives on, and would keep its peak of memory while it idles.
+        pa.default_memory_pool().release_unused()
+
+    spark = frame.sparkSession
+    spark.conf.set(_BATCH_BYTES_SETTING, spark.conf.get(_BATCH_BYTES_SETTING, str(BLOCK_BYTES)))
+    ship_library(spark)
+    return frame.mapInArrow(work_through, schema)
 
 
 def ship_library(spark: SparkSession) -> None:
@@ -70,7 +82,7 @@ def scrambled(values: np.ndarray) -> np.ndarray:
 
 
 def _halved(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    if batch.nbytes > BLOCK_BYTES and len(batch) > 1:
+    if batch.nbytes > 1.5 * BLOCK_BYTES and len(batch) > 1:
         yield from _halved(batch[: len(batch) // 2])
         yield from _halved(batch[len(batch) // 2 :])
     elif len(batch):
