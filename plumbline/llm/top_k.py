@@ -8,7 +8,7 @@ only one slice of a block of queries and a block of candidates.
    every slice, which returns the entries at or above it. Candidates whose best case is below the floor are dropped.
 3. The remaining candidates get their exact scores.
 
-The query set grows with the table, so neither it nor its cutoffs pass through the driver.
+The query set grows with the table, so it is never collected: its cutoffs travel to the blocks with the queries.
 """
 
 from __future__ import annotations
