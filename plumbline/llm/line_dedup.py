@@ -56,7 +56,9 @@ def dedupe_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_near_chars: in
     )
 
 
-def drop_duplicate_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_near_chars: int = MIN_NEAR_CHARS) -> DataFrame:
+def drop_duplicate_lines(
+    docs: DataFrame, max_edits: int = MAX_EDITS, min_near_chars: int = MIN_NEAR_CHARS
+) -> DataFrame:
     """The documents, with all their columns, as `dedupe_lines` leaves them. One that loses all its words goes."""
     marked = _mark_lines(docs, max_edits, min_near_chars)
     has_lines_left = f"size(dropped) < size(filter(lines, line -> {has_word('line')}))"
@@ -113,7 +115,8 @@ def _segment_key(shorter_by: int, number: int, shift: int, max_edits: int) -> Sq
     """The index key under which a line `shorter_by` characters has this segment, read here `shift` further on."""
     length = f"(chars - {shorter_by})"
     start, end = (f"({length} * {bound} DIV {max_edits + 1})" for bound in (number, number + 1))
-    return f"xxhash64({length}, {number}, substring(wide, int(4 * ({start} + {shift}) + 1), int(4 * ({end} - {start}))))"
+    segment = f"substring(wide, int(4 * ({start} + {shift}) + 1), int(4 * ({end} - {start})))"
+    return f"xxhash64({length}, {number}, {segment})"
 
 
 def _verify(block: pa.RecordBatch, bounds: np.ndarray, max_edits: int) -> pa.RecordBatch:
@@ -124,7 +127,8 @@ def _verify(block: pa.RecordBatch, bounds: np.ndarray, max_edits: int) -> pa.Rec
     looking = np.arange(len(lines))
     for back in range(1, np.diff(bounds).max()):
         looking = looking[(looking - back >= tile_start[looking]) & ~has_partner[looking]]
-        alike = looking[np.bitwise_count(sketches[looking] ^ sketches[looking - back]) <= SKETCH_BITS_PER_EDIT * max_edits]
+        differing_bits = np.bitwise_count(sketches[looking] ^ sketches[looking - back])
+        alike = looking[differing_bits <= SKETCH_BITS_PER_EDIT * max_edits]
         for row in alike[indexed[alike] | indexed[alike - back]]:
             has_partner[row] = within_edits(lines[row], lines[row - back], max_edits)
     return block.select(["digest", "copies"]).filter(has_partner)

@@ -67,7 +67,9 @@ def _parcels(postings: np.ndarray, ascending_hashes: np.ndarray, buckets: int, p
     bounds = np.flatnonzero(np.diff(bucket_of, prepend=-1, append=-1))
     planes = postings.view(np.uint8).reshape(2, -1, 8).transpose(0, 2, 1).copy()
     packed = pa.array([planes[:, :, start:end].tobytes() for start, end in zip(bounds, bounds[1:])], pa.binary())
-    return pa.record_batch({"bucket": bucket_of[bounds[:-1]], "proven": np.full(len(packed), proven), "postings": packed})
+    return pa.record_batch(
+        {"bucket": bucket_of[bounds[:-1]], "proven": np.full(len(packed), proven), "postings": packed}
+    )
 
 
 def _parcels_by_owner(postings: np.ndarray, buckets: int) -> pa.RecordBatch:

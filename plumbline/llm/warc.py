@@ -46,7 +46,9 @@ _BLANK_LINE = b"\r\n\r\n"
 _GZIP_MAGIC = b"\x1f\x8b\x08"
 _READ_BYTES = 2**14
 
-SPAN_COLUMNS = "file string, offset bigint, length bigint, stored_sha256 binary, intact boolean, record_id string, url string"
+SPAN_COLUMNS = (
+    "file string, offset bigint, length bigint, stored_sha256 binary, intact boolean, record_id string, url string"
+)
 
 
 class _Record(NamedTuple):
@@ -136,7 +138,8 @@ def _compress_once(blocks: Blocks) -> Blocks:
         new = {record_id: row for row, record_id in enumerate(block["id"].to_pylist()) if record_id not in seen}
         seen.update(new)
         block = block.take(pa.array(new.values(), pa.int64()))
-        members = [gzip.compress(record + _BLANK_LINE, compresslevel=3, mtime=0) for record in block["record"].to_pylist()]
+        records = block["record"].to_pylist()
+        members = [gzip.compress(record + _BLANK_LINE, compresslevel=3, mtime=0) for record in records]
         yield block.drop_columns("record").append_column("record", pa.array(members, pa.binary()))
 
 
