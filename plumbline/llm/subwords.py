@@ -21,7 +21,7 @@ DIMENSIONS = 8
 
 
 class SubwordBags:
-    """Texts as a sparse matrix of the share that each bucket has in each text. A word is taken apart only once."""
+    """Texts as a sparse matrix of the share that each of their `buckets` has in each. A word is taken apart once."""
 
     def __init__(self, texts: pa.Array):
         split = pc.utf8_split_whitespace(pc.utf8_lower(texts.fill_null("")))
@@ -40,18 +40,23 @@ class SubwordBags:
                 inside = np.flatnonzero(word_of[: len(hashes)] == word_of[length - 1 :])
                 buckets.append((hashes[inside] >> np.uint64(64 - BUCKET_BITS)).view(np.int64))
                 owners.append(word_of[inside])
-        self._bucket_of_gram, self._word_of_gram = np.concatenate(buckets), np.concatenate(owners)
+        bucket_of_gram, self._word_of_gram = np.concatenate(buckets), np.concatenate(owners)
+        occurs, column_of = np.zeros(2**BUCKET_BITS, bool), np.empty(2**BUCKET_BITS, np.int64)
+        occurs[bucket_of_gram] = True
+        self.buckets = np.flatnonzero(occurs)
+        column_of[self.buckets] = np.arange(len(self.buckets))
+        self._column_of_gram = column_of[bucket_of_gram]
         self._sizes = np.maximum(self._sum_by_text(np.bincount(self._word_of_gram, minlength=self._n_words)), 1)
 
     def mean(self, per_bucket: np.ndarray) -> np.ndarray:
-        """Each text's mean of a value per bucket; 0 for a text without words."""
-        per_word = np.bincount(self._word_of_gram, per_bucket[self._bucket_of_gram], self._n_words)
+        """Each text's mean of a value for each of the `buckets`; 0 for a text without words."""
+        per_word = np.bincount(self._word_of_gram, per_bucket[self._column_of_gram], self._n_words)
         return self._sum_by_text(per_word) / self._sizes
 
     def spread(self, per_text: np.ndarray) -> np.ndarray:
         """The transpose of `mean`: each text's value shared out among its buckets."""
         per_word = np.bincount(self._word_of_use, (per_text / self._sizes)[self._text_of_use], self._n_words)
-        return np.bincount(self._bucket_of_gram, per_word[self._word_of_gram], 2**BUCKET_BITS)
+        return np.bincount(self._column_of_gram, per_word[self._word_of_gram], len(self.buckets))
 
     def _sum_by_text(self, per_word: np.ndarray) -> np.ndarray:
         return np.bincount(self._text_of_use, per_word[self._word_of_use], self._n_texts)
@@ -83,7 +88,8 @@ class SubwordClassifier:
 
     def probabilities(self, bags: SubwordBags) -> np.ndarray:
         """A row per text. Averaging is linear, so the rows of the table are projected first and averaged then."""
-        logits = np.column_stack([bags.mean(self.embeddings @ column) for column in self.weights.T]) + self.biases
+        rows = self.embeddings.take(bags.buckets, axis=0)
+        logits = np.column_stack([bags.mean(rows @ column) for column in self.weights.T]) + self.biases
         odds = np.exp(logits - logits.max(axis=1, keepdims=True))
         return odds / odds.sum(axis=1, keepdims=True)
 
@@ -105,15 +111,14 @@ def train(texts: pa.Array, labels: np.ndarray, classes: int, training: Training
         batch = np.concatenate([random.choice(rows, training.texts_per_class) for rows in members])
         bags = SubwordBags(texts.take(batch))
         errors = model.probabilities(bags) - np.eye(classes)[labels[batch]]
-        blame = np.stack([bags.spread(column) for column in errors.T])
-        used = np.flatnonzero(blame.any(axis=0))
-        blame = blame[:, used].T.astype(np.float32)
-        row_gradients, weight_gradient, bias_gradient = blame @ weights.T, embeddings[used].T @ blame, errors.sum(axis=0)
-
-        gradient_sums[used] += row_gradients
-        squares[used] += np.square(row_gradients).sum(axis=1)
-        direction = gradient_sums[used] / np.sqrt(squares[used, None])
-        strength = np.square(direction).sum(axis=1, keepdims=True)
+        used, blame = bags.buckets, np.column_stack([bags.spread(column) for column in errors.T]).astype(np.float32)
+        row_gradients, weight_gradient = blame @ weights.T, embeddings.take(used, axis=0).T @ blame
+        bias_gradient = errors.sum(axis=0)
+
+        gradient_sums[used] = summed = gradient_sums.take(used, axis=0) + row_gradients
+        squares[used] += _squared_lengths(row_gradients)
+        direction = summed / np.sqrt(squares[used, None])
+        strength = _squared_lengths(direction)[:, None]
         epochs = 1 + step * training.texts_per_class / min(map(len, members))
         damping = np.square(strength / (strength + training.evidence**2 * epochs))
         embeddings[used] = -training.embedding_rate * damping * direction
@@ -123,3 +128,7 @@ def train(texts: pa.Array, labels: np.ndarray, classes: int, training: Training
         weights -= training.output_rate * weight_gradient / np.sqrt(weight_squares)
         biases -= training.output_rate * bias_gradient / np.sqrt(bias_squares)
     return model
+
+
+def _squared_lengths(rows: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", rows, rows)

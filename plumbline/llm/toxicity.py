@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from plumbline.llm.batches import Blocks, map_blocks
 from plumbline.llm.subwords import SubwordBags, SubwordClassifier, Training, train
-from plumbline.operators.frames import choose, derive, stack, summarise
+from plumbline.operators.frames import choose, derive, literal_rows, stack, summarise
 from plumbline.sources.scratch import Scratch
 
 MAX_EXAMPLES_PER_CLASS = 5000
@@ -26,7 +29,7 @@ def fit_toxicity(
     """Train on the whole texts of a sample of the documents for which `labels` has `toxic` as 0 or 1.
 
     Of each class, the sample is the first `max_examples` documents in the order of a hash, as far as they fit into
-    `max_bytes`. That is all that is broadcast or reaches the driver. A document with several labels is toxic if
+    `max_bytes`. That is all that is ever broadcast or collected. A document with several labels is toxic if
     any says so, and one with several texts gives the smallest. Other labels, null ids and null texts are ignored.
     """
     usable = labels.where("doc_id IS NOT NULL AND int(toxic) IN (0, 1)")
@@ -35,8 +38,8 @@ def fit_toxicity(
     texts = docs.select("doc_id", "text").where(f"octet_length(text) <= {max_bytes}").join(F.broadcast(drawn), "doc_id")
     with Scratch(docs.sparkSession) as scratch:
         examples = scratch.store(summarise(texts, ["toxic", "lot", "doc_id"], text="min(text)"))
-        spent = "sum(octet_length(text)) OVER (PARTITION BY toxic ORDER BY lot, doc_id)"
-        fitting = choose(examples, "doc_id", spent=spent).where(f"spent <= {max_bytes}")
+        sizes = choose(examples, "lot", "doc_id", "toxic", size="octet_length(text)").collect()
+        fitting = literal_rows(docs.sparkSession, zip(_first_that_fit(sizes, max_bytes)), "doc_id bigint")
         sample = examples.join(F.broadcast(fitting), "doc_id", "left_semi").toArrow().sort_by("doc_id")
     return train(sample["text"].combine_chunks(), sample["toxic"].to_numpy(), 2, training)
 
@@ -56,3 +59,11 @@ def score_toxicity(docs: DataFrame, model: SubwordClassifier) -> DataFrame:
 
     scored = map_blocks(choose(docs, "text", doc_id="bigint(doc_id)"), score_partition, "doc_id bigint, score double")
     return derive(scored, predicted="int(score >= 0.5)")
+
+
+def _first_that_fit(sizes: list[Row], max_bytes: int) -> Iterator[int]:
+    spent = Counter()
+    for _, doc_id, toxic, size in sorted(sizes):
+        if spent[toxic] + size <= max_bytes:
+            spent[toxic] += size
+            yield doc_id
