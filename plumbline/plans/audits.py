@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plumbline.functions.aggregates import total_or_zero
-from plumbline.functions.numeric import EXACT_BELOW
-from plumbline.operators.frames import derive, literal_rows, summarise, zero_if_null
+from plumbline.functions.aggregates import only, total_or_zero
+from plumbline.functions.labels import one_of, quoted
+from plumbline.functions.numeric import EXACT_BELOW, amount
+from plumbline.operators.frames import choose, derive, literal_rows, stack, summarise, zero_if_null
 from plumbline.operators.joins import assemble
 from plumbline.operators.ranking import number_rows
 from plumbline.plans.marts import CONTROL_MEASURES
@@ -77,14 +78,18 @@ def reject_summary(wh: Warehouse) -> DataFrame:
 def mart_audit(wh: Warehouse) -> DataFrame:
     """The rows of each mart table and, for facts, the total of their main measure."""
 
-    def audit(name: str) -> tuple:
-        short = name.removeprefix("mart.")
-        control = total_or_zero(CONTROL_MEASURES[short]) if short in CONTROL_MEASURES else "NULL"
-        [totals] = summarise(wh[name], row_count="count(*)", control_total=control).collect()
-        return short, *totals
-
-    rows = in_parallel(wh.spark, audit, wh.names("mart.*"))
-    return literal_rows(wh.spark, rows, "table_name string, row_count bigint, control_total decimal(38,2)")
+    def measured(name: str, rows: DataFrame) -> DataFrame:
+        measure = amount(CONTROL_MEASURES.get(name, "NULL"))
+        return choose(rows, table_name=quoted(name), is_row="true", measure=measure)
+
+    marts = wh.layer("mart")
+    every_table = literal_rows(wh.spark, zip(marts), "table_name string")
+    return summarise(
+        stack([*(measured(name, rows) for name, rows in marts.items()), every_table]),
+        "table_name",
+        row_count="count(is_row)",
+        control_total=only(total_or_zero("measure"), one_of("table_name", CONTROL_MEASURES)),
+    )
 
 
 @table("ops")

@@ -62,7 +62,7 @@ def _with_key(wh: Warehouse, rows: DataFrame, key: str, column: str, name: str |
     numbering = choose(wh[_numbering(key)], **{column: DIMENSIONS[key][1], name or key: key})
     # Five digits allow 100,000 codes at most; every other dimension grows with the data.
     numbering = F.broadcast(numbering) if key == "cost_code_key" else numbering
-    return lookup(rows, numbering, column, salted=key == "project_key")
+    return lookup(rows, numbering, column, salted=key in ("project_key", "vendor_key"))
 
 
 def _with_keys(wh: Warehouse, rows: DataFrame, *keys: str) -> DataFrame:

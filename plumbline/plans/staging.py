@@ -76,7 +76,9 @@ def staged_columns(wh: Warehouse, rows: DataFrame, screening: Screening, *extra:
     layout = {column: [f"{column} AS {_STAGED_NAMES.get(column, column)}"] for column in screening.columns}
     if screening.table in _VENDOR_COLUMNS:
         spelled, canonical = _VENDOR_COLUMNS[screening.table]
-        rows = apply_spellings(rows, spelled, wh["staging.vendor_map"].select("raw_name", "vendor_std"), canonical)
+        spellings = wh["staging.vendor_map"].select("raw_name", "vendor_std")
+        # Spark drops a plain lookup from a lazy plan whose reader needs no vendor, but not a salted one.
+        rows = apply_spellings(rows, spelled, spellings, canonical, salted=wh.stores(f"staging.{screening.table}"))
         layout[spelled] = [canonical, *([f"{spelled} AS vendor_raw"] if screening.table in _KEEPS_RAW_VENDOR else [])]
     return rows.selectExpr(*(column for columns in layout.values() for column in columns), *extra)
 

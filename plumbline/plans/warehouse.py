@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plumbline.functions import Sql
 from plumbline.functions.dates import timestamp_literal
+from plumbline.operators.frames import choose, stack
 from plumbline.params import DEFAULT_PARAMS, RunParams
 from plumbline.session import in_parallel, output_folder
 from plumbline.sources.exports import Delivery
@@ -168,16 +169,17 @@ class Warehouse:
         return self.fetch(self.version.tables) if self.version else {}
 
     def row_count(self, name: str) -> int:
-        """A table's rows. Each table is counted once, and a written one from its files' footers alone."""
-        rows = self[name]
-        if name not in self._counts:
-            self._counts[name] = rows.count()
-        return self._counts[name]
+        """A table's rows."""
+        return self.row_counts([name])[name]
 
     def row_counts(self, names: Iterable[str]) -> dict[str, int]:
-        """The rows of several tables, counted concurrently."""
-        names = list(names)
-        return dict(zip(names, in_parallel(self.spark, self.row_count, names), strict=True))
+        """The rows of several tables, by one query. Each is counted once, and a written one from its footers alone."""
+        frames = self.fetch(names)
+        if uncounted := [name for name in frames if name not in self._counts]:
+            numbered = stack(choose(frames[name], number=str(number)) for number, name in enumerate(uncounted))
+            counted = dict(numbered.groupBy("number").count().collect())
+            self._counts.update((name, counted.get(number, 0)) for number, name in enumerate(uncounted))
+        return {name: self._counts[name] for name in frames}
 
     def stores(self, name: str) -> bool:
         """Whether the table is written when it is first used."""

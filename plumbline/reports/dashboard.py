@@ -48,18 +48,19 @@ _EXTRACT_NAMES = {"ops.staging_audit": "build_staging"}
 def write_dashboard(wh: Warehouse, publication: Version, check_results: DataFrame) -> DataFrame:
     """Write every extract, the check results and a note of the dates; return each extract's rows and columns."""
     folder = publication.new_output("dashboard")
+    extracts = {table: _EXTRACT_NAMES.get(table, table.partition(".")[2]) for table in wh.names(*SORT_ORDERS)}
 
-    def export(table: str) -> tuple[str, int, int]:
-        name = _EXTRACT_NAMES.get(table, table.partition(".")[2])
+    def export(table: str) -> int:
         rows = wh[table].drop(*CONFIDENTIAL_COLUMNS)
-        write_extract(rows, f"{folder}/{name}", SORT_ORDERS[table].split())
-        return name, wh.row_count(table), len(rows.columns)
+        write_extract(rows, f"{folder}/{extracts[table]}", SORT_ORDERS[table].split())
+        return len(rows.columns)
 
     dates = literal_rows(wh.spark, [(wh.params.as_of, wh.started_at)], "as_of_date date, generated_at timestamp")
-    written, *_ = together(
+    widths, *_ = together(
         wh.spark,
-        lambda: in_parallel(wh.spark, export, wh.names(*SORT_ORDERS)),
+        lambda: in_parallel(wh.spark, export, extracts),
         lambda: write_extract(dates, f"{folder}/meta"),
         lambda: write_extract(check_results, f"{folder}/check_results", ["check_id"]),
     )
+    written = zip(extracts.values(), wh.row_counts(extracts).values(), widths, strict=True)
     return literal_rows(wh.spark, written, "extract_name string, row_count bigint, column_count int")

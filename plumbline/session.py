@@ -31,6 +31,8 @@ SETTINGS = {
     "spark.sql.maxConcurrentOutputFileWriters": "2",
     # A refresh runs a few hundred distinct stages; the default cache of 100 would compile many of them twice.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    # Stages that differ only in their number within a plan then share one compiled class.
+    "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -43,7 +43,7 @@ def checked_rows(records: DataFrame, export: str, columns: Sequence[str]) -> Dat
     """The data rows among records that were read with `READ_OPTIONS` and `record_schema`, from files or a stream.
 
     Blank lines and headers are skipped. A record that consists mostly of column names is a header, and must have
-    them all in order. Reading fails at a wrong header, a wrong number of fields, or a quote that does not close.
+    them all in order. Reading fails at any other header, a wrong number of fields, or a quote that does not close.
     """
     *leading, last = columns
     # The carriage return of a line end sticks to an unquoted last field.
@@ -56,8 +56,8 @@ def checked_rows(records: DataFrame, export: str, columns: Sequence[str]) -> Dat
         return f"raise_error(concat({quoted(f'export {export}: {fault} in ')}, _metadata.file_path, ': ', {record}))"
 
     layout = quoted(rf"^﻿?+{_FIELD}(?:,{_FIELD}){{{len(leading)}}}\z")
-    names_held = " + ".join(f"int({one_of(column, columns)} IS TRUE)" for column in columns)
-    in_order = " AND ".join(f"{value} <=> {quoted(column)}" for column, value in values.items())
+    names_held = " + ".join(f"int({one_of(f'lower({column})', columns)} IS TRUE)" for column in columns)
+    in_order = " AND ".join(f"lower({value}) <=> {quoted(column)}" for column, value in values.items())
     is_data = first_match(
         (r"_record IN ('', '\r')", "false"),
         (f"2 * ({names_held}) >= {len(columns)}", f"if({in_order}, false, {refusal('header does not conform')})"),
