@@ -2,7 +2,7 @@
 
 Each word is its character n-grams, each n-gram is hashed to a row of an embedding table, and a text is the mean of
 all its rows. A linear softmax classifies that mean, and both layers are trained together. A misspelling that
-training never saw still shares most n-grams with the word that it disguises.
+training never saw still shares many n-grams with the word that it disguises.
 """
 
 from __future__ import annotations
@@ -18,6 +18,8 @@ from plumbline.llm.batches import code_points, scrambled
 SHORTEST_GRAM, LONGEST_GRAM = 3, 5
 BUCKET_BITS = 19
 DIMENSIONS = 8
+# The mean of few distinct words is mostly chance, so it is drawn toward zero as if by this many neutral ones.
+NEUTRAL_WORDS = 50
 
 
 class SubwordBags:
@@ -46,7 +48,11 @@ class SubwordBags:
         self.buckets = np.flatnonzero(occurs)
         column_of[self.buckets] = np.arange(len(self.buckets))
         self._column_of_gram = column_of[bucket_of_gram]
-        self._sizes = np.maximum(self._sum_by_text(np.bincount(self._word_of_gram, minlength=self._n_words)), 1)
+
+        uses = np.sort(self._text_of_use << 32 | self._word_of_use)
+        distinct_words = np.bincount(uses[np.diff(uses, prepend=-1) > 0] >> 32, minlength=len(texts))
+        grams = self._sum_by_text(np.bincount(self._word_of_gram, minlength=self._n_words))
+        self._sizes = np.maximum(grams, 1) * (1 + NEUTRAL_WORDS / np.maximum(distinct_words, 1))
 
     def mean(self, per_bucket: np.ndarray) -> np.ndarray:
         """Each text's mean of a value for each of the `buckets`; 0 for a text without words."""

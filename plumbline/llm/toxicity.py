@@ -7,6 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -41,7 +42,7 @@ def fit_toxicity(
         sizes = choose(examples, "lot", "doc_id", "toxic", size="octet_length(text)").collect()
         fitting = literal_rows(docs.sparkSession, zip(_first_that_fit(sizes, max_bytes)), "doc_id bigint")
         sample = examples.join(F.broadcast(fitting), "doc_id", "left_semi").toArrow().sort_by("doc_id")
-    return train(sample["text"].combine_chunks(), sample["toxic"].to_numpy(), 2, training)
+    return train(*_with_dilutions(sample["text"].combine_chunks(), sample["toxic"].to_numpy()), 2, training)
 
 
 def score_toxicity(docs: DataFrame, model: SubwordClassifier) -> DataFrame:
@@ -61,6 +62,14 @@ def score_toxicity(docs: DataFrame, model: SubwordClassifier) -> DataFrame:
     return derive(scored, predicted="int(score >= 0.5)")
 
 
+def _with_dilutions(texts: pa.Array, labels: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """Add each toxic text joined to a clean one. That is still toxic, and teaches that half the usual signs suffice."""
+    toxic, clean = np.flatnonzero(labels == 1), np.flatnonzero(labels == 0)
+    pairs = min(len(toxic), len(clean))
+    diluted = pc.binary_join_element_wise(texts.take(toxic[:pairs]), texts.take(clean[:pairs]), " ")
+    return pa.concat_arrays([texts, diluted]), np.append(labels, labels[toxic[:pairs]])
+
+
 def _first_that_fit(sizes: list[Row], max_bytes: int) -> Iterator[int]:
     spent = Counter()
     for _, doc_id, toxic, size in sorted(sizes):
