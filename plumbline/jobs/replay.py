@@ -8,8 +8,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from plumbline.operators import quarantine
-from plumbline.operators.frames import choose
-from plumbline.operators.quarantine import IS_ACCEPTED
+from plumbline.operators.frames import choose, derive, summarise
+from plumbline.operators.joins import lookup
+from plumbline.operators.quarantine import IS_ACCEPTED, LEDGER_COLUMNS
 from plumbline.params import DEFAULT_PARAMS, RunParams
 from plumbline.plans import Warehouse
 from plumbline.plans.rules import DATED_EXPORTS, screening_for
@@ -46,17 +47,20 @@ def replay(spark: SparkSession, out_dir: str, as_of: date) -> dict[str, DataFram
         if len(outcomes) == 2 and not screening.duplicates:
             from_ledger.append(export)
         elif outcomes:
-            anew += outcomes
+            anew.append(export)
             needed.append(f"raw.{export}")
         if lacking := [name for name in needed if name not in built]:
             raise ValueError(f"cannot judge {export} again without {', '.join(lacking)}; build the warehouse anew")
 
-    anew += [_LEDGER] * (_LEDGER in written)
+    redone = (_LEDGER, *(f"{layer}.{export}" for export in anew for layer in ("staging", "rejects")))
     version, kept = built.version.successor(), ("raw.", "staging.", "rejects.", "ops.load_audit")
-    version.tables = {name: stored for name, stored in written.items() if name.startswith(kept) and name not in anew}
-    wh = replace(built.as_of(as_of), version=version, stored=tuple(anew))
+    version.tables = {name: stored for name, stored in written.items() if name.startswith(kept) and name not in redone}
+    wh = replace(built.as_of(as_of), version=version, stored=redone)
     judged = {export: _replay_from_ledger(built, wh, export) for export in from_ledger}
-    wh.fetch(anew)
+    for export in anew:
+        _stage_anew(built, wh, export)
+    if _LEDGER in written:
+        wh.fetch([_LEDGER])
     wh.commit()
     return judged
 
@@ -91,3 +95,11 @@ def _replay_from_ledger(built: Warehouse, wh: Warehouse, export: str) -> DataFra
     wh.version.append(f"staging.{export}", staged_columns(wh, judged.where(IS_ACCEPTED), screening))
     wh.version.write(f"rejects.{export}", quarantine.ledger_rows(judged, screening, rejected_at))
     return judged
+
+
+def _stage_anew(built: Warehouse, wh: Warehouse, export: str) -> None:
+    """A row that stays in quarantine for the same reason keeps the time at which it was first rejected."""
+    rejects, entry = f"rejects.{export}", ["raw_row_json", "reject_reason"]
+    wh.fetch([f"staging.{export}"])
+    entries = lookup(wh.version.read(rejects), summarise(built[rejects], entry, first_time="min(rejected_at)"), entry)
+    wh.version.write(rejects, derive(entries, rejected_at="coalesce(first_time, rejected_at)").select(*LEDGER_COLUMNS))
