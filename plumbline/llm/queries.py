@@ -21,6 +21,7 @@ from plumbline.llm.vocabularies import read_merge_list, read_ranks, tokenizer_fi
 from plumbline.operators.frames import choose, derive
 from plumbline.session import fit_shuffles
 from plumbline.sources.files import Folder
+from plumbline.sources.scratch import Scratch
 
 HELD_OUT = "coalesce(crc32(string(doc_id)) % 5 = 0, false)"
 IS_QUERY = "vec_id % 100 = 0"
@@ -133,7 +134,9 @@ def shard_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
     text = "coalesce(text, '')"
     docs = read_table(spark, tables_dir, "documents")
     manifest = choose(docs, "doc_id", size=f"octet_length({text}) + 1L", text_crc32=f"crc32({text})")
-    placed = assign_shards(manifest, SHARDS, order=("doc_id", "text_crc32"))
+    # A range sort reads its input twice, which should not be the texts.
+    with Scratch(spark) as scratch:
+        placed = assign_shards(scratch.store(manifest), SHARDS, order=("doc_id", "text_crc32"))
     return placed.selectExpr(*manifest.columns, "'rows' AS law", "shard", "slot", "int(NULL) AS grown_shard")
 
 
