@@ -1,17 +1,24 @@
-"""Finding which of very many keys have more than one owner. Similarity joins need look at no others."""
+"""Finding which of very many keys have more than one owner. Similarity joins need look at no others.
+
+Postings are arrays with keys in row 0 and owners in row 1. They cross shuffles as parcels, at about eight bytes
+each instead of a row each, into buckets that hold about as many as one sort takes.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from plumbline.llm.batches import Blocks, map_blocks, scrambled
+from plumbline.session import MAX_SHUFFLE_PARTITIONS
 
-# How many (key, owner) postings are sorted at once, on either side of the shuffle.
 POSTINGS_PER_SORT = 2**20
+# A run is cut into no more parcels than this, so that they stay large. More buckets are reached in several hops.
+MAX_FAN_OUT = 2**14
 _PARCELS = "bucket int, proven boolean, postings binary"
 
 
@@ -19,36 +26,35 @@ def shared_keys(rows: DataFrame, keys_of: Callable[[pa.RecordBatch], pa.ListArra
     """Each `owner` with those of its `keys` that another owner has too. Owners without any are left out.
 
     `rows` has a unique bigint `owner`, and `keys_of` gives the distinct 64-bit hashes of each row of a block, about
-    `expected` in all. Postings cross the shuffle as packed runs, at about eight bytes each instead of a row each.
-    Two postings of a run prove that a key is shared. Its further ones travel by owner, so a hot key never gathers.
+    `expected` in all. Postings travel by key until they are proven shared, and from then on by owner. Two postings
+    of a run are proof enough for all its others with that key, so a hot key never gathers.
     """
     buckets = max(-(-expected // POSTINGS_PER_SORT), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    strides = [1]
+    while strides[0] * MAX_FAN_OUT < buckets:
+        strides.insert(0, strides[0] * MAX_FAN_OUT)
+    first_hop, *further_hops = (partial(_send, buckets=buckets, stride=stride) for stride in strides)
 
-    def deal(blocks: Blocks) -> Blocks:
+    def send_runs(blocks: Blocks) -> Blocks:
         for postings in _runs(blocks, keys_of):
-            postings = postings.take(np.argsort(postings[0]), axis=1)
-            proven = np.zeros(postings.shape[1], bool)
-            proven[2:] = postings[0, 2:] == postings[0, :-2]
-            unproven = postings.compress(~proven, axis=1)
-            yield _parcels(unproven, unproven[0], buckets, proven=False)
-            yield _parcels_by_owner(postings.compress(proven, axis=1), buckets)
-
-    def keep_shared(parcels: pa.Table) -> pa.Table:
-        postings, shared = _opened(parcels)
+            yield from first_hop(postings, np.zeros(postings.shape[1], bool)).to_batches()
+
+    def send_shared(postings: np.ndarray, proven: np.ndarray) -> pa.Table:
         by_key = np.argsort(postings[0])
         repeats = np.flatnonzero(np.diff(postings[0, by_key]) == 0)
-        shared[by_key[repeats]] = shared[by_key[repeats + 1]] = True
-        return pa.table(_parcels_by_owner(postings.compress(shared, axis=1), buckets))
+        proven[by_key[repeats]] = proven[by_key[repeats + 1]] = True
+        return first_hop(postings.compress(proven, axis=1), proven[proven])
 
-    def per_bucket(parcels: DataFrame, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
-        return parcels.repartitionById(buckets, "bucket").groupBy("bucket").applyInArrow(work, schema)
+    def on_arrival(parcels: DataFrame, work: Callable[..., pa.Table], schema: str) -> DataFrame:
+        for hop in further_hops:
+            parcels = _per_bucket(parcels, buckets, hop, _PARCELS)
+        return _per_bucket(parcels, buckets, work, schema)
 
-    shared = per_bucket(map_blocks(rows, deal, _PARCELS), keep_shared, _PARCELS)
-    return per_bucket(shared, _keys_by_owner, "owner bigint, keys array<bigint>")
+    shared = on_arrival(map_blocks(rows, send_runs, _PARCELS), send_shared, _PARCELS)
+    return on_arrival(shared, _keys_by_owner, "owner bigint, keys array<bigint>")
 
 
 def _runs(blocks: Blocks, keys_of: Callable[[pa.RecordBatch], pa.ListArray]) -> Iterator[np.ndarray]:
-    """Arrays of about `POSTINGS_PER_SORT` postings, with the keys in row 0 and the owners in row 1."""
     run = []
     for block in blocks:
         keys = keys_of(block)
@@ -61,32 +67,47 @@ def _runs(blocks: Blocks, keys_of: Callable[[pa.RecordBatch], pa.ListArray]) ->
         yield np.hstack(run)
 
 
-def _parcels(postings: np.ndarray, ascending_hashes: np.ndarray, buckets: int, proven: bool) -> pa.RecordBatch:
-    """A row per bucket. Bytes of equal significance lie together, so that the shuffle's compression finds them."""
-    bucket_of = ((ascending_hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int32)
-    bounds = np.flatnonzero(np.diff(bucket_of, prepend=-1, append=-1))
+def _send(postings: np.ndarray, proven: np.ndarray, buckets: int, stride: int) -> pa.Table:
+    """Parcels that bring each posting into the stretch of `stride` buckets in which its own bucket lies."""
+    by_key = postings.compress(~proven, axis=1)
+    by_key = by_key.take(np.argsort(by_key[0]), axis=1)
+    surplus = np.zeros(by_key.shape[1], bool)
+    surplus[2:] = by_key[0, 2:] == by_key[0, :-2]
+    by_owner = np.hstack([postings.compress(proven, axis=1), by_key.compress(surplus, axis=1)])
+    by_key, by_owner = by_key.compress(~surplus, axis=1), by_owner.take(np.argsort(scrambled(by_owner[1])), axis=1)
+    # Runs spread over the stretch by their content, so a repeated task chooses alike.
+    offset = int(scrambled(postings).sum()) % stride
+
+    def bucket_of(hashes: np.ndarray) -> np.ndarray:
+        own = ((hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int32)
+        return own - own % stride + offset
+
+    routes = (by_key, by_key[0], False), (by_owner, scrambled(by_owner[1]), True)
+    return pa.concat_tables(_packed(some, bucket_of(hashes), flag) for some, hashes, flag in routes)
+
+
+def _packed(postings: np.ndarray, buckets: np.ndarray, proven: bool) -> pa.Table:
+    """A row per run of equal buckets. Bytes of equal significance lie together, so that compression finds them."""
+    bounds = np.flatnonzero(np.diff(buckets, prepend=-1, append=-1))
     planes = postings.view(np.uint8).reshape(2, -1, 8).transpose(0, 2, 1).copy()
-    packed = pa.array([planes[:, :, start:end].tobytes() for start, end in zip(bounds, bounds[1:])], pa.binary())
-    return pa.record_batch(
-        {"bucket": bucket_of[bounds[:-1]], "proven": np.full(len(packed), proven), "postings": packed}
-    )
+    parcels = pa.array([planes[:, :, start:end].tobytes() for start, end in zip(bounds, bounds[1:])], pa.binary())
+    return pa.table({"bucket": buckets[bounds[:-1]], "proven": np.full(len(parcels), proven), "postings": parcels})
 
 
-def _parcels_by_owner(postings: np.ndarray, buckets: int) -> pa.RecordBatch:
-    hashes = scrambled(postings[1])
-    order = np.argsort(hashes)
-    return _parcels(postings.take(order, axis=1), hashes[order], buckets, proven=True)
+def _per_bucket(parcels: DataFrame, buckets: int, work: Callable[..., pa.Table], schema: str) -> DataFrame:
+    """Apply `work` to each bucket's postings, and to which of them are proven shared."""
 
+    def unpack(bucket: pa.Table) -> pa.Table:
+        planes = [np.frombuffer(parcel, np.uint8).reshape(2, 8, -1) for parcel in bucket["postings"].to_pylist()]
+        postings = np.concatenate(planes, axis=2).transpose(0, 2, 1).copy().view(np.uint64)[:, :, 0]
+        return work(postings, np.repeat(bucket["proven"].to_numpy(), [parcel.shape[2] for parcel in planes]))
 
-def _opened(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The postings, and which of them are known to be shared."""
-    planes = [np.frombuffer(packed, np.uint8).reshape(2, 8, -1) for packed in parcels["postings"].to_pylist()]
-    postings = np.concatenate(planes, axis=2).transpose(0, 2, 1).copy().view(np.uint64)[:, :, 0]
-    return postings, np.repeat(parcels["proven"].to_numpy(), [parcel.shape[2] for parcel in planes])
+    placed = parcels.repartitionById(min(buckets, MAX_SHUFFLE_PARTITIONS), "bucket")
+    return placed.groupBy("bucket").applyInArrow(unpack, schema)
 
 
-def _keys_by_owner(parcels: pa.Table) -> pa.Table:
-    keys, owners = _opened(parcels)[0].view(np.int64)
+def _keys_by_owner(postings: np.ndarray, proven: np.ndarray) -> pa.Table:
+    keys, owners = postings.view(np.int64)
     order = np.argsort(owners)
     distinct, starts = np.unique(owners[order], return_index=True)
     return pa.table({"owner": distinct, "keys": pa.ListArray.from_arrays(np.append(starts, len(order)), keys[order])})

@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 import pytest
 
-from plumbline.llm import jaccard
+from plumbline.llm import jaccard, postings
 from plumbline.llm.jaccard import group_near_duplicates, keep_one_per_group
 from plumbline.llm.postings import shared_keys
 from plumbline.llm.queries import NEAR_DUPLICATE_GROUPS_SQL, near_duplicate_groups
@@ -83,7 +83,9 @@ def test_nothing_to_compare(spark, rows):
     assert tally(group_near_duplicates(documents(spark, rows))) == Counter((key, 0, key, 0) for key, _ in rows)
 
 
-def test_a_key_that_everyone_has_is_found_beside_rare_ones(spark):
+@pytest.mark.parametrize("fan_out", [postings.MAX_FAN_OUT, 3, 2], ids=["one hop", "two hops", "three hops"])
+def test_a_key_that_everyone_has_is_found_beside_rare_ones(spark, monkeypatch, fan_out):
+    monkeypatch.setattr(postings, "MAX_FAN_OUT", fan_out)
     rows = spark.range(3000, numPartitions=5).selectExpr(
         "id AS owner", "array(-1L, xxhash64(id), xxhash64('twin', id % 2990)) AS keys"
     )
