@@ -1,9 +1,7 @@
 """Removing each line that repeats an earlier line of the corpus, exactly or within a few edits.
 
-Equal lines are folded first. The distinct ones are joined by segments (Li, Deng, Wang and Feng, "Pass-Join", VLDB
-2012): a line cut into one more segment than edits are allowed keeps a segment intact in any line near it. Segments
-are indexed under their line's length and their own number, each line probes that index with the few substrings
-that could be such a segment, and what meets there is verified by banded bit-parallel edit distance.
+Equal lines are folded first. The distinct ones are joined by their `segments`, and the lines that meet under a key
+are verified by banded bit-parallel edit distance. Only keys travel until it is known which few lines meet at all.
 """
 
 from __future__ import annotations
@@ -14,10 +12,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from plumbline.functions import Sql
 from plumbline.llm.documents import digest, has_word, lines_of, packed, unpacked
 from plumbline.llm.edit_distance import SKETCH_BITS_PER_EDIT, parity_sketches, within_edits
 from plumbline.llm.postings import shared_keys
+from plumbline.llm.segments import Segmentation
 from plumbline.llm.tiles import cut_into_tiles, map_tiles
 from plumbline.operators.frames import choose, derive, stack, summarise
 from plumbline.operators.joins import lookup, lookup_counted
@@ -31,8 +29,6 @@ MIN_NEAR_CHARS = 20
 TILE_CAPACITY = 2**22
 _LINE_WEIGHT = "octet_length(line) + 2048L"
 
-# A segment of a UTF-8 string can only be found by reading up to it; at four bytes a character it is one step away.
-_FIXED_WIDTH = {"wide": "encode(line, 'UTF-32')", "chars": "bigint(length(line))"}
 _IDENTITY = "struct(doc_id, xxhash64(text) AS text_hash)"
 # The document, a null id last, and the line's number in it as one number.
 _PLACE = f"coalesce(cast(doc_id AS decimal(19)), {2**63}BD) * {2**31}BD + number"
@@ -46,7 +42,7 @@ def dedupe_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_near_chars: in
     characters. Lines without a word always stay. A null text has no lines and stays null. Rows with the same id
     and text are one document and get the same result. Other columns are ignored; no rows give no rows.
     """
-    marked = _mark_lines(docs, max_edits, min_near_chars)
+    marked = _mark_lines(docs, Segmentation(max_edits, min_near_chars))
     return choose(
         marked,
         "doc.doc_id",
@@ -60,15 +56,13 @@ def drop_duplicate_lines(
     docs: DataFrame, max_edits: int = MAX_EDITS, min_near_chars: int = MIN_NEAR_CHARS
 ) -> DataFrame:
     """The documents, with all their columns, as `dedupe_lines` leaves them. One that loses all its words goes."""
-    marked = _mark_lines(docs, max_edits, min_near_chars)
+    marked = _mark_lines(docs, Segmentation(max_edits, min_near_chars))
     has_lines_left = f"size(dropped) < size(filter(lines, line -> {has_word('line')}))"
     return unpacked(marked.where(f"dropped IS NULL OR {has_lines_left}"), "remaining")
 
 
-def _mark_lines(docs: DataFrame, max_edits: int, min_near_chars: int) -> DataFrame:
+def _mark_lines(docs: DataFrame, segmentation: Segmentation) -> DataFrame:
     """Each `doc` with its `lines` and, if it loses any, their numbers `dropped` and the `remaining` text."""
-    if not 0 <= max_edits < min_near_chars:
-        raise ValueError("a line must be long enough to be cut into one more segment than edits are allowed")
     numbered = docs.selectExpr("doc_id", f"{_IDENTITY} AS identity", f"{lines_of('text')} AS lines")
     numbered = numbered.selectExpr("doc_id", "identity", "posexplode_outer(lines) AS (number, line)")
     occurrences = derive(numbered.where(has_word("line")), place=_PLACE)
@@ -76,7 +70,7 @@ def _mark_lines(docs: DataFrame, max_edits: int, min_near_chars: int) -> DataFra
         folded = summarise(occurrences, "line", place="min(place)", copies="count(*)")
         lines = scratch.store(derive(folded, owner="monotonically_increasing_id()"))
         repeated = choose(lines.where("copies > 1"), "copies", keeper="place", digest=digest("line"))
-        near = _near_an_earlier_line(lines, max_edits, min_near_chars, scratch)
+        near = _near_an_earlier_line(lines, segmentation, scratch)
         keeper = "if(bool_or(keeper IS NULL), NULL, min(keeper))"
         affected = scratch.store(summarise(stack([repeated, near]), "digest", copies="max(copies)", keeper=keeper))
 
@@ -89,39 +83,25 @@ def _mark_lines(docs: DataFrame, max_edits: int, min_near_chars: int) -> DataFra
     return derive(marked, remaining=rf"array_join({staying}, '\n')")
 
 
-def _near_an_earlier_line(lines: DataFrame, max_edits: int, min_near_chars: int, scratch: Scratch) -> DataFrame:
+def _near_an_earlier_line(lines: DataFrame, segmentation: Segmentation, scratch: Scratch) -> DataFrame:
     """The `digest` and `copies` of each distinct line that has a near line before it, perhaps more than once."""
-    # Of the edits, at most as many fall before an intact segment as there are segments before it, and so after it.
-    probes = [
-        _segment_key(shorter_by, number, shift, max_edits)
-        for shorter_by in range(max_edits + 1)
-        for number in range(max_edits + 1)
-        for shift in range(-number, number + 1)
-        if abs(shorter_by - shift) <= max_edits - number
-    ]
-    segments = [_segment_key(0, number, 0, max_edits) for number in range(max_edits + 1)]
-    keys = f"if(chars < {min_near_chars}, array(), array_distinct(array({', '.join(probes)})))"
-    probing = choose(derive(lines, **_FIXED_WIDTH), "owner", keys=keys)
-    meeting = shared_keys(probing, lambda block: block["keys"], lines.count() * len(probes))
-
-    suspects = derive(lines.join(meeting, "owner"), **_FIXED_WIDTH, digest=digest("line"))
-    suspects = scratch.store(derive(suspects, segments=f"array({', '.join(segments)})").drop(*_FIXED_WIDTH))
-    members = derive(derive(suspects, group="explode(keys)"), indexed="array_contains(segments, group)")
-    tiles = cut_into_tiles(members.drop("keys", "segments"), _LINE_WEIGHT, TILE_CAPACITY, scratch)
-    return map_tiles(tiles, ["place", "line"], partial(_verify, max_edits=max_edits), "digest binary, copies bigint")
-
-
-def _segment_key(shorter_by: int, number: int, shift: int, max_edits: int) -> Sql:
-    """The index key under which a line `shorter_by` characters has this segment, read here `shift` further on."""
-    length = f"(chars - {shorter_by})"
-    start, end = (f"({length} * {bound} DIV {max_edits + 1})" for bound in (number, number + 1))
-    segment = f"substring(wide, int(4 * ({start} + {shift}) + 1), int(4 * ({end} - {start})))"
-    return f"xxhash64({length}, {number}, {segment})"
-
-
-def _verify(block: pa.RecordBatch, bounds: np.ndarray, max_edits: int) -> pa.RecordBatch:
-    """Let all lines look back through their tiles together, one line at a step. A line stops at its first partner."""
-    lines, indexed = block["line"].to_pylist(), block["indexed"].to_numpy(zero_copy_only=False)
+
+    def keys_of(block: pa.RecordBatch) -> pa.ListArray:
+        return segmentation.probe_keys(block["line"].to_pylist())
+
+    meeting = shared_keys(lines.select("owner", "line"), keys_of, lines.count() * len(segmentation.probes))
+    suspects = scratch.store(derive(lines.join(meeting, "owner"), digest=digest("line")))
+    tiles = cut_into_tiles(derive(suspects, group="explode(keys)").drop("keys"), _LINE_WEIGHT, TILE_CAPACITY, scratch)
+    return map_tiles(tiles, ["place", "line"], partial(_verify, segmentation), "digest binary, copies bigint")
+
+
+def _verify(segmentation: Segmentation, block: pa.RecordBatch, bounds: np.ndarray) -> pa.RecordBatch:
+    """Let all lines look back through their tiles together, one line at a step. A line stops at its first partner.
+
+    Two lines are candidates if the key is a segment of one of them, and their sketches allow it.
+    """
+    lines, max_edits = block["line"].to_pylist(), segmentation.max_edits
+    indexed = (segmentation.index_keys(lines) == block["group"].to_numpy()[:, None]).any(axis=1)
     sketches, tile_start = parity_sketches(lines), np.repeat(bounds[:-1], np.diff(bounds))
     has_partner = np.zeros(len(lines), bool)
     looking = np.arange(len(lines))

@@ -13,6 +13,7 @@ from hypothesis import strategies as st
 from plumbline.llm import line_dedup
 from plumbline.llm.edit_distance import SKETCH_BITS_PER_EDIT, parity_sketches, within_edits
 from plumbline.llm.line_dedup import dedupe_lines, drop_duplicate_lines
+from plumbline.llm.segments import Segmentation
 from plumbline.operators import joins
 from tests.llm.corpus import ODD_TEXTS, assert_columns_untouched, documents, edit_distance, prose, tally, words
 from tests.support.compare import keyed
@@ -34,6 +35,16 @@ def mistyped(dice, line, edits):
     return line
 
 
+@pytest.mark.parametrize("max_edits", range(5))
+def test_a_line_probes_a_segment_of_every_near_line_that_is_no_longer(max_edits):
+    dice, segmentation = random.Random(max_edits), Segmentation(max_edits, max_edits + 1)
+    lines = [prose(dice, dice.randint(3, 6)) for _ in range(3000)]
+    shorter, longer = zip(*(sorted([line, mistyped(dice, line, max_edits)], key=len) for line in lines))
+    indexed, probed = segmentation.index_keys(shorter).tolist(), segmentation.probe_keys(longer).to_pylist()
+    assert not any(set(keys).isdisjoint(probes) for keys, probes in zip(indexed, probed))
+    assert sum(not set(keys).isdisjoint(probes) for keys, probes in zip(indexed, probed[1:])) < 10
+
+
 def by_brute_force(rows, max_edits, min_chars):
     first = {}
     for key, text in sorted(rows, key=lambda row: (row[0] is None, row[0])):
