@@ -16,7 +16,7 @@ from plumbline.operators.frames import literal_rows
 # Names that the operators use for their own working columns, and one that needs quoting.
 CLASHING = """doc identity lines line number place words size digest owner copies root group key_0 serial weight
     lot taken epochs cut kept dropped remaining new_text ids score _key _key_hash _parent _range odd.name""".split()
-ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "\n\n", "one", "Ünï cödé 建設 😀 x\x00y\x1cz \x85"]
+ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "\n\n", "one", "Ünï\u00a0cödé 建設 😀\u2028x\x00y\x1cz \x85"]
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 

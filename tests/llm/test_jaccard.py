@@ -56,7 +56,7 @@ def test_groups_and_links_are_those_of_brute_force(spark, monkeypatch, width, pe
     monkeypatch.setattr(jaccard, "TILE_CAPACITY", capacity)
     monkeypatch.setattr(joins, "HOT_KEYS", 20)
     dice = random.Random(capacity)
-    texts = [*families(dice), *ODD_TEXTS, *ODD_TEXTS, "ÉCOLE a", "école a", "a b", "A\x0bB "]
+    texts = [*families(dice), *ODD_TEXTS, *ODD_TEXTS, "ÉCOLE a", "école a", "a\u00a0b", "A\x0bB "]
     dice.shuffle(texts)
     rows = list(enumerate(texts, start=-5))
     rows += [*rows[:5], (None, texts[7]), (None, "alone and without an id"), (3, prose(dice, 9))]

@@ -33,7 +33,7 @@ def reshared(sizes, weights, cap=3):
 @pytest.fixture(scope="module")
 def rows():
     dice = random.Random(4)
-    counts = {"Zeta": 2, "alpha": 40, "big": 400, "c": 25, "é": 60, "￿": 30, "😀": 50, None: 20}
+    counts = {"Zeta": 2, "alpha": 40, "big": 400, "c": 25, "é": 60, "\uffff": 30, "😀": 50, None: 20}
     texts = [(prose(dice, dice.randint(1, 60)), source) for source, count in counts.items() for _ in range(count)]
     texts += [*((text, "alpha") for text in ODD_TEXTS), (None, "without words")]
     return [(number, text, "en", source) for number, (text, source) in enumerate(texts)] + [(None, "no id", "en", "c")]

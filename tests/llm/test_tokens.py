@@ -22,7 +22,7 @@ from tests.support.compare import keyed
 
 # Made-up fragments at which splitters and merges tend to go wrong.
 FRAGMENTS = [
-    *"'''   \n\t\r\x0b\x1c\x85  　\x00srelvtmdS1٣½.!-é建😀́",
+    *"'''   \n\t\r\x0b\x1c\x85\u00a0\u2003\u3000\x00srelvtmdS1٣½.!-é建😀\u0301",
     "'s", "'ll", "'re", " '", "the", " the", "ing", "aaa", "000", "====", "<|endoftext|>", "<|endoftext", "|>",
 ]
 
