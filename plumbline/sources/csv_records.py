@@ -55,7 +55,7 @@ def checked_rows(records: DataFrame, export: str, columns: Sequence[str]) -> Dat
         record = f"left(coalesce(_record, concat_ws(',', {', '.join(columns)}, _surplus)), {_SHOWN_CHARACTERS})"
         return f"raise_error(concat({quoted(f'export {export}: {fault} in ')}, _metadata.file_path, ': ', {record}))"
 
-    layout = quoted(rf"^﻿?+{_FIELD}(?:,{_FIELD}){{{len(leading)}}}\z")
+    layout = quoted(rf"^\ufeff?+{_FIELD}(?:,{_FIELD}){{{len(leading)}}}\z")
     names_held = " + ".join(f"int({one_of(f'lower({column})', columns)} IS TRUE)" for column in columns)
     in_order = " AND ".join(f"lower({value}) <=> {quoted(column)}" for column, value in values.items())
     is_data = first_match(

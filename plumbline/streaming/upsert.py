@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from plumbline.functions.labels import one_of
 from plumbline.operators.dedupe import keep_first
-from plumbline.operators.frames import Keys, choose, derive, key_list, literal_rows, stack
+from plumbline.operators.frames import Keys, choose, derive, key_list, literal_rows
 from plumbline.sources.versions import Version
 
 # Keeps the manifest, which lists every part of every bucket, to a few megabytes.
