@@ -19,6 +19,9 @@ LAYERS = {
     "metrics": ("ops.outsized_jobs",),
 }
 
+# No metric reads the mart, so those two layers are built side by side.
+_WAVES = (("raw",), ("staging",), ("mart", "metrics", "operations"))
+
 _JOB_STATUS = f"""
     WITH future AS (
         SELECT {parse_text("get_json_object(raw_row_json, '$.project_id')")} AS project_id, count(*) AS postings
@@ -35,22 +38,21 @@ _JOB_STATUS = f"""
 def build_layers(
     spark: SparkSession, exports_dir: str, out_dir: str | None, params: RunParams, *layers: str
 ) -> Warehouse:
-    """Write the given layers, with their audits, and commit them. Raises `StepFailed` naming the first that failed.
-
-    No layer waits for another as a whole: each table starts as soon as those that it reads are written.
-    """
+    """Write the given layers in order, with their audits, and commit them. Raises `StepFailed` naming the layer."""
     audits = [name for layer in layers for name in LAYERS[layer]]
     with step("delivery"):
         wh = Warehouse.over(spark, exports_dir, params)
         wh.delivery.require()
         wh = wh.storing(*(f"{layer}.*" for layer in layers), "rejects.*", *audits, out_dir=out_dir)
+    tables = {layer: wh.names(f"{layer}.*") for layer in layers} | {"operations": audits}
 
     def build_layer(layer: str) -> None:
         with blamed_on(f"{layer} layer"):
-            wh.fetch([*wh.names(f"{layer}.*"), *LAYERS[layer]])
+            wh.fetch(tables[layer])
 
     with step("build"):
-        in_parallel(spark, build_layer, layers)
+        for wave in _WAVES:
+            in_parallel(spark, build_layer, [layer for layer in wave if layer in tables])
         wh.commit()
     if "metrics" in layers and (outsized := wh.row_count("ops.outsized_jobs")):
         log.warning("%d jobs have amounts too large for exact figures; see the table outsized_jobs", outsized)
