@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from os.path import commonprefix
 
 import numpy as np
 
@@ -19,7 +20,7 @@ def within_edits(one: str, other: str, limit: int) -> bool:
     down the longer string by a row for each character of the shorter one. `rises` and `falls` mark the cells that
     are one more or one less than the cell above, and `level` those that equal the cell before on their diagonal.
     """
-    shorter, longer = sorted((one, other), key=len)
+    shorter, longer = sorted(_without_shared_ends(one, other), key=len)
     distance = len(longer) - len(shorter)
     if distance > limit:
         return False
@@ -45,6 +46,13 @@ def within_edits(one: str, other: str, limit: int) -> bool:
     return True
 
 
+def _without_shared_ends(one: str, other: str) -> tuple[str, str]:
+    """What two strings begin or end with alike adds nothing to their distance."""
+    head = len(commonprefix([one, other]))
+    tail = len(commonprefix([one[head:][::-1], other[head:][::-1]]))
+    return one[head : len(one) - tail], other[head : len(other) - tail]
+
+
 def parity_sketches(lines: Sequence[str]) -> np.ndarray:
     """64 bits per line, in which each pair of adjacent characters flips one. Near lines differ in few of them."""
     characters = code_points("\n" + "\n".join(lines) + "\n").astype(np.uint64)

@@ -2,6 +2,7 @@
 
 Equal lines are folded first. The distinct ones are joined by their `segments`, and the lines that meet under a key
 are verified by banded bit-parallel edit distance. Only keys travel until it is known which few lines meet at all.
+`line_groups` splits the keys under which very many meet.
 """
 
 from __future__ import annotations
@@ -14,9 +15,9 @@ from pyspark.sql import DataFrame
 
 from plumbline.llm.documents import digest, has_word, lines_of, packed, unpacked
 from plumbline.llm.edit_distance import SKETCH_BITS_PER_EDIT, parity_sketches, within_edits
-from plumbline.llm.postings import shared_keys
+from plumbline.llm.line_groups import LINE_WEIGHT, LineGroups
 from plumbline.llm.segments import Segmentation
-from plumbline.llm.tiles import cut_into_tiles, map_tiles
+from plumbline.llm.tiles import cut_into_parts, cut_into_tiles, map_tiles
 from plumbline.operators.frames import choose, derive, stack, summarise
 from plumbline.operators.joins import lookup, lookup_counted
 from plumbline.sources.scratch import Scratch, store
@@ -27,7 +28,6 @@ MIN_NEAR_CHARS = 20
 
 # A part of a tile holds about 4 MB of lines, and at most about 2,000 lines.
 TILE_CAPACITY = 2**22
-_LINE_WEIGHT = "octet_length(line) + 2048L"
 
 _IDENTITY = "struct(doc_id, xxhash64(text) AS text_hash)"
 # The document, a null id last, and the line's number in it as one number.
@@ -84,31 +84,44 @@ def _mark_lines(docs: DataFrame, segmentation: Segmentation) -> DataFrame:
 
 
 def _near_an_earlier_line(lines: DataFrame, segmentation: Segmentation, scratch: Scratch) -> DataFrame:
-    """The `digest` and `copies` of each distinct line that has a near line before it, perhaps more than once."""
+    """The `digest` and `copies` of each distinct line that has a near line before it, perhaps more than once.
 
-    def keys_of(block: pa.RecordBatch) -> pa.ListArray:
-        return segmentation.probe_keys(block["line"].to_pylist())
+    One partner settles a line. In a flood of variants nearly all find one within their own part of the group, so
+    only the few that do not are sent to the other parts.
+    """
+
+    def verified(tiles: DataFrame) -> DataFrame:
+        return map_tiles(tiles, ["place", "line"], partial(_verify, segmentation), "digest binary, copies bigint")
 
-    meeting = shared_keys(lines.select("owner", "line"), keys_of, lines.count() * len(segmentation.probes))
-    suspects = scratch.store(derive(lines.join(meeting, "owner"), digest=digest("line")))
-    tiles = cut_into_tiles(derive(suspects, group="explode(keys)").drop("keys"), _LINE_WEIGHT, TILE_CAPACITY, scratch)
-    return map_tiles(tiles, ["place", "line"], partial(_verify, segmentation), "digest binary, copies bigint")
+    members, crowded = LineGroups(segmentation, TILE_CAPACITY, scratch).members(lines)
+    members = lookup_counted(members, crowded, "group", "total")
+    found = verified(cut_into_parts(derive(members, settled="bigint(NULL)"), "total", TILE_CAPACITY))
+    if crowded.isEmpty():
+        return found
+    found = scratch.store(found.distinct())
+    crowd = lookup(members.where("total IS NOT NULL").drop("total"), choose(found, "digest", settled="1L"), "digest")
+    tiles = cut_into_tiles(scratch.store(crowd), LINE_WEIGHT, TILE_CAPACITY, scratch, clique="settled")
+    return stack([found, verified(tiles)])
 
 
 def _verify(segmentation: Segmentation, block: pa.RecordBatch, bounds: np.ndarray) -> pa.RecordBatch:
-    """Let all lines look back through their tiles together, one line at a step. A line stops at its first partner.
+    """Let all unsettled lines look back through their tiles together, a line at a step, as far as a first partner.
 
-    Two lines are candidates if the key is a segment of one of them, and their sketches allow it.
+    Two lines are candidates if the key is a segment of one of them, and their sketches allow it. A line that was
+    cut in two ways may meet itself, which does not count.
     """
     lines, max_edits = block["line"].to_pylist(), segmentation.max_edits
-    indexed = (segmentation.index_keys(lines) == block["group"].to_numpy()[:, None]).any(axis=1)
+    rests = [line if rest is None else rest for line, rest in zip(lines, block["rest"].to_pylist())]
+    segments = segmentation.index_keys(rests, block["template"].to_numpy())
+    indexed = (segments == block["group"].to_numpy()[:, None]).any(axis=1)
     sketches, tile_start = parity_sketches(lines), np.repeat(bounds[:-1], np.diff(bounds))
     has_partner = np.zeros(len(lines), bool)
-    looking = np.arange(len(lines))
-    for back in range(1, np.diff(bounds).max()):
-        looking = looking[(looking - back >= tile_start[looking]) & ~has_partner[looking]]
+    looking, back = np.flatnonzero(block["settled"].is_null().to_numpy(zero_copy_only=False)), 1
+    while len(looking := looking[(looking - back >= tile_start[looking]) & ~has_partner[looking]]):
         differing_bits = np.bitwise_count(sketches[looking] ^ sketches[looking - back])
         alike = looking[differing_bits <= SKETCH_BITS_PER_EDIT * max_edits]
         for row in alike[indexed[alike] | indexed[alike - back]]:
-            has_partner[row] = within_edits(lines[row], lines[row - back], max_edits)
+            line, earlier = lines[row], lines[row - back]
+            has_partner[row] = line != earlier and within_edits(line, earlier, max_edits)
+        back += 1
     return block.select(["digest", "copies"]).filter(has_partner)

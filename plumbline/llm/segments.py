@@ -9,17 +9,24 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import ArrayLike
 
 from plumbline.llm.batches import code_points, scrambled, starts_of
 
+# By how much the indexed line is shorter, the number of its segment, and how far that has shifted.
+Probe = tuple[int, int, int]
+
 
 class Segmentation:
-    """Index and probe keys for lines of at least `min_chars` characters."""
+    """Index and probe keys for the join of lines of at least `min_chars` characters.
+
+    Keys can be made of any part of such a line, even an empty one. Only strings with equal `salts` meet.
+    """
 
     def __init__(self, max_edits: int, min_chars: int):
         if not 0 <= max_edits < min_chars:
             raise ValueError("a line must be long enough to be cut into one more segment than edits are allowed")
-        self.max_edits, self._min_chars = max_edits, min_chars
+        self.max_edits, self.min_chars = max_edits, min_chars
         # Some intact segment has no more edits before it than segments before it, and likewise after it.
         self.probes = [
             (shorter_by, number, shift)
@@ -29,29 +36,42 @@ class Segmentation:
             if abs(shorter_by - shift) <= max_edits - number
         ]
 
-    def index_keys(self, lines: list[str]) -> np.ndarray:
+    def index_keys(self, lines: list[str], salts: ArrayLike = 0) -> np.ndarray:
         """A row per line with the keys of its segments."""
-        return self._keys(lines, [(0, number, 0) for number in range(self.max_edits + 1)])
+        return self._keys(lines, salts, [(0, number, 0) for number in range(self.max_edits + 1)])
 
-    def probe_keys(self, lines: list[str]) -> pa.ListArray:
-        """Each line's distinct probes, its own segments among them; none for a line that is too short."""
-        keys = np.sort(self._keys(lines, self.probes))
+    def probe_keys(self, lines: list[str], salts: ArrayLike = 0) -> pa.ListArray:
+        """Each line's distinct probes, its own segments among them."""
+        keys = np.sort(self._keys(lines, salts, self.probes))
         wanted = np.diff(keys, prepend=~keys[:, :1]) != 0
-        wanted[[len(line) < self._min_chars for line in lines]] = False
         return pa.ListArray.from_arrays(starts_of(wanted.sum(axis=1)), keys[wanted])
 
-    def _keys(self, lines: list[str], probes: list[tuple[int, int, int]]) -> np.ndarray:
-        """The keys of segment `number` of a line `shorter_by` characters, read in these lines `shift` further on.
+    def places_of(self, keys: np.ndarray, lines: list[str], salts: ArrayLike = 0) -> tuple[np.ndarray, ...]:
+        """The line's number, the start and the end of each substring with which a line probes for its own key."""
+        lengths = np.array([len(line) for line in lines])
+        start, end = self._bounds(lengths, self.probes)
+        inside = (0 <= start) & (start <= end) & (end <= lengths[:, None])
+        found = inside & (self._keys(lines, salts, self.probes) == keys[:, None])
+        return np.nonzero(found)[0], start[found], end[found]
+
+    def _bounds(self, lengths: np.ndarray, probes: list[Probe]) -> list[np.ndarray]:
+        """Where segment `number` of a line `shorter_by` characters starts and ends, moved `shift` further on."""
+        shorter_by, number, shift = np.array(probes).T
+        length = lengths[:, None] - shorter_by
+        return [shift + length * bound // (self.max_edits + 1) for bound in (number, number + 1)]
+
+    def _keys(self, lines: list[str], salts: ArrayLike, probes: list[Probe]) -> np.ndarray:
+        """A row per line with the key of each probe.
 
         A substring's hash is its first character plus the hashes of its pairs of adjacent characters, so one running
         sum over the lines gives that of any substring by a subtraction.
         """
-        shorter_by, number, shift = np.array(probes).T
+        shorter_by, number, _ = np.array(probes).T
         lengths = np.array([len(line) for line in lines])
-        characters = code_points("".join(lines)).astype(np.uint64)
+        characters = code_points("".join(lines) or "\n").astype(np.uint64)
         sums = np.cumsum(scrambled(scrambled(np.roll(characters, 1)) + characters))
 
-        length, origin = lengths[:, None] - shorter_by, starts_of(lengths)[:-1, None] + shift
-        start, end = (origin + length * bound // (self.max_edits + 1) for bound in (number, number + 1))
+        start, end = (starts_of(lengths)[:-1, None] + bound for bound in self._bounds(lengths, probes))
         content = characters.take(start, mode="clip") + sums.take(end - 1, mode="clip") - sums.take(start, mode="clip")
-        return scrambled(scrambled(content) + (length << 16 | number).view(np.uint64)).view(np.int64)
+        index = ((lengths[:, None] - shorter_by) << 16 | number) + np.reshape(salts, (-1, 1))
+        return scrambled(scrambled(content * (start < end)) + index.view(np.uint64)).view(np.int64)

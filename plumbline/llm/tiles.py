@@ -54,6 +54,15 @@ def cut_into_tiles(
     return choose(paired, *members.columns, "part", low_part="least(part, other)", high_part="greatest(part, other)")
 
 
+def cut_into_parts(members: DataFrame, total: str, capacity: int) -> DataFrame:
+    """Put each member into a single tile, in which it meets only its own part of the `group`.
+
+    The column `total`, which is dropped, has the group's weight, or null if the group is light.
+    """
+    part = f"int(pmod(xxhash64(owner, group), ceil(coalesce({total}, 1) / {capacity})))"
+    return derive(members, low_part=part, high_part=part).drop(total)
+
+
 def map_tiles(
     tiles: DataFrame, order: Sequence[str], work: Callable[[pa.RecordBatch, np.ndarray], pa.RecordBatch], schema: str
 ) -> DataFrame:

@@ -77,6 +77,56 @@ def test_lines_go_as_brute_force_says(spark, monkeypatch, max_edits, min_chars,
     assert found == Counter(by_brute_force(rows, max_edits, min_chars))
 
 
+@settings(max_examples=1500, deadline=None, database=None)
+@given(st.text("ab\x00", max_size=7), st.text("ab\x00", max_size=7), st.integers(0, 3))
+def test_cutting_out_a_shared_segment_keeps_near_strings_near_however_short(one, other, max_edits):
+    if edit_distance(one, other) > max_edits:
+        return
+    segmentation, pair = Segmentation(max_edits, max_edits + 1), sorted([one, other], key=len)
+
+    def distances(key):
+        rests = [], []
+        for row, start, end in zip(*segmentation.places_of(np.full(2, key), pair, 5)):
+            rests[row].append(pair[row][:start] + pair[row][end:])
+        return [edit_distance(shorter, longer) for shorter in rests[0] for longer in rests[1]]
+
+    assert min(distance for key in segmentation.index_keys(pair, 5)[0] for distance in distances(key)) <= max_edits
+
+
+NOTICE = "This made-up site uses cookies, as its policy explains"
+
+
+def test_lines_of_templates_go_as_brute_force_says(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "TILE_CAPACITY", 30_000)
+    dice = random.Random(3)
+
+    def field(most):
+        return "".join(dice.choices("0123é😀", k=dice.randint(0, most)))
+
+    shapes = ["{}" + NOTICE[:22] + "{}", NOTICE[-20:] + " {}{}", "{}" + "0" * 20 + "{}"]
+    lines = [mistyped(dice, shape.format(field(3), field(5)), dice.random() < 0.03) for shape in shapes * 130]
+    rows = list(enumerate(lines))
+    assert tally(dedupe_lines(documents(spark, rows))) == Counter(by_brute_force(rows, 2, 20))
+
+
+@pytest.mark.parametrize("are_near", [False, True])
+def test_a_crowded_segment_does_not_pair_all_its_lines(spark, monkeypatch, are_near):
+    monkeypatch.setattr(line_dedup, "TILE_CAPACITY", 200_000)
+    sent, map_tiles = [], line_dedup.map_tiles
+
+    def counting(tiles, *arguments):
+        sent.append(tiles.count())
+        return map_tiles(tiles, *arguments)
+
+    monkeypatch.setattr(line_dedup, "map_tiles", counting)
+    dice = random.Random(4)
+    variants = [NOTICE[: n % 50] + chr(0x4E00 + n) + NOTICE[n % 50 + 1 :] for n in range(4000)]
+    lines = variants if are_near else [f"{NOTICE} {prose(dice, 1, (15, 15))}" for _ in variants]
+    assert drop_duplicate_lines(documents(spark, enumerate(lines))).count() == (1 if are_near else len(lines))
+    # Pairing all parts would send each line some 300 times.
+    assert sum(sent) < 25 * len(lines)
+
+
 def test_documents_are_rewritten_and_emptied_ones_go(spark):
     dice = random.Random(7)
     long, many = prose(dice, 20_000), "\n".join(map(str, range(20_000)))
