@@ -18,7 +18,7 @@ def alias_groups(wh: Warehouse) -> DataFrame:
     A group is named after its first vendor in sort order, and has its size and total ordered amount.
     """
     orders = wh["staging.purchase_orders"]
-    invoices = choose(wh["staging.ap_invoices"], "po_line_id", invoiced_by="vendor_std")
+    invoices = choose(wh["staging.ap_invoices"], "po_line_id", invoiced_by="vendor_std").distinct()
     links = lookup(invoices, orders.select("po_line_id", "vendor_std"), "po_line_id", "inner").drop("po_line_id")
     vendors = assemble(
         wh["staging.vendor_map"].select("vendor_std").distinct(),

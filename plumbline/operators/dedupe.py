@@ -5,15 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from plumbline.functions import Sql
 from plumbline.functions.aggregates import nulls_last
-from plumbline.operators.frames import Keys, choose, derive, key_list, stack, summarise
-from plumbline.operators.joins import HOT_KEYS
-
-# A key with more rows than this is not left to one task.
-CROWD = 10_000
+from plumbline.operators.frames import Keys, derive, key_list, stack, summarise
+from plumbline.operators.joins import crowded_keys
 
 
 def keep_first(rows: DataFrame, keys: Keys, order: Sequence[Sql]) -> DataFrame:
@@ -45,17 +41,14 @@ def mark_repeats(
     keys. Only their rows take a second shuffle.
     """
     keys = key_list(keys)
-    key_hash = f"xxhash64({', '.join(keys)})"
-    counted = summarise(choose(rows if key_source is None else key_source, key=key_hash), "key", copies="count(*)")
-    crowded = counted.where(f"copies > {CROWD}").orderBy(F.desc("copies")).limit(HOT_KEYS).collect()
+    in_crowd = crowded_keys(rows if key_source is None else key_source, keys)
 
     def in_one_contest(some: DataFrame) -> DataFrame:
         return derive(some, **{flag: f"_competes AND {_place([*keys, '_competes'], order)} > 1"})
 
     entered = derive(rows, _competes=f"coalesce({among}, false)")
-    if not crowded:
+    if not in_crowd:
         return in_one_contest(entered).drop("_competes")
-    in_crowd = f"{key_hash} IN ({', '.join(f'{row.key}L' for row in crowded)})"
     crowds = _in_heats_and_a_final(entered.where(in_crowd), keys, order, flag)
     return stack([in_one_contest(entered.where(f"NOT {in_crowd}")), crowds]).drop("_competes")
 

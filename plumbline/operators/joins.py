@@ -8,16 +8,28 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plumbline.functions import Sql
 from plumbline.functions.labels import any_null, quoted
-from plumbline.operators.frames import Keys, choose, derive, key_list
+from plumbline.operators.frames import Keys, choose, derive, key_list, summarise
 
 # No key outside the heaviest so many can hold more than one in so many of all rows.
 HOT_KEYS = 10_000
 # The most copies of a master table that a salted lookup makes.
 MAX_SALTS = 32
-
-
-def lookup(rows: DataFrame, parent: DataFrame, on: Keys, how: str = "left", salted: bool = False) -> DataFrame:
+# A key with more rows than this is not left to one task.
+CROWD = 10_000
+# The most copies of a crowded key's parent, which are thus few beside its rows.
+MAX_CROWD_SALTS = 1000
+
+
+def lookup(
+    rows: DataFrame,
+    parent: DataFrame,
+    on: Keys,
+    how: str = "left",
+    salted: bool = False,
+    key_source: DataFrame | None = None,
+) -> DataFrame:
     """Join each row to its parent row, however unevenly the rows are spread over the parents.
 
     No broadcast is forced, because parents grow with the data: Spark broadcasts one that it measures as small
@@ -31,13 +43,19 @@ def lookup(rows: DataFrame, parent: DataFrame, on: Keys, how: str = "left", salt
     are dealt over several copies of its parent, which splits a hot key even where adaptive execution would not.
     That suits a master table, such as jobs or people, that is small beside the rows that refer to it. One that Spark
     would broadcast needs no copies, and copies are never broadcast, since Spark's estimate does not count them.
+
+    A parent as large as its rows, such as order lines, cannot be copied whole. Given `key_source`, a cheap frame
+    with the keys of the rows, only the parents of the keys that are crowded there are copied.
     """
-    keys, spark = key_list(on), rows.sparkSession
+    keys, partitions = key_list(on), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key_hash, salts = f"bigint(hash({', '.join(keys)}))", 1
     parent = parent.selectExpr("*", f"{key_hash} AS _key_hash")
     if salted and not _fits_a_broadcast(parent):
-        salts = min(int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
-        parent = derive(parent, _key_hash=f"explode(sequence(_key_hash, _key_hash + {salts - 1}))").hint("shuffle_hash")
+        salts = min(partitions, MAX_SALTS)
+        parent = _copied(parent, salts).hint("shuffle_hash")
+    elif key_source is not None and not _fits_a_broadcast(parent) and (in_crowd := crowded_keys(key_source, keys)):
+        salts = f"if({in_crowd}, {min(partitions, MAX_CROWD_SALTS)}, 1)"
+        parent = _copied(parent, salts).hint("merge")
     salt = f"if({any_null(*keys)}, spark_partition_id(), spark_partition_id() % {salts})"
     spread = rows.selectExpr("*", f"{key_hash} + {salt} AS _key_hash")
     return spread.join(parent, ["_key_hash", *keys], how).drop("_key_hash")
@@ -61,13 +79,32 @@ def lookup_counted(rows: DataFrame, parent: DataFrame, on: Keys, count: str) ->
     return found.select(*rows.columns, "_parent.*")
 
 
-def mark_known(rows: DataFrame, column: str, parents: DataFrame, flag: str, salted: bool = False) -> DataFrame:
+def crowded_keys(rows: DataFrame, keys: Keys) -> Sql | None:
+    """A condition for the keys with more than `CROWD` rows, the `HOT_KEYS` heaviest at most; None if there are none.
+
+    Only hashes of the keys are counted and collected.
+    """
+    key_hash = f"xxhash64({', '.join(key_list(keys))})"
+    counted = summarise(choose(rows, key=key_hash), "key", copies="count(*)")
+    crowded = counted.where(f"copies > {CROWD}").orderBy(F.desc("copies")).limit(HOT_KEYS).collect()
+    return f"{key_hash} IN ({', '.join(f'{row.key}L' for row in crowded)})" if crowded else None
+
+
+def mark_known(
+    rows: DataFrame,
+    column: str,
+    parents: DataFrame,
+    flag: str,
+    salted: bool = False,
+    key_source: DataFrame | None = None,
+) -> DataFrame:
     """Add `flag`: true where `column` is among the values of the first column of `parents`, else null.
 
     Any further columns of `parents`, which the key must determine, come along. Repeated parents never multiply rows.
     """
     key, *details = parents.columns
-    return lookup(rows, choose(parents.distinct(), *details, **{column: key, flag: "true"}), column, salted=salted)
+    known = choose(parents.distinct(), *details, **{column: key, flag: "true"})
+    return lookup(rows, known, column, salted=salted, key_source=key_source)
 
 
 def assemble(base: DataFrame, parts: Iterable[DataFrame], on: Keys) -> DataFrame:
@@ -82,6 +119,10 @@ def require_unique(frame: DataFrame, key: str) -> DataFrame:
     return counted.where(F.expr(f"assert_true(_copies = 1, {message}) IS NULL")).drop("_copies")
 
 
+def _copied(parent: DataFrame, salts: Sql | int) -> DataFrame:
+    return derive(parent, _key_hash=f"explode(sequence(_key_hash, _key_hash + {salts} - 1))")
+
+
 def _fits_a_broadcast(frame: DataFrame) -> bool:
     limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit

@@ -30,7 +30,8 @@ class Rule:
 class Orphan:
     """Rejects rows whose `column` is not a key of `parent`; null passes only if the link is optional.
 
-    `to_master` says that the parent is small beside the rows, many of which may name the same one.
+    `to_master` says that the parent is small beside the rows, many of which may name the same one. `may_crowd` says
+    that many may name one row of a large parent, so the keys of a table, though not of a stream, are counted first.
     """
 
     reason: str
@@ -38,6 +39,7 @@ class Orphan:
     parent: str
     optional: bool = False
     to_master: bool = False
+    may_crowd: bool = False
 
 
 @dataclass(frozen=True)
@@ -99,7 +101,8 @@ def judge(raw: DataFrame, screening: Screening, parent_keys: Mapping[str, DataFr
         evidence = rule.column
         if rule.parent in parent_keys:
             evidence = f"_known_{rule.column}"
-            rows = mark_known(rows, rule.column, parent_keys[rule.parent], evidence, salted=rule.to_master)
+            key_source = typed(raw, screening) if rule.may_crowd and not raw.isStreaming else None
+            rows = mark_known(rows, rule.column, parent_keys[rule.parent], evidence, rule.to_master, key_source)
             flags.append(evidence)
         applies = f"{rule.column} IS NOT NULL" if rule.optional else "true"
         verdicts.append((f"{applies} AND {evidence} IS NULL", rule.reason))

@@ -14,7 +14,7 @@ MAX_OVERTIME_HOURS = 40
 MAX_DAYS_IN_MONTH = 31
 
 _PROJECT = Orphan("orphan_project_fk", "project_id", "staging.projects", to_master=True)
-_ORDER_LINE = Orphan("orphan_po_fk", "po_line_id", "staging.purchase_orders")
+_ORDER_LINE = Orphan("orphan_po_fk", "po_line_id", "staging.purchase_orders", may_crowd=True)
 
 # The exports whose rows wait in quarantine until their day has come, each with that day's column and the reason.
 DATED_EXPORTS = {
@@ -54,7 +54,7 @@ def _not_yet(export: str, today: Sql) -> Rule:
 def _rules(today: Sql) -> dict[str, tuple[Rule | Orphan, ...]]:
     return {
         "opportunities": (
-            Orphan("orphan_account_fk", "account_id", "staging.accounts"),
+            Orphan("orphan_account_fk", "account_id", "staging.accounts", may_crowd=True),
             Rule("invalid_stage", "stage IS NULL AND trim(raw_stage) <> ''"),
             _unparseable("amount", "probability"),
         ),
@@ -87,7 +87,7 @@ def _rules(today: Sql) -> dict[str, tuple[Rule | Orphan, ...]]:
         ),
         "safety_incidents": (
             _PROJECT,
-            Orphan("orphan_employee_fk", "employee_id", "staging.employees", optional=True),
+            Orphan("orphan_employee_fk", "employee_id", "staging.employees", optional=True, may_crowd=True),
             _not_yet("safety_incidents", today),
         ),
         "timecards": (
@@ -100,17 +100,17 @@ def _rules(today: Sql) -> dict[str, tuple[Rule | Orphan, ...]]:
             ),
         ),
         "bids": (
-            Orphan("orphan_opportunity_fk", "opportunity_id", "staging.opportunities"),
+            Orphan("orphan_opportunity_fk", "opportunity_id", "staging.opportunities", may_crowd=True),
             _unparseable("bid_amount"),
         ),
         "subcontract_pay_apps": (
             _PROJECT,
-            Orphan("orphan_commitment_fk", "commitment_id", "staging.commitments"),
+            Orphan("orphan_commitment_fk", "commitment_id", "staging.commitments", may_crowd=True),
             _unparseable("gross_billed", "period_end"),
             Rule("negative_gross_billed", "gross_billed < 0"),
         ),
         "equipment_usage": (
-            Orphan("orphan_equipment_fk", "equipment_id", "staging.equipment"),
+            Orphan("orphan_equipment_fk", "equipment_id", "staging.equipment", may_crowd=True),
             _PROJECT,
             _unless(
                 "days_out_of_range",

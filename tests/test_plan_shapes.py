@@ -11,6 +11,7 @@ from plumbline import Warehouse
 from plumbline.analysis.sketches import workforce
 from plumbline.operators.frames import choose
 from plumbline.plans.rules import screening_for
+from plumbline.plans.staging import judge_rows
 from plumbline.plans.warehouse import DEFINITIONS
 from plumbline.session import in_parallel
 from plumbline.sources.layouts import LAYOUTS
@@ -18,6 +19,7 @@ from tests.support.settings import LIKE_A_CLUSTER, configured, physical_plan
 
 # Results of a fixed size, which may end in one task.
 BOUNDED = {"mart.dim_date", "metrics.portfolio_kpis", "metrics.operations_kpis"}
+NOT_ADAPTIVE = {**LIKE_A_CLUSTER, "spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "24"}
 
 
 @pytest.fixture(scope="module")
@@ -106,12 +108,19 @@ def test_a_query_on_one_month_prunes_the_large_facts(built, fact):
     assert built[fact].where("month_key <> date_key DIV 100").isEmpty()
 
 
-@pytest.mark.parametrize("export", ["actual_costs", "timecards"])
-def test_a_hot_job_and_missing_vendors_spread_out_without_adaptive_execution(spark, export):
-    def made_up(name, count, **values):
+@pytest.fixture
+def made_up(spark):
+    """Makes the name and rows of a raw export from formulas over `id`; its other columns are null."""
+
+    def export(name, count, **values):
         columns = {column: f"string({values.get(column, 'NULL')})" for column in LAYOUTS[name]}
         return f"raw.{name}", choose(spark.range(0, count, 1, 24), **columns)
 
+    return export
+
+
+@pytest.mark.parametrize("export", ["actual_costs", "timecards"])
+def test_a_hot_job_and_missing_vendors_spread_out_without_adaptive_execution(spark, made_up, export):
     job, day, code = "if(id % 3 = 0, 0, id % 499)", "'2026-01-31'", "'03-300'"
     vendor = "if(id % 5 = 0, NULL, id % 997)"
     given = [
@@ -121,10 +130,28 @@ def test_a_hot_job_and_missing_vendors_spread_out_without_adaptive_execution(spa
         made_up("actual_costs", 24_000, project_id=job, cost_code=code, period=day, amount="id", vendor_name=vendor),
         made_up("timecards", 24_000, employee_id="id % 997", project_id=job, regular_hours="8", overtime_hours="0"),
     ]
-    settings = {**LIKE_A_CLUSTER, "spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "24"}
-    with configured(spark, settings):
+    with configured(spark, NOT_ADAPTIVE):
         staged = Warehouse(spark, given=dict(given))[f"staging.{export}"]
         # Without the vendor, the rows stay where the join with the jobs has put them.
         for rows in (staged, staged.select("project_id")):
             tasks = Counter(row[0] for row in rows.selectExpr("spark_partition_id()", "*").collect())
             assert tasks.total() == 24_000 and max(tasks.values()) < 0.12 * 24_000
+
+
+@pytest.mark.parametrize("export", ["po_receipts", "ap_invoices"])
+def test_hot_order_lines_spread_out_without_adaptive_execution(spark, made_up, export):
+    line, day = "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN -1 ELSE id % 997 END", "'2026-01-31'"
+    given = [
+        made_up("projects", 1, project_id="id"),
+        made_up(
+            "purchase_orders", 997, po_line_id="id", project_id="0", quantity="1", ordered_amount="1", order_date=day
+        ),
+        made_up("po_receipts", 36_000, receipt_id="id", po_line_id=line, received_qty="1"),
+        made_up("ap_invoices", 36_000, invoice_id="id", po_line_id=line, amount="1", invoice_date=day),
+    ]
+    with configured(spark, NOT_ADAPTIVE):
+        wh = Warehouse(spark, given=dict(given))
+        judged, _ = judge_rows(wh, export, wh[f"raw.{export}"])
+        tasks, reasons = map(Counter, zip(*judged.selectExpr("spark_partition_id()", "reject_reason").collect()))
+    assert reasons == {None: 24_000, "orphan_po_fk": 12_000}
+    assert max(tasks.values()) < 0.12 * 36_000
