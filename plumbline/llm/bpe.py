@@ -17,6 +17,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 
 from plumbline.llm.batches import Blocks, map_blocks, starts_of
+from plumbline.llm.characters import has_recent, recent_as_marks
 from plumbline.llm.vocabularies import merge_bytes
 from plumbline.operators.frames import choose
 
@@ -137,12 +138,17 @@ class _Encoder:
         self._word_ids = pa.array([[rank] for rank in ranks.values()], pa.list_(pa.int32()))
 
     def ids_of(self, texts: pa.Array) -> pa.ListArray:
-        split = [self._splitter.findall(text, concurrent=False) for text in texts.to_pylist()]
+        split = list(map(self._split, texts.to_pylist(), has_recent(texts)))
         words = pa.array(split, pa.list_(pa.binary()))
         distinct = pc.dictionary_encode(words.values)
         per_word = self._recall(distinct.dictionary).take(distinct.indices)
         return pa.ListArray.from_arrays(per_word.offsets.take(words.offsets), per_word.values)
 
+    def _split(self, text: str, with_recent: bool) -> list[str]:
+        if with_recent:
+            return [text[word.start() : word.end()] for word in self._splitter.finditer(recent_as_marks(text))]
+        return self._splitter.findall(text, concurrent=False)
+
     def _recall(self, words: pa.Array) -> pa.ListArray:
         """The ids of each of these distinct words, from memory where possible."""
         if len(self._words) > REMEMBERED_WORDS:

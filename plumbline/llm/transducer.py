@@ -14,6 +14,7 @@ import numpy as np
 import regex
 
 from plumbline.llm.batches import scrambled
+from plumbline.llm.characters import recent_as_marks
 from plumbline.llm.vocabularies import MergeList, merge_bytes
 
 # Input symbols beyond Unicode: the end of a text, a special token, and a symbol that changes nothing.
@@ -182,4 +183,4 @@ class Transducer:
 
 @cache
 def _class_of(character: str) -> str:
-    return _CHARACTER_CLASS.match(character).lastgroup
+    return _CHARACTER_CLASS.match(recent_as_marks(character)).lastgroup

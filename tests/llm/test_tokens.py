@@ -9,11 +9,13 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+import regex
 import tiktoken
-from tokenizers import Tokenizer
+from tokenizers import Regex, Tokenizer, normalizers
 
 from plumbline.llm import bpe, queries, token_counts
 from plumbline.llm.bpe import SPLIT_PATTERN, BytePairCodec
+from plumbline.llm.characters import recent_as_marks
 from plumbline.llm.token_counts import TokenCounter, count_tokens
 from plumbline.llm.vocabularies import read_merge_list, read_ranks, tokenizer_file
 from plumbline.operators.frames import literal_rows
@@ -24,6 +26,7 @@ from tests.support.compare import keyed
 FRAGMENTS = [
     *"'''   \n\t\r\x0b\x1c\x85\u00a0\u2003\u3000\x00srelvtmdS1٣½.!-é建😀\u0301",
     "'s", "'ll", "'re", " '", "the", " the", "ing", "aaa", "000", "====", "<|endoftext|>", "<|endoftext", "|>",
+    "\ua7ce", "\U000323b0", "\U00011de0",
 ]
 
 
@@ -106,6 +109,16 @@ def test_counts_survive_tiny_chunks_bad_guesses_and_forgetting(texts, merges, mo
     assert TokenCounter(merges).count(short).to_pylist() == library_counts(short)
 
 
+@pytest.mark.parametrize("kind", [r"\p{L}", r"\p{N}", r"\s"])
+def test_every_character_has_the_class_that_the_libraries_give_it(kind):
+    everything = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    ours = "".join(regex.findall(kind, recent_as_marks(everything)))
+    single_bytes = {bytes([byte]): byte for byte in range(256)}
+    matching = tiktoken.Encoding("own", pat_str=kind, mergeable_ranks=single_bytes, special_tokens={})
+    assert set(ours) == set(bytes(matching.encode_ordinary(everything)).decode())
+    assert set(ours) == set(everything) - set(normalizers.Replace(Regex(kind), "").normalize_str(everything))
+
+
 def test_other_kinds_of_tokenizer_are_refused():
     with pytest.raises(ValueError, match="not a plain byte-level"):
         read_merge_list(tokenizer_file("word_bpe_49k.json"))
