@@ -3,14 +3,45 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from os.path import commonprefix
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
+from numpy.typing import ArrayLike
 
 from plumbline.llm.batches import code_points, scrambled, starts_of
 
 # One edit takes away at most two pairs of adjacent characters and adds at most two.
 SKETCH_BITS_PER_EDIT = 4
+COUNT_BINS = 32
+
+_WORD_BITS = 64
+_COLUMNS_PER_STEP = 16
+# Fewer pairs than this are decided faster one by one.
+_FEW_PAIRS = 24
+
+
+@dataclass(frozen=True)
+class Tolerance:
+    """Two strings are near within `percent` edits per hundred characters of the shorter, and always within `base`."""
+
+    base: int
+    percent: int
+
+    def __post_init__(self) -> None:
+        if not 0 <= self.percent <= 50:
+            raise ValueError("the edits allowed must be between 0 and 50 percent of a line")
+
+    def edits(self, length: ArrayLike) -> np.ndarray:
+        """The edits allowed if the shorter string has this length."""
+        return np.maximum(self.base, np.asarray(length, np.int64) * self.percent // 100)
+
+    def shortest(self, edits: int) -> int:
+        """The least length that is allowed so many edits, which no string reaches if there is none."""
+        if edits <= self.base:
+            return 0
+        return -(-100 * edits // self.percent) if self.percent else 2**31
 
 
 def within_edits(one: str, other: str, limit: int) -> bool:
@@ -46,6 +77,52 @@ def within_edits(one: str, other: str, limit: int) -> bool:
     return True
 
 
+def pairs_within_edits(lines: Sequence[str], ones: np.ndarray, others: np.ndarray, limits: np.ndarray) -> np.ndarray:
+    """`within_edits` for many pairs of rows. Those whose bands fit a machine word are decided side by side."""
+    together = limits < _WORD_BITS - 1
+    together &= together.sum() >= _FEW_PAIRS
+    near = np.zeros(len(limits), bool)
+    for pair in np.flatnonzero(~together):
+        near[pair] = within_edits(lines[ones[pair]], lines[others[pair]], int(limits[pair]))
+    if together.any():
+        rows, pairs = np.unique(np.concatenate([ones[together], others[together]]), return_inverse=True)
+        near[together] = _side_by_side([lines[row] for row in rows], pairs.reshape(2, -1), limits[together])
+    return near
+
+
+def _side_by_side(lines: list[str], pairs: np.ndarray, limits: np.ndarray) -> np.ndarray:
+    """The recurrence of `within_edits` with a word per pair.
+
+    A path that strays must come back, so the band needs only half the spare edits on either side. What it reads
+    beyond the ends of a line cannot make a path cheaper.
+    """
+    lengths = np.array([len(line) for line in lines])
+    pairs = np.where(lengths[pairs[0]] <= lengths[pairs[1]], pairs, pairs[::-1])
+    margin = " " * (_WORD_BITS + _COLUMNS_PER_STEP)
+    characters = code_points(margin + "".join(lines) + margin)
+    windows = sliding_window_view(characters.astype(np.min_scalar_type(characters.max())), len(margin))
+    columns, distance = lengths[pairs[0]], lengths[pairs[1]] - lengths[pairs[0]]
+    spare = np.maximum(limits - distance, 0) // 2
+    shorter, longer = starts_of(lengths)[pairs] + len(margin)
+    last_diagonal = np.uint64(1) << (spare + distance).astype(np.uint64)
+    all_falls = (np.uint64(1) << spare.astype(np.uint64)) - 1
+    all_rises, live, column = ~all_falls, np.arange(len(limits)), 0
+    while len(live := live[(distance[live] <= limits[live]) & (column < columns[live])]):
+        bands = sliding_window_view(windows[longer[live] - spare[live] + column], _WORD_BITS, axis=1)[:, :-1]
+        matches = bands == windows[shorter[live] + column, :_COLUMNS_PER_STEP, None]
+        words = np.packbits(matches, bitorder="little").view("<u8").reshape(len(live), -1).T.copy()
+        rises, falls = all_rises[live], all_falls[live]
+        for step, equal in enumerate(words):
+            words[step] = level = (((equal & rises) + rises) ^ rises) | equal | falls
+            grows, shrinks = falls | ~(level | rises), level & rises
+            rises, falls = shrinks | ~(level >> 1 | grows), level >> 1 & grows
+        inside = column + np.arange(_COLUMNS_PER_STEP)[:, None] < columns[live]
+        distance[live] += (inside & (words & last_diagonal[live] == 0)).sum(axis=0)
+        all_rises[live], all_falls[live] = rises, falls
+        column += _COLUMNS_PER_STEP
+    return distance <= limits
+
+
 def _without_shared_ends(one: str, other: str) -> tuple[str, str]:
     """What two strings begin or end with alike adds nothing to their distance."""
     head = len(commonprefix([one, other]))
@@ -58,3 +135,16 @@ def parity_sketches(lines: Sequence[str]) -> np.ndarray:
     characters = code_points("\n" + "\n".join(lines) + "\n").astype(np.uint64)
     bits = np.uint64(1) << (scrambled(scrambled(characters[:-1]) + characters[1:]) >> np.uint64(58))
     return np.bitwise_xor.reduceat(bits, starts_of(np.array([len(line) + 1 for line in lines]))[:-1])
+
+
+def character_counts(lines: Sequence[str]) -> np.ndarray:
+    """A row of `COUNT_BINS` bytes per line, which count its characters and wrap around."""
+    rows = np.repeat(np.arange(len(lines)) * COUNT_BINS, [len(line) for line in lines])
+    counts = np.bincount(rows + code_points("".join(lines)) % COUNT_BINS, minlength=len(lines) * COUNT_BINS)
+    return counts.astype(np.int8).reshape(-1, COUNT_BINS)
+
+
+def least_edits(counts: np.ndarray, lengths: np.ndarray, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """A lower bound on the distance of each pair of rows. An edit changes two counts, or one and the length."""
+    gaps = np.abs(counts.take(ones, axis=0) - counts.take(others, axis=0)).view(np.uint8)
+    return (np.einsum("ij->i", gaps, dtype=np.uint16) + np.abs(lengths[ones] - lengths[others]) + 1) // 2

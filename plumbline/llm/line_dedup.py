@@ -1,8 +1,8 @@
-"""Removing each line that repeats an earlier line of the corpus, exactly or within a few edits.
+"""Removing each line that repeats an earlier line of the corpus, exactly or within a small share of edits.
 
 Equal lines are folded first. The distinct ones are joined by their `segments`, and the lines that meet under a key
 are verified by banded bit-parallel edit distance. Only keys travel until it is known which few lines meet at all.
-`line_groups` splits the keys under which very many meet.
+`line_groups` splits the keys under which very many meet, and `long_lines` keeps the keys of long lines few.
 """
 
 from __future__ import annotations
@@ -14,15 +14,25 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from plumbline.llm.documents import digest, has_word, lines_of, packed, unpacked
-from plumbline.llm.edit_distance import SKETCH_BITS_PER_EDIT, parity_sketches, within_edits
+from plumbline.llm.edit_distance import (
+    SKETCH_BITS_PER_EDIT,
+    Tolerance,
+    character_counts,
+    least_edits,
+    pairs_within_edits,
+    parity_sketches,
+)
 from plumbline.llm.line_groups import LINE_WEIGHT, LineGroups
-from plumbline.llm.segments import Segmentation
+from plumbline.llm.long_lines import search_steps
+from plumbline.llm.segments import by_edits
 from plumbline.llm.tiles import cut_into_parts, cut_into_tiles, map_tiles
 from plumbline.operators.frames import choose, derive, stack, summarise
 from plumbline.operators.joins import lookup, lookup_counted
 from plumbline.sources.scratch import Scratch, store
 
 MAX_EDITS = 2
+# Copies of a paragraph differ by whole words, so longer lines are allowed so many edits per hundred characters.
+EDIT_PERCENT = 5
 # Shorter lines are often a few edits apart without being copies, so they must be equal.
 MIN_NEAR_CHARS = 20
 
@@ -34,15 +44,18 @@ _IDENTITY = "struct(doc_id, xxhash64(text) AS text_hash)"
 _PLACE = f"coalesce(cast(doc_id AS decimal(19)), {2**63}BD) * {2**31}BD + number"
 
 
-def dedupe_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_near_chars: int = MIN_NEAR_CHARS) -> DataFrame:
+def dedupe_lines(
+    docs: DataFrame, max_edits: int = MAX_EDITS, min_near_chars: int = MIN_NEAR_CHARS, edit_percent: int = EDIT_PERCENT
+) -> DataFrame:
     """One row per input row: `doc_id`, `n_lines`, `dropped_lines` (their numbers, from 0) and the remaining `text`.
 
     Lines end at line feeds and are ordered by document id, null last, and then by number. A line is dropped if any
-    earlier line, dropped or not, is equal to it, or is within `max_edits` of it while both have `min_near_chars`
-    characters. Lines without a word always stay. A null text has no lines and stays null. Rows with the same id
-    and text are one document and get the same result. Other columns are ignored; no rows give no rows.
+    earlier line, dropped or not, is equal to it, or is near it while both have `min_near_chars` characters. Near is
+    within `max_edits` or, if that is more, `edit_percent` of the shorter line's length, rounded down. Lines without
+    a word always stay. A null text has no lines and stays null. Rows with the same id and text are one document and
+    get the same result. Other columns are ignored; no rows give no rows.
     """
-    marked = _mark_lines(docs, Segmentation(max_edits, min_near_chars))
+    marked = _mark_lines(docs, Tolerance(max_edits, edit_percent), min_near_chars)
     return choose(
         marked,
         "doc.doc_id",
@@ -53,16 +66,18 @@ def dedupe_lines(docs: DataFrame, max_edits: int = MAX_EDITS, min_near_chars: in
 
 
 def drop_duplicate_lines(
-    docs: DataFrame, max_edits: int = MAX_EDITS, min_near_chars: int = MIN_NEAR_CHARS
+    docs: DataFrame, max_edits: int = MAX_EDITS, min_near_chars: int = MIN_NEAR_CHARS, edit_percent: int = EDIT_PERCENT
 ) -> DataFrame:
     """The documents, with all their columns, as `dedupe_lines` leaves them. One that loses all its words goes."""
-    marked = _mark_lines(docs, Segmentation(max_edits, min_near_chars))
+    marked = _mark_lines(docs, Tolerance(max_edits, edit_percent), min_near_chars)
     has_lines_left = f"size(dropped) < size(filter(lines, line -> {has_word('line')}))"
     return unpacked(marked.where(f"dropped IS NULL OR {has_lines_left}"), "remaining")
 
 
-def _mark_lines(docs: DataFrame, segmentation: Segmentation) -> DataFrame:
+def _mark_lines(docs: DataFrame, tolerance: Tolerance, min_chars: int) -> DataFrame:
     """Each `doc` with its `lines` and, if it loses any, their numbers `dropped` and the `remaining` text."""
+    if not 0 <= tolerance.base < min_chars:
+        raise ValueError("a line must be long enough to be cut into one more segment than edits are allowed")
     numbered = docs.selectExpr("doc_id", f"{_IDENTITY} AS identity", f"{lines_of('text')} AS lines")
     numbered = numbered.selectExpr("doc_id", "identity", "posexplode_outer(lines) AS (number, line)")
     occurrences = derive(numbered.where(has_word("line")), place=_PLACE)
@@ -70,7 +85,7 @@ def _mark_lines(docs: DataFrame, segmentation: Segmentation) -> DataFrame:
         folded = summarise(occurrences, "line", place="min(place)", copies="count(*)")
         lines = scratch.store(derive(folded, owner="monotonically_increasing_id()"))
         repeated = choose(lines.where("copies > 1"), "copies", keeper="place", digest=digest("line"))
-        near = _near_an_earlier_line(lines, segmentation, scratch)
+        near = _near_an_earlier_line(lines, tolerance, min_chars, scratch)
         keeper = "if(bool_or(keeper IS NULL), NULL, min(keeper))"
         affected = scratch.store(summarise(stack([repeated, near]), "digest", copies="max(copies)", keeper=keeper))
 
@@ -83,7 +98,7 @@ def _mark_lines(docs: DataFrame, segmentation: Segmentation) -> DataFrame:
     return derive(marked, remaining=rf"array_join({staying}, '\n')")
 
 
-def _near_an_earlier_line(lines: DataFrame, segmentation: Segmentation, scratch: Scratch) -> DataFrame:
+def _near_an_earlier_line(lines: DataFrame, tolerance: Tolerance, min_chars: int, scratch: Scratch) -> DataFrame:
     """The `digest` and `copies` of each distinct line that has a near line before it, perhaps more than once.
 
     One partner settles a line. In a flood of variants nearly all find one within their own part of the group, so
@@ -91,9 +106,9 @@ def _near_an_earlier_line(lines: DataFrame, segmentation: Segmentation, scratch:
     """
 
     def verified(tiles: DataFrame) -> DataFrame:
-        return map_tiles(tiles, ["place", "line"], partial(_verify, segmentation), "digest binary, copies bigint")
+        return map_tiles(tiles, ["place", "line"], partial(_verify, tolerance), "digest binary, copies bigint")
 
-    members, crowded = LineGroups(segmentation, TILE_CAPACITY, scratch).members(lines)
+    members, crowded = LineGroups(tolerance, min_chars, TILE_CAPACITY, scratch).members(lines)
     members = lookup_counted(members, crowded, "group", "total")
     found = verified(cut_into_parts(derive(members, settled="bigint(NULL)"), "total", TILE_CAPACITY))
     if crowded.isEmpty():
@@ -104,24 +119,29 @@ def _near_an_earlier_line(lines: DataFrame, segmentation: Segmentation, scratch:
     return stack([found, verified(tiles)])
 
 
-def _verify(segmentation: Segmentation, block: pa.RecordBatch, bounds: np.ndarray) -> pa.RecordBatch:
-    """Let all unsettled lines look back through their tiles together, a line at a step, as far as a first partner.
+def _verify(tolerance: Tolerance, block: pa.RecordBatch, bounds: np.ndarray) -> pa.RecordBatch:
+    """Let all unsettled lines look back through their tiles together, each as far as a first partner.
 
-    Two lines are candidates if the key is a segment of one of them, and their sketches allow it. A line that was
-    cut in two ways may meet itself, which does not count.
+    Two lines are candidates if their sketches and counts allow it and, where they met by probes, the key is a segment
+    of one of them. A line that was cut in two ways may meet itself, which does not count.
     """
-    lines, max_edits = block["line"].to_pylist(), segmentation.max_edits
-    rests = [line if rest is None else rest for line, rest in zip(lines, block["rest"].to_pylist())]
-    segments = segmentation.index_keys(rests, block["template"].to_numpy())
-    indexed = (segments == block["group"].to_numpy()[:, None]).any(axis=1)
-    sketches, tile_start = parity_sketches(lines), np.repeat(bounds[:-1], np.diff(bounds))
+    lines = block["line"].to_pylist()
+    indexed = np.ones(len(lines), bool)
+    for segmentation, rows, some in by_edits(block):
+        rests = [lines[row] if rest is None else rest for row, rest in zip(rows, some["rest"].to_pylist())]
+        segments = segmentation.index_keys(rests, some["template"].to_numpy())
+        indexed[rows] = (segments == some["group"].to_numpy()[:, None]).any(axis=1)
+    lengths, which = np.array([len(line) for line in lines]), block["digest"].dictionary_encode().indices.to_numpy()
+    edits, sketches, counts = tolerance.edits(lengths), parity_sketches(lines), character_counts(lines)
     has_partner = np.zeros(len(lines), bool)
-    looking, back = np.flatnonzero(block["settled"].is_null().to_numpy(zero_copy_only=False)), 1
-    while len(looking := looking[(looking - back >= tile_start[looking]) & ~has_partner[looking]]):
-        differing_bits = np.bitwise_count(sketches[looking] ^ sketches[looking - back])
-        alike = looking[differing_bits <= SKETCH_BITS_PER_EDIT * max_edits]
-        for row in alike[indexed[alike] | indexed[alike - back]]:
-            line, earlier = lines[row], lines[row - back]
-            has_partner[row] = line != earlier and within_edits(line, earlier, max_edits)
-        back += 1
+    looking = np.flatnonzero(block["settled"].is_null().to_numpy(zero_copy_only=False))
+    before = np.arange(len(lines)) - np.repeat(bounds[:-1], np.diff(bounds))
+    for rows, back in search_steps(looking, before, has_partner):
+        earlier = rows - back
+        limits = np.minimum(edits[rows], edits[earlier])
+        alike = np.bitwise_count(sketches[rows] ^ sketches[earlier]) <= SKETCH_BITS_PER_EDIT * limits
+        alike &= (indexed[rows] | indexed[earlier]) & (which[rows] != which[earlier])
+        alike[np.flatnonzero(alike)] = least_edits(counts, lengths, rows[alike], earlier[alike]) <= limits[alike]
+        near = pairs_within_edits(lines, rows[alike], earlier[alike], limits[alike])
+        has_partner[rows[alike][near]] = True
     return block.select(["digest", "copies"]).filter(has_partner)

@@ -3,27 +3,34 @@
 Lines filled into one template, such as log entries or bylines, all meet under the segments of its fixed text, however
 far apart they are. Cutting out what a whole group shares moves no near pair of it apart, so the rests can be
 segmented and joined in their turn. Rests only choose who meets; it is always the whole lines that are verified.
+Lines that are allowed many edits are grouped by `long_lines` instead, and their groups are not split.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from plumbline.functions import Sql
 from plumbline.llm.batches import Blocks, map_blocks
 from plumbline.llm.documents import digest
+from plumbline.llm.edit_distance import Tolerance
+from plumbline.llm.long_lines import LongLineGroups
 from plumbline.llm.postings import shared_keys
-from plumbline.llm.segments import Segmentation
+from plumbline.llm.segments import Segmentation, by_edits
 from plumbline.operators.frames import choose, derive, stack, summarise
 from plumbline.operators.joins import lookup_counted
 from plumbline.sources.scratch import Scratch
 
 LINE_WEIGHT = "octet_length(line) + 2048L"
+# Beyond so many edits, anchors give a line far fewer keys than a probe for each length and shift.
+MOST_PROBED_EDITS = 4
 
-_LINE = ("line", "place", "copies")
+_LINE = ("line", "place", "copies", "edits")
 # A line from which nothing has been cut has a null rest, so that it does not travel twice.
 _REST = "coalesce(rest, line)"
 
@@ -32,7 +39,8 @@ _REST = "coalesce(rest, line)"
 class LineGroups:
     """Groups distinct lines so that any two near ones meet. A group whose weights exceed `capacity` is crowded."""
 
-    segmentation: Segmentation
+    tolerance: Tolerance
+    min_chars: int
     capacity: int
     scratch: Scratch
 
@@ -40,9 +48,28 @@ class LineGroups:
         """A row per line and `group`, and the `total` weight of each group that is still crowded.
 
         `lines` is stored, with `line`, `place`, `copies` and a unique `owner`. A member also has the line's `digest`,
-        and the `rest` and `template` from which the group's key was made.
+        and the `edits`, `rest` and `template` from which the group's key was made. A long line's `edits` are null.
         """
-        members, levels, crowds = self._meet(derive(lines, template="0L", rest="string(NULL)")), [], []
+        allowed = range(self.tolerance.base, max(self.tolerance.base, MOST_PROBED_EDITS) + 1)
+        bounds = [max(self.min_chars, self.tolerance.shortest(edits)) for edits in [*allowed, allowed.stop]]
+        # The shorter line of a pair sets its edits, so a line just above a bound also joins those below it.
+        joined = ", ".join(
+            f"if(length(line) BETWEEN {least} AND {beyond - 1 + edits}, {edits}, NULL)"
+            for edits, least, beyond in zip(allowed, bounds, bounds[1:])
+        )
+        short = lines.where(f"length(line) < {bounds[-1] + allowed[-1]}")
+        short = derive(short, edits=f"explode(array_compact(array({joined})))")
+        members, crowded = self._probed(self.scratch.store(derive(short, owner="monotonically_increasing_id()")))
+
+        long = LongLineGroups(self.tolerance, bounds[-1], self.scratch).members(lines)
+        long = self.scratch.store(derive(long, digest=digest("line")))
+        long = derive(long, edits="int(NULL)", template="0L", rest="string(NULL)", group="explode(groups)")
+        crowded = self.scratch.store(stack([crowded, _totals(long).where(f"total > {self.capacity}")]))
+        return stack([members, long.select(members.columns)]), crowded
+
+    def _probed(self, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """`members` for short lines, each of which meets those with the same `edits`."""
+        members, levels, crowds = self._meet(derive(lines, template="xxhash64(edits)", rest="string(NULL)")), [], []
         while not (crowded := self.scratch.store(_totals(members).where(f"total > {self.capacity}"))).isEmpty():
             split, finer = self._split(_in_any(members, crowded, "group"), crowded)
             levels.append(lookup_counted(members, split, "group", "total").where("total IS NULL").drop("total"))
@@ -53,13 +80,16 @@ class LineGroups:
         return stack([*levels, members]), self.scratch.store(stack(crowds)) if crowds else crowded
 
     def _meet(self, lines: DataFrame) -> DataFrame:
-        segmentation = self.segmentation
-
         def keys_of(block: pa.RecordBatch) -> pa.ListArray:
-            return segmentation.probe_keys(block["rest"].to_pylist(), block["template"].to_numpy())
-
-        rests = choose(lines.where(f"length(line) >= {segmentation.min_chars}"), "owner", "template", rest=_REST)
-        meeting = shared_keys(rests, keys_of, lines.count() * len(segmentation.probes))
+            numbers, keys = [], []
+            for segmentation, rows, some in by_edits(block):
+                numbers.append(rows)
+                keys.append(segmentation.probe_keys(some["rest"].to_pylist(), some["template"].to_numpy()))
+            return pa.concat_arrays(keys).take(np.argsort(np.concatenate(numbers)))
+
+        sizes = lines.groupBy("edits").count().collect()
+        expected = sum(size * len(Segmentation(edits, edits + 1).probes) for edits, size in sizes)
+        meeting = shared_keys(choose(lines, "owner", "edits", "template", rest=_REST), keys_of, expected)
         suspects = self.scratch.store(derive(lines.join(meeting, "owner"), digest=digest("line")))
         return derive(suspects, group="explode(keys)").drop("keys")
 
@@ -84,10 +114,9 @@ class LineGroups:
 
     def _around_segment(self, crowd: DataFrame) -> DataFrame:
         """Each member's rest as `before`, `segment` and `after`, for each place at which it has its group's key."""
-        segmentation = self.segmentation
 
         def locate(blocks: Blocks) -> Blocks:
-            for block in blocks:
+            for segmentation, _, block in chain.from_iterable(map(by_edits, blocks)):
                 keys, templates = block["group"].to_numpy(), block["template"].to_numpy()
                 rows, starts, ends = segmentation.places_of(keys, block["rest"].to_pylist(), templates)
                 yield block.take(rows).append_column("start", pa.array(starts)).append_column("stop", pa.array(ends))

@@ -7,6 +7,8 @@ shorter one in reach, with the few substrings that could be such a segment.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from numpy.typing import ArrayLike
@@ -75,3 +77,11 @@ class Segmentation:
         content = characters.take(start, mode="clip") + sums.take(end - 1, mode="clip") - sums.take(start, mode="clip")
         index = ((lengths[:, None] - shorter_by) << 16 | number) + np.reshape(salts, (-1, 1))
         return scrambled(scrambled(content * (start < end)) + index.view(np.uint64)).view(np.int64)
+
+
+def by_edits(block: pa.RecordBatch) -> Iterator[tuple[Segmentation, np.ndarray, pa.RecordBatch]]:
+    """For each value of the column `edits` but null: its segmentation, the numbers of its rows, and those rows."""
+    edits = block["edits"].fill_null(-1).to_numpy()
+    for allowed in np.unique(edits[edits >= 0]).tolist():
+        rows = np.flatnonzero(edits == allowed)
+        yield Segmentation(allowed, allowed + 1), rows, block.take(rows)

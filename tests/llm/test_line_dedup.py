@@ -10,12 +10,29 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from plumbline.llm import line_dedup
-from plumbline.llm.edit_distance import SKETCH_BITS_PER_EDIT, parity_sketches, within_edits
+from plumbline.llm import line_dedup, long_lines
+from plumbline.llm.edit_distance import (
+    SKETCH_BITS_PER_EDIT,
+    Tolerance,
+    character_counts,
+    least_edits,
+    pairs_within_edits,
+    parity_sketches,
+    within_edits,
+)
 from plumbline.llm.line_dedup import dedupe_lines, drop_duplicate_lines
 from plumbline.llm.segments import Segmentation
 from plumbline.operators import joins
-from tests.llm.corpus import ODD_TEXTS, assert_columns_untouched, documents, edit_distance, prose, tally, words
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    assert_columns_untouched,
+    documents,
+    edit_distance,
+    prose,
+    reworded,
+    tally,
+    words,
+)
 from tests.support.compare import keyed
 from tests.support.settings import LIKE_A_CLUSTER, configured
 
@@ -127,6 +144,64 @@ def test_a_crowded_segment_does_not_pair_all_its_lines(spark, monkeypatch, are_n
     assert sum(sent) < 25 * len(lines)
 
 
+def test_paragraphs_with_a_word_or_two_replaced_go(spark):
+    dice = random.Random(8)
+    originals = [prose(dice, count, (5, 5)) for count in (20, 40, 150, 600)]
+    one_word = [f"{line[:54]}OTHER{line[59:]}" for line in originals]
+    two_words = [f"FIRST{line[5:-5]}FINAL" for line in originals]
+    docs = documents(spark, enumerate(map("\n".join, [originals, one_word, two_words])))
+    assert tally(dedupe_lines(docs), "doc_id", "dropped_lines") == Counter([(0, ()), (1, (0, 1, 2, 3)), (2, (1, 2, 3))])
+
+
+def test_many_bands_at_once_decide_like_the_full_table():
+    dice = random.Random(9)
+    ones = ["".join(dice.choices("ab😀 ", k=dice.randint(0, 130))) for _ in range(300)]
+    others = [mistyped(dice, one, len(one) // 3) if dice.random() < 0.5 else dice.choice(ones) for one in ones]
+    lines, rows = ones + others, np.arange(len(ones))
+    distances = np.array(list(map(edit_distance, ones, others)))
+    for limits in (distances, np.maximum(distances - 1, 0), np.full(len(rows), 62), rows % 70):
+        assert (pairs_within_edits(lines, rows, rows + len(ones), limits) == (distances <= limits)).all()
+    lengths = np.array([len(line) for line in lines])
+    assert (least_edits(character_counts(lines), lengths, rows, rows + len(ones)) <= distances).all()
+
+
+@pytest.mark.parametrize("percent", [1, 5, 12, 50])
+def test_long_lines_share_an_anchor_however_their_edits_fall(percent):
+    dice, tolerance = random.Random(percent), Tolerance(2, percent)
+    anchors, pairs = long_lines.Anchors(tolerance, tolerance.shortest(5)), []
+    for length in range(anchors.bounds[0], anchors.bounds[0] + 1500):
+        line, edits = prose(dice, length // 3)[:length], length * percent // 100
+        # Made-up damage: an edit in all segments but one, or all edits in a row.
+        gap, changed = dice.choice([1, length // (edits + 1), length // (edits + 1)]), list(line)
+        kinds = dice.choice([[""], ["é"], ["é{}"], ["", "é", "é{}"]])
+        for number in dice.sample(range(edits + 1), edits):
+            changed[number * gap + gap // 2] = dice.choice(kinds).format(line[number * gap + gap // 2])
+        if tolerance.edits(len("".join(changed))) >= edits:
+            pairs.append((line, "".join(changed)))
+    ones, others = (anchors.keys(list(side), range(30)).to_pylist() for side in zip(*pairs))
+    assert not any(set(one).isdisjoint(other) for one, other in zip(ones, others))
+
+
+@pytest.mark.parametrize("crowded", [False, True])
+def test_lines_of_all_lengths_go_as_comparing_all_pairs_says(spark, monkeypatch, crowded):
+    if crowded:
+        monkeypatch.setattr(line_dedup, "TILE_CAPACITY", 40_000)
+        for name, value in {"POSTINGS_PER_TURN": 10_000, "KEY_CAPACITY": 12, "COUNT_EVERY": 2}.items():
+            monkeypatch.setattr(long_lines, name, value)
+    dice = random.Random(10)
+    stems = [prose(dice, 400)[:length] for length in (40, 59, 61, 79, 81, 98, 100, 102, 125, 158, 250, 620, 1400)]
+    # Made-up copies with typos and changed words, on either side of what is allowed.
+    lines = [mistyped(dice, stem, dice.randint(0, len(stem) // 11)) for stem in stems * 15]
+    lines += [reworded(dice, stem, dice.randint(1, 2 + len(stem) // 80)) for stem in stems * 10]
+    dice.shuffle(lines)
+    staying = [
+        (place,)
+        for place, line in enumerate(lines)
+        if not any(within_edits(line, other, max(2, min(len(line), len(other)) // 20)) for other in lines[:place])
+    ]
+    assert tally(drop_duplicate_lines(documents(spark, enumerate(lines))), "doc_id") == Counter(staying)
+
+
 def test_documents_are_rewritten_and_emptied_ones_go(spark):
     dice = random.Random(7)
     long, many = prose(dice, 20_000), "\n".join(map(str, range(20_000)))
@@ -135,8 +210,9 @@ def test_documents_are_rewritten_and_emptied_ones_go(spark):
         (7, f"{many}\n{many}"),
     ]
     docs = documents(spark, rows)
-    cleaned = drop_duplicate_lines(docs)
-    assert keyed(cleaned, "doc_id", "text") == {1: rows[0][1], 2: "No.", 3: rows[2][1], 5: None, 6: "", 7: many}
+    strict, cleaned = drop_duplicate_lines(docs, edit_percent=0), drop_duplicate_lines(docs)
+    assert keyed(strict, "doc_id", "text") == {1: rows[0][1], 2: "No.", 3: rows[2][1], 5: None, 6: "", 7: many}
+    assert keyed(cleaned, "doc_id", "text") == {1: rows[0][1], 2: "No.", 5: None, 6: "", 7: many}
     assert_columns_untouched(cleaned, docs)
 
 
