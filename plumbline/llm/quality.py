@@ -1,6 +1,6 @@
 """Quality rules whose thresholds adapt to each language and source.
 
-One pass measures every text. Each signal is summed up in a quantile sketch per language and source, the quartiles
+One pass measures every text. Each signal is summed up in a quantile sketch per language and source, the quantiles
 of a sketch set that group's fences, and the fences are joined back to judge each document. Long words are thus
 normal where the language has long words, and symbols where the source is code. Only built-in functions are used.
 """
@@ -29,7 +29,8 @@ class Signal:
     """A ratio of two counts that is suspect when it is high or, if `two_sided`, also when it is low.
 
     `least_spread` stands in for the distance between the quartiles where nearly all documents have one value,
-    which would otherwise make an outlier of the slightest difference.
+    which would otherwise make an outlier of the slightest difference. A signal that is zero in most texts has a
+    `least_tail`: its quartiles say little, so its fence is drawn in to suit the group's tail, taken as at least that.
     """
 
     name: str
@@ -37,15 +38,16 @@ class Signal:
     per: str
     least_spread: float
     two_sided: bool = False
+    least_tail: float | None = None
 
 
 SIGNALS = (
     Signal("word_length", "word_chars", "n_words", 0.25, two_sided=True),
-    Signal("symbols", "n_symbols", "word_chars", 0.01),
+    Signal("symbols", "n_symbols", "word_chars", 0.01, least_tail=0.003),
     Signal("non_letters", "n_non_letters", "word_chars", 0.04),
     Signal("capitals", "n_capitals", "word_chars", 0.03),
-    Signal("duplicate_lines", "n_dup_lines", "n_lines", 0.1),
-    Signal("repeated_words", "n_repeat_words", "n_words", 0.08),
+    Signal("duplicate_lines", "n_dup_lines", "n_lines", 0.1, least_tail=0.03),
+    Signal("repeated_words", "n_repeat_words", "n_words", 0.08, least_tail=0.024),
 )
 
 
@@ -56,6 +58,9 @@ class QualityRules:
     A fence lies `reach` interquartile distances outside the quartile. Unlike a cut at a percentile, it rejects
     nothing from a group that is clean throughout. A group with fewer than `min_documents` distinct texts takes
     the fences of its language, and a language with fewer those of the whole corpus.
+
+    The fence of a mostly-zero signal is drawn in to `tail_reach` times the quantile `tail_share`, but not within
+    `reach` of the measured quartiles. Only texts inside the first fence count for that, so junk cannot widen it.
     """
 
     min_words: int = 50
@@ -63,6 +68,8 @@ class QualityRules:
     reach: float = 6.0
     min_documents: int = 50
     signals: tuple[Signal, ...] = SIGNALS
+    tail_share: float = 0.98
+    tail_reach: float = 4.0
 
 
 def judge_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -143,15 +150,26 @@ def set_fences(measured: DataFrame, rules: QualityRules) -> DataFrame:
 
 def _fences(sketches: DataFrame, keys: Sequence[str], rules: QualityRules) -> DataFrame:
     by_signal = [*keys, "signal"]
-    quartiles = quantiles.quantiles(quantiles.merge(sketches, by_signal), by_signal, lower=0.25, upper=0.75)
+    buckets = quantiles.with_quantiles(quantiles.merge(sketches, by_signal), by_signal, lower=0.25, upper=0.75)
+
+    def margin(least_spread: float) -> Sql:
+        return f"{rules.reach}D * greatest(upper - lower, {least_spread}D)"
+
+    margins = " ".join(f"WHEN '{signal.name}' THEN {margin(signal.least_spread)}" for signal in rules.signals)
+    inside = buckets.where(f"value <= upper + CASE signal {margins} END")
+    inside = choose(inside, *by_signal, "bucket", "weight", "lower", "upper", texts="total")
+    figures = quantiles.with_quantiles(inside, by_signal, tail=rules.tail_share)
 
     def fence(signal: Signal) -> Sql:
-        margin = f"{rules.reach}D * greatest(upper - lower, {signal.least_spread}D)"
-        low, high = f"lower - {margin}" if signal.two_sided else "0D", f"upper + {margin}"
+        low = f"lower - {margin(signal.least_spread)}" if signal.two_sided else "0D"
+        high = f"upper + {margin(signal.least_spread)}"
+        if signal.least_tail is not None:
+            by_tail = f"{rules.tail_reach}D * greatest(tail, {signal.least_tail}D)"
+            high = f"least({high}, greatest(upper + {margin(0)}, {by_tail}))"
         own = f"FILTER (WHERE signal = '{signal.name}')"
         return f"struct(max({low}) {own} AS low, max({high}) {own} AS high) AS {signal.name}"
 
-    return summarise(quartiles, keys, weight="max(weight)", fences=f"struct({', '.join(map(fence, rules.signals))})")
+    return summarise(figures, keys, weight="max(texts)", fences=f"struct({', '.join(map(fence, rules.signals))})")
 
 
 def _value(signal: Signal) -> Sql:

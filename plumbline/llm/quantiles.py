@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from plumbline.functions import Sql
 from plumbline.operators.frames import choose, derive, summarise
 
 RELATIVE_ERROR = 0.005
@@ -33,11 +34,26 @@ def merge(sketches: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def quantiles(sketches: DataFrame, keys: Sequence[str], **shares: float) -> DataFrame:
     """One row per key with `weight`, its number of values, and each named quantile."""
+    estimates = {name: _value_of(_bucket_at(share)) for name, share in shares.items()}
+    return summarise(_ranked(sketches, keys), keys, weight="sum(weight)", **estimates)
+
+
+def with_quantiles(sketches: DataFrame, keys: Sequence[str], **shares: float) -> DataFrame:
+    """Every bucket with its `value`, and with the `total` weight and each named quantile of its sketch."""
+    group = f"PARTITION BY {', '.join(keys)}"
+    estimates = {name: _value_of(f"{_bucket_at(share)} OVER ({group})") for name, share in shares.items()}
+    return choose(_ranked(sketches, keys), *sketches.columns, value=_value_of("bucket"), total="whole", **estimates)
+
+
+def _ranked(sketches: DataFrame, keys: Sequence[str]) -> DataFrame:
     group = f"PARTITION BY {', '.join(keys)}"
     reached = f"sum(weight) OVER ({group} ORDER BY bucket)"
-    ranked = derive(sketches, reached=reached, whole=f"sum(weight) OVER ({group})")
-    estimates = {
-        name: f"2 * pow({_GROWTH}D, min(if(reached >= {share}D * whole, bucket, NULL))) / {_GROWTH + 1}D"
-        for name, share in shares.items()
-    }
-    return summarise(ranked, keys, weight="sum(weight)", **estimates)
+    return derive(sketches, reached=reached, whole=f"sum(weight) OVER ({group})")
+
+
+def _bucket_at(share: float) -> Sql:
+    return f"min(if(reached >= {share}D * whole, bucket, NULL))"
+
+
+def _value_of(bucket: Sql) -> Sql:
+    return f"2 * pow({_GROWTH}D, {bucket}) / {_GROWTH + 1}D"

@@ -78,6 +78,29 @@ def test_one_text_is_normal_in_one_group_and_junk_in_another(spark, monkeypatch,
     assert_columns_untouched(kept, docs)
 
 
+def test_fences_of_mostly_zero_signals_follow_the_tail_of_each_source(spark):
+    dice = random.Random(4)
+
+    def marked(percent):
+        phrase = prose(dice, percent // 2)
+        return {
+            "duplicate_lines": "\n".join("yes" if 5 * number <= percent else prose(dice, 30) for number in range(20)),
+            "repeated_words": f"{phrase} {prose(dice, 110 - percent)} {phrase}",
+            "symbols": prose(dice, 100).replace(" ", "% ", percent // 2),
+        }
+
+    # Made-up sources: one spotless, one with a few marked texts, and one with as many that are plain junk.
+    tails = {"plain": [], "forum": [text for _ in range(4) for text in marked(30).values()]}
+    tails["spammed"] = [prose(dice, 80).replace(" ", "### ") for _ in range(12)]
+    cases = [(text, source, signal) for source in tails for signal, text in marked(50).items()]
+    usual = [(text, source) for source in tails for text in tails[source] + [prose(dice, 80) for _ in range(60)]]
+    rows = [(number, text, "en", source) for number, (text, source, *_) in enumerate(cases + usual)]
+    found = keyed(judge_documents(documents(spark, rows)), "doc_id", "outliers")
+    for number, (_, source, signal) in enumerate(cases):
+        assert found[number] == ([] if source == "forum" else [signal])
+    assert not any(found[number] for number, text, *_ in rows[len(cases) :] if "###" not in text)
+
+
 def test_merged_sketches_equal_direct_ones_and_keep_their_error(spark):
     values = np.random.default_rng(3).lognormal(size=5000)
     rows = literal_rows(spark, [(0, index % 7, value) for index, value in enumerate(values)], "a int, b int, v double")
