@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 from os.path import commonprefix
 
 import numpy as np
@@ -20,6 +21,9 @@ _WORD_BITS = 64
 _COLUMNS_PER_STEP = 16
 # Fewer pairs than this are decided faster one by one.
 _FEW_PAIRS = 24
+# After a difference, two lines are taken to be in step again where so many characters agree.
+_IN_STEP = 6
+_TRIPLE_BITS = 12
 
 
 @dataclass(frozen=True)
@@ -81,15 +85,42 @@ def pairs_within_edits(lines: Sequence[str], ones: np.ndarray, others: np.ndarra
     """`within_edits` for many pairs of rows. Those whose bands fit a machine word are decided side by side."""
     together = limits < _WORD_BITS - 1
     together &= together.sum() >= _FEW_PAIRS
-    near = np.zeros(len(limits), bool)
+    near, triples = np.zeros(len(limits), bool), lru_cache(2**8)(lambda row: _triple_counts(lines[row]))
     for pair in np.flatnonzero(~together):
-        near[pair] = within_edits(lines[ones[pair]], lines[others[pair]], int(limits[pair]))
+        one, other, limit = lines[ones[pair]], lines[others[pair]], int(limits[pair])
+        # An edit takes away at most three triples of adjacent characters and adds at most three.
+        if np.abs(triples(ones[pair]) - triples(others[pair])).sum() <= 6 * limit:
+            near[pair] = _plainly_within(one, other, limit) or within_edits(one, other, limit)
     if together.any():
         rows, pairs = np.unique(np.concatenate([ones[together], others[together]]), return_inverse=True)
         near[together] = _side_by_side([lines[row] for row in rows], pairs.reshape(2, -1), limits[together])
     return near
 
 
+def _triple_counts(line: str) -> np.ndarray:
+    characters = code_points(line).astype(np.uint64)
+    hashes = scrambled(characters[:-2] << 42 | characters[1:-1] << 21 | characters[2:])
+    return np.bincount((scrambled(hashes) >> 64 - _TRIPLE_BITS).view(np.int64), minlength=2**_TRIPLE_BITS)
+
+
+def _plainly_within(one: str, other: str, limit: int) -> bool:
+    """Whether rewriting each stretch in which the strings differ takes `limit` edits at most."""
+    one, other, here, there = one + "\n" * _IN_STEP, other + "\n" * _IN_STEP, 0, 0
+    while limit >= 0:
+        for step in (64, 16, 4, 1):
+            while here + step <= len(one) and other.startswith(one[here : here + step], there):
+                here, there = here + step, there + step
+        if max(len(one) - here, len(other) - there) <= limit:
+            return True
+        for start in range(here, min(here + limit, len(one) - _IN_STEP) + 1):
+            if (found := other.find(one[start : start + _IN_STEP], there, there + limit + _IN_STEP)) >= 0:
+                break
+        else:
+            return False
+        limit, here, there = limit - max(start - here, found - there), start, found
+    return False
+
+
 def _side_by_side(lines: list[str], pairs: np.ndarray, limits: np.ndarray) -> np.ndarray:
     """The recurrence of `within_edits` with a word per pair.
 

@@ -12,6 +12,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from plumbline.llm.documents import digest, has_word, lines_of, packed, unpacked
 from plumbline.llm.edit_distance import (
@@ -38,6 +39,7 @@ MIN_NEAR_CHARS = 20
 
 # A part of a tile holds about 4 MB of lines, and at most about 2,000 lines.
 TILE_CAPACITY = 2**22
+LINES_PER_PAGE = 2**9
 
 _IDENTITY = "struct(doc_id, xxhash64(text) AS text_hash)"
 # The document, a null id last, and the line's number in it as one number.
@@ -81,9 +83,11 @@ def _mark_lines(docs: DataFrame, tolerance: Tolerance, min_chars: int) -> DataFr
     numbered = docs.selectExpr("doc_id", f"{_IDENTITY} AS identity", f"{lines_of('text')} AS lines")
     numbered = numbered.selectExpr("doc_id", "identity", "posexplode_outer(lines) AS (number, line)")
     occurrences = derive(numbered.where(has_word("line")), place=_PLACE)
-    with Scratch(docs.sparkSession) as scratch:
+    with Scratch(docs.sparkSession) as scratch, Scratch(docs.sparkSession, LINES_PER_PAGE) as paged:
         folded = summarise(occurrences, "line", place="min(place)", copies="count(*)")
-        lines = scratch.store(derive(folded, owner="monotonically_increasing_id()"))
+        # Each later step wants the repeated lines or those of some lengths, and skips the pages of all others.
+        in_order = derive(folded, length="length(line)").sortWithinPartitions(F.expr("copies > 1"), "length")
+        lines = paged.store(derive(in_order, owner="monotonically_increasing_id()"))
         repeated = choose(lines.where("copies > 1"), "copies", keeper="place", digest=digest("line"))
         near = _near_an_earlier_line(lines, tolerance, min_chars, scratch)
         keeper = "if(bool_or(keeper IS NULL), NULL, min(keeper))"

@@ -47,18 +47,18 @@ class LineGroups:
     def members(self, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         """A row per line and `group`, and the `total` weight of each group that is still crowded.
 
-        `lines` is stored, with `line`, `place`, `copies` and a unique `owner`. A member also has the line's `digest`,
-        and the `edits`, `rest` and `template` from which the group's key was made. A long line's `edits` are null.
+        `lines` is stored, with `line`, `length`, `place`, `copies` and a unique `owner`. A member also has the line's
+        `digest`, and the `edits`, `rest` and `template` that made the group's key. A long line's `edits` are null.
         """
         allowed = range(self.tolerance.base, max(self.tolerance.base, MOST_PROBED_EDITS) + 1)
         bounds = [max(self.min_chars, self.tolerance.shortest(edits)) for edits in [*allowed, allowed.stop]]
         # The shorter line of a pair sets its edits, so a line just above a bound also joins those below it.
         joined = ", ".join(
-            f"if(length(line) BETWEEN {least} AND {beyond - 1 + edits}, {edits}, NULL)"
+            f"if(length BETWEEN {least} AND {beyond - 1 + edits}, {edits}, NULL)"
             for edits, least, beyond in zip(allowed, bounds, bounds[1:])
         )
-        short = lines.where(f"length(line) < {bounds[-1] + allowed[-1]}")
-        short = derive(short, edits=f"explode(array_compact(array({joined})))")
+        short = lines.where(f"length < {bounds[-1] + allowed[-1]}")
+        short = derive(short, edits=f"explode(array_compact(array({joined})))").drop("length")
         members, crowded = self._probed(self.scratch.store(derive(short, owner="monotonically_increasing_id()")))
 
         long = LongLineGroups(self.tolerance, bounds[-1], self.scratch).members(lines)

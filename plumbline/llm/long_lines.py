@@ -1,10 +1,4 @@
-"""The groups in which long near lines meet.
-
-Probing every length and shift in reach takes keys in proportion to the cube of the edits allowed. Long lines are
-therefore keyed by a class of lengths and a zone of segments, and a segment by an anchor: a part of it that is chosen
-by its content alone, so that neighbouring shifts mostly choose the same (Groot Koerkamp and Pibiri, "The
-mod-minimizer", WABI 2024). An intact segment has the same anchor in both lines, so no near pair is lost.
-"""
+"""The groups in which long near lines meet: by their `anchors` first, and then by their character counts."""
 
 from __future__ import annotations
 
@@ -16,89 +10,22 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from plumbline.llm.batches import Blocks, code_points, map_blocks, scrambled, spans, starts_of
+from plumbline.llm.anchors import Anchors, sharing_a_segment, without_hot_anchors
+from plumbline.llm.batches import Blocks, map_blocks, spans
 from plumbline.llm.edit_distance import COUNT_BINS, Tolerance, character_counts, least_edits
-from plumbline.llm.postings import shared_keys
+from plumbline.llm.postings import matching_keys
 from plumbline.llm.tiles import map_tiles
 from plumbline.operators.frames import choose, derive, stack, summarise
 from plumbline.operators.joins import lookup_counted
 from plumbline.sources.scratch import Scratch
 
-# The places in a segment at which its anchor can start. More give fewer keys, but ones that more lines have by chance.
-ANCHOR_PLACES = 5
 # The keys outweigh the text, so the classes of a large corpus are joined in turns, each of which frees its shuffles.
 TURNS, POSTINGS_PER_TURN = 4, 2**24
 # A key with more lines than this is not left to one task. One line in so many is counted to find such keys.
 KEY_CAPACITY, COUNT_EVERY = 2**13, 64
 PAIRS_AT_ONCE = 2**14
 
-
-class Anchors:
-    """Keys for the join of lines of at least `min_chars` characters, whose edits are limited by their length."""
-
-    def __init__(self, tolerance: Tolerance, min_chars: int):
-        self.tolerance, self.bounds = tolerance, [min_chars]
-        # A class is wider than its edits, so near lines are in one class or in neighbouring ones.
-        while (last := self.bounds[-1]) < 2**31:
-            self.bounds.append(last + max(last // 4, int(tolerance.edits(last))) + 1)
-
-    def lengths(self, number: int) -> tuple[int, int]:
-        """The least and the greatest length of a line that can be near a line of this class and is no shorter."""
-        longest = self.bounds[number + 1] - 1
-        return self.bounds[number], longest + int(self.tolerance.edits(longest))
-
-    def keys(self, lines: list[str], classes: range) -> pa.ListArray:
-        """Each line's distinct keys in these classes."""
-        lengths = np.array([len(line) for line in lines])
-        found = [(np.empty(0, np.int64), np.empty(0, np.int64))]
-        for number in classes:
-            least, most = self.lengths(number)
-            if len(chosen := np.flatnonzero((least <= lengths) & (lengths <= most))):
-                rows, keys = self._class_keys([lines[row] for row in chosen], lengths[chosen], least)
-                found.append((chosen[rows], keys))
-        rows, keys = map(np.concatenate, zip(*found))
-        # Sorting with the row in the high bits brings each line's equal keys together.
-        order = np.argsort(rows << 40 | keys & 2**40 - 1)
-        rows, keys = rows[order], keys[order]
-        wanted = (np.diff(rows, prepend=-1) != 0) | (np.diff(keys, prepend=0) != 0)
-        return pa.ListArray.from_arrays(starts_of(np.bincount(rows[wanted], minlength=len(lines))), keys[wanted])
-
-    def _class_keys(self, lines: list[str], lengths: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
-        """The line's number and the key for the anchor of every substring that could be a segment of a near line."""
-        width = 100 * least // (self.tolerance.percent * least + 100)
-        places = min(ANCHOR_PLACES, width // 3 + 1)
-        per_zone = max(int(self.tolerance.edits(least)) // 6, 1)
-        edits = self.tolerance.edits(lengths)
-        zones = edits // per_zone + 1
-        row, zone = np.repeat(np.arange(len(lines)), zones), spans(np.zeros_like(zones), zones)
-        # Some intact segment has no more edits before it than segments before it, and likewise after it.
-        first, last = zone * per_zone, np.minimum((zone + 1) * per_zone - 1, edits[row])
-        low = first * width - np.minimum(first, edits[row] - first)
-        high = np.minimum(last * width + last, lengths[row] - width)
-
-        characters = code_points("".join(lines)).astype(np.uint64)
-        sums = np.cumsum(scrambled(scrambled(np.roll(characters, 1)) + characters))
-        size = width - places + 1
-        starts = _anchor_starts(characters, sums, width, places)
-        changes = np.flatnonzero(np.diff(starts, prepend=-1))
-        starts, offset = starts[changes], starts_of(lengths)[row]
-        content = scrambled(characters[starts] + sums[starts + size - 1] - sums[starts])
-        begin, end = (np.searchsorted(changes, offset + bound, "right") for bound in (low, high))
-        counts = end - begin + 1
-        index = np.repeat((least << 16 | zone).view(np.uint64), counts)
-        return np.repeat(row, counts), scrambled(content[spans(begin - 1, counts)] + index).view(np.int64)
-
-
-def _anchor_starts(characters: np.ndarray, sums: np.ndarray, width: int, places: int) -> np.ndarray:
-    """Per substring of `width` characters, its anchor's start: the place of its least short piece, modulo `places`."""
-    piece = min((width - 2) % places + 3, width)
-    count = len(characters) - piece + 1
-    hashes = scrambled(characters[:count] + sums[piece - 1 :] - sums[:count])
-    least, covered = hashes << np.uint64(32) | np.arange(count, dtype=np.uint64), 1
-    while step := min(covered, width - piece + 1 - covered):
-        least, covered = np.minimum(least[:-step], least[step:]), covered + step
-    at = least.astype(np.int32)
-    return at - (at - np.arange(len(at), dtype=np.int32)) // places * places
+_OUTLINE = "owner bigint, keys array<bigint>, length int, counts binary"
 
 
 @dataclass(frozen=True)
@@ -110,42 +37,42 @@ class LongLineGroups:
     scratch: Scratch
 
     def members(self, lines: DataFrame) -> DataFrame:
-        """The rows of `lines`, which is stored and has `line` and a unique `owner`, that are in any `groups`.
+        """The rows of `lines`, which is stored with `line`, `length` and a unique `owner`, that are in any `groups`.
 
-        Near lines share most of their keys, and many others share one by chance. Only character counts travel to the
-        keys. The lines that these leave in doubt are grouped under the first of them, which most keys agree on.
+        Of the lines that share a segment, only the character counts travel to it. The lines that these leave in
+        doubt are grouped under the first of them, which most segments agree on.
         """
         anchors = Anchors(self.tolerance, self.min_chars)
-        long = lines.where(f"length(line) >= {self.min_chars}")
-        outlines = map_blocks(long.select("owner", "line"), _outline, "owner bigint, length int, counts binary")
-        outlines = self.scratch.store(outlines)
-        characters, longest = outlines.selectExpr("sum(length)", "max(length)").first()
+        long = lines.where(f"length >= {self.min_chars}")
+        characters, longest = long.selectExpr("sum(length)", "max(length)").first()
         if not characters:
             return derive(long, groups="array(owner)").limit(0)
         expected, in_use = characters // 3, sum(bound <= longest for bound in anchors.bounds)
-        turns, grouped = min(TURNS, in_use, expected // POSTINGS_PER_TURN + 1), []
+        turns, met = min(TURNS, in_use, expected // POSTINGS_PER_TURN + 1), []
         for turn in range(turns):
             classes = range(turn, in_use, turns)
             reach = " OR ".join("length BETWEEN {} AND {}".format(*anchors.lengths(number)) for number in classes)
-            # The lambda keeps Spark from counting a line's characters anew for each class.
-            chosen = lines.select("owner", "line").where(f"exists(array(length(line)), length -> {reach})")
-            with Scratch(lines.sparkSession) as scratch:
-                meeting = scratch.store(shared_keys(chosen, partial(_keys_of, anchors, classes), expected // turns))
-                grouped.append(self.scratch.store(self._regroup(outlines.where(reach), meeting, scratch)))
-        return long.join(summarise(stack(grouped), "owner", groups="collect_set(leader)"), "owner")
-
-    def _regroup(self, outlines: DataFrame, meeting: DataFrame, scratch: Scratch) -> DataFrame:
+            chosen, keys_of = lines.where(reach).select("owner", "line"), partial(_keys_of, anchors, classes)
+            matches = matching_keys(chosen, keys_of, expected // turns, without_hot_anchors, sharing_a_segment)
+            met.append(self.scratch.store(matches))
+        meeting = summarise(stack(met).distinct(), "owner", keys="collect_list(key)")
+        suspects = self.scratch.store(long.join(meeting, "owner"))
+        groups = summarise(self._regroup(suspects), "owner", groups="collect_list(leader)")
+        return suspects.drop("keys").join(groups, "owner")
+
+    def _regroup(self, suspects: DataFrame) -> DataFrame:
         """Each `owner` with the `leader` of every key under which it is in doubt, as all lines of a crowded key are."""
-        sample = choose(meeting.where(f"pmod(xxhash64(owner), {COUNT_EVERY}) = 0"), "owner", group="explode(keys)")
+        sample = choose(suspects.where(f"pmod(xxhash64(owner), {COUNT_EVERY}) = 0"), "owner", group="explode(keys)")
         sizes = summarise(sample, "group", total=f"{COUNT_EVERY} * count(*)", leader="min(owner)")
-        crowded = scratch.store(sizes.where(f"total > {KEY_CAPACITY}"))
-        members, crowds = choose(outlines.join(meeting, "owner"), *outlines.columns, group="explode(keys)"), []
+        crowded = self.scratch.store(sizes.where(f"total > {KEY_CAPACITY}"))
+        outlines = map_blocks(suspects.select("owner", "keys", "line"), _outline, _OUTLINE)
+        members, crowds = choose(outlines, "owner", "length", "counts", group="explode(keys)"), []
         if not crowded.isEmpty():
             members = lookup_counted(members, crowded, "group", "total")
             crowds.append(members.where("total IS NOT NULL").select("leader", "owner"))
             members = members.where("total IS NULL").drop("total", "leader")
         tiles = derive(members, low_part="0", high_part="0")
-        doubtful = map_tiles(tiles, [], partial(_in_doubt, self.tolerance), "leader bigint, owner bigint")
+        doubtful = map_tiles(tiles, ["length"], partial(_in_doubt, self.tolerance), "leader bigint, owner bigint")
         return stack([doubtful, *crowds]).distinct()
 
 
@@ -160,14 +87,14 @@ def search_steps(rows: np.ndarray, reach: np.ndarray, done: np.ndarray) -> Itera
 
 
 def _keys_of(anchors: Anchors, classes: range, block: pa.RecordBatch) -> pa.ListArray:
-    return anchors.keys(block["line"].to_pylist(), classes)
+    return anchors.keys(block["line"], classes, marked=True)
 
 
 def _outline(blocks: Blocks) -> Blocks:
     for block in blocks:
         lines = block["line"].to_pylist()
         lengths, counts = pa.array(map(len, lines), pa.int32()), [row.tobytes() for row in character_counts(lines)]
-        yield pa.record_batch({"owner": block["owner"], "length": lengths, "counts": counts})
+        yield pa.record_batch({"owner": block["owner"], "keys": block["keys"], "length": lengths, "counts": counts})
 
 
 def _in_doubt(tolerance: Tolerance, block: pa.RecordBatch, bounds: np.ndarray) -> pa.RecordBatch:
@@ -175,7 +102,10 @@ def _in_doubt(tolerance: Tolerance, block: pa.RecordBatch, bounds: np.ndarray) -
     owners, lengths, sizes = block["owner"].to_numpy(), block["length"].to_numpy(), np.diff(bounds)
     counts = np.frombuffer(b"".join(block["counts"].to_numpy(zero_copy_only=False)), np.int8).reshape(-1, COUNT_BINS)
     tile, edits = np.repeat(np.arange(len(sizes)), sizes), tolerance.edits(lengths)
-    start, size = bounds[tile], sizes[tile]
+    # A tile is sorted by length, so the lines that are long and short enough for a match lie side by side.
+    rank = tile << 33 | lengths
+    start = np.searchsorted(rank, rank - edits)
+    size = np.searchsorted(rank, rank + edits, "right") - start
     doubtful = np.zeros(len(block), bool)
     for rows, steps in search_steps(np.arange(len(block)), size - 1, doubtful):
         others = start[rows] + (rows - start[rows] + steps) % size[rows]

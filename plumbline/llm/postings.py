@@ -21,40 +21,73 @@ POSTINGS_PER_SORT = 2**20
 MAX_FAN_OUT = 2**14
 _PARCELS = "bucket int, proven boolean, postings binary"
 
+KeysOf = Callable[[pa.RecordBatch], pa.ListArray]
+# Splits postings into those that must gather, sorted by the high half of their keys, and those that need not.
+Thinning = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
 
-def shared_keys(rows: DataFrame, keys_of: Callable[[pa.RecordBatch], pa.ListArray], expected: int) -> DataFrame:
+
+def shared_keys(rows: DataFrame, keys_of: KeysOf, expected: int) -> DataFrame:
     """Each `owner` with those of its `keys` that another owner has too. Owners without any are left out.
 
     `rows` has a unique bigint `owner`, and `keys_of` gives the distinct 64-bit hashes of each row of a block, about
     `expected` in all. Postings travel by key until they are proven shared, and from then on by owner. Two postings
     of a run are proof enough for all its others with that key, so a hot key never gathers.
     """
-    buckets = max(-(-expected // POSTINGS_PER_SORT), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    strides = [1]
-    while strides[0] * MAX_FAN_OUT < buckets:
-        strides.insert(0, strides[0] * MAX_FAN_OUT)
-    first_hop, *further_hops = (partial(_send, buckets=buckets, stride=stride) for stride in strides)
-
-    def send_runs(blocks: Blocks) -> Blocks:
-        for postings in _runs(blocks, keys_of):
-            yield from first_hop(postings, np.zeros(postings.shape[1], bool)).to_batches()
+    route = _Route(rows, expected, _two_of_each_key)
 
     def send_shared(postings: np.ndarray, proven: np.ndarray) -> pa.Table:
         by_key = np.argsort(postings[0])
         repeats = np.flatnonzero(np.diff(postings[0, by_key]) == 0)
         proven[by_key[repeats]] = proven[by_key[repeats + 1]] = True
-        return first_hop(postings.compress(proven, axis=1), proven[proven])
+        return route.first_hop(postings.compress(proven, axis=1), proven[proven])
+
+    shared = route.on_arrival(route.parcels(rows, keys_of), send_shared, _PARCELS)
+    return route.on_arrival(shared, _keys_by_owner, "owner bigint, keys array<bigint>")
+
+
+def matching_keys(
+    rows: DataFrame, keys_of: KeysOf, expected: int, thin: Thinning, match: Callable[[np.ndarray], np.ndarray]
+) -> DataFrame:
+    """`shared_keys` by a rule of the caller's, as a row of `key` and `owner` per posting. Rows may repeat.
+
+    Keys with the same high half gather, and `match` returns the postings that count among them. So do all that
+    `thin` takes out on the way.
+    """
+
+    def listed(postings: np.ndarray, proven: np.ndarray) -> pa.Table:
+        gathered, settled = _apart(postings, proven)
+        keys, owners = np.hstack([match(gathered), settled]).view(np.int64)
+        return pa.table({"key": keys, "owner": owners})
+
+    route = _Route(rows, expected, thin)
+    return route.on_arrival(route.parcels(rows, keys_of), listed, "key bigint, owner bigint")
+
 
-    def on_arrival(parcels: DataFrame, work: Callable[..., pa.Table], schema: str) -> DataFrame:
-        for hop in further_hops:
-            parcels = _per_bucket(parcels, buckets, hop, _PARCELS)
-        return _per_bucket(parcels, buckets, work, schema)
+class _Route:
+    """The buckets for about `expected` postings of `rows`, and the hops by which they are reached."""
 
-    shared = on_arrival(map_blocks(rows, send_runs, _PARCELS), send_shared, _PARCELS)
-    return on_arrival(shared, _keys_by_owner, "owner bigint, keys array<bigint>")
+    def __init__(self, rows: DataFrame, expected: int, thin: Thinning):
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        self.buckets, strides = max(-(-expected // POSTINGS_PER_SORT), partitions), [1]
+        while strides[0] * MAX_FAN_OUT < self.buckets:
+            strides.insert(0, strides[0] * MAX_FAN_OUT)
+        hops = (partial(_send, buckets=self.buckets, stride=stride, thin=thin) for stride in strides)
+        self.first_hop, *self.further_hops = hops
 
+    def parcels(self, rows: DataFrame, keys_of: KeysOf) -> DataFrame:
+        def send_runs(blocks: Blocks) -> Blocks:
+            for postings in _runs(blocks, keys_of):
+                yield from self.first_hop(postings, np.zeros(postings.shape[1], bool)).to_batches()
 
-def _runs(blocks: Blocks, keys_of: Callable[[pa.RecordBatch], pa.ListArray]) -> Iterator[np.ndarray]:
+        return map_blocks(rows, send_runs, _PARCELS)
+
+    def on_arrival(self, parcels: DataFrame, work: Callable[..., pa.Table], schema: str) -> DataFrame:
+        for hop in self.further_hops:
+            parcels = _per_bucket(parcels, self.buckets, hop, _PARCELS)
+        return _per_bucket(parcels, self.buckets, work, schema)
+
+
+def _runs(blocks: Blocks, keys_of: KeysOf) -> Iterator[np.ndarray]:
     run = []
     for block in blocks:
         keys = keys_of(block)
@@ -67,16 +100,28 @@ def _runs(blocks: Blocks, keys_of: Callable[[pa.RecordBatch], pa.ListArray]) ->
         yield np.hstack(run)
 
 
-def _send(postings: np.ndarray, proven: np.ndarray, buckets: int, stride: int) -> pa.Table:
-    """Parcels that bring each posting into the stretch of `stride` buckets in which its own bucket lies."""
-    by_key = postings.compress(~proven, axis=1)
-    by_key = by_key.take(np.argsort(by_key[0]), axis=1)
+def _apart(postings: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The postings that are not chosen, and those that are."""
+    if not chosen.any():
+        return postings, postings[:, :0]
+    return postings.compress(~chosen, axis=1), postings.compress(chosen, axis=1)
+
+
+def _two_of_each_key(postings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    by_key = postings.take(np.argsort(postings[0]), axis=1)
     surplus = np.zeros(by_key.shape[1], bool)
     surplus[2:] = by_key[0, 2:] == by_key[0, :-2]
-    by_owner = np.hstack([postings.compress(proven, axis=1), by_key.compress(surplus, axis=1)])
-    by_key, by_owner = by_key.compress(~surplus, axis=1), by_owner.take(np.argsort(scrambled(by_owner[1])), axis=1)
+    return _apart(by_key, surplus)
+
+
+def _send(postings: np.ndarray, proven: np.ndarray, buckets: int, stride: int, thin: Thinning) -> pa.Table:
+    """Parcels that bring each posting into the stretch of `stride` buckets in which its own bucket lies."""
+    by_key, by_owner = _apart(postings, proven)
+    by_key, surplus = thin(by_key)
+    by_owner = np.hstack([by_owner, surplus])
+    by_owner = by_owner.take(np.argsort(scrambled(by_owner[1])), axis=1)
     # Runs spread over the stretch by their content, so a repeated task chooses alike.
-    offset = int(scrambled(postings).sum()) % stride
+    offset = int(scrambled(postings).sum()) % stride if stride > 1 else 0
 
     def bucket_of(hashes: np.ndarray) -> np.ndarray:
         own = ((hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int32)

@@ -19,10 +19,14 @@ _writers_lock = threading.Lock()
 
 
 class Scratch:
-    """A new folder for one job's intermediate tables. As a context manager, it removes that folder at the end."""
+    """A new folder for one job's intermediate tables. As a context manager, it removes that folder at the end.
 
-    def __init__(self, spark: SparkSession):
+    Few `rows_per_page` let a filter on a column by which a table is sorted skip most of each file.
+    """
+
+    def __init__(self, spark: SparkSession, rows_per_page: int | None = None):
         self._spark = spark
+        self._options = {"parquet.page.row.count.limit": rows_per_page} if rows_per_page else {}
         self._shared = Folder(spark, shared_folder(spark))
         self._name = f"scratch-{uuid.uuid4().hex}"
         self.path = f"{self._shared.path}/{self._name}"
@@ -31,7 +35,7 @@ class Scratch:
         """Compute `frame` once into a Parquet table and read it back. Its shuffle files are released at once."""
         path = f"{self.path}/{uuid.uuid4().hex}"
         with _releasing_shuffles(frame.sparkSession):
-            frame.write.parquet(path, compression="zstd")
+            frame.write.options(**self._options).parquet(path, compression="zstd")
         return self._spark.read.schema(frame.schema).parquet(path)
 
     def __enter__(self) -> Scratch:

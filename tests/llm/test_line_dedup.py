@@ -11,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from plumbline.llm import line_dedup, long_lines
+from plumbline.llm.anchors import HOT_POSTINGS, Anchors, sharing_a_segment, without_hot_anchors
 from plumbline.llm.edit_distance import (
     SKETCH_BITS_PER_EDIT,
     Tolerance,
@@ -182,6 +183,55 @@ def test_long_lines_share_an_anchor_however_their_edits_fall(percent):
     assert not any(set(one).isdisjoint(other) for one, other in zip(ones, others))
 
 
+def groups_by_line(anchors, *runs):
+    """The groups of each line, if the lines of each run are sent by a task of their own."""
+    parts, groups = [], []
+    for lines in runs:
+        keys = anchors.keys(lines, range(30), marked=True)
+        owners = keys.value_parent_indices().to_numpy() + len(groups)
+        parts.append(without_hot_anchors(np.stack([keys.flatten().to_numpy(), owners]).view(np.uint64)))
+        groups += [set() for _ in lines]
+    gathered, settled = map(np.hstack, zip(*parts))
+    for group, owner in np.hstack([sharing_a_segment(gathered), settled]).T.tolist():
+        groups[owner].add(group)
+    return groups
+
+
+def test_lines_that_share_less_than_a_segment_do_not_meet():
+    dice, anchors = random.Random(11), Anchors(Tolerance(2, 5), 100)
+    phrases = [prose(dice, 1, (16, 16)) for _ in range(500)]
+    lines = [prose(dice, 1, (150, 150)) + phrase + prose(dice, 1, (200, 200)) for phrase in phrases * 4]
+    keys = [set(some) for some in anchors.keys(lines, range(30)).to_pylist()]
+    holders = Counter(key for some in keys for key in some)
+    sharing_an_anchor = sum(any(holders[key] > 1 for key in some) for some in keys)
+    assert sharing_an_anchor > 400
+    assert sum(map(bool, groups_by_line(anchors, lines))) < sharing_an_anchor / 20
+
+
+@pytest.mark.parametrize("percent", [1, 5, 8, 12, 50])
+def test_lines_with_one_intact_segment_meet(percent):
+    dice, tolerance = random.Random(percent), Tolerance(2, percent)
+    anchors, ones, others = Anchors(tolerance, tolerance.shortest(5)), [], []
+    for length in range(anchors.bounds[0], anchors.bounds[0] + 1000):
+        least = max(bound for bound in anchors.bounds if bound <= length)
+        width, edits = 100 * least // (percent * least + 100), length * percent // 100
+        # Made-up damage: an edit in all segments but one, which leaves the line no shorter.
+        changed = list(line := prose(dice, length // 3)[:length])
+        for number in dice.sample(range(edits + 1), edits):
+            at = number * width + dice.randrange(width)
+            changed[at] = dice.choice(["é", "😀{}"]).format(line[at])
+        ones.append(line)
+        others.append("".join(changed))
+    groups = groups_by_line(anchors, ones, others)
+    assert not any(one.isdisjoint(other) for one, other in zip(groups, groups[len(ones) :]))
+
+
+def test_a_line_meets_those_of_a_run_in_which_its_anchors_are_hot():
+    line = prose(random.Random(12), 60)
+    first, *_, lone = groups_by_line(Anchors(Tolerance(2, 5), 100), [line] * (HOT_POSTINGS + 1), [line])
+    assert lone == first != set()
+
+
 @pytest.mark.parametrize("crowded", [False, True])
 def test_lines_of_all_lengths_go_as_comparing_all_pairs_says(spark, monkeypatch, crowded):
     if crowded:
