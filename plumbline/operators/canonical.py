@@ -26,7 +26,14 @@ def elect_spellings(names: DataFrame, match_key: Callable[[Sql], Sql]) -> DataFr
     return lookup(keyed, winners, "match_key").select("spelling", "match_key", "canonical", "occurrences")
 
 
-def apply_spellings(rows: DataFrame, column: str, spellings: DataFrame, name: str, salted: bool = False) -> DataFrame:
+def apply_spellings(
+    rows: DataFrame,
+    column: str,
+    spellings: DataFrame,
+    name: str,
+    salted: bool = False,
+    key_source: DataFrame | None = None,
+) -> DataFrame:
     """Add `name`: the canonical form of `column` by a (spelling, canonical) frame, or the value itself if unlisted."""
-    matched = lookup(rows, spellings.toDF(column, name), column, salted=salted)
+    matched = lookup(rows, spellings.toDF(column, name), column, salted=salted, key_source=key_source)
     return derive(matched, **{name: f"coalesce({name}, {column})"})

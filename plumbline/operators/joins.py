@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from plumbline.functions import Sql
 from plumbline.functions.labels import any_null, quoted
 from plumbline.operators.frames import Keys, choose, derive, key_list, summarise
+from plumbline.sources.scratch import store
 
 # No key outside the heaviest so many can hold more than one in so many of all rows.
 HOT_KEYS = 10_000
@@ -20,6 +21,8 @@ MAX_SALTS = 32
 CROWD = 10_000
 # The most copies of a crowded key's parent, which are thus few beside its rows.
 MAX_CROWD_SALTS = 1000
+# The share of the rows that is counted to find the keys that would overload a partition.
+COUNTED_SHARE = 0.02
 
 
 def lookup(
@@ -45,13 +48,16 @@ def lookup(
     would broadcast needs no copies, and copies are never broadcast, since Spark's estimate does not count them.
 
     A parent as large as its rows, such as order lines, cannot be copied whole. Given `key_source`, a cheap frame
-    with the keys of the rows, only the parents of the keys that are crowded there are copied.
+    with the keys of the rows, only the parents of the keys that are crowded there are copied. A salted lookup
+    that is given one likewise copies only the parents of keys that would overload a partition.
     """
     keys, partitions = key_list(on), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key_hash, salts = f"bigint(hash({', '.join(keys)}))", 1
     parent = parent.selectExpr("*", f"{key_hash} AS _key_hash")
     if salted and not _fits_a_broadcast(parent):
         salts = min(partitions, MAX_SALTS)
+        if key_source is not None:
+            salts = f"if({_overloading_keys(key_source, keys, partitions)}, {salts}, 1)"
         parent = _copied(parent, salts).hint("shuffle_hash")
     elif key_source is not None and not _fits_a_broadcast(parent) and (in_crowd := crowded_keys(key_source, keys)):
         salts = f"if({in_crowd}, {min(partitions, MAX_CROWD_SALTS)}, 1)"
@@ -107,6 +113,24 @@ def mark_known(
     return lookup(rows, known, column, salted=salted, key_source=key_source)
 
 
+def mark_known_in_place(
+    rows: DataFrame, column: str, parents: DataFrame, flag: str, key_source: DataFrame
+) -> DataFrame | None:
+    """`mark_known` without a shuffle of the rows, for parents that are too large to broadcast; else None.
+
+    Unknown keys are rare, so they are found first, by joining the keys alone, and are then broadcast in the parents'
+    place. That does not do if they are too large for a broadcast as well, or if the parents have further columns.
+    """
+    if len(parents.columns) > 1 or _broadcast_limit(rows) <= 0 or _fits_a_broadcast(parents):
+        return None
+    used = key_source.select(column).dropna().distinct()
+    unknown = store(used.join(parents.toDF(column), column, "left_anti").hint("rebalance"))
+    if not _fits_a_broadcast(unknown):
+        return None
+    marked = rows.join(F.broadcast(derive(unknown, _unknown="true")), column, "left")
+    return choose(marked, *rows.columns, **{flag: f"if({column} IS NULL OR _unknown, NULL, true)"})
+
+
 def assemble(base: DataFrame, parts: Iterable[DataFrame], on: Keys) -> DataFrame:
     """Widen `base` by frames that have at most one row per key. All the joins share one partitioning."""
     return reduce(lambda wide, part: wide.join(part, key_list(on), "left"), parts, base)
@@ -123,6 +147,18 @@ def _copied(parent: DataFrame, salts: Sql | int) -> DataFrame:
     return derive(parent, _key_hash=f"explode(sequence(_key_hash, _key_hash + {salts} - 1))")
 
 
+def _overloading_keys(rows: DataFrame, keys: list[str], partitions: int) -> Sql:
+    """A condition for the keys that have over a quarter of a partition's fair share of the rows, as a sample shows."""
+    key_hash = f"xxhash64({', '.join(keys)})"
+    counted = summarise(choose(rows.sample(COUNTED_SHARE, seed=0), key=key_hash), "key", copies="count(*)")
+    share = summarise(counted, share=f"sum(copies) / {4 * partitions}").scalar()
+    heavy = counted.where(F.col("copies") > share).orderBy(F.desc("copies")).limit(HOT_KEYS).collect()
+    return f"{key_hash} IN ({', '.join(f'{row.key}L' for row in heavy)})" if heavy else "false"
+
+
+def _broadcast_limit(frame: DataFrame) -> int:
+    return frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def _fits_a_broadcast(frame: DataFrame) -> bool:
-    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= _broadcast_limit(frame)

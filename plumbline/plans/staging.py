@@ -78,7 +78,10 @@ def staged_columns(wh: Warehouse, rows: DataFrame, screening: Screening, *extra:
         spelled, canonical = _VENDOR_COLUMNS[screening.table]
         spellings = wh["staging.vendor_map"].select("raw_name", "vendor_std")
         # Spark drops a plain lookup from a lazy plan whose reader needs no vendor, but not a salted one.
-        rows = apply_spellings(rows, spelled, spellings, canonical, salted=wh.stores(f"staging.{screening.table}"))
+        salted, key_source = wh.stores(f"staging.{screening.table}"), None
+        if salted and not rows.isStreaming and f"raw.{screening.table}" in wh:
+            key_source = quarantine.typed(wh[f"raw.{screening.table}"], screening)
+        rows = apply_spellings(rows, spelled, spellings, canonical, salted, key_source)
         layout[spelled] = [canonical, *([f"{spelled} AS vendor_raw"] if screening.table in _KEEPS_RAW_VENDOR else [])]
     return rows.selectExpr(*(column for columns in layout.values() for column in columns), *extra)
 

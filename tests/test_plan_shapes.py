@@ -138,6 +138,22 @@ def test_a_hot_job_and_missing_vendors_spread_out_without_adaptive_execution(spa
             assert tasks.total() == 24_000 and max(tasks.values()) < 0.12 * 24_000
 
 
+@pytest.mark.parametrize("is_rare", [True, False])
+def test_rows_stay_in_place_if_their_unknown_keys_fit_a_broadcast(spark, made_up, is_rare):
+    unknown = "-1 - id % 7" if is_rare else "xxhash64(id)"
+    worker = f"CASE id % 4 WHEN 0 THEN {unknown} WHEN 1 THEN NULL ELSE id % 5000 END"
+    given = [
+        made_up("projects", 5000, project_id="id"),
+        made_up("employees", 10_000, employee_id="id % 5000"),
+        made_up("timecards", 24_000, employee_id=worker, project_id="id % 5000", regular_hours="8", overtime_hours="0"),
+    ]
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "8k"}):
+        wh = Warehouse(spark, given=dict(given))
+        judged, _ = judge_rows(wh, "timecards", wh["raw.timecards"])
+        assert ("hashpartitioning" not in physical_plan(judged)) == is_rare
+        assert Counter(row.reject_reason for row in judged.collect()) == {None: 12_000, "orphan_employee_fk": 12_000}
+
+
 @pytest.mark.parametrize("export", ["po_receipts", "ap_invoices"])
 def test_hot_order_lines_spread_out_without_adaptive_execution(spark, made_up, export):
     line, day = "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN -1 ELSE id % 997 END", "'2026-01-31'"
