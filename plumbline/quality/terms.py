@@ -182,12 +182,22 @@ class Link:
 
 def _resolved(rows: DataFrame, *parents_then_links: DataFrame | tuple[Link, ...]) -> DataFrame:
     *parents, links = parents_then_links
-    keys = {link.column: link.read(link.column) for link in links}
+    followed = list(zip(parents, links, strict=True))
+    if len(links) > 1:
+        # Combinations of keys are nearly as many as the rows. Of a link that always holds, only its nulls matter.
+        followed = [(parent, link) for parent, link in followed if _is_ever_broken(rows, parent, link)]
+    keys = {link.column: f"nvl2({link.read(link.column)}, true, NULL)" for link in links}
+    keys |= {link.column: link.read(link.column) for _, link in followed}
     combinations = _by_key(choose(rows, **keys), *keys)
-    for parent, link in zip(parents, links, strict=True):
+    for parent, link in followed:
         parent_keys = choose(parent, parent_key=link.read(link.parent_column or link.column))
         combinations = mark_known(combinations, link.column, parent_keys, f"known_{link.column}")
-    return combinations
+    sound = keys.keys() - {link.column for _, link in followed}
+    return choose(combinations, "*", **{f"known_{column}": column for column in sorted(sound)})
+
+
+def _is_ever_broken(rows: DataFrame, parent: DataFrame, link: Link) -> bool:
+    return _resolved(rows, parent, (link,)).where(link.is_broken).count() > 0
 
 
 def linked(table: str, *links: Link) -> View:

@@ -13,6 +13,7 @@ from plumbline.quality.checks import raw_profile, whole_suite
 from plumbline.quality.drill import Fault, rehearse
 from plumbline.quality.history import CheckHistory, summarise_run
 from plumbline.quality.runner import applicable, run_checks
+from plumbline.quality.terms import Link, linked, orphans
 from tests.support.compare import keyed
 
 
@@ -128,3 +129,13 @@ def test_the_latest_run_is_chosen_by_time_alone(spark, built, tmp_path):
         history.append(results, "2")
     assert [tuple(row) for row in history.latest_with_run_counts().collect()] == [("RAW-010", "1", "INFO", 2, 3)]
     assert keyed(history.all_runs(), "run_id", "rows_affected") == {"3": 6, "2": 3, "1": 2}
+
+
+def test_links_that_hold_do_not_multiply_the_combinations_of_keys(spark):
+    rows = spark.range(6000).selectExpr("id % 1000 AS job", "id % 3 AS code", "if(id % 2 = 0, id, NULL) AS worker")
+    frames = {"rows": rows, "jobs": spark.range(1000), "codes": spark.range(2), "workers": spark.range(6000)}
+    links = Link("job", "jobs", "id"), Link("code", "codes", "id"), Link("worker", "workers", "id", optional=True)
+    view = linked("rows", *links)
+    counts = [orphans(view, *some).measure.aggregate for some in (*zip(links), links)]
+    found = view.frame(frames).selectExpr("count(*)", view.rows().aggregate, *counts).first()
+    assert tuple(found) == (6, 6000, None, 2000, None, 2000)
