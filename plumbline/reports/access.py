@@ -89,6 +89,8 @@ FIGURE_TABLES = (
     "metrics.project_summary", "metrics.project_cost_curve", "metrics.project_billing_curve", "metrics.po_line_status",
     "metrics.ap_open_items", "metrics.ar_open_items", "metrics.change_order_detail", "metrics.equipment_usage_detail",
 )
+# A role with more scopes than this spends its time on files, not on rows.
+FEW_SCOPES = 100
 # A scope's folder bears its id, unless a file system might refuse that as a name.
 _SCOPE_FOLDER = r"if(scope_id RLIKE r'^[A-Za-z0-9][\w .-]{0,79}\z', scope_id, concat('~', sha2(scope_id, 256)))"
 _INVENTORY = "staging.inventory_items"
@@ -154,16 +156,20 @@ def write_role_folders(wh: Warehouse, publication: Version, details: Iterable[st
     """
     jobs = pin(_job_overview(wh))
     shown = ("project_id", "actual_cost", "incidents", "opportunity_id", "longest_vendor_terms_days")
+    scopes = summarise(jobs, **{role.folder: f"approx_count_distinct({role.scope_id})" for role in ROLES}).first()
 
-    def write(role: Role, table: str, rows: DataFrame) -> DataFrame:
-        # Unlike a repartition, a rebalance gathers the rows of small scopes and splits those of large ones.
-        placed = derive(rows, scope=_SCOPE_FOLDER)
-        placed = placed.hint("rebalance", "scope") if role.scope_column else placed
-        return publication.write(f"roles.{role.folder}.{table}", placed, partition_by=["scope"])
+    def write(role: Role, table: str, rows: DataFrame) -> None:
+        name, placed = f"roles.{role.folder}.{table}", derive(rows, scope=_SCOPE_FOLDER)
+        if scopes[role.folder] > FEW_SCOPES:
+            publication.write_scattered(name, placed, "scope")
+        else:
+            # Unlike a repartition, a rebalance gathers the rows of small scopes and splits those of large ones.
+            publication.write(name, placed.hint("rebalance", "scope") if role.scope_column else placed, ["scope"])
 
     def write_jobs(role: Role) -> DataFrame:
-        own = jobs.selectExpr(f"{role.scope_id} AS scope_id", *shown).where("scope_id IS NOT NULL")
-        return derive(write(role, "projects", role.redact(own)), role=quoted(role.name))
+        own = role.redact(jobs.selectExpr(f"{role.scope_id} AS scope_id", *shown).where("scope_id IS NOT NULL"))
+        write(role, "projects", own)
+        return derive(own, role=quoted(role.name))
 
     def write_details(task: tuple[Role, str]) -> None:
         role, table = task

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from plumbline.sources.files import Folder
+from plumbline.sources.small_folders import write_small_folders
 
 _COMMITS = "_commits"
 _MANIFEST_NAME = re.compile(r"(\d+)\.json")
@@ -102,6 +103,11 @@ class Version:
         self.tables[name] = StoredTable((self._relative(name),), frame.schema)
         return self.read(name)
 
+    def write_scattered(self, name: str, frame: DataFrame, by: str) -> None:
+        """`write` for a table of very many small partitions. It is not read back, which would list them all."""
+        write_small_folders(frame, self._location(name), by)
+        self.tables[name] = StoredTable((self._relative(name),), frame.schema)
+
     def append(self, name: str, frame: DataFrame) -> None:
         """Add rows to an unpartitioned table that an earlier version wrote, or start the table."""
         frame.write.parquet(self._location(name))
