@@ -43,16 +43,20 @@ SORT_ORDERS = {
 }
 # An extract bears its table's name, except that the staging audit bears that of the job it reports on.
 _EXTRACT_NAMES = {"ops.staging_audit": "build_staging"}
+# JSON repeats every field name in every row, so an extract with more values than this is compressed.
+MAX_PLAIN_VALUES = 500_000
 
 
 def write_dashboard(wh: Warehouse, publication: Version, check_results: DataFrame) -> DataFrame:
     """Write every extract, the check results and a note of the dates; return each extract's rows and columns."""
     folder = publication.new_output("dashboard")
     extracts = {table: _EXTRACT_NAMES.get(table, table.partition(".")[2]) for table in wh.names(*SORT_ORDERS)}
+    counts = wh.row_counts(extracts)
 
     def export(table: str) -> int:
         rows = wh[table].drop(*CONFIDENTIAL_COLUMNS)
-        write_extract(rows, f"{folder}/{extracts[table]}", SORT_ORDERS[table].split())
+        is_large = counts[table] * len(rows.columns) > MAX_PLAIN_VALUES
+        write_extract(rows, f"{folder}/{extracts[table]}", SORT_ORDERS[table].split(), compressed=is_large)
         return len(rows.columns)
 
     dates = literal_rows(wh.spark, [(wh.params.as_of, wh.started_at)], "as_of_date date, generated_at timestamp")
@@ -62,5 +66,5 @@ def write_dashboard(wh: Warehouse, publication: Version, check_results: DataFram
         lambda: write_extract(dates, f"{folder}/meta"),
         lambda: write_extract(check_results, f"{folder}/check_results", ["check_id"]),
     )
-    written = zip(extracts.values(), wh.row_counts(extracts).values(), widths, strict=True)
+    written = zip(extracts.values(), counts.values(), widths, strict=True)
     return literal_rows(wh.spark, written, "extract_name string, row_count bigint, column_count int")

@@ -13,19 +13,22 @@ from plumbline.operators.frames import choose
 
 DECIMAL_PLACES = 4
 FLOAT_PLACES = 6
+_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
 
-def write_extract(frame: DataFrame, path: str, order: Sequence[str] = ()) -> None:
+def write_extract(frame: DataFrame, path: str, order: Sequence[str] = (), compressed: bool = False) -> None:
     """Write one JSON object per row, with null fields kept, as part files that are sorted when read by name.
 
     `order` names the leading sort columns, with '-' before a descending one. The remaining columns break ties,
-    which makes the order stable and lets the range shuffle split even a very common leading value.
+    which makes the order stable and lets the range shuffle split even a very common leading value. The parts
+    of a `compressed` extract are gzip files, named `.json.gz`.
     """
     leading = [name.lstrip("-") for name in order]
     names = [*order, *(column for column in frame.columns if column not in leading)]
     ordering = [F.desc_nulls_last(name[1:]) if name.startswith("-") else F.asc_nulls_last(name) for name in names]
     shown = choose(frame, **{field.name: _shown(field) for field in frame.schema})
-    shown.orderBy(*ordering).write.json(path, dateFormat="yyyy-MM-dd", ignoreNullFields=False)
+    writer = shown.orderBy(*ordering).write.options(**(_GZIP if compressed else {}))
+    writer.json(path, dateFormat="yyyy-MM-dd", ignoreNullFields=False)
 
 
 def _shown(field: StructField) -> Sql:

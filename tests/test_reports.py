@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import json
 from datetime import date
 from decimal import Decimal
@@ -10,10 +11,10 @@ from pathlib import Path
 import pytest
 
 from plumbline import AlertThresholds
-from plumbline.reports import access, alerts
+from plumbline.reports import access, alerts, dashboard
 from plumbline.reports.dashboard import SORT_ORDERS
 from plumbline.reports.glossary import GLOSSARY
-from plumbline.reports.publication import current_publication
+from plumbline.reports.publication import current_publication, publishing
 from tests.support.compare import assert_same, keyed
 from tests.support.story import SLATE, TARDY
 
@@ -98,6 +99,18 @@ def test_the_dashboard_has_dates_and_checks_but_nothing_confidential(publication
     assert "example.invalid" not in everything and "hourly_rate" not in everything
 
 
+def test_large_extracts_hold_the_same_lines_compressed(spark, built, publication, tmp_path, monkeypatch):
+    tables = ("metrics.po_line_status", "metrics.bu_leads")
+    monkeypatch.setattr(dashboard, "SORT_ORDERS", {table: SORT_ORDERS[table] for table in tables})
+    monkeypatch.setattr(dashboard, "MAX_PLAIN_VALUES", 100)
+    with publishing(spark, str(tmp_path)) as compact:
+        dashboard.write_dashboard(built, compact, spark.range(0).toDF("check_id"))
+    folder, plain = Path(compact.output("dashboard")), Path(publication.output("dashboard"))
+    packed = b"".join(part.read_bytes() for part in sorted(folder.glob("po_line_status/part-*.json.gz")))
+    assert gzip.decompress(packed).decode().splitlines() == lines_in(plain / "po_line_status")
+    assert lines_in(folder / "bu_leads") == lines_in(plain / "bu_leads")
+
+
 def test_the_dictionary_covers_every_layer(built, publication):
     columns = publication.read("dictionary.columns").collect()
     entries = {(f"{entry.layer}.{entry.table_name}", entry.column_name): entry for entry in columns}
