@@ -29,6 +29,9 @@ DIMENSIONS = {
     "equipment_key": ("mart.dim_equipment", "equipment_id"),
 }
 
+# A few members of these dimensions may have most of the rows of a fact.
+_SALTED_KEYS = ("project_key", "vendor_key")
+
 # The facts of the two largest exports are stored in a folder per month, as yyyymm, which a filter on it prunes.
 MONTH_KEY = "month_key"
 _MONTH_OF_DATE_KEY = f"int(date_key DIV 100) AS {MONTH_KEY}"
@@ -57,19 +60,27 @@ def _numbering(key: str) -> str:
     return "keys.projects" if key == "project_key" else DIMENSIONS[key][0]
 
 
-def _with_key(wh: Warehouse, rows: DataFrame, key: str, column: str, name: str | None = None) -> DataFrame:
+def _with_key(
+    wh: Warehouse, rows: DataFrame, key: str, column: str, name: str | None = None, key_source: DataFrame | None = None
+) -> DataFrame:
     """Add the surrogate `key` of the dimension row that `column` names, optionally under another `name`."""
     numbering = choose(wh[_numbering(key)], **{column: DIMENSIONS[key][1], name or key: key})
     # Five digits allow 100,000 codes at most; every other dimension grows with the data.
     numbering = F.broadcast(numbering) if key == "cost_code_key" else numbering
-    return lookup(rows, numbering, column, salted=key in ("project_key", "vendor_key"))
+    return lookup(rows, numbering, column, salted=key in _SALTED_KEYS, key_source=key_source)
+
 
+def _with_keys(wh: Warehouse, rows: DataFrame, *keys: str, made_from: DataFrame | None = None) -> DataFrame:
+    """Add surrogate keys to staged rows, which name vendors in `vendor_std` and all else by its natural key.
 
-def _with_keys(wh: Warehouse, rows: DataFrame, *keys: str) -> DataFrame:
-    """Add surrogate keys to staged rows, which name vendors in `vendor_std` and all else by its natural key."""
+    A stored staging layer is cheap to read twice, so the rows, or those they are `made_from`, then tell which members
+    are hot. Only those are copied.
+    """
     wh.fetch(map(_numbering, keys))
+    staged = None if wh.is_lazy("staging.projects") else rows if made_from is None else made_from
     for key in keys:
-        rows = _with_key(wh, rows, key, "vendor_std" if key == "vendor_key" else DIMENSIONS[key][1])
+        column = "vendor_std" if key == "vendor_key" else DIMENSIONS[key][1]
+        rows = _with_key(wh, rows, key, column, key_source=staged if key in _SALTED_KEYS else None)
     return rows
 
 
@@ -244,7 +255,7 @@ def fact_hours(wh: Warehouse) -> DataFrame:
         hours=total(terms.HOURS_WORKED, scale=1),
         worker_count="count(DISTINCT employee_id)",
     )
-    return _with_keys(wh, weeks, "project_key").selectExpr(
+    return _with_keys(wh, weeks, "project_key", made_from=wh["staging.timecards"]).selectExpr(
         "project_key", f"{date_key('week_ending')} AS date_key", "hours", "worker_count", _MONTH_OF_DATE_KEY
     )
 
