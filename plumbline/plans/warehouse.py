@@ -15,7 +15,7 @@ from plumbline.functions import Sql
 from plumbline.functions.dates import timestamp_literal
 from plumbline.operators.frames import choose, stack
 from plumbline.params import DEFAULT_PARAMS, RunParams
-from plumbline.session import in_parallel, output_folder
+from plumbline.session import in_parallel, output_folder, prepare_for_builds
 from plumbline.sources.exports import Delivery
 from plumbline.sources.layouts import CORE_EXPORTS, LAYOUTS
 from plumbline.sources.versions import Version
@@ -89,6 +89,7 @@ class Warehouse:
 
     def storing(self, *patterns: str, out_dir: str | None = None) -> Warehouse:
         """A copy that writes the matching tables into a new version of `out_dir`, or else of a working folder."""
+        prepare_for_builds(self.spark)
         version = Version.begin(self.spark, f"{output_folder(self.spark, out_dir)}/warehouse")
         return replace(self, given={**self.written(), **self.given}, version=version, stored=patterns, amends=None)
 

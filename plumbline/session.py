@@ -37,6 +37,13 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Those that spare a build its sorts and recompilations, change no result, and can be set in a running session.
+BUILD_SETTINGS = (
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold",
+    "spark.sql.maxConcurrentOutputFileWriters",
+    "spark.sql.codegen.useIdInClassName",
+)
+
 MAX_CONCURRENT_JOBS = 16
 # Parquet rows take about three times their stored size in a shuffle, so this gives partitions of some 400 MB.
 STORED_BYTES_PER_PARTITION = 128 * 2**20
@@ -52,6 +59,12 @@ def start_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def prepare_for_builds(spark: SparkSession) -> None:
+    """Give a session that was started elsewhere the `BUILD_SETTINGS`, unless it has values of its own."""
+    for name in BUILD_SETTINGS:
+        spark.conf.set(name, spark.conf.get(name, SETTINGS[name]))
+
+
 def fit_shuffles(spark: SparkSession, stored_bytes: int) -> None:
     """Raise the number of shuffle partitions to suit a table of that size. Adaptive execution merges small ones."""
     wanted = min(stored_bytes // STORED_BYTES_PER_PARTITION, MAX_SHUFFLE_PARTITIONS)

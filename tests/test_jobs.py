@@ -21,6 +21,7 @@ from plumbline.sources.layouts import CORE_EXPORTS
 from tests.support import story
 from tests.support.compare import assert_same, keyed
 from tests.support.deliveries import read_delivery, write_delivery
+from tests.support.settings import configured
 
 
 @pytest.fixture
@@ -203,3 +204,12 @@ def test_a_long_answer_is_delivered_whole(spark, refreshed, tmp_path, capsys):
     assert capsys.readouterr().out.split() == ["id", *map(str, range(1000))]
     assert main([*command, "--to", str(tmp_path / "answer"), "--format", "csv"]) == 0
     assert spark.read.csv(str(tmp_path / "answer"), header=True).count() == 1000
+
+
+def test_a_session_from_elsewhere_gets_the_build_settings_but_keeps_its_own(spark, tmp_path):
+    writers = "spark.sql.maxConcurrentOutputFileWriters"
+    hashing = "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold"
+    with configured(spark, {writers: "0", hashing: "1m"}):
+        spark.conf.unset(writers)
+        Warehouse(spark).storing("staging.*", out_dir=str(tmp_path))
+        assert (spark.conf.get(writers), spark.conf.get(hashing)) == ("2", "1m")
