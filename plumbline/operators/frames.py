@@ -30,6 +30,14 @@ def derive(frame: DataFrame, /, **formulas: Sql) -> DataFrame:
     return frame.withColumns({name: F.expr(formula) for name, formula in formulas.items()})
 
 
+def where_computed(frame: DataFrame, condition: Sql) -> DataFrame:
+    """`where` for a condition on columns that are costly to compute, each of which is then computed only once.
+
+    Spark moves a plain filter before the columns' formulas, and repeats a formula for each mention of its column.
+    """
+    return derive(frame, _passes=f"explode(if({condition}, array(true), NULL))").drop("_passes")
+
+
 def summarise(frame: DataFrame, keys: Keys = (), /, **measures: Sql) -> DataFrame:
     """One row per key with the named aggregates; without keys, exactly one row."""
     return frame.groupBy(*key_list(keys)).agg(*(F.expr(f"{sql} AS {name}") for name, sql in measures.items()))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from plumbline.functions import Sql
 from plumbline.functions.labels import band, quoted
 from plumbline.operators.dedupe import keep_first, mark_repeats
-from plumbline.operators.frames import choose, derive
+from plumbline.operators.frames import choose, derive, where_computed
 from plumbline.operators.joins import mark_known, mark_known_in_place
 
 LEDGER_COLUMNS = ("source_table", "source_key", "reject_reason", "raw_row_json", "rejected_at")
@@ -117,9 +117,9 @@ def _mark_link(rows: DataFrame, link: Orphan, parents: DataFrame, flag: str, key
 
 def accepted_rows(judged: DataFrame, screening: Screening) -> DataFrame:
     """The judged rows that are kept."""
-    valid = judged.where(IS_ACCEPTED)
     if screening.duplicates is None:
-        return valid
+        return where_computed(judged, IS_ACCEPTED) if screening.rules else judged
+    valid = judged.where(IS_ACCEPTED)
     return _typed_again(keep_first(valid, screening.duplicates.keys, screening.precedence), screening)
 
 

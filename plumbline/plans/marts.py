@@ -321,8 +321,10 @@ def fact_equipment_usage(wh: Warehouse) -> DataFrame:
 @table("mart", "staging.inventory_items")
 def fact_inventory(wh: Warehouse) -> DataFrame:
     """One row per stocked item on the day of the count; the preferred vendor is optional."""
-    items = _with_key(wh, wh["staging.inventory_items"], "vendor_key", "preferred_vendor_std", "preferred_vendor_key")
-    return items.drop("preferred_vendor_std")
+    items = wh["staging.inventory_items"]
+    staged = None if wh.is_lazy("staging.inventory_items") else items
+    keyed = _with_key(wh, items, "vendor_key", "preferred_vendor_std", "preferred_vendor_key", staged)
+    return keyed.drop("preferred_vendor_std")
 
 
 def _job_log(wh: Warehouse, export: str) -> DataFrame:

@@ -50,6 +50,7 @@ STORED_BYTES_PER_PARTITION = 128 * 2**20
 # Beyond this, shuffle blocks get so small that spilling larger partitions is the lesser cost.
 MAX_SHUFFLE_PARTITIONS = 100_000
 
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 _checkpoint_dir_lock = threading.Lock()
 
 
@@ -65,6 +66,12 @@ def prepare_for_builds(spark: SparkSession) -> None:
         spark.conf.set(name, spark.conf.get(name, SETTINGS[name]))
 
 
+def allow_open_files(spark: SparkSession, count: int) -> None:
+    """Let tasks write `count` files side by side, if that is the session's limit. Spark sorts on reaching the limit."""
+    if int(spark.conf.get(_OPEN_FILES)) == count:
+        spark.conf.set(_OPEN_FILES, count + 1)
+
+
 def fit_shuffles(spark: SparkSession, stored_bytes: int) -> None:
     """Raise the number of shuffle partitions to suit a table of that size. Adaptive execution merges small ones."""
     wanted = min(stored_bytes // STORED_BYTES_PER_PARTITION, MAX_SHUFFLE_PARTITIONS)

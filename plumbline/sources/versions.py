@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from plumbline.session import allow_open_files
 from plumbline.sources.files import Folder
 from plumbline.sources.small_folders import write_small_folders
 
@@ -119,6 +120,7 @@ class Version:
 
         `tables` gives the columns of each. They lie side by side in the folder of `name`.
         """
+        allow_open_files(frame.sparkSession, len(tables))
         frame.write.parquet(self._location(name), partitionBy=by)
         for table, columns in tables.items():
             path = f"{self._relative(name)}/{by}={table}"

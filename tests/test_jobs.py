@@ -213,3 +213,11 @@ def test_a_session_from_elsewhere_gets_the_build_settings_but_keeps_its_own(spar
         spark.conf.unset(writers)
         Warehouse(spark).storing("staging.*", out_dir=str(tmp_path))
         assert (spark.conf.get(writers), spark.conf.get(hashing)) == ("2", "1m")
+
+
+def test_accepted_and_rejected_files_stay_below_the_limit_at_which_spark_sorts(spark, story_dir, tmp_path):
+    writers = "spark.sql.maxConcurrentOutputFileWriters"
+    with configured(spark, {writers: "2"}):
+        wh = Warehouse.over(spark, story_dir).storing("staging.rfis", "rejects.rfis", out_dir=str(tmp_path))
+        wh.fetch(["staging.rfis"])
+        assert spark.conf.get(writers) == "3"

@@ -171,3 +171,8 @@ def test_hot_order_lines_spread_out_without_adaptive_execution(spark, made_up, e
         tasks, reasons = map(Counter, zip(*judged.selectExpr("spark_partition_id()", "reject_reason").collect()))
     assert reasons == {None: 24_000, "orphan_po_fk": 12_000}
     assert max(tasks.values()) < 0.12 * 36_000
+
+
+def test_screening_does_not_parse_values_again_in_a_filter(spark, messy_dir):
+    plan = physical_plan(Warehouse.over(spark, messy_dir)["staging.timecards"])
+    assert "RLIKE" in plan and not re.search("Condition : .*RLIKE", plan)
