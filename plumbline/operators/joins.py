@@ -23,6 +23,8 @@ CROWD = 10_000
 MAX_CROWD_SALTS = 1000
 # The share of the rows that is counted to find the keys that would overload a partition.
 COUNTED_SHARE = 0.02
+# The most repeated keys whose hashes are broadcast, at eight bytes each.
+MAX_REPEATED_KEYS = 2**20
 
 
 def lookup(
@@ -96,6 +98,25 @@ def crowded_keys(rows: DataFrame, keys: Keys) -> Sql | None:
     return f"{key_hash} IN ({', '.join(f'{row.key}L' for row in crowded)})" if crowded else None
 
 
+def split_by_repetition(rows: DataFrame, keys: Keys, key_source: DataFrame) -> tuple[DataFrame, DataFrame] | None:
+    """The rows whose key occurs only once in `key_source`, and all others, without a shuffle of the rows.
+
+    Repeated keys are rare, so their hashes are counted first and then broadcast. Null equals null. The result is None
+    if too many keys repeat, if broadcasts are off, or if `key_source` is too small to be worth the count.
+    """
+    if _broadcast_limit(rows) <= 0 or _fits_a_broadcast(key_source):
+        return None
+    key_hash = f"xxhash64({', '.join(key_list(keys))})"
+    # Nearly all hashes are distinct, so counting them before their shuffle would only fill memory.
+    hashes = choose(key_source, _repeated=key_hash).repartition("_repeated")
+    counted = summarise(hashes, "_repeated", copies="count(*)")
+    repeated = store(counted.where("copies > 1").select("_repeated").hint("rebalance"))
+    if repeated.count() > MAX_REPEATED_KEYS:
+        return None
+    listed, is_listed = F.broadcast(repeated), F.expr(f"{key_hash} = _repeated")
+    return rows.join(listed, is_listed, "left_anti"), rows.join(listed, is_listed, "left_semi")
+
+
 def mark_known(
     rows: DataFrame,
     column: str,

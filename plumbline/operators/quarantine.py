@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from plumbline.functions import Sql
 from plumbline.functions.labels import band, quoted
 from plumbline.operators.dedupe import keep_first, mark_repeats
-from plumbline.operators.frames import choose, derive, where_computed
-from plumbline.operators.joins import mark_known, mark_known_in_place
+from plumbline.operators.frames import choose, derive, stack, where_computed
+from plumbline.operators.joins import mark_known, mark_known_in_place, split_by_repetition
 
 LEDGER_COLUMNS = ("source_table", "source_key", "reject_reason", "raw_row_json", "rejected_at")
 IS_ACCEPTED = "reject_reason IS NULL"
@@ -115,22 +115,34 @@ def _mark_link(rows: DataFrame, link: Orphan, parents: DataFrame, flag: str, key
     return mark_known(rows, link.column, parents, flag, link.to_master, key_source) if marked is None else marked
 
 
-def accepted_rows(judged: DataFrame, screening: Screening) -> DataFrame:
-    """The judged rows that are kept."""
+def accepted_rows(judged: DataFrame, screening: Screening, raw: DataFrame) -> DataFrame:
+    """The judged rows of `raw` that are kept. Of a large table, only rows whose key repeats are shuffled and sorted."""
     if screening.duplicates is None:
         return where_computed(judged, IS_ACCEPTED) if screening.rules else judged
-    valid = judged.where(IS_ACCEPTED)
-    return _typed_again(keep_first(valid, screening.duplicates.keys, screening.precedence), screening)
+    keys = screening.duplicates.keys
+    if not (parts := split_by_repetition(judged, keys, typed(raw, screening))):
+        return _typed_again(keep_first(judged.where(IS_ACCEPTED), keys, screening.precedence), screening)
+    single, repeated = parts
+    # Invalid copies lose by their rank. A filter would be moved before the split, and so parse every row once more.
+    winners = _typed_again(keep_first(repeated, keys, [f"({IS_REJECTED})", *screening.precedence]), screening)
+    return stack([winners.where(IS_ACCEPTED), where_computed(single, IS_ACCEPTED)])
 
 
 def reject_duplicates(judged: DataFrame, screening: Screening, raw: DataFrame) -> DataFrame:
     """All judged rows of `raw`, with the duplicate reason on the valid ones that `accepted_rows` would not keep."""
     if screening.duplicates is None:
         return judged
-    keys = screening.duplicates.keys
-    marked = mark_repeats(judged, keys, screening.precedence, IS_ACCEPTED, "_repeat", typed(raw, screening))
+    keys, key_source = screening.duplicates.keys, typed(raw, screening)
     reason = f"if(_repeat, {quoted(screening.duplicates.reason)}, reject_reason)"
-    return _typed_again(derive(marked, reject_reason=reason).drop("_repeat"), screening)
+
+    def contested(rows: DataFrame, counted: DataFrame) -> DataFrame:
+        marked = mark_repeats(rows, keys, screening.precedence, IS_ACCEPTED, "_repeat", counted)
+        return _typed_again(derive(marked, reject_reason=reason).drop("_repeat"), screening)
+
+    if not (parts := split_by_repetition(judged, keys, key_source)):
+        return contested(judged, key_source)
+    single, repeated = parts
+    return stack([contested(repeated, repeated), single])
 
 
 def _typed_again(rows: DataFrame, screening: Screening) -> DataFrame:

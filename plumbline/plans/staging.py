@@ -66,9 +66,9 @@ def staged_with_job(wh: Warehouse, export: str, jobs: DataFrame) -> DataFrame:
     """
     if not wh.is_lazy(f"staging.{export}"):
         return lookup(wh[f"staging.{export}"], jobs, "project_id", salted=True)
-    screening = screening_for(export, wh.params)
-    judged = quarantine.judge(wh[f"raw.{export}"], screening, _parents(wh, screening) | {"staging.projects": jobs})
-    return staged_columns(wh, quarantine.accepted_rows(judged, screening), screening, *jobs.columns[1:])
+    raw, screening = wh[f"raw.{export}"], screening_for(export, wh.params)
+    judged = quarantine.judge(raw, screening, _parents(wh, screening) | {"staging.projects": jobs})
+    return staged_columns(wh, quarantine.accepted_rows(judged, screening, raw), screening, *jobs.columns[1:])
 
 
 def staged_columns(wh: Warehouse, rows: DataFrame, screening: Screening, *extra: str) -> DataFrame:
@@ -120,7 +120,7 @@ def _staged(export: str, wh: Warehouse) -> DataFrame:
     raw, staged, rejects = wh[f"raw.{export}"], f"staging.{export}", f"rejects.{export}"
     judged, screening = judge_rows(wh, export, raw)
     if not _stores_both_outcomes(wh, export):
-        return staged_columns(wh, quarantine.accepted_rows(judged, screening), screening)
+        return staged_columns(wh, quarantine.accepted_rows(judged, screening, raw), screening)
 
     # Both outcomes are to be kept, so the export is read, parsed and joined once for the two of them.
     outcomes = quarantine.with_ledger_columns(quarantine.reject_duplicates(judged, screening, raw), screening, wh.now)
