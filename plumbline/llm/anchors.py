@@ -89,7 +89,7 @@ class Anchors:
         anchors = _content(characters, starts, size) & ~_MARKS | np.uint64(_PROBE)
         if places == ANCHOR_PLACES:
             anchors |= _surroundings(characters, starts, size) << _ROLE_BITS
-        keys = anchors[spans(begin - 1, counts)]
+        keys = anchors.take(spans(begin - 1, counts))
         keys += np.repeat(scrambled((least << 16 | zone).view(np.uint64)) & ~_MARKS, counts)
 
         segments = last - first + 1
@@ -190,4 +190,4 @@ def _surroundings(characters: np.ndarray, starts: np.ndarray, size: int) -> np.n
     """A few bits of each character in reach before and after each anchor, the first in the lowest bits."""
     few = np.concatenate([np.zeros(_REACH, np.uint16), characters * np.uint8(0x9D) >> 8 - _CHARACTER_BITS])
     sides = sum(few[at : at - _REACH] << at * _CHARACTER_BITS for at in range(_REACH))
-    return sides[starts] | sides[_REACH + size :][starts].astype(np.uint32) << _SIDE_BITS
+    return sides.take(starts) | sides[_REACH + size :].take(starts).astype(np.uint32) << _SIDE_BITS

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import gc
 import io
+import sys
 import threading
 import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
+from functools import cache
 from pathlib import Path
 
 import numpy as np
@@ -20,6 +23,7 @@ Blocks = Iterable[pa.RecordBatch]
 
 # Working arrays are many times the size of their text, and small ones stay in the processor's cache.
 BLOCK_BYTES = 2**20
+_LARGEST_REUSED_BYTES = 31 * 2**20
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _shipped_to: set[str] = set()
@@ -36,6 +40,7 @@ def map_blocks(frame: DataFrame, work: Callable[[Blocks], Blocks], schema: str)
         yield from work(block for batch in batches for block in _halved(batch))
         # The worker lives on, and would keep its peak of memory while it idles.
         pa.default_memory_pool().release_unused()
+        settle_worker()
 
     spark = frame.sparkSession
     spark.conf.set(_BATCH_BYTES_SETTING, spark.conf.get(_BATCH_BYTES_SETTING, str(BLOCK_BYTES)))
@@ -43,6 +48,20 @@ def map_blocks(frame: DataFrame, work: Callable[[Blocks], Blocks], schema: str)
     return frame.mapInArrow(work_through, schema)
 
 
+def settle_worker() -> None:
+    """Spare the Python worker, which Spark reuses, costs that would else recur with every task. For use in tasks."""
+    _settle_once(len(sys.modules))
+
+
+@cache
+def _settle_once(modules_loaded: int) -> None:
+    # Spark collects garbage after each task, and walking through all loaded modules can outweigh a short one.
+    gc.collect()
+    gc.freeze()
+    # Having freed a block, glibc reuses the memory of smaller ones instead of fetching new pages for each array.
+    np.empty(_LARGEST_REUSED_BYTES, np.uint8)
+
+
 def ship_library(spark: SparkSession) -> None:
     """Make this library importable on the executors, unless it came as an archive and so is there already."""
     package = Path(__file__).parents[1]

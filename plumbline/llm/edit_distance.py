@@ -17,10 +17,10 @@ from plumbline.llm.batches import code_points, scrambled, starts_of
 SKETCH_BITS_PER_EDIT = 4
 COUNT_BINS = 32
 
-_WORD_BITS = 64
-_COLUMNS_PER_STEP = 16
-# Fewer pairs than this are decided faster one by one.
-_FEW_PAIRS = 24
+_LANE_BITS = (8, 16, 32, 64, 128, 256, 512)
+_COLUMNS_PER_STEP, _CELLS_PER_STEP = 128, 2**21
+# With so many edits allowed, cheap bounds on the distance are worth trying first.
+_MANY_EDITS = 63
 # After a difference, two lines are taken to be in step again where so many characters agree.
 _IN_STEP = 6
 _TRIPLE_BITS = 12
@@ -82,18 +82,22 @@ def within_edits(one: str, other: str, limit: int) -> bool:
 
 
 def pairs_within_edits(lines: Sequence[str], ones: np.ndarray, others: np.ndarray, limits: np.ndarray) -> np.ndarray:
-    """`within_edits` for many pairs of rows. Those whose bands fit a machine word are decided side by side."""
-    together = limits < _WORD_BITS - 1
-    together &= together.sum() >= _FEW_PAIRS
-    near, triples = np.zeros(len(limits), bool), lru_cache(2**8)(lambda row: _triple_counts(lines[row]))
-    for pair in np.flatnonzero(~together):
-        one, other, limit = lines[ones[pair]], lines[others[pair]], int(limits[pair])
+    """`within_edits` for many pairs of rows. Those whose bands are about as wide are decided side by side."""
+    near, undecided = np.zeros(len(limits), bool), np.ones(len(limits), bool)
+    triples = lru_cache(2**8)(lambda row: _triple_counts(lines[row]))
+    for pair in np.flatnonzero(limits >= _MANY_EDITS):
+        one, other, limit = ones[pair], others[pair], int(limits[pair])
         # An edit takes away at most three triples of adjacent characters and adds at most three.
-        if np.abs(triples(ones[pair]) - triples(others[pair])).sum() <= 6 * limit:
-            near[pair] = _plainly_within(one, other, limit) or within_edits(one, other, limit)
-    if together.any():
-        rows, pairs = np.unique(np.concatenate([ones[together], others[together]]), return_inverse=True)
-        near[together] = _side_by_side([lines[row] for row in rows], pairs.reshape(2, -1), limits[together])
+        alike = np.abs(triples(one) - triples(other)).sum() <= 6 * limit
+        near[pair] = alike and _plainly_within(lines[one], lines[other], limit)
+        undecided[pair] = alike and not near[pair]
+    for width in _LANE_BITS:
+        if (together := undecided & (limits < width - 1)).any():
+            rows, pairs = np.unique(np.concatenate([ones[together], others[together]]), return_inverse=True)
+            near[together] = _side_by_side([lines[row] for row in rows], pairs.reshape(2, -1), limits[together], width)
+            undecided &= ~together
+    for pair in np.flatnonzero(undecided):
+        near[pair] = within_edits(lines[ones[pair]], lines[others[pair]], int(limits[pair]))
     return near
 
 
@@ -121,39 +125,69 @@ def _plainly_within(one: str, other: str, limit: int) -> bool:
     return False
 
 
-def _side_by_side(lines: list[str], pairs: np.ndarray, limits: np.ndarray) -> np.ndarray:
-    """The recurrence of `within_edits` with a word per pair.
+def _side_by_side(lines: list[str], pairs: np.ndarray, limits: np.ndarray, width: int) -> np.ndarray:
+    """The recurrence of `within_edits` with a lane of `width` bits per pair, between the ends that the pair shares.
 
     A path that strays must come back, so the band needs only half the spare edits on either side. What it reads
     beyond the ends of a line cannot make a path cheaper.
     """
     lengths = np.array([len(line) for line in lines])
     pairs = np.where(lengths[pairs[0]] <= lengths[pairs[1]], pairs, pairs[::-1])
-    margin = " " * (_WORD_BITS + _COLUMNS_PER_STEP)
+    margin = " " * (width + _COLUMNS_PER_STEP)
     characters = code_points(margin + "".join(lines) + margin)
     windows = sliding_window_view(characters.astype(np.min_scalar_type(characters.max())), len(margin))
     columns, distance = lengths[pairs[0]], lengths[pairs[1]] - lengths[pairs[0]]
     spare = np.maximum(limits - distance, 0) // 2
     shorter, longer = starts_of(lengths)[pairs] + len(margin)
-    last_diagonal = np.uint64(1) << (spare + distance).astype(np.uint64)
-    all_falls = (np.uint64(1) << spare.astype(np.uint64)) - 1
-    all_rises, live, column = ~all_falls, np.arange(len(limits)), 0
+    head = _agreeing(windows, shorter, longer, columns)
+    ends = len(characters) - shorter - columns, len(characters) - longer - columns - distance
+    columns = columns - head - _agreeing(windows[::-1, ::-1], *ends, columns - head)
+    shorter, longer = shorter + head, longer + head
+    last_byte, last_bit = (spare + distance) // 8, (1 << (spare + distance) % 8).astype(np.uint8)
+    falls = np.packbits(np.arange(width) < spare[:, None], axis=1, bitorder="little")
+    rises, live, column = ~falls, np.arange(len(limits)), 0
     while len(live := live[(distance[live] <= limits[live]) & (column < columns[live])]):
-        bands = sliding_window_view(windows[longer[live] - spare[live] + column], _WORD_BITS, axis=1)[:, :-1]
-        matches = bands == windows[shorter[live] + column, :_COLUMNS_PER_STEP, None]
-        words = np.packbits(matches, bitorder="little").view("<u8").reshape(len(live), -1).T.copy()
-        rises, falls = all_rises[live], all_falls[live]
-        for step, equal in enumerate(words):
-            words[step] = level = (((equal & rises) + rises) ^ rises) | equal | falls
-            grows, shrinks = falls | ~(level | rises), level & rises
-            rises, falls = shrinks | ~(level >> 1 | grows), level >> 1 & grows
-        inside = column + np.arange(_COLUMNS_PER_STEP)[:, None] < columns[live]
-        distance[live] += (inside & (words & last_diagonal[live] == 0)).sum(axis=0)
-        all_rises[live], all_falls[live] = rises, falls
-        column += _COLUMNS_PER_STEP
+        step = min(_CELLS_PER_STEP // (len(live) * width) + 1, 2 * width, _COLUMNS_PER_STEP)
+        bands = sliding_window_view(windows[longer[live] - spare[live] + column, : width + step - 1], width, axis=1)
+        matches = bands == windows[shorter[live] + column, :step, None]
+        equals = np.packbits(matches, bitorder="little").view(f"V{width // 8}").reshape(len(live), step).T.copy()
+        states = _advance(equals.view(np.uint8), rises[live], falls[live])
+        levels, rises[live], falls[live] = states[:step], states[-2], states[-1]
+        costs = levels[:, np.arange(len(live)), last_byte[live]] & last_bit[live] == 0
+        distance[live] += (costs & (column + np.arange(step)[:, None] < columns[live])).sum(axis=0)
+        column += step
     return distance <= limits
 
 
+def _agreeing(windows: np.ndarray, ones: np.ndarray, others: np.ndarray, most: np.ndarray) -> np.ndarray:
+    """How many characters, up to `most`, agree from each pair of places in the text that the windows slide over."""
+    count, live = np.zeros(len(most), np.int64), np.arange(len(most))
+    while len(live := live[count[live] < most[live]]):
+        differs = windows[ones[live] + count[live]] != windows[others[live] + count[live]]
+        parted = differs.any(axis=1)
+        count[live] += np.where(parted, differs.argmax(axis=1), windows.shape[1])
+        live = live[~parted]
+    return np.minimum(count, most)
+
+
+def _advance(equals: np.ndarray, first_rises: np.ndarray, first_falls: np.ndarray) -> np.ndarray:
+    """The level cells of each column, and then the last one's rises and falls, each as a row of bytes per lane.
+
+    All lanes are one integer. The top bit of each stays clear, so that no carry reaches the next.
+    """
+    lanes, size = first_rises.shape
+    band = int.from_bytes((b"\xff" * (size - 1) + b"\x7f") * lanes, "little")
+    rises, falls = (int.from_bytes(bits.tobytes(), "little") & band for bits in (first_rises, first_falls))
+    levels = []
+    for column in equals:
+        equal = int.from_bytes(column.tobytes(), "little")
+        levels.append(level := ((((equal & rises) + rises) ^ rises) | equal | falls) & band)
+        grows, shrinks, below = falls | band ^ (level | rises), level & rises, level >> 1 & band
+        rises, falls = shrinks | band ^ (below | grows), below & grows
+    states = b"".join(state.to_bytes(lanes * size, "little") for state in (*levels, rises, falls))
+    return np.frombuffer(states, np.uint8).reshape(-1, lanes, size)
+
+
 def _without_shared_ends(one: str, other: str) -> tuple[str, str]:
     """What two strings begin or end with alike adds nothing to their distance."""
     head = len(commonprefix([one, other]))

@@ -82,8 +82,10 @@ def _mark_lines(docs: DataFrame, tolerance: Tolerance, min_chars: int) -> DataFr
         raise ValueError("a line must be long enough to be cut into one more segment than edits are allowed")
     numbered = docs.selectExpr("doc_id", f"{_IDENTITY} AS identity", f"{lines_of('text')} AS lines")
     numbered = numbered.selectExpr("doc_id", "identity", "posexplode_outer(lines) AS (number, line)")
-    occurrences = derive(numbered.where(has_word("line")), place=_PLACE)
-    with Scratch(docs.sparkSession) as scratch, Scratch(docs.sparkSession, LINES_PER_PAGE) as paged:
+    # Most lines show by their first byte that they have a word, and need not be decoded for the search.
+    occurrences = derive(numbered.where(f"line >= '!' OR {has_word('line')}"), place=_PLACE)
+    spark = docs.sparkSession
+    with Scratch(spark, quick=True) as scratch, Scratch(spark, LINES_PER_PAGE, quick=True) as paged:
         folded = summarise(occurrences, "line", place="min(place)", copies="count(*)")
         # Each later step wants the repeated lines or those of some lengths, and skips the pages of all others.
         in_order = derive(folded, length="length(line)").sortWithinPartitions(F.expr("copies > 1"), "length")

@@ -8,12 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from plumbline.llm.batches import Blocks, map_blocks, scrambled
+from plumbline.llm.batches import Blocks, map_blocks, scrambled, settle_worker
 from plumbline.session import MAX_SHUFFLE_PARTITIONS
 
 POSTINGS_PER_SORT = 2**20
@@ -125,7 +126,7 @@ def _send(postings: np.ndarray, proven: np.ndarray, buckets: int, stride: int, t
 
     def bucket_of(hashes: np.ndarray) -> np.ndarray:
         own = ((hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int32)
-        return own - own % stride + offset
+        return own - own % stride + offset if stride > 1 else own
 
     routes = (by_key, by_key[0], False), (by_owner, scrambled(by_owner[1]), True)
     return pa.concat_tables(_packed(some, bucket_of(hashes), flag) for some, hashes, flag in routes)
@@ -134,18 +135,29 @@ def _send(postings: np.ndarray, proven: np.ndarray, buckets: int, stride: int, t
 def _packed(postings: np.ndarray, buckets: np.ndarray, proven: bool) -> pa.Table:
     """A row per run of equal buckets. Bytes of equal significance lie together, so that compression finds them."""
     bounds = np.flatnonzero(np.diff(buckets, prepend=-1, append=-1))
-    planes = postings.view(np.uint8).reshape(2, -1, 8).transpose(0, 2, 1).copy()
-    parcels = pa.array([planes[:, :, start:end].tobytes() for start, end in zip(bounds, bounds[1:])], pa.binary())
+    planes = postings.view(np.uint8).reshape(2, -1, 8).transpose(0, 2, 1)
+    # Without the copy, `tobytes` would take the scattered bytes one call at a time.
+    parcels = pa.array([planes[:, :, start:end].copy().tobytes() for start, end in pairwise(bounds)], pa.binary())
     return pa.table({"bucket": buckets[bounds[:-1]], "proven": np.full(len(parcels), proven), "postings": parcels})
 
 
+def _unpacked(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The postings of `_packed` rows, and which of them are proven."""
+    pieces = [np.frombuffer(parcel.as_buffer(), np.uint8).reshape(2, 8, -1) for parcel in parcels["postings"]]
+    planes = np.concatenate(pieces, axis=2)
+    postings = np.empty((2, planes.shape[2], 8), np.uint8)
+    for significance in range(8):
+        postings[:, :, significance] = planes[:, significance]
+    proven = np.repeat(parcels["proven"].to_numpy(), [piece.shape[2] for piece in pieces])
+    return postings.view(np.uint64)[:, :, 0], proven
+
+
 def _per_bucket(parcels: DataFrame, buckets: int, work: Callable[..., pa.Table], schema: str) -> DataFrame:
     """Apply `work` to each bucket's postings, and to which of them are proven shared."""
 
     def unpack(bucket: pa.Table) -> pa.Table:
-        planes = [np.frombuffer(parcel, np.uint8).reshape(2, 8, -1) for parcel in bucket["postings"].to_pylist()]
-        postings = np.concatenate(planes, axis=2).transpose(0, 2, 1).copy().view(np.uint64)[:, :, 0]
-        return work(postings, np.repeat(bucket["proven"].to_numpy(), [parcel.shape[2] for parcel in planes]))
+        settle_worker()
+        return work(*_unpacked(bucket))
 
     placed = parcels.repartitionById(min(buckets, MAX_SHUFFLE_PARTITIONS), "bucket")
     return placed.groupBy("bucket").applyInArrow(unpack, schema)

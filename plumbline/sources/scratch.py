@@ -21,12 +21,15 @@ _writers_lock = threading.Lock()
 class Scratch:
     """A new folder for one job's intermediate tables. As a context manager, it removes that folder at the end.
 
-    Few `rows_per_page` let a filter on a column by which a table is sorted skip most of each file.
+    Few `rows_per_page` let a filter on a column by which a table is sorted skip most of each file. `quick` tables
+    are compressed with less effort and take a little more room.
     """
 
-    def __init__(self, spark: SparkSession, rows_per_page: int | None = None):
+    def __init__(self, spark: SparkSession, rows_per_page: int | None = None, quick: bool = False):
         self._spark = spark
         self._options = {"parquet.page.row.count.limit": rows_per_page} if rows_per_page else {}
+        if quick:
+            self._options["parquet.compression.codec.zstd.level"] = 1
         self._shared = Folder(spark, shared_folder(spark))
         self._name = f"scratch-{uuid.uuid4().hex}"
         self.path = f"{self._shared.path}/{self._name}"

@@ -268,3 +268,14 @@ def test_documents_are_rewritten_and_emptied_ones_go(spark):
 
 def test_no_documents_give_no_rows(spark):
     assert dedupe_lines(documents(spark, [])).isEmpty()
+
+
+def test_wide_bands_are_decided_side_by_side(monkeypatch):
+    dice = random.Random(13)
+    ones = [prose(dice, 400)[: dice.randint(5, 700)] for _ in range(24)]
+    # Made-up copies with so many typos that their bands take lanes of every width.
+    others = [mistyped(dice, one, dice.randint(0, len(one) * 3 // 4)) for one in ones]
+    rows, distances = np.arange(len(ones)), np.array(list(map(edit_distance, ones, others)))
+    monkeypatch.setattr("plumbline.llm.edit_distance.within_edits", lambda *_: pytest.fail("decided one by one"))
+    for limits in (distances, np.maximum(distances - 1, 0), *(np.full(len(rows), n) for n in (6, 7, 126, 127, 510))):
+        assert (pairs_within_edits(ones + others, rows, rows + len(ones), limits) == (distances <= limits)).all()
