@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from plumbline.functions import Sql
 from plumbline.operators.frames import derive, summarise
-from plumbline.operators.joins import lookup
+from plumbline.operators.joins import lookup, lookup_rare
 
 
 def elect_spellings(names: DataFrame, match_key: Callable[[Sql], Sql]) -> DataFrame:
@@ -37,3 +37,11 @@ def apply_spellings(
     """Add `name`: the canonical form of `column` by a (spelling, canonical) frame, or the value itself if unlisted."""
     matched = lookup(rows, spellings.toDF(column, name), column, salted=salted, key_source=key_source)
     return derive(matched, **{name: f"coalesce({name}, {column})"})
+
+
+def apply_spellings_in_place(
+    rows: DataFrame, column: str, spellings: DataFrame, name: str, key_source: DataFrame
+) -> DataFrame:
+    """`apply_spellings` for stored `spellings`. Most rows have the canonical form already, and are not shuffled."""
+    variants = spellings.toDF(column, name).where(f"{column} <> {name}")
+    return derive(lookup_rare(rows, variants, column, key_source), **{name: f"coalesce({name}, {column})"})

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from plumbline.functions import Sql
 from plumbline.functions.labels import any_null, quoted
-from plumbline.operators.frames import Keys, choose, derive, key_list, summarise
+from plumbline.operators.frames import Keys, choose, derive, key_list, stack, summarise
 from plumbline.sources.scratch import store
 
 # No key outside the heaviest so many can hold more than one in so many of all rows.
@@ -25,6 +25,8 @@ MAX_CROWD_SALTS = 1000
 COUNTED_SHARE = 0.02
 # The most repeated keys whose hashes are broadcast, at eight bytes each.
 MAX_REPEATED_KEYS = 2**20
+# The most 64-bit words in a broadcast Bloom filter. A key sets four bits of one word.
+FILTER_WORDS = 2**20
 
 
 def lookup(
@@ -87,6 +89,24 @@ def lookup_counted(rows: DataFrame, parent: DataFrame, on: Keys, count: str) ->
     return found.select(*rows.columns, "_parent.*")
 
 
+def lookup_rare(rows: DataFrame, parent: DataFrame, on: Keys, key_source: DataFrame) -> DataFrame:
+    """A salted left `lookup` in a stored parent that few of the rows refer to. The others stay where they are.
+
+    A Bloom filter of bounded size stands in for a parent that is too large to broadcast. The rows are then read twice,
+    and only those that pass it are shuffled. A fuller filter lets more of them pass, which changes no result.
+    """
+    if _broadcast_limit(rows) <= 0 or _fits_a_broadcast(derive(parent, _key_hash="0L")):
+        return lookup(rows, parent, on, salted=True, key_source=key_source)
+    key_hash = f"xxhash64({', '.join(key_list(on))})"
+    word = f"pmod({key_hash}, {FILTER_WORDS})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({key_hash}, {shift}) & 63))" for shift in range(40, 64, 6))
+    words = summarise(choose(parent, _word=word, _bits=bits), "_word", _bits="bit_or(_bits)")
+    listed, passes = F.broadcast(store(words)), F.expr(f"{word} = _word AND (({bits}) & ~_bits) = 0")
+    candidates, their_keys = (frame.join(listed, passes, "left_semi") for frame in (rows, key_source))
+    matched = lookup(candidates, parent, on, salted=True, key_source=their_keys)
+    return stack([matched, rows.join(listed, passes, "left_anti")])
+
+
 def crowded_keys(rows: DataFrame, keys: Keys) -> Sql | None:
     """A condition for the keys with more than `CROWD` rows, the `HOT_KEYS` heaviest at most; None if there are none.
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from plumbline.functions.parsing import parse_text, vendor_match_key
 from plumbline.operators import quarantine
-from plumbline.operators.canonical import apply_spellings, elect_spellings
+from plumbline.operators.canonical import apply_spellings, apply_spellings_in_place, elect_spellings
 from plumbline.operators.frames import choose, derive, stack
 from plumbline.operators.joins import lookup
 from plumbline.operators.quarantine import IS_ACCEPTED, LEDGER_COLUMNS, Orphan, Screening
@@ -76,12 +76,7 @@ def staged_columns(wh: Warehouse, rows: DataFrame, screening: Screening, *extra:
     layout = {column: [f"{column} AS {_STAGED_NAMES.get(column, column)}"] for column in screening.columns}
     if screening.table in _VENDOR_COLUMNS:
         spelled, canonical = _VENDOR_COLUMNS[screening.table]
-        spellings = wh["staging.vendor_map"].select("raw_name", "vendor_std")
-        # Spark drops a plain lookup from a lazy plan whose reader needs no vendor, but not a salted one.
-        salted, key_source = wh.stores(f"staging.{screening.table}"), None
-        if salted and not rows.isStreaming and f"raw.{screening.table}" in wh:
-            key_source = quarantine.typed(wh[f"raw.{screening.table}"], screening)
-        rows = apply_spellings(rows, spelled, spellings, canonical, salted, key_source)
+        rows = _with_canonical_vendor(wh, rows, screening)
         layout[spelled] = [canonical, *([f"{spelled} AS vendor_raw"] if screening.table in _KEEPS_RAW_VENDOR else [])]
     return rows.selectExpr(*(column for columns in layout.values() for column in columns), *extra)
 
@@ -92,6 +87,24 @@ def reject_ledger(wh: Warehouse) -> DataFrame:
     return stack(wh.layer("rejects").values())
 
 
+def _with_canonical_vendor(wh: Warehouse, rows: DataFrame, screening: Screening) -> DataFrame:
+    export, (spelled, canonical) = screening.table, _VENDOR_COLUMNS[screening.table]
+    spellings = wh["staging.vendor_map"].select("raw_name", "vendor_std")
+    # Spark drops a plain lookup from a lazy plan whose reader needs no vendor, but not a salted one.
+    salted, is_map_stored = wh.stores(f"staging.{export}"), not wh.is_lazy("staging.vendor_map")
+    if rows.isStreaming or f"raw.{export}" not in wh:
+        return apply_spellings(rows, spelled, spellings, canonical, salted)
+    if not salted:
+        # For that it must also know that each spelling occurs once, which the files of a map do not tell it.
+        unique = spellings.dropDuplicates(["raw_name"]) if is_map_stored else spellings
+        return apply_spellings(rows, spelled, unique, canonical)
+    key_source = quarantine.typed(wh[f"raw.{export}"], screening)
+    # An export that is written along with its rejects keeps to its one pass.
+    if is_map_stored and not _stores_both_outcomes(wh, export):
+        return apply_spellings_in_place(rows, spelled, spellings, canonical, key_source)
+    return apply_spellings(rows, spelled, spellings, canonical, salted, key_source)
+
+
 def _parents(wh: Warehouse, screening: Screening) -> dict[str, DataFrame]:
     return {link.parent: _parent_keys(wh, link) for link in screening.links if link.parent in wh}
 
