@@ -44,6 +44,8 @@ LINES_PER_PAGE = 2**9
 _IDENTITY = "struct(doc_id, xxhash64(text) AS text_hash)"
 # The document, a null id last, and the line's number in it as one number.
 _PLACE = f"coalesce(cast(doc_id AS decimal(19)), {2**63}BD) * {2**31}BD + number"
+# Single lines before repeated ones, each by length. Spark sorts by one number without comparing rows.
+_SHELF = f"if(copies > 1, {2**31}L, 0L) + length"
 
 
 def dedupe_lines(
@@ -83,20 +85,21 @@ def _mark_lines(docs: DataFrame, tolerance: Tolerance, min_chars: int) -> DataFr
     numbered = docs.selectExpr("doc_id", f"{_IDENTITY} AS identity", f"{lines_of('text')} AS lines")
     numbered = numbered.selectExpr("doc_id", "identity", "posexplode_outer(lines) AS (number, line)")
     # Most lines show by their first byte that they have a word, and need not be decoded for the search.
-    occurrences = derive(numbered.where(f"line >= '!' OR {has_word('line')}"), place=_PLACE)
+    occurrences = numbered.where(f"line >= '!' OR {has_word('line')}")
     spark = docs.sparkSession
     with Scratch(spark, quick=True) as scratch, Scratch(spark, LINES_PER_PAGE, quick=True) as paged:
-        folded = summarise(occurrences, "line", place="min(place)", copies="count(*)")
+        folded = summarise(derive(occurrences, place=_PLACE), "line", place="min(place)", copies="count(*)")
         # Each later step wants the repeated lines or those of some lengths, and skips the pages of all others.
-        in_order = derive(folded, length="length(line)").sortWithinPartitions(F.expr("copies > 1"), "length")
+        in_order = derive(folded, length="length(line)").sortWithinPartitions(F.expr(_SHELF))
         lines = paged.store(derive(in_order, owner="monotonically_increasing_id()"))
         repeated = choose(lines.where("copies > 1"), "copies", keeper="place", digest=digest("line"))
         near = _near_an_earlier_line(lines, tolerance, min_chars, scratch)
         keeper = "if(bool_or(keeper IS NULL), NULL, min(keeper))"
         affected = scratch.store(summarise(stack([repeated, near]), "digest", copies="max(copies)", keeper=keeper))
 
-        found = choose(occurrences, "identity", "number", "place", digest=digest("line"))
-        losers = lookup_counted(found, affected, "digest", "copies").where("copies > 0 AND NOT place <=> keeper")
+        found = choose(occurrences, "identity", "number", digest=digest("line"))
+        found = derive(lookup_counted(found, affected, "digest", "copies"), doc_id="identity.doc_id")
+        losers = found.where(f"copies > 0 AND (keeper IS NULL OR {_PLACE} <> keeper)")
         losses = store(summarise(losers, "identity", dropped="sort_array(collect_set(number))"))
 
     marked = derive(lookup(packed(docs, identity=_IDENTITY), losses, "identity"), lines=lines_of("doc.text"))

@@ -48,17 +48,24 @@ class LongLineGroups:
         if not characters:
             return derive(long, groups="array(owner)").limit(0)
         expected, in_use = characters // 3, sum(bound <= longest for bound in anchors.bounds)
-        turns, met = min(TURNS, in_use, expected // POSTINGS_PER_TURN + 1), []
-        for turn in range(turns):
-            classes = range(turn, in_use, turns)
+        count, turns = min(TURNS, in_use, expected // POSTINGS_PER_TURN + 1), []
+        for turn in range(count):
+            classes = range(turn, in_use, count)
             reach = " OR ".join("length BETWEEN {} AND {}".format(*anchors.lengths(number)) for number in classes)
-            chosen, keys_of = lines.where(reach).select("owner", "line"), partial(_keys_of, anchors, classes)
-            matches = matching_keys(chosen, keys_of, expected // turns, without_hot_anchors, sharing_a_segment)
-            met.append(self.scratch.store(matches))
-        meeting = summarise(stack(met).distinct(), "owner", keys="collect_list(key)")
+            turns.append((lines.where(reach).select("owner", "line"), partial(_keys_of, anchors, classes)))
+        meeting = matching_keys(turns, expected // count, without_hot_anchors, sharing_a_segment, self.scratch)
         suspects = self.scratch.store(long.join(meeting, "owner"))
-        groups = summarise(self._regroup(suspects), "owner", groups="collect_list(leader)")
-        return suspects.drop("keys").join(groups, "owner")
+        grouped = self.scratch.store(summarise(self._regroup(suspects), "owner", groups="collect_list(leader)"))
+        return suspects.drop("keys").join(self._without_subgroups(grouped), "owner")
+
+    def _without_subgroups(self, grouped: DataFrame) -> DataFrame:
+        """Each `owner` with its `groups`, less those whose lines all meet anyway in the same lowest of their groups."""
+        members = choose(derive(grouped, lowest="array_min(groups)"), "owner", "lowest", group="explode(groups)")
+        is_subgroup = "min(lowest) = max(lowest) AND min(lowest) <> group"
+        sizes = summarise(members, "group", total="count(*)", is_subgroup=is_subgroup)
+        subgroups = self.scratch.store(sizes.where("is_subgroup").drop("is_subgroup"))
+        needed = lookup_counted(members, subgroups, "group", "total").where("total IS NULL")
+        return summarise(needed, "owner", groups="collect_list(group)")
 
     def _regroup(self, suspects: DataFrame) -> DataFrame:
         """Each `owner` with the `leader` of every key under which it is in doubt, as all lines of a crowded key are."""

@@ -6,7 +6,7 @@ each instead of a row each, into buckets that hold about as many as one sort tak
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from itertools import pairwise
 
@@ -15,12 +15,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from plumbline.llm.batches import Blocks, map_blocks, scrambled, settle_worker
+from plumbline.operators.frames import stack
 from plumbline.session import MAX_SHUFFLE_PARTITIONS
+from plumbline.sources.scratch import Scratch
 
 POSTINGS_PER_SORT = 2**20
 # A run is cut into no more parcels than this, so that they stay large. More buckets are reached in several hops.
 MAX_FAN_OUT = 2**14
 _PARCELS = "bucket int, proven boolean, postings binary"
+_KEYS_BY_OWNER = "owner bigint, keys array<bigint>"
 
 KeysOf = Callable[[pa.RecordBatch], pa.ListArray]
 # Splits postings into those that must gather, sorted by the high half of their keys, and those that need not.
@@ -43,25 +46,32 @@ def shared_keys(rows: DataFrame, keys_of: KeysOf, expected: int) -> DataFrame:
         return route.first_hop(postings.compress(proven, axis=1), proven[proven])
 
     shared = route.on_arrival(route.parcels(rows, keys_of), send_shared, _PARCELS)
-    return route.on_arrival(shared, _keys_by_owner, "owner bigint, keys array<bigint>")
+    return route.on_arrival(shared, _keys_by_owner, _KEYS_BY_OWNER)
 
 
 def matching_keys(
-    rows: DataFrame, keys_of: KeysOf, expected: int, thin: Thinning, match: Callable[[np.ndarray], np.ndarray]
+    turns: Sequence[tuple[DataFrame, KeysOf]],
+    expected: int,
+    thin: Thinning,
+    match: Callable[[np.ndarray], np.ndarray],
+    scratch: Scratch,
 ) -> DataFrame:
-    """`shared_keys` by a rule of the caller's, as a row of `key` and `owner` per posting. Rows may repeat.
+    """`shared_keys` by a rule of the caller's, stored in `scratch`. Each turn joins about `expected` keys of its rows.
 
     Keys with the same high half gather, and `match` returns the postings that count among them. So do all that
-    `thin` takes out on the way.
+    `thin` takes out on the way. They may repeat, within a turn or between turns, but an owner lists each key once.
     """
+    first_rows, _ = turns[0]
+    route = _Route(first_rows, expected, thin)
 
-    def listed(postings: np.ndarray, proven: np.ndarray) -> pa.Table:
+    def send_matches(postings: np.ndarray, proven: np.ndarray) -> pa.Table:
         gathered, settled = _apart(postings, proven)
-        keys, owners = np.hstack([match(gathered), settled]).view(np.int64)
-        return pa.table({"key": keys, "owner": owners})
+        matches = np.hstack([match(gathered), settled])
+        return route.first_hop(matches, np.ones(matches.shape[1], bool))
 
-    route = _Route(rows, expected, thin)
-    return route.on_arrival(route.parcels(rows, keys_of), listed, "key bigint, owner bigint")
+    with Scratch(first_rows.sparkSession, quick=True) as waiting:
+        met = [waiting.store(route.on_arrival(route.parcels(*turn), send_matches, _PARCELS)) for turn in turns]
+        return scratch.store(route.on_arrival(stack(met), _keys_by_owner, _KEYS_BY_OWNER))
 
 
 class _Route:
@@ -163,8 +173,14 @@ def _per_bucket(parcels: DataFrame, buckets: int, work: Callable[..., pa.Table],
     return placed.groupBy("bucket").applyInArrow(unpack, schema)
 
 
+def _distinct(postings: np.ndarray) -> np.ndarray:
+    """Each posting once. Sorting by one hash of key and owner is several times faster than sorting by both."""
+    ordered = postings.take(np.argsort(scrambled(postings[0]) + postings[1]), axis=1)
+    return ordered.compress(np.diff(ordered, prepend=~ordered[:, :1]).any(axis=0), axis=1)
+
+
 def _keys_by_owner(postings: np.ndarray, proven: np.ndarray) -> pa.Table:
-    keys, owners = postings.view(np.int64)
+    keys, owners = _distinct(postings).view(np.int64)
     order = np.argsort(owners)
     distinct, starts = np.unique(owners[order], return_index=True)
     return pa.table({"owner": distinct, "keys": pa.ListArray.from_arrays(np.append(starts, len(order)), keys[order])})

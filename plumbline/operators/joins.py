@@ -85,7 +85,8 @@ def lookup_counted(rows: DataFrame, parent: DataFrame, on: Keys, count: str) ->
     if parent.count() > HOT_KEYS:
         spread = derive(found, _lane="hash(_key) + if(_parent IS NULL, 0L, 1L + spark_partition_id())")
         others = choose(parent, _key=key, _lane=f"bigint(hash({key}))", _other=value)
-        found = derive(spread.join(others, ["_key", "_lane"], "left"), _parent="coalesce(_parent, _other)")
+        # With the number first, the join's sorts seldom have to compare the keys.
+        found = derive(spread.join(others, ["_lane", "_key"], "left"), _parent="coalesce(_parent, _other)")
     return found.select(*rows.columns, "_parent.*")
 
 

@@ -24,6 +24,7 @@ from plumbline.llm.edit_distance import (
 from plumbline.llm.line_dedup import dedupe_lines, drop_duplicate_lines
 from plumbline.llm.segments import Segmentation
 from plumbline.operators import joins
+from plumbline.sources.scratch import Scratch
 from tests.llm.corpus import (
     ODD_TEXTS,
     assert_columns_untouched,
@@ -279,3 +280,38 @@ def test_wide_bands_are_decided_side_by_side(monkeypatch):
     monkeypatch.setattr("plumbline.llm.edit_distance.within_edits", lambda *_: pytest.fail("decided one by one"))
     for limits in (distances, np.maximum(distances - 1, 0), *(np.full(len(rows), n) for n in (6, 7, 126, 127, 510))):
         assert (pairs_within_edits(ones + others, rows, rows + len(ones), limits) == (distances <= limits)).all()
+
+
+def reworded_families(families, copies):
+    """Made-up paragraphs, each followed by copies of it with a few words changed."""
+    dice = random.Random(12)
+    stems = [prose(dice, 400)[:1500] for _ in range(families)]
+    return [reworded(dice, stem, 2) if copy else stem for stem in stems for copy in range(copies)]
+
+
+def test_a_family_of_near_paragraphs_is_verified_in_one_group(spark, monkeypatch):
+    sizes, map_tiles = [], line_dedup.map_tiles
+
+    def counting(tiles, *rest):
+        sizes.append(tiles.count())
+        return map_tiles(tiles, *rest)
+
+    monkeypatch.setattr(line_dedup, "map_tiles", counting)
+    monkeypatch.setattr(joins, "HOT_KEYS", 3)
+    lines = reworded_families(10, 8)
+    staying = tally(drop_duplicate_lines(documents(spark, enumerate(lines))), "doc_id")
+    assert staying == Counter((place,) for place in range(0, len(lines), 8))
+    assert sizes == [len(set(lines))]
+
+
+def test_shared_segments_do_not_become_a_row_each(spark, monkeypatch):
+    sizes, store = [], Scratch.store
+
+    def counting(scratch, frame):
+        sizes.append((stored := store(scratch, frame)).count())
+        return stored
+
+    monkeypatch.setattr(Scratch, "store", counting)
+    lines = reworded_families(50, 2)
+    assert drop_duplicate_lines(documents(spark, enumerate(lines))).count() == 50
+    assert max(sizes) <= len(lines)
